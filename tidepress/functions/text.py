@@ -19,9 +19,10 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
-def missing_to_null(text: Column) -> Column:
-    """Null for a cell that is exactly one of `MISSING_MARKERS`, else the cell."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+def missing_to_null(column: str) -> Column:
+    """The named column, with null for a cell that is exactly one of `MISSING_MARKERS`."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return F.expr(f"if(`{column}` IN ({markers}), NULL, `{column}`)")
 
 
 def contains_any(text: Column, words: Iterable[str]) -> Column:

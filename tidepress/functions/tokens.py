@@ -13,10 +13,10 @@ def raw_words(text: Column) -> Column:
     return _matches(text, rf"[^{_SPACE}]+")
 
 
-def letter_words(text: Column) -> Column:
+def letter_words(text: Column, min_length: int = 1) -> Column:
     """The lower-cased raw words that are all letters once outer ASCII punctuation is stripped."""
-    pattern = rf"(?<![^{_SPACE}])\p{{Punct}}*+(\p{{L}}++)\p{{Punct}}*+(?![^{_SPACE}])"
-    return _matches(F.lower(text), pattern, group=1)
+    letters = rf"\p{{Punct}}*+(\p{{L}}{{{min_length},}}+)\p{{Punct}}*+"
+    return _matches(F.lower(text), f"(?<![^{_SPACE}]){letters}(?![^{_SPACE}])", group=1)
 
 
 def index_terms(text: Column) -> Column:

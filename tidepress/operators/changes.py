@@ -22,6 +22,5 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
 
 def fill_missing(df: DataFrame, columns: Iterable[str], value: str) -> DataFrame:
     """Replace nulls and markers such as `N/A` in text columns by `value`."""
-    return df.withColumns(
-        {name: F.coalesce(missing_to_null(F.col(name)), F.lit(value)) for name in columns}
-    )
+    stand_in = F.lit(value)
+    return df.withColumns({name: F.coalesce(missing_to_null(name), stand_in) for name in columns})

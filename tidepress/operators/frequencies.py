@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidepress.functions.numbers import percent_rounded
 from tidepress.session import materialize
 
+_SKETCH_MERGE_GROUPS = 1_024
+
 
 def value_counts(df: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of rows per key. Null keys form a group."""
@@ -43,12 +45,20 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     Counts are off by under a quarter of `share` of the rows. No frequent value is missed, and
     none with less than half of `share` is reported.
     """
-    sketch = F.call_function(
-        "approx_top_k", F.col(column), F.lit(int(2 / share)), F.lit(int(16 / share))
+    tracked, reported = int(16 / share), int(2 / share)
+    # Sketches are merged in two steps, so that no task receives those of all partitions.
+    sketches = (
+        df.withColumn("_merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .where(F.isnotnull(column))
+        .groupBy("_merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     return (
-        df.agg(sketch.alias("top"), F.count(column).alias("total"))
-        .select(F.inline("top"), "total")
+        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .where(F.col("count") >= F.col("total") * 0.75 * share)
         .select(F.col("item").alias(column), F.col("count").alias("approx_n"))
     )

@@ -1,6 +1,6 @@
 """Joins that broadcast a side only after measuring it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
@@ -11,41 +11,40 @@ _FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
 _BYTES_PER_FIELD = 8
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows, counted in uncompressed bytes, are within `broadcast_bytes`.
-
-    This reads `df`, so pass a stored or materialized table.
-    """
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(df.columns) + 1)).cast("bigint")
-    for field in df.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(df.sparkSession)
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """`df`, marked for broadcast if it fits. For joins on a key that is unique on both sides."""
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 class Lookup:
     """A table with one row per key, computed and measured once and then joined to facts.
 
-    A small lookup is broadcast, so the facts stay where they are. A large one is joined by a
-    shuffle in which the facts' hot keys are split.
+    A lookup that `is_small` is broadcast, so the facts stay where they are. A large one is joined
+    by a shuffle in which the facts' hot keys are split.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
-        self.rows = materialize(rows)
-        self.keys = list(keys)
-        self._small = fits_broadcast(self.rows)
+        self.rows, self.is_small = _measured(rows)
+        self._keys = list(keys)
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join `facts`, which hold the key columns under the same names, to the lookup.
 
         `how` is `left`, `inner`, `left_semi` or `left_anti`.
         """
-        if self._small:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        facts, rows = salt_hot_keys(facts, self.rows, self.keys)
-        return facts.join(rows, [*self.keys, SALT], how).drop(SALT)
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), self._keys, how)
+        facts, rows = salt_hot_keys(facts, self.rows, self._keys)
+        return facts.join(rows, [*self._keys, SALT], how).drop(SALT)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df`, computed and marked for broadcast if it fits. For joins that have no hot key."""
+    rows, is_small = _measured(df)
+    return F.broadcast(rows) if is_small else rows
+
+
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize `df`, and tell whether its uncompressed size is within `broadcast_bytes`."""
+    row_bytes = F.lit(_BYTES_PER_FIELD * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    size = Observation()
+    rows = materialize(df.observe(size, F.sum(row_bytes).alias("bytes")))
+    return rows, (size.get["bytes"] or 0) <= broadcast_bytes(df.sparkSession)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepress.operators.joins import broadcast_if_small
+from tidepress.operators.skew import hot_keys, key_hash
 from tidepress.session import materialize
 
 Order = Sequence[Column | str]
@@ -19,11 +20,8 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Order, n: int) -> D
 
     Each task passes on at most `n` rows per group, so a hot group is never gathered whole.
     """
-    if n > _GROUP_LIMIT_THRESHOLD:
-        ranked = rank_within(df, by, order)
-    else:
-        ranked = df.withColumn("rk", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rk") <= n)
+    rank = _numbered if n <= _GROUP_LIMIT_THRESHOLD else rank_within
+    return rank(df, by, order).where(F.col("rk") <= n)
 
 
 def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
@@ -34,10 +32,13 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
 def duplicate_ids(df: DataFrame, by: Sequence[str], order: Order, row_id: str) -> DataFrame:
     """The `row_id` of every row that `first_per_group` drops.
 
-    They are found by subtraction, because numbering all rows would sort a hot group in one task.
+    Numbering a group's rows takes one task, so for a hot group they are found by subtraction.
     """
-    kept = first_per_group(df, by, order).select(row_id)
-    return df.select(row_id).join(kept, row_id, "left_anti")
+    is_hot = key_hash(by).isin(list(hot_keys(df, by)))
+    hot = df.where(is_hot)
+    surplus = hot.join(first_per_group(hot, by, order).select(row_id), row_id, "left_anti")
+    later = _numbered(df.where(~is_hot), by, order).where(F.col("rk") > 1)
+    return later.select(row_id).union(surplus.select(row_id))
 
 
 def numbered_top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
@@ -65,6 +66,10 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Order, dtype: str = "in
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
         .select("_group", "_slice", (F.sum("_rows").over(earlier) - F.col("_last")).alias("_shift"))
     )
-    return placed.join(broadcast_if_small(materialize(shifts)), ["_group", "_slice"]).select(
+    return placed.join(broadcast_if_small(shifts), ["_group", "_slice"]).select(
         *df.columns, (F.col("_place") + F.col("_shift")).cast(dtype).alias("rk")
     )
+
+
+def _numbered(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    return df.withColumn("rk", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

@@ -1,57 +1,60 @@
-"""Splitting keys that hold too many rows for one task."""
+"""Finding and splitting keys that hold too many rows for one task."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepress.operators.frequencies import frequent_values
 from tidepress.session import local_table, rows_per_task
 
 SALT = "_salt"
 
-# A key outside the largest 10,000 holds under 0.01% of the rows and needs no splitting.
-_MOST_HOT_KEYS = 10_000
+# A key with a smaller share of the rows does not hold up even a thousand executors.
+_HOT_SHARE = 0.0005
 _MOST_PIECES = 4_096
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """The number by which `hot_keys` names a row's key. Null keys have one too."""
+    return F.xxhash64(*keys)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The `key_hash` of each hot key, with the number of tasks that its rows would fill.
+
+    A sketch finds them in one pass without shuffling the rows, and at most a few thousand keys
+    can be hot. Its estimates decide only how work is divided, never what the result is.
+    """
+    limit = rows_per_task(df.sparkSession)
+    frequent = frequent_values(df.select(key_hash(keys).alias("key")), "key", _HOT_SHARE)
+    hot = frequent.where(F.col("approx_n") > limit).collect()
+    return {key: min(math.ceil(rows / limit), _MOST_PIECES) for key, rows in hot}
+
+
 def salt_hot_keys(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column `SALT` to both tables, so that they can meet on `keys` and `SALT`.
 
-    The facts of a hot key are dealt into pieces of about `rows_per_task` rows, and that key's
-    partners are copied to every piece. All other rows get salt 0 and are not copied. Each fact
-    therefore still meets each of its partners exactly once.
+    The facts of a hot key are dealt into pieces, and that key's partners are copied to every
+    piece. All other rows get salt 0 and are not copied. Each fact therefore still meets each of
+    its partners exactly once.
     """
-    spark = facts.sparkSession
-    limit = rows_per_task(spark)
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        facts.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .limit(_MOST_HOT_KEYS)
-        .collect()
-    )
-    if not hot_keys:
+    hot = hot_keys(facts, keys)
+    if not hot:
         return facts.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-
-    piece_counts = local_table(
-        spark,
-        "_hot_key bigint, _pieces int",
-        [(key, min(math.ceil(rows / limit), _MOST_PIECES)) for key, rows in hot_keys],
-    )
+    piece_counts = local_table(facts.sparkSession, "_hot_key bigint, _pieces int", hot.items())
 
     def with_pieces(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(piece_counts), key_hash == F.col("_hot_key"), "left")
+        return df.join(F.broadcast(piece_counts), key_hash(keys) == F.col("_hot_key"), "left")
 
     # Equal keys hash alike only if their types are equal.
     partners = partners.withColumns({k: F.col(k).cast(facts.schema[k].dataType) for k in keys})
     pieces = F.coalesce("_pieces", F.lit(1))
-    # The partition number spreads identical rows; unlike a random number it survives a retry.
-    own_piece = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), pieces)
+    # Unlike a random number, a hash sends a row to the same piece when its task is run again.
+    own_piece = F.pmod(F.hash(*facts.columns), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         with_pieces(facts).select(*facts.columns, own_piece.alias(SALT)),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepress.operators.frequencies import most_frequent
-from tidepress.plans.corpus import clusters, profile, topics
+from tidepress.plans.corpus import clusters, profile
 from tidepress.plans.corpus.clusters import CLUSTERS, ClusterModel
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.plans.corpus.tfidf import TermWeights
-from tidepress.plans.corpus.topics import TOPICS, TopicModel
+from tidepress.plans.corpus.tfidf import fit_tfidf
+from tidepress.plans.corpus.topics import TOPICS, EncodedCorpus, TopicModel
 from tidepress.session import materialize
 from tidepress.sources.database import Database
 from tidepress.sources.files import scan_binary
@@ -76,24 +76,20 @@ def describe_lengths(db: Database, documents: DataFrame) -> DataFrame:
     return db.replace_all(parts)["doc_length_summary"]
 
 
-def learn_topics(
-    db: Database, documents: DataFrame, lexicon: Lexicon, k: int = TOPICS
-) -> tuple[TopicModel, DataFrame]:
-    """Fit and save a topic model; return it with the vectors it was fitted to."""
-    dictionary, term_counts = topics.encode(documents, lexicon)
-    log.info("Fitting topics to %d documents over %d terms", documents.count(), dictionary.size)
-    vectors = materialize(dictionary.vectors(term_counts))
-    model = TopicModel.fit(dictionary, vectors, k)
+def learn_topics(db: Database, corpus: EncodedCorpus, k: int = TOPICS) -> TopicModel:
+    """Fit and save a topic model."""
+    terms = len(corpus.dictionary.terms)
+    log.info("Fitting topics to %d documents over %d terms", corpus.n_documents, terms)
+    model = TopicModel.fit(corpus, k)
     model.save(db)
-    return model, vectors
+    return model
 
 
 def learn_clusters(
     db: Database, documents: DataFrame, stop_words: DataFrame, k: int = CLUSTERS
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit and save a cluster model; return it with the vectors it was fitted to."""
-    weights = TermWeights.fit(documents, stop_words)
-    vectors = materialize(weights.vectors(documents))
+    weights, vectors = fit_tfidf(documents, stop_words)
     log.info("Clustering %d documents over %d terms", vectors.count(), len(weights.terms))
     model = ClusterModel.fit(weights, vectors, k)
     model.save(db)
@@ -114,12 +110,11 @@ def cluster_documents(
 
 def compare_groupings(db: Database, documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cross-tabulate documents by main topic and cluster; no rows if either model has no terms."""
-    topic_model, counts = learn_topics(db, documents, lexicon)
-    cluster_model, vectors = learn_clusters(db, documents, lexicon.stop_words)
-    cells = clusters.agreement(
-        topic_model.mix(documents, counts), cluster_model.assign(vectors), TOPICS, CLUSTERS
-    )
-    return cells.where(F.lit(bool(topic_model.dictionary.size and cluster_model.weights.terms)))
+    corpus = EncodedCorpus.of(documents, lexicon)
+    mix = learn_topics(db, corpus).mix(corpus.vectors)
+    model, vectors = learn_clusters(db, documents, lexicon.stop_words)
+    cells = clusters.agreement(mix, model.assign(vectors), TOPICS, CLUSTERS)
+    return cells.where(F.lit(bool(corpus.dictionary.terms and model.weights.terms)))
 
 
 def profile_folder(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
@@ -129,8 +124,8 @@ def profile_folder(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
 
 def topics_of_folder(db: Database, folder: str, lexicon: Lexicon, k: int = TOPICS) -> DataFrame:
     """From a folder of PDFs to the table `topic_terms`, with ten terms for each topic."""
-    model, _ = learn_topics(db, readable_documents(extract_folder(db, folder)), lexicon, k)
-    return db.replace("topic_terms", model.top_terms())
+    corpus = EncodedCorpus.of(readable_documents(extract_folder(db, folder)), lexicon)
+    return db.replace("topic_terms", learn_topics(db, corpus, k).top_terms())
 
 
 def clusters_of_folder(

@@ -1,10 +1,13 @@
 """Cleaning words: lower case, letters only, no stop words, and nouns in their base form."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepress.functions.tokens import letter_words
-from tidepress.operators.frequencies import sum_counts, value_counts
+from tidepress.operators.frequencies import sum_counts
 from tidepress.operators.joins import Lookup
 
 # The regular endings of English nouns, as (plural, singular).
@@ -19,85 +22,92 @@ class Lexicon:
 
     A word's *term* is the shortest known noun among the word itself and its singulars, which are
     those listed for an irregular plural and otherwise those by `NOUN_ENDINGS`. An unknown word is
-    its own term. The endings are applied backwards, to the nouns, so one table of the lexicon's
-    size answers for every word of any corpus.
+    its own term, and a stop word has none. The endings are applied backwards, to the nouns, so
+    one table of the lexicon's size answers for every word of any corpus.
     """
 
     def __init__(self, stop_words: DataFrame, nouns: DataFrame):
         self.stop_words = stop_words
-        self._forms = Lookup(_known_forms(stop_words, nouns), "word")
-
-    def with_terms(self, words: DataFrame) -> DataFrame:
-        """Drop the rows whose `word` is a stop word, and give the others its `term`."""
-        kept = self._forms.join(words).where(F.isnull("is_stop"))
-        return kept.select(*words.columns, F.coalesce("lemma", "word").alias("term"))
+        self._rewrites = Lookup(_rewrites(stop_words, nouns), "word")
 
     def vocabulary(self, raw_word_counts: DataFrame) -> DataFrame:
-        """`(word, term, n)` for each distinct cleaned word; each raw word is cleaned only once."""
-        words = raw_word_counts.select(F.explode(letter_words(F.col("word"))).alias("word"), "n")
-        return sum_counts(self.with_terms(words), "word", "term")
+        """The counts `(word, term, n)` of the distinct cleaned words."""
+        return sum_counts(self._cleaned(raw_word_counts), "word", "term")
 
     def term_totals(self, raw_word_counts: DataFrame) -> DataFrame:
         """The counts `(term, n)` of the whole corpus."""
-        words = raw_word_counts.select(F.explode(letter_words(F.col("word"))).alias("word"), "n")
-        return sum_counts(self.with_terms(words), "term")
+        return sum_counts(self._cleaned(raw_word_counts), "term")
 
-    def occurrences(self, documents: DataFrame, min_length: int = 1) -> DataFrame:
-        """`(doc_id, place, term)` for each cleaned word of at least `min_length` letters.
+    def tokens(self, documents: DataFrame, min_length: int = 1) -> DataFrame:
+        """`(doc_id, tokens)`: the terms of all words of at least `min_length` letters, in order.
 
-        Documents are partitioned by id while they are still compact text, so that grouping their
-        terms by document needs no shuffle.
+        With a lexicon that is small enough to broadcast, nothing is shuffled.
         """
-        words = documents.repartition("doc_id").select(
-            "doc_id", F.posexplode(letter_words(F.col("text"))).alias("place", "word")
-        )
-        return self.with_terms(words.where(F.length("word") >= min_length)).drop("word")
+        words = letter_words(F.col("text"), min_length)
+        if self._rewrites.is_small:
+            terms = _rewritten(words, self._rewrites.rows.toArrow())
+            return documents.select("doc_id", terms.alias("tokens"))
+        placed = documents.select("doc_id", F.posexplode_outer(words).alias("place", "word"))
+        terms = F.array_compact(F.sort_array(F.collect_list(F.struct("place", "term")))["term"])
+        return self._with_term(placed).groupBy("doc_id").agg(terms.alias("tokens"))
+
+    def _cleaned(self, raw_word_counts: DataFrame) -> DataFrame:
+        """Counts of raw words as counts of cleaned ones; each distinct word is cleaned once."""
+        words = raw_word_counts.select(F.explode(letter_words(F.col("word"))).alias("word"), "n")
+        return self._with_term(words).where(F.isnotnull("term"))
 
-    def term_counts(self, documents: DataFrame, min_length: int = 1) -> DataFrame:
-        """The counts `(doc_id, term, n)`."""
-        return value_counts(self.occurrences(documents, min_length), "doc_id", "term")
+    def _with_term(self, words: DataFrame) -> DataFrame:
+        term = F.when(F.isnull("is_stop"), F.coalesce("lemma", "word"))
+        return self._rewrites.join(words).select(*words.columns, term.alias("term"))
 
-    def tokens(self, documents: DataFrame, min_length: int = 1) -> DataFrame:
-        """Every document's terms in text order, as the array `tokens`."""
-        words = documents.repartition("doc_id").select(
-            "doc_id", F.posexplode_outer(letter_words(F.col("text"))).alias("place", "word")
-        )
-        # Dropped words stay as nulls until the grouping, so that no document vanishes with them.
-        kept = F.isnull("is_stop") & (F.length("word") >= min_length)
-        token = F.when(kept, F.struct("place", F.coalesce("lemma", "word").alias("term")))
-        ordered = F.sort_array(F.collect_list(token))["term"]
-        return self._forms.join(words).groupBy("doc_id").agg(ordered.alias("tokens"))
-
-
-def _known_forms(stop_words: DataFrame, nouns: DataFrame) -> DataFrame:
-    """`(word, lemma, is_stop)` for every stop word and every form of a known noun."""
-    lemma = F.col("lemma")
-
-    def form(word: Column, kind: str) -> Column:
-        return F.struct(word.alias("word"), F.lit(kind).alias("kind"))
-
-    def shortest_lemma(*kinds: str) -> Column:
-        return F.min(F.when(F.col("kind").isin(*kinds), F.struct(F.length(lemma), lemma)))["lemma"]
-
-    plurals = [
-        F.when(
-            lemma.endswith(singular),
-            F.concat(F.left(lemma, F.length(lemma) - len(singular)), F.lit(plural)),
-        )
+
+def _rewrites(stop_words: DataFrame, nouns: DataFrame) -> DataFrame:
+    """`(word, lemma, is_stop)` for every word that is not its own term."""
+    plurals = ", ".join(
+        f"if(endswith(lemma, '{singular}'), "
+        f"left(lemma, length(lemma) - {len(singular)}) || '{plural}', NULL), 'regular'"
         for plural, singular in NOUN_ENDINGS
-    ]
-    forms = F.array(
-        form(lemma, "itself"),
-        form(F.col("irregular_form"), "irregular"),
-        *(form(plural, "regular") for plural in plurals),
     )
-    chosen = F.when(
-        F.bool_or(F.col("kind") == "irregular"), shortest_lemma("itself", "irregular")
-    ).otherwise(shortest_lemma("itself", "regular"))
+    forms = nouns.selectExpr(
+        f"stack({len(NOUN_ENDINGS) + 2}, lemma, 'itself', irregular_form, 'irregular', {plurals}) "
+        "AS (word, kind)",
+        "lemma",
+    )
+
+    def shortest_lemma(kind: str) -> Column:
+        candidate = F.when(F.col("kind").isin("itself", kind), F.struct(F.length("lemma"), "lemma"))
+        return F.min(candidate)["lemma"]
+
+    is_stop = F.max(F.when(F.col("kind") == "stop", True))
+    lemma = (
+        F.when(is_stop, None)
+        .when(F.bool_or(F.col("kind") == "irregular"), shortest_lemma("irregular"))
+        .otherwise(shortest_lemma("regular"))
+    )
     return (
-        nouns.select(F.inline(forms), lemma)
-        .union(stop_words.select("word", F.lit("stop"), F.lit(None)))
+        forms.union(stop_words.selectExpr("word", "'stop'", "NULL"))
         .where(F.isnotnull("word"))
         .groupBy("word")
-        .agg(chosen.alias("lemma"), F.max(F.when(F.col("kind") == "stop", True)).alias("is_stop"))
+        .agg(lemma.alias("lemma"), is_stop.alias("is_stop"))
+        .where("lemma IS DISTINCT FROM word")
     )
+
+
+def _rewritten(words: Column, rewrites: pa.Table) -> Column:
+    """Apply the rewrites inside arrays of words.
+
+    Spark has no hash lookup within an array: its maps are searched entry by entry, and a join
+    would have to take every document apart and put it together again.
+    """
+    known, lemmas = rewrites["word"].combine_chunks(), rewrites["lemma"].combine_chunks()
+
+    @F.arrow_udf("array<string>")
+    def rewrite(documents: pa.Array) -> pa.Array:
+        flat = documents.flatten()
+        found = pc.index_in(flat, known)
+        terms = pc.if_else(found.is_null(), flat, lemmas.take(found))
+        kept_before = np.append(0, terms.is_valid().to_numpy(zero_copy_only=False).cumsum())
+        offsets = documents.offsets.to_numpy()
+        return pa.ListArray.from_arrays(kept_before[offsets - offsets[0]], terms.drop_null())
+
+    return rewrite(words)

@@ -45,8 +45,7 @@ class WordCloud:
     @classmethod
     def of_terms(cls, documents: DataFrame, lexicon: Lexicon) -> "WordCloud":
         """The cloud of the documents' cleaned terms."""
-        following = F.lead("term").over(Window.partitionBy("doc_id").orderBy("place"))
-        pairs = lexicon.occurrences(documents).select("term", following).toDF("token", "following")
+        pairs = _adjacent(lexicon.tokens(documents))
         return cls(materialize(value_counts(pairs, "token", "following")), lexicon.stop_words)
 
     def collocations(self) -> DataFrame:
@@ -80,13 +79,10 @@ class WordCloud:
 
 def text_cloud(documents: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
     """The cloud `(term, shown, n, weight)` of uncleaned text, shown in its commonest spelling."""
-    spelled = documents.select(cloud_words(F.col("text")).alias("words")).select(
-        F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next")))
-    )
-    neighbours = materialize(
-        value_counts(spelled, F.col("words").alias("spelling"), F.lower("next").alias("following"))
-        .withColumn("token", F.lower("spelling"))
-    )
+    spelled = _adjacent(documents.select(cloud_words(F.col("text")).alias("tokens")))
+    pairs = spelled.select(F.col("token").alias("spelling"), F.lower("following").alias("following"))
+    counts = value_counts(pairs, "spelling", "following")
+    neighbours = materialize(counts.withColumn("token", F.lower("spelling")))
     cloud = WordCloud(neighbours, stop_words)
     parts = materialize(
         cloud.weights(k).select("*", F.posexplode(F.split("term", " ")).alias("place", "word"))
@@ -106,6 +102,12 @@ def text_cloud(documents: DataFrame, stop_words: DataFrame, k: int = 200) -> Dat
     )
 
 
+def _adjacent(tokens: DataFrame) -> DataFrame:
+    """One row per `token` of each array `tokens`, with the one `following` it or null."""
+    pairs = F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))
+    return tokens.select(F.inline(pairs)).toDF("token", "following")
+
+
 def _likelihood_ratio(together: Column, first: Column, second: Column, total: Column) -> Column:
     """How much better the second word is predicted when it is known whether the first precedes."""
 

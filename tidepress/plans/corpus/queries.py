@@ -12,8 +12,8 @@ from tidepress.plans.corpus.clusters import ClusterModel
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.phrases import WordCloud
 from tidepress.plans.corpus.profile import DocumentLengths
-from tidepress.plans.corpus.tfidf import TermWeights
-from tidepress.plans.corpus.topics import TopicModel
+from tidepress.plans.corpus.tfidf import fit_tfidf
+from tidepress.plans.corpus.topics import EncodedCorpus
 from tidepress.sources.database import Database
 from tidepress.sources.tables import read_table, spread
 
@@ -93,8 +93,7 @@ def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lemmas as the topic model sees them, without the shortest words."""
-    lexicon = read_lexicon(spark, data_dir)
-    return lexicon.tokens(_documents(spark, data_dir), topics.SHORTEST_TOPIC_WORD)
+    return topics.topic_tokens(_documents(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def top_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,40 +114,36 @@ def word_cloud_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic model's terms, neither too rare nor too common, with their ids."""
-    documents = _documents(spark, data_dir)
-    term_counts = topics.topic_term_counts(documents, read_lexicon(spark, data_dir))
-    return topics.build_dictionary(term_counts, documents.count())
+    n_documents = read_table(spark, data_dir, "submission_texts").count()
+    return topics.build_dictionary(topic_tokens(spark, data_dir), n_documents)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as counts of dictionary terms."""
-    dictionary, counts = topics.encode(_documents(spark, data_dir), read_lexicon(spark, data_dir))
-    return dictionary.bag_of_words(counts)
+    return _encoded(spark, data_dir).bag_of_words()
 
 
 def fit_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five topics, as the probability of every dictionary term in each."""
-    model, _ = _topic_model(spark, data_dir)
-    return model.term_weights()
+    return jobs.learn_topics(_database(spark), _encoded(spark, data_dir)).term_weights()
 
 
 def topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five topics, each described by its ten heaviest terms."""
-    model, _ = _topic_model(spark, data_dir)
-    return model.top_terms()
+    return jobs.learn_topics(_database(spark), _encoded(spark, data_dir)).top_terms()
 
 
 def document_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document belongs to each of the five topics."""
-    model, vectors = _topic_model(spark, data_dir)
-    return model.mix(_documents(spark, data_dir), vectors)
+    corpus = _encoded(spark, data_dir)
+    return jobs.learn_topics(_database(spark), corpus).mix(corpus.vectors)
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's TF-IDF weights over the 1,000 most frequent terms."""
-    documents = _documents(spark, data_dir)
-    weights = TermWeights.fit(documents, read_table(spark, data_dir, "stop_words"))
-    return weights.cells(weights.vectors(documents), "doc_id")
+    stop_words = read_table(spark, data_dir, "stop_words")
+    weights, vectors = fit_tfidf(_documents(spark, data_dir), stop_words)
+    return weights.cells(vectors, "doc_id")
 
 
 def cluster_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +163,9 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering's cost for 1 to 8 clusters, from which to choose their number."""
-    documents = _documents(spark, data_dir)
-    weights = TermWeights.fit(documents, read_table(spark, data_dir, "stop_words"))
-    return clusters.cost_curve(weights, weights.vectors(documents))
+    stop_words = read_table(spark, data_dir, "stop_words")
+    weights, vectors = fit_tfidf(_documents(spark, data_dir), stop_words)
+    return clusters.cost_curve(weights, vectors)
 
 
 def assign_new_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,9 +199,8 @@ def _word_cloud(spark: SparkSession, data_dir: str) -> WordCloud:
     return WordCloud.of_terms(_documents(spark, data_dir), read_lexicon(spark, data_dir))
 
 
-def _topic_model(spark: SparkSession, data_dir: str) -> tuple[TopicModel, DataFrame]:
-    lexicon = read_lexicon(spark, data_dir)
-    return jobs.learn_topics(_database(spark), _documents(spark, data_dir), lexicon)
+def _encoded(spark: SparkSession, data_dir: str) -> EncodedCorpus:
+    return EncodedCorpus.of(_documents(spark, data_dir), read_lexicon(spark, data_dir))
 
 
 def _clustering(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

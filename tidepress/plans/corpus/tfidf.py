@@ -3,16 +3,18 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepress.functions.tokens import index_terms
-from tidepress.operators.frequencies import most_frequent
+from tidepress.operators.frequencies import most_frequent, value_counts
 from tidepress.operators.ranking import top_n_per_group
-from tidepress.session import local_table
+from tidepress.plans.corpus.vectors import as_arrays, as_cells, count_vectors
+from tidepress.session import local_table, materialize
+
+# The id of an imagined term that every document holds once, so that counting it counts documents.
+_EVERY_DOCUMENT = -1
 
 
 @dataclass(frozen=True)
@@ -22,89 +24,71 @@ class TermWeights:
     terms: tuple[str, ...]
     idf: tuple[float, ...]
 
-    @classmethod
-    def fit(cls, documents: DataFrame, stop_words: DataFrame, size: int = 1000) -> "TermWeights":
-        """The `size` terms with most occurrences, weighted `ln((1 + N) / (1 + df)) + 1`.
-
-        MLlib's estimators are not used because they break ties by chance and lack the `+ 1`.
-        """
-        # A document lists its terms and then its distinct terms, so one pass gives both counts.
-        listed = documents.select(index_terms(F.col("text")).alias("terms")).select(
-            F.size("terms").alias("length"),
-            F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
-        )
-        counts = listed.groupBy("term").agg(
-            F.count_if(F.col("place") < F.col("length")).alias("n"),
-            F.count_if(F.col("place") >= F.col("length")).alias("doc_freq"),
-        )
-        wanted = counts.join(stop_words, F.col("term") == F.col("word"), "left_anti")
-        vocabulary = sorted(most_frequent(wanted, "term", size).collect())
-        n_documents = documents.count()
-        return cls(
-            terms=tuple(row.term for row in vocabulary),
-            idf=tuple(math.log((1 + n_documents) / (1 + row.doc_freq)) + 1 for row in vocabulary),
-        )
-
     def vectors(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by a sparse vector of length 1, as the arrays `indices` and `values`.
 
         A document without any vocabulary term gets empty arrays. Nothing is shuffled.
         """
-        others = [name for name in documents.columns if name != "text"]
+        return self.weigh(count_vectors(_tokenized(documents), self.terms))
+
+    def weigh(self, counts: DataFrame) -> DataFrame:
+        """The same vectors, from the documents' `count_vectors`."""
         if not self.terms:
-            return documents.selectExpr(
-                *others, "array()::array<int> AS indices", "array()::array<double> AS values"
-            )
-        weighting = PipelineModel([
-            CountVectorizerModel.from_vocabulary(list(self.terms), "_terms", "_counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_raw"),
-            Normalizer(inputCol="_raw", outputCol="_unit"),
-        ])
-        weighted = weighting.transform(documents.withColumn("_terms", index_terms(F.col("text"))))
-        unwrapped = weighted.withColumn("_unit", F.unwrap_udt("_unit"))
-        return unwrapped.select(*others, "_unit.indices", "_unit.values")
+            return as_arrays(counts)
+        scale = ElementwiseProduct(scalingVec=self.idf, inputCol="features", outputCol="scaled")
+        unit = Normalizer(inputCol="scaled", outputCol="unit").transform(scale.transform(counts))
+        return as_arrays(unit.drop("features", "scaled"), "unit")
 
     def cells(self, vectors: DataFrame, key: str) -> DataFrame:
         """Vectors as rows `(key, term, weight)`."""
-        cells = vectors.select(key, F.inline(F.arrays_zip("indices", "values")))
-        return self._named(cells.toDF(key, "term_id", "weight")).select(key, "term", "weight")
+        return self._named(as_cells(vectors, key, "weight")).select(key, "term", "weight")
 
     def top_terms(self, vectors: DataFrame, by: str, k: int, pad: bool = False) -> DataFrame:
         """The `k` heaviest terms of each group's mean vector: `(by, rk, term, weight, n_docs)`.
 
         With `pad`, a group that uses fewer than `k` terms is filled up with terms of weight 0.
         """
-        cells = F.posexplode_outer(F.arrays_zip("indices", "values")).alias("place", "cell")
-        sums = (
-            vectors.select(by, cells)
-            .groupBy(by, F.col("cell.indices").alias("term_id"))
-            .agg(
-                F.sum("cell.values").alias("total"),
-                F.count_if(F.zeroifnull("place") == 0).alias("first_cells"),
-            )
-        )
-        # A group has at most one row per vocabulary term from here on, whatever its size.
-        means = sums.groupBy(by).agg(
-            F.sum("first_cells").alias("n_docs"),
-            F.collect_list(F.when(F.isnotnull("term_id"), F.struct("term_id", "total"))).alias("used"),
-        )
-        candidates = F.col("used")
-        if pad:
-            first_ids = F.lit(list(range(min(k, len(self.terms))))).cast("array<int>")
-            unused = F.array_except(first_ids, "used.term_id")
-            zeros = F.transform(unused, lambda i: F.struct(i.alias("term_id"), F.lit(0.0).alias("total")))
-            candidates = F.concat(candidates, zeros)
-        weights = means.select(by, "n_docs", F.inline(candidates)).withColumn(
-            "weight", F.col("total") / F.col("n_docs")
-        )
+        padding = list(range(min(k, len(self.terms)))) if pad else []
+        extended = vectors.withColumns({
+            "indices": F.concat("indices", F.lit([_EVERY_DOCUMENT, *padding])),
+            "values": F.concat("values", F.lit([1.0] + [0.0] * len(padding))),
+        })
+        totals = as_cells(extended, by, "weight").groupBy(by, "term_id").sum("weight")
+
+        # From here on a group has at most one row per vocabulary term, whatever its size.
+        total, is_count = F.col("sum(weight)"), F.col("term_id") == _EVERY_DOCUMENT
+        n_docs = F.max(F.when(is_count, total)).over(Window.partitionBy(by)).cast("bigint")
+        means = totals.withColumn("n_docs", n_docs).withColumn("weight", total / F.col("n_docs"))
         # Rounding lets weights tie that differ only by the order in which they were added up.
-        heaviest = top_n_per_group(weights, [by], [F.round("weight", 9).desc(), "term_id"], k)
+        order = [F.round("weight", 9).desc(), "term_id"]
+        heaviest = top_n_per_group(means.where(~is_count), [by], order, k)
         return self._named(heaviest).select(by, "rk", "term", "weight", "n_docs")
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The vocabulary as rows `(term_id, term, idf)`."""
-        rows = zip(range(len(self.terms)), self.terms, self.idf)
-        return local_table(spark, "term_id int, term string, idf double", rows)
-
     def _named(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table(rows.sparkSession)), "term_id")
+        names = local_table(rows.sparkSession, "term_id int, term string", enumerate(self.terms))
+        return rows.join(F.broadcast(names), "term_id")
+
+
+def fit_tfidf(
+    documents: DataFrame, stop_words: DataFrame, size: int = 1000
+) -> tuple[TermWeights, DataFrame]:
+    """Weights for the `size` terms with most occurrences, and the documents' `vectors`.
+
+    A term that `df` of N documents hold weighs `ln((1 + N) / (1 + df)) + 1`. MLlib's estimators
+    are not used because they break ties in the vocabulary by chance and lack the `+ 1`.
+    """
+    occurrences = documents.select(F.explode(index_terms(F.col("text"))).alias("word"))
+    wanted = value_counts(occurrences, "word").join(stop_words, "word", "left_anti")
+    terms = sorted(row.word for row in most_frequent(wanted, "word", size).collect())
+
+    counts = materialize(count_vectors(_tokenized(documents), terms))
+    held = as_arrays(counts).select(F.explode(F.array_append("indices", _EVERY_DOCUMENT)))
+    doc_freq = dict(value_counts(held, "col").collect())
+    n_documents = doc_freq.pop(_EVERY_DOCUMENT, 0)
+    idf = (math.log((1 + n_documents) / (1 + doc_freq[i])) + 1 for i in range(len(terms)))
+    weights = TermWeights(tuple(terms), tuple(idf))
+    return weights, weights.weigh(counts)
+
+
+def _tokenized(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("tokens", index_terms(F.col("text"))).drop("text")

@@ -4,36 +4,38 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidepress.operators.frequencies import most_frequent, value_counts
-from tidepress.operators.joins import Lookup
 from tidepress.operators.ranking import top_n_per_group
 from tidepress.plans.corpus.lexicon import Lexicon
+from tidepress.plans.corpus.vectors import as_arrays, as_cells, count_vectors
 from tidepress.session import local_table, materialize
 from tidepress.sources.database import Database
 
 TOPICS = 5
-SHORTEST_TOPIC_WORD = 3
 
+_SHORTEST_TOPIC_WORD = 3
+_DOCUMENTS_PER_UPDATE = 50_000
+_MOST_UPDATES_PER_PASS = 4
 
-def topic_term_counts(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The counts `(doc_id, term, n)` of the words that are long enough to carry a topic."""
-    return lexicon.term_counts(documents, SHORTEST_TOPIC_WORD)
+
+def topic_tokens(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The documents' tokens, from the words that are long enough to carry a topic."""
+    return lexicon.tokens(documents, _SHORTEST_TOPIC_WORD)
 
 
 def build_dictionary(
-    term_counts: DataFrame,
+    tokens: DataFrame,
     n_documents: int,
     least_documents: int = 3,
     greatest_share: float = 0.5,
     size: int = 100_000,
 ) -> DataFrame:
-    """`(term_id, term, doc_freq)` for up to `size` terms that are neither too rare nor too common."""
-    usable = value_counts(term_counts, "term").where(
+    """`(term_id, term, doc_freq)` for up to `size` terms, neither too rare nor too common."""
+    held = tokens.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    usable = value_counts(held, "term").where(
         F.col("n").between(least_documents, greatest_share * n_documents)
     )
     term_id = F.row_number().over(Window.orderBy("term")) - 1
@@ -43,23 +45,36 @@ def build_dictionary(
 
 
 class Dictionary:
-    """The rows of `build_dictionary`, ready to encode documents."""
+    """The stored rows of `build_dictionary`, ready to encode documents without a shuffle."""
 
     def __init__(self, rows: DataFrame):
-        self._ids = Lookup(rows, "term")
-        self.rows = self._ids.rows
-        self.size = self.rows.count()
+        self.rows = rows
+        self.terms = rows.toArrow().sort_by("term_id")["term"].to_pylist()
+
+    def vectors(self, tokens: DataFrame) -> DataFrame:
+        """Every document as `(doc_id, features)`, its counts of dictionary terms."""
+        return count_vectors(tokens, self.terms)
 
-    def bag_of_words(self, term_counts: DataFrame) -> DataFrame:
-        """The counts `(doc_id, term_id, n)`; other terms are dropped."""
-        return self._ids.join(term_counts, "inner").select("doc_id", "term_id", "n")
 
-    def vectors(self, term_counts: DataFrame) -> DataFrame:
-        """The same counts as `(doc_id, features)`, for documents that have any."""
-        cells = F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("cells")
-        features = _sparse_vector(self.size, F.col("cells.term_id"), F.col("cells.n"))
-        bags = self.bag_of_words(term_counts).groupBy("doc_id").agg(cells)
-        return bags.select("doc_id", features.alias("features"))
+@dataclass(frozen=True)
+class EncodedCorpus:
+    """Documents as `vectors` over a `dictionary` of their own terms."""
+
+    dictionary: Dictionary
+    vectors: DataFrame
+    n_documents: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, lexicon: Lexicon) -> "EncodedCorpus":
+        """Clean and encode documents. Their text is read once."""
+        tokens, n_documents = materialize(topic_tokens(documents, lexicon)), documents.count()
+        dictionary = Dictionary(materialize(build_dictionary(tokens, n_documents)))
+        return cls(dictionary, dictionary.vectors(tokens), n_documents)
+
+    def bag_of_words(self) -> DataFrame:
+        """The vectors as counts `(doc_id, term_id, n)`."""
+        cells = as_cells(as_arrays(self.vectors), "doc_id", "n")
+        return cells.withColumn("n", F.col("n").cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -72,34 +87,34 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls,
-        dictionary: Dictionary,
-        vectors: DataFrame,
-        k: int = TOPICS,
-        passes: int = 15,
-        seed: int = 42,
+        cls, corpus: EncodedCorpus, k: int = TOPICS, passes: int = 15, seed: int = 42
     ) -> "TopicModel":
-        """Fit `k` topics, with both priors at `1 / k`, to the dictionary's `vectors`."""
-        if not dictionary.size:
-            return cls(dictionary, k, None)
+        """Fit `k` topics with both priors at `1 / k`.
+
+        A large corpus updates the topics several times per pass, because documents are slowest
+        to process while the topics are still alike.
+        """
+        if not corpus.dictionary.terms:
+            return cls(corpus.dictionary, k, None)
+        updates = min(corpus.n_documents // _DOCUMENTS_PER_UPDATE + 1, _MOST_UPDATES_PER_PASS)
         estimator = LDA(
             k=k,
             seed=seed,
-            maxIter=passes,
-            subsamplingRate=1.0,
+            maxIter=passes * updates,
+            subsamplingRate=1 / updates,
             learningOffset=1.0,
             docConcentration=[1 / k],
             topicConcentration=1 / k,
             optimizeDocConcentration=False,
         )
-        return cls(dictionary, k, estimator.fit(vectors))
+        return cls(corpus.dictionary, k, estimator.fit(corpus.vectors))
 
     @classmethod
     def load(cls, db: Database) -> "TopicModel":
         """The model that `save` last wrote."""
         path = db.artifact("topic_model").current_path()
         dictionary = Dictionary(db.spark.read.parquet(f"{path}/dictionary"))
-        if not dictionary.size:
+        if not dictionary.terms:
             return cls(dictionary, TOPICS, None)
         lda = LocalLDAModel.load(f"{path}/lda")
         return cls(dictionary, lda.getK(), lda)
@@ -119,10 +134,10 @@ class TopicModel:
         if not self.lda:
             spark = self.dictionary.rows.sparkSession
             return local_table(spark, "topic int, term string, weight double")
-        weights = self.lda.describeTopics(self.dictionary.size).select(
-            F.col("topic") + 1, F.inline(F.arrays_zip("termIndices", "termWeights"))
+        described = self.lda.describeTopics(len(self.dictionary.terms)).selectExpr(
+            "topic + 1 AS topic", "termIndices AS indices", "termWeights AS values"
         )
-        named = weights.toDF("topic", "term_id", "weight").join(self.dictionary.rows, "term_id")
+        named = as_cells(described, "topic", "weight").join(self.dictionary.rows, "term_id")
         return named.select("topic", "term", "weight")
 
     def top_terms(self, n: int = 10) -> DataFrame:
@@ -136,35 +151,16 @@ class TopicModel:
         line = F.array_join(F.collect_list("term").over(whole_topic), ", ")
         return heaviest.select("topic", "rk", "term", "weight", line.alias("topic_line"))
 
-    def mix(self, documents: DataFrame, vectors: DataFrame) -> DataFrame:
-        """`(doc_id, topic, share, is_main)`. A document without a vector is shared evenly."""
-        shares = documents.select("doc_id", F.lit([1 / self.k] * self.k).alias("shares"))
+    def mix(self, vectors: DataFrame) -> DataFrame:
+        """`(doc_id, topic, share, is_main)`. A document without terms is shared evenly."""
+        shares = F.lit([1 / self.k] * self.k)
         if self.lda:
-            inferred = self.lda.transform(vectors).select(
-                "doc_id", vector_to_array(F.col("topicDistribution")).alias("inferred")
-            )
-            shares = shares.join(inferred, "doc_id", "left").select(
-                "doc_id", F.coalesce("inferred", "shares").alias("shares")
-            )
+            vectors = self.lda.transform(vectors)
+            inferred = vector_to_array(F.col("topicDistribution"))
+            shares = F.when(F.array_max(inferred) > 0, inferred).otherwise(shares)
         main = F.array_position("shares", F.array_max("shares"))
-        return shares.select("doc_id", main.alias("main"), F.posexplode("shares")).selectExpr(
-            "doc_id", "pos + 1 AS topic", "col AS share", "pos + 1 = main AS is_main"
+        return (
+            vectors.select("doc_id", shares.alias("shares"))
+            .select("doc_id", main.alias("main"), F.posexplode("shares"))
+            .selectExpr("doc_id", "pos + 1 AS topic", "col AS share", "pos + 1 = main AS is_main")
         )
-
-
-def encode(documents: DataFrame, lexicon: Lexicon) -> tuple[Dictionary, DataFrame]:
-    """The documents' own dictionary, and their term counts for it to encode."""
-    term_counts = materialize(topic_term_counts(documents, lexicon))
-    return Dictionary(build_dictionary(term_counts, documents.count())), term_counts
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib vector built in the JVM. Spark has no constructor for one, but parses it from JSON."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    as_json = F.to_json(F.struct(parts.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

@@ -1,0 +1,41 @@
+"""Token arrays as counts: per term over all documents, and per document as sparse vectors."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def term_frequencies(tokens: DataFrame) -> DataFrame:
+    """Each `term` with its occurrences `n` and `doc_freq`, the number of documents that hold it."""
+    # A document lists its tokens and then its distinct tokens, so one pass gives both counts.
+    listed = tokens.select(
+        F.size("tokens").alias("length"),
+        F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "term"),
+    )
+    return listed.groupBy("term").agg(
+        F.count_if(F.col("place") < F.col("length")).alias("n"),
+        F.count_if(F.col("place") >= F.col("length")).alias("doc_freq"),
+    )
+
+
+def count_vectors(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Replace `tokens` by `features`, an MLlib vector that counts each of `terms`, in place."""
+    # `from_vocabulary` makes one call to the JVM per term; terms hold no spaces, so one will do.
+    jvm = tokens.sparkSession._jvm
+    vocabulary = jvm.org.apache.commons.lang3.StringUtils.split(" ".join(terms), " ")
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    return counter.setInputCol("tokens").setOutputCol("features").transform(tokens).drop("tokens")
+
+
+def as_arrays(vectors: DataFrame, column: str = "features") -> DataFrame:
+    """Replace a column of sparse MLlib vectors by the arrays `indices` and `values`."""
+    unwrapped = vectors.withColumn(column, F.unwrap_udt(column))
+    return unwrapped.select("*", f"{column}.indices", f"{column}.values").drop(column)
+
+
+def as_cells(vectors: DataFrame, key: str, value: str) -> DataFrame:
+    """The arrays of `as_arrays` as rows `(key, term_id, value)`."""
+    cells = vectors.select(key, F.inline(F.arrays_zip("indices", "values")))
+    return cells.toDF(key, "term_id", value)

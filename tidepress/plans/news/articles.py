@@ -32,7 +32,7 @@ def first_per_url(articles: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def tidy_url() -> Column:
     """The `url` that `tidy` will give a row."""
-    return F.coalesce(missing_to_null(F.col("url")), F.lit(UNKNOWN))
+    return F.coalesce(missing_to_null("url"), F.lit(UNKNOWN))
 
 
 def summary() -> Column:

@@ -107,5 +107,5 @@ def plan_fetches(requests: DataFrame, cache_seconds: int = CACHE_SECONDS) -> Dat
 
 def _metadata_of(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     """`page_metadata` of the wanted responses. HTML is never sorted, and parsed once if wanted."""
-    ids = broadcast_if_small(materialize(wanted.select("response_id")))
+    ids = broadcast_if_small(wanted.select("response_id"))
     return page_metadata(responses.join(ids, "response_id", "left_semi"))

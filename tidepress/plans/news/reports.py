@@ -9,7 +9,7 @@ from tidepress.functions.dates import WEEKDAYS, format_date, utc_date, weekday_n
 from tidepress.operators.frequencies import crosstab, most_frequent, top_k_share, value_counts
 from tidepress.operators.ranking import numbered_top_k
 from tidepress.plans.corpus.phrases import text_cloud
-from tidepress.plans.corpus.tfidf import TermWeights
+from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.session import materialize
 
 
@@ -57,8 +57,8 @@ def content_word_weights(articles: DataFrame, stop_words: DataFrame, k: int = 20
 def source_top_terms(articles: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
     """The `k` heaviest terms of each source's mean TF-IDF vector."""
     documents = materialize(articles.select("source", F.col("content").alias("text")))
-    weights = TermWeights.fit(documents, stop_words)
-    return weights.top_terms(weights.vectors(documents), "source", k).drop("n_docs")
+    weights, vectors = fit_tfidf(documents, stop_words)
+    return weights.top_terms(vectors, "source", k).drop("n_docs")
 
 
 def dated(articles: DataFrame) -> DataFrame:

@@ -67,9 +67,9 @@ def duplicates(chart: DataFrame, ties: tuple[str, ...] = BY_ID) -> DataFrame:
     return duplicate_ids(repair(chart), KEY, _precedence((*ties, "id")), "id")
 
 
-def without_ids(chart: DataFrame, stored_ids: DataFrame) -> DataFrame:
+def without_ids(chart: DataFrame, listed: DataFrame) -> DataFrame:
     """The chart without the listed ids. If those are few, the chart is not shuffled."""
-    return chart.join(broadcast_if_small(stored_ids.select("id")), "id", "left_anti")
+    return chart.join(broadcast_if_small(listed.select("id")), "id", "left_anti")
 
 
 def merge_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -65,9 +65,8 @@ def list_duplicates(
     return duplicates
 
 
-def audit(db: Database, ties: tuple[str, ...] = chart.BY_ID) -> None:
-    """Record what is wrong with `final`, and with `category` if there is one, before cleaning."""
-    final = db.read("final")
+def audit(db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID) -> None:
+    """Record what is wrong with the chart, and with `category` if there is one, before cleaning."""
     audits = {
         "missing_category_ids": chart.missing_category_ids(final),
         "titles_without_channel": chart.titles_without_channel(final),
@@ -80,19 +79,18 @@ def audit(db: Database, ties: tuple[str, ...] = chart.BY_ID) -> None:
     list_duplicates(db, final, ties)
 
 
-def apply_audit(db: Database, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
-    """Replace `final` by its repaired rows without `duplicates`, and store `row_count_check`."""
-    cleaned = chart.without_ids(chart.repair(db.read("final")), db.read("duplicates"))
-    final = db.replace("final", cleaned)
-    check = db.replace("row_count_check", chart.check_row_count(final, expected_rows)).first()
+def apply_audit(db: Database, final: DataFrame, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
+    """Store the repaired chart without its `duplicates` as `final`, and `row_count_check`."""
+    cleaned = db.replace("final", chart.without_ids(chart.repair(final), db.read("duplicates")))
+    check = db.replace("row_count_check", chart.check_row_count(cleaned, expected_rows)).first()
     log.info("%s: final has %d rows, %d expected", check.status, check.rowcount, expected_rows)
-    return final
+    return cleaned
 
 
-def clean(db: Database, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
-    """Audit `final` and replace it by its cleaned rows."""
-    audit(db)
-    return apply_audit(db, expected_rows)
+def clean(db: Database, final: DataFrame, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
+    """Audit a chart, usually `db.read("final")`, and replace `final` by its cleaned rows."""
+    audit(db, final)
+    return apply_audit(db, final, expected_rows)
 
 
 def merge_deliveries(db: Database, raw: DataFrame, category: DataFrame) -> DataFrame:
@@ -156,8 +154,8 @@ def files_to_recommendation(
         hashlib.sha256(inputs.encode()).hexdigest()[:16],
         {
             "ingest": lambda: ingest(db, folder),
-            "audit": lambda: audit(db, chart.BY_CONTENT),
-            "clean": lambda: apply_audit(db, expected_rows),
+            "audit": lambda: audit(db, db.read("final"), chart.BY_CONTENT),
+            "clean": lambda: apply_audit(db, db.read("final"), expected_rows),
             "questions": lambda: answer_questions(db, db.read("final"), questions),
             "recommend": lambda: recommend(db, db.read("final"), rules),
             "evidence": lambda: gather_evidence(db),

@@ -104,10 +104,8 @@ def duplicate_trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job on its own copy of the stored chart; returns the cleaned table."""
-    db = _database(spark)
-    db.replace("final", spread(_history(spark, data_dir)))
-    return jobs.clean(db)
+    """The stored chart after the cleaning job, which leaves the input table as it is."""
+    return jobs.clean(_database(spark), _history(spark, data_dir))
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:

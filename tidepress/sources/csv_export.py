@@ -48,7 +48,7 @@ class CsvExport:
         as_text = StructType([StructField(name, StringType()) for name in self.header()])
         cells = self.spark.read.options(**self._read_options(path)).csv(path, schema=as_text)
         columns = [
-            missing_to_null(cells[field.name]).cast(field.dataType).alias(field.name)
+            missing_to_null(field.name).cast(field.dataType).alias(field.name)
             for field in StructType.fromDDL(schema)
         ]
         if position:

@@ -20,6 +20,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_BYTES_PER_OPENING = 32 * 1024
+
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files below a folder as `(file_path, size_bytes)`. No file is opened."""
@@ -35,11 +38,7 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> int:
 def scan_binary(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row `(file_path, size_bytes, content)` per file, empty files too."""
     scan = _reader(spark, pattern).format("binaryFile").load(folder)
-    filled = scan.select(
-        _relative_path(spark, folder),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    filled = scan.select(_relative_path(spark, folder), "length", "content")
     # Spark lists empty files but gives them no row.
     empty = (
         listed_files(scan)
@@ -47,7 +46,10 @@ def scan_binary(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         .join(filled.select("file_path"), "file_path", "left_anti")
         .select("file_path", F.lit(0), F.lit(b""))
     )
-    return filled.union(empty)
+    # Spark gives a task no more than 32 files, however small they are.
+    load = scan.agg(F.sum(F.col("length") + _BYTES_PER_OPENING)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, load // _BYTES_PER_TASK)
+    return filled.coalesce(tasks).union(empty).withColumnRenamed("length", "size_bytes")
 
 
 def scan_csv(

@@ -40,7 +40,7 @@ class IncrementalTable:
     def read(self, only: Transform | None = None) -> DataFrame:
         """The current rows. `only` narrows the parts to some keys before they are merged."""
         parts = list(self.folder.live())
-        rows = only(self._scan(parts)) if only else self._scan(parts)
+        rows = only(self._scan(parts)) if only and parts else self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidepress.plans.corpus.jobs import read_pdfs, readable_documents
 from tidepress.plans.corpus.lexicon import Lexicon
+from tidepress.plans.corpus.vectors import term_frequencies
 from tidepress.session import cached
 from tidepress.sources.tables import spread
 from tidepress.streaming.job import StreamJob, add_up
@@ -26,8 +27,8 @@ class PdfWordCounts(StreamJob):
         with cached(read_pdfs(spread(batch))) as pdfs:
             self.documents.add(pdfs.where("readable"), batch_id)
             self.unreadable_files.add(pdfs.where(~F.col("readable")), batch_id)
-            counts = self._lexicon.term_counts(readable_documents(pdfs))
-            self.frequencies.add(counts.withColumn("doc_freq", F.lit(1)), batch_id)
+            tokens = self._lexicon.tokens(readable_documents(pdfs))
+            self.frequencies.add(term_frequencies(tokens), batch_id)
 
     def result(self) -> DataFrame:
         return self.frequencies.read()

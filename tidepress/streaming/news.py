@@ -1,6 +1,6 @@
 """Feed answers, saved articles and cache traffic as streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepress.functions.dates import SECONDS_PER_HOUR, period_number, utc_date
@@ -10,9 +10,13 @@ from tidepress.plans.news import articles, feed, pages
 from tidepress.plans.news.feed import LISTING_KEY
 from tidepress.plans.news.jobs import CLEANED_SCHEMA
 from tidepress.session import materialize
+from tidepress.sources.incremental import Transform
 from tidepress.sources.tables import spread
 from tidepress.streaming.job import StreamJob, add_up
 
+_REQUEST = ("period", "url", "request_id", "requested_at")
+_RESPONSE = ("period", "url", "response_id", "fetched_at")
+
 
 class ArticleCollection(StreamJob):
     """Keeps the table `articles`: each URL's earliest listing, completed and cleaned.
@@ -58,11 +62,12 @@ class ArticleCounts(StreamJob):
         arrived = materialize(
             articles.clean(batch, ["article_id"]).select("url", "article_id", day, "source")
         )
-        urls = broadcast_if_small(arrived.select("url"))
-        counted = self._counted.read(lambda parts: parts.join(urls, "url", "left_semi"))
-        replacing = arrived.join(
-            counted.select("url", F.struct("article_id", "day", "source").alias("old")), "url", "left"
-        ).where(F.isnull("old") | (F.col("article_id") < F.col("old.article_id")))
+        counted = self._counted.read(
+            lambda parts: parts.join(broadcast_if_small(arrived.select("url")), "url", "left_semi")
+        ).select("url", F.struct("article_id", "day", "source").alias("old"))
+        replacing = arrived.join(counted, "url", "left").where(
+            F.isnull("old") | (F.col("article_id") < F.col("old.article_id"))
+        )
         changes = replacing.selectExpr(
             "stack(2, day, source, 1L, old.day, old.source, -1L) AS (day, source, n)"
         )
@@ -89,51 +94,58 @@ class CacheHits(StreamJob):
             "hour_start timestamp, n_requests bigint, n_hits bigint",
             add_up("n_requests", "n_hits"),
         )
-        event = "period bigint, url string, event_id bigint, happened_at timestamp"
-        self._responses = self._table("responses", event, lambda rows: rows, sort_by=["period"])
-        self._misses = self._table("misses", f"{event}, n bigint", add_up("n"), sort_by=["period"])
+        self._responses = self._table(
+            "responses",
+            "period bigint, url string, response_id bigint, fetched_at timestamp",
+            merge=lambda rows: rows,
+            sort_by=["period"],
+        )
+        self._misses = self._table(
+            "misses",
+            "period bigint, url string, request_id bigint, requested_at timestamp, n bigint",
+            merge=add_up("n"),
+            sort_by=["period"],
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.withColumn("period", period_number(F.col("happened_at"), self._cache_seconds))
-        self._responses.add(events.where(~F.col("is_request")), batch_id)
-        answered = materialize(self._answer(events))
-
-        is_new, is_hit = _one_if(F.col("is_new")), _one_if(~F.col("needs_fetch"))
-        hour = period_number(F.col("happened_at"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR
-        hourly = {"hour_start": F.timestamp_seconds(hour), "n_requests": is_new, "n_hits": is_hit}
-        # The misses come last, so that a replayed batch finds what the first attempt found.
+        period = period_number(F.coalesce("requested_at", "fetched_at"), self._cache_seconds)
+        events = batch.withColumn("period", period)
+        requests = events.select(*_REQUEST).where(F.isnotnull("request_id"))
+        responses = events.select(*_RESPONSE).where(F.isnotnull("response_id"))
+
+        retried = self._misses.read(_within_reach(responses, +1)).drop("n")
+        asked = requests.withColumn("new", F.lit(1)).union(retried.withColumn("new", F.lit(0)))
+        known = self._responses.read(_within_reach(requests, -1)).union(responses)
+        answered = materialize(pages.fresh_responses(asked, known, self._cache_seconds))
+
+        new, hit = F.col("new"), F.isnotnull("response_id").cast("int")
+        hour = period_number(F.col("requested_at"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+        hourly = {"hour_start": F.timestamp_seconds(hour), "n_requests": new, "n_hits": hit}
         self.hourly.add(answered.withColumns(hourly), batch_id)
-        changes = answered.withColumn("n", is_new - is_hit)
-        self._misses.add(changes.where(F.isnotnull("url") & (F.col("n") != 0)), batch_id)
+        self._responses.add(responses, batch_id)
+        # A new miss adds 1 and a late hit takes it back. The misses are written last, so that a
+        # replayed batch finds what the first attempt found.
+        changes = answered.withColumn("n", new - hit).where(F.isnotnull("url") & (new != hit))
+        self._misses.add(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.hourly.read()
 
-    def _answer(self, events: DataFrame) -> DataFrame:
-        """Look up the batch's requests, and the earlier misses that its responses may serve."""
-        period = F.col("period")
-        around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
-        nearby = Lookup(events.select("url", around).distinct(), "url", "period")
-        earliest, latest = nearby.rows.agg(F.min(period), F.max(period)).first()
-
-        def near_batch(parts: DataFrame) -> DataFrame:
-            return nearby.join(parts.where(period.between(earliest, latest)), "left_semi")
-
-        columns = ("period", "url", "event_id", "happened_at", "happened_at AS requested_at")
-        new = events.where("is_request").selectExpr(*columns, "true AS is_new")
-        missed = self._misses.read(near_batch).selectExpr(*columns, "false AS is_new")
-        responses = self._responses.read(near_batch).selectExpr(
-            "url", "event_id AS response_id", "happened_at AS fetched_at"
-        )
-        return pages.fresh_responses(new.union(missed), responses, self._cache_seconds)
-
 
 def cache_traffic(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The streams of page requests and page responses as one stream of events."""
-    return requests.selectExpr(
-        "true AS is_request", "url", "request_id AS event_id", "requested_at AS happened_at"
-    ).union(responses.selectExpr("false", "url", "response_id", "fetched_at"))
+    """The streams of page requests and page responses as one."""
+    fetches = responses.select("url", "response_id", "fetched_at")
+    return requests.unionByName(fetches, allowMissingColumns=True)
+
 
+def _within_reach(events: DataFrame, step: int) -> Transform:
+    """Narrows a table to the events' URLs, in their own periods and the next in direction `step`."""
+
+    def narrow(parts: DataFrame) -> DataFrame:
+        period = F.col("period")
+        reached = events.select("url", F.explode(F.array(period, period + step)).alias("period"))
+        cells = Lookup(reached.distinct(), "period", "url")
+        earliest, latest = cells.rows.agg(F.min(period), F.max(period)).first()
+        return cells.join(parts.where(period.between(earliest, latest)), "left_semi")
 
-def _one_if(condition: Column) -> Column:
-    return condition.cast("bigint")
+    return narrow

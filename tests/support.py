@@ -1,12 +1,17 @@
-"""Comparing Spark results with DuckDB SQL and with plain Python values."""
+"""Writing test inputs, and comparing Spark results with DuckDB SQL and plain Python values."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidepress.sources.tables import SCHEMAS
 
@@ -18,6 +23,39 @@ _SPARK_TYPES = {
 }
 
 
+class Stop(Exception):
+    """Raised by a test to stand for a job that is killed."""
+
+
+def write_table(folder: Path, name: str, records: Iterable[tuple], part: int = 0) -> None:
+    """Add a file with these rows to an input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema)
+    (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write files below a folder, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of an input table, read without Spark."""
+    table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def duck(data_dir: str):
     """A DuckDB connection with a view on each input table of the folder."""
     connection = duckdb.connect()
@@ -53,7 +91,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str, ordered=False) ->
     """The Spark result has the column names, types and rows of the DuckDB query."""
     expected = duck(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
-    assert df.dtypes == list(zip(expected.columns, types)), f"{df.dtypes} != {expected.columns} {types}"
+    columns = list(zip(expected.columns, types))
+    assert df.dtypes == columns, f"{df.dtypes} != {columns}"
     assert_same_rows(rows(df), expected.fetchall(), ordered)
 
 

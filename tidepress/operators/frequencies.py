@@ -46,18 +46,17 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     none with less than half of `share` is reported.
     """
     tracked, reported = int(16 / share), int(2 / share)
-    # Sketches are merged in two steps, so that no task receives those of all partitions.
-    sketches = (
-        df.withColumn("_merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
-        .where(F.isnotnull(column))
-        .groupBy("_merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
-            F.count("*").alias("n"),
-        )
-    )
+    accumulated = F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    # Sketches are merged in two steps, so that no task receives those of all partitions. The second
+    # groups by a constant because without a key Spark 4.1 fails on an empty partition.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+        df.where(F.isnotnull(column))
+        .withColumn("_merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .groupBy("_merge_group")
+        .agg(accumulated, F.count("*").alias("n"))
+        .groupBy(F.lit("all"))
+        .agg(combined, F.sum("n").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .where(F.col("count") >= F.col("total") * 0.75 * share)
         .select(F.col("item").alias(column), F.col("count").alias("approx_n"))

@@ -3,12 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepress.functions.tokens import letter_words
 from tidepress.operators.frequencies import sum_counts
 from tidepress.operators.joins import Lookup
+from tidepress.session import local_table
+from tidepress.sources.tables import SCHEMAS, read_table
 
 # The regular endings of English nouns, as (plural, singular).
 NOUN_ENDINGS = (
@@ -30,6 +33,19 @@ class Lexicon:
         self.stop_words = stop_words
         self._rewrites = Lookup(_rewrites(stop_words, nouns), "word")
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Lexicon":
+        """The lexicon of the input tables `stop_words` and `noun_lexicon`."""
+        stop_words = read_table(spark, data_dir, "stop_words")
+        return cls(stop_words, read_table(spark, data_dir, "noun_lexicon"))
+
+    @classmethod
+    def basic_english(cls, spark: SparkSession) -> "Lexicon":
+        """Spark's English stop words and no nouns, so that words keep their endings."""
+        words = zip(StopWordsRemover.loadDefaultStopWords("english"))
+        stop_words = local_table(spark, SCHEMAS["stop_words"], words)
+        return cls(stop_words, local_table(spark, SCHEMAS["noun_lexicon"]))
+
     def vocabulary(self, raw_word_counts: DataFrame) -> DataFrame:
         """The counts `(word, term, n)` of the distinct cleaned words."""
         return sum_counts(self._cleaned(raw_word_counts), "word", "term")

@@ -18,12 +18,6 @@ from tidepress.sources.database import Database
 from tidepress.sources.tables import read_table, spread
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The stop words and nouns of a folder of input tables."""
-    stop_words = read_table(spark, data_dir, "stop_words")
-    return Lexicon(stop_words, read_table(spark, data_dir, "noun_lexicon"))
-
-
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the corpus in documents, characters and words."""
     return profile.corpus_stats(_documents(spark, data_dir))
@@ -82,23 +76,23 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cleaned word with its noun lemma and its number of occurrences."""
-    vocabulary = read_lexicon(spark, data_dir).vocabulary(_raw_word_counts(spark, data_dir))
+    vocabulary = Lexicon.read(spark, data_dir).vocabulary(_raw_word_counts(spark, data_dir))
     return vocabulary.withColumnRenamed("term", "lemma")
 
 
 def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as its list of lower-cased, stop-free lemmas."""
-    return read_lexicon(spark, data_dir).tokens(_documents(spark, data_dir))
+    return Lexicon.read(spark, data_dir).tokens(_documents(spark, data_dir))
 
 
 def topic_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lemmas as the topic model sees them, without the shortest words."""
-    return topics.topic_tokens(_documents(spark, data_dir), read_lexicon(spark, data_dir))
+    return topics.topic_tokens(_documents(spark, data_dir), Lexicon.read(spark, data_dir))
 
 
 def top_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent words after cleaning and lemmatising."""
-    totals = read_lexicon(spark, data_dir).term_totals(_raw_word_counts(spark, data_dir))
+    totals = Lexicon.read(spark, data_dir).term_totals(_raw_word_counts(spark, data_dir))
     return most_frequent(totals, "term", 20)
 
 
@@ -179,7 +173,7 @@ def assign_new_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_topics_and_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by main topic and by cluster, to see how far the two groupings agree."""
-    lexicon = read_lexicon(spark, data_dir)
+    lexicon = Lexicon.read(spark, data_dir)
     return jobs.compare_groupings(_database(spark), _documents(spark, data_dir), lexicon)
 
 
@@ -196,11 +190,11 @@ def _raw_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _word_cloud(spark: SparkSession, data_dir: str) -> WordCloud:
-    return WordCloud.of_terms(_documents(spark, data_dir), read_lexicon(spark, data_dir))
+    return WordCloud.of_terms(_documents(spark, data_dir), Lexicon.read(spark, data_dir))
 
 
 def _encoded(spark: SparkSession, data_dir: str) -> EncodedCorpus:
-    return EncodedCorpus.of(_documents(spark, data_dir), read_lexicon(spark, data_dir))
+    return EncodedCorpus.of(_documents(spark, data_dir), Lexicon.read(spark, data_dir))
 
 
 def _clustering(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

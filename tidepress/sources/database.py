@@ -37,8 +37,9 @@ class Database:
         self._partitioning = partitioning or {}
         self.location = self._create(location)
         for table in filter(_IDENTIFIER.fullmatch, Location(spark, self.location).names()):
-            if not spark.catalog.tableExists(self._qualified(table)) and self.has(table):
-                self._register(table, self.read(table), self._folder(table).current_path())
+            if self.has(table) and not self._is_registered(table):
+                schema = self.read(table).schema.toDDL()
+                self._register(table, schema, self._folder(table).current_path())
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Database":
@@ -52,7 +53,9 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. The result stays readable when the table is replaced."""
-        return self.spark.read.parquet(self._folder(table).current_path())
+        path = self._folder(table).current_path()
+        schema = Location(self.spark, f"{path}/{_SCHEMA_FILE}").read_text()
+        return self.spark.read.schema(schema).parquet(path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return the stored rows.
@@ -60,15 +63,20 @@ class Database:
         `rows` may be computed from the table itself. A stop at any point leaves the old rows or
         the new ones.
         """
-        columns = self._partitioning.get(table)
-        if columns and not rows.isEmpty():
-            writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-        else:
-            writer = rows.write
-        path = self._folder(table).commit(writer.parquet)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        self._register(table, stored, path)
-        return stored
+        registered = self._is_registered(table)
+        schema, columns = rows.schema.toDDL(), self._partitioning.get(table)
+
+        def write(path: str) -> None:
+            balanced = rows.hint("rebalance", *columns) if columns else rows
+            balanced.write.parquet(path, partitionBy=columns)
+            # Parquet files don't hold the types of partition columns.
+            Location(self.spark, f"{path}/{_SCHEMA_FILE}").create_file(schema)
+
+        path = self._folder(table).commit(write)
+        if registered:
+            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
+        self._register(table, schema, path)
+        return self.spark.read.schema(schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables side by side, so that small ones don't idle the cluster."""
@@ -107,21 +115,23 @@ class Database:
         self.spark.sql(f"{create} LOCATION {_literal(location)}")
         return location
 
-    def _register(self, table: str, stored: DataFrame, path: str) -> None:
+    def _is_registered(self, table: str) -> bool:
+        """Whether the catalog has the table. A managed one is refused: dropping it deletes data."""
         catalog, name = self.spark.catalog, self._qualified(table)
-        if catalog.tableExists(name):
-            # Dropping an external table leaves its files alone; dropping a managed one would not.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = self._partitioning.get(table)
+        if not catalog.tableExists(name):
+            return False
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        return True
+
+    def _register(self, table: str, schema: str, path: str) -> None:
+        name, columns = self._qualified(table), self._partitioning.get(table)
         layout = f"PARTITIONED BY ({', '.join(map(_identifier, columns))})" if columns else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet {layout} "
-            f"LOCATION {_literal(path)}"
+            f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {_literal(path)}"
         )
         if columns:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
 
     def _folder(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{_identifier(table)}")

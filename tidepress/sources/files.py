@@ -16,6 +16,7 @@ from tidepress.sources.filesystem import Location, listed_files
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they reach whatever storage Spark reaches."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,9 +21,15 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def create_empty_file(self) -> None:
-        """Create an empty file here, with its parent folders. Fails if the file exists."""
-        self._files.create(self._path, False).close()
+    def create_file(self, text: str = "") -> None:
+        """Create a short text file here, with its parent folders. Fails if the file exists."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of the short text file here."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""

@@ -65,7 +65,7 @@ class VersionedFolder:
             raise ValueError(f"A label is made of letters, digits and underscores, not {label!r}")
         path = f"{self.path}/{name}"
         write(path)
-        self._marker(path).create_empty_file()
+        self._marker(path).create_file()
         return path
 
     def superseded(self) -> list[str]:

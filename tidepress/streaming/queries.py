@@ -5,7 +5,7 @@ Each keeps its progress and tables in a new place in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepress.plans.corpus.queries import read_lexicon
+from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.trending.categories import flatten_categories
 from tidepress.session import scratch_path
 from tidepress.sources.tables import read_table, spread, stream_table
@@ -54,7 +54,7 @@ def stream_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pdf_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies of cleaned words, kept current as PDFs are uploaded."""
-    job = PdfWordCounts(spark, _folder(spark), read_lexicon(spark, data_dir))
+    job = PdfWordCounts(spark, _folder(spark), Lexicon.read(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "submission_files"))
 
 

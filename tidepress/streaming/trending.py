@@ -1,5 +1,7 @@
 """Chart deliveries as a stream of CSV records `(line_id, file_path, line_no, csv_text)`."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ class _DeliveryJob(StreamJob):
             accepted = chart.with_titles(landing.typed_records(raw), self._titles, "line_id")
             self._accept(accepted, batch_id)
 
+    @abstractmethod
     def _accept(self, rows: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
+        """Store a batch's accepted records."""
 
 
 class ChartLanding(_DeliveryJob):

@@ -13,6 +13,7 @@ from tidepress.sources.versions import VersionedFolder
 
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _CONCURRENT_WRITES = 8
+_SCHEMA_FILE = "_SCHEMA"
 
 
 class Database:

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tests.support import settings, write_table
-from tidepress.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from tests.support import write_table
+from tidepress.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, settings
 from tidepress.sources.database import Database
 from tidepress.sources.tables import SCHEMAS
 

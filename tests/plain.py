@@ -50,10 +50,11 @@ def scrape(status: int | None, html: str | None, error: str | None) -> tuple[str
         return found[0] if found else "Unknown"
 
     bylines = [span for span in root.iter("span") if "author" in span.get("class", "").split()]
+    stated_dates = root.findall(".//meta[@property='article:published_time']")
     paragraphs = ["".join(p.itertext()) for p in root.iter("p")]
     return (
         first(root.findall(".//meta[@name='author']") + bylines),
-        first(root.findall(".//meta[@property='article:published_time']") + root.findall(".//time")),
+        first(stated_dates + root.findall(".//time")),
         " ".join(paragraphs[:5]).strip() if paragraphs else "No content found",
     )
 
@@ -162,7 +163,10 @@ def clean_tokens(data_dir: str, texts: list[str]) -> list[list[str]]:
         return min(known, key=lambda noun: (len(noun), noun), default=word)
 
     stripped = ([piece.strip(string.punctuation) for piece in t.lower().split()] for t in texts)
-    return [[lemma_of(w) for w in words if w.isalpha() and w not in stop_words] for words in stripped]
+    return [
+        [lemma_of(word) for word in words if word.isalpha() and word not in stop_words]
+        for words in stripped
+    ]
 
 
 def most_common(values: list, k: int) -> list[tuple]:

@@ -19,15 +19,17 @@ def at(seconds: float) -> datetime:
 def pdf_of_programs(programs: list[bytes], compress: bool = False, font: bytes = b"") -> bytes:
     """A PDF with one page per content stream; the pages are stored in reverse order."""
     kids = b" ".join(b"%d 0 R" % (4 + 2 * page) for page in range(len(programs)))
+    resources = b"/Resources << /Font << /F1 3 0 R >> >>"
     objects = {
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%s] /Count %d >>" % (kids, len(programs)),
+        2: b"<< /Type /Pages /Kids [%s] /Count %d %s >>" % (kids, len(programs), resources),
         3: b"<< /Type /Font %s >>" % (font or b"/Subtype /Type1 /Encoding /WinAnsiEncoding"),
     }
     for page, program in reversed(list(enumerate(programs))):
-        body, extra = (zlib.compress(program), b"/Filter /FlateDecode") if compress else (program, b"")
+        body = zlib.compress(program) if compress else program
+        header = b"/Length %d %s" % (len(body), b"/Filter /FlateDecode" if compress else b"")
         objects[4 + 2 * page] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (5 + 2 * page)
-        objects[5 + 2 * page] = b"<< /Length %d %s>>\nstream\n%s\nendstream" % (len(body), extra, body)
+        objects[5 + 2 * page] = b"<< %s>>\nstream\n%s\nendstream" % (header, body)
     stored = b"".join(b"%d 0 obj\n%s\nendobj\n" % item for item in objects.items())
     return b"%PDF-1.4\n" + stored + b"trailer\n<< /Root 1 0 R >>\nstartxref\n0\n%%EOF\n"
 
@@ -38,8 +40,8 @@ def pdf_of(*pages: str, compress: bool = False) -> bytes:
     def shown(line: str) -> bytes:
         return b"(%s) Tj" % b"".join(b"\\%03o" % byte for byte in line.encode("cp1252"))
 
-    programs = [b"BT %s ET" % b" T* ".join(map(shown, page.split("\n"))) for page in pages]
-    return pdf_of_programs(programs, compress)
+    programs = [b" T* ".join(map(shown, page.split("\n"))) for page in pages]
+    return pdf_of_programs([b"BT /F1 9 Tf 14 TL %s ET" % lines for lines in programs], compress)
 
 
 def themed_texts(per_theme: int, seed: int) -> list[tuple[int, str]]:
@@ -138,8 +140,8 @@ PAGES = {
 
 def _responses() -> list[tuple]:
     pick = random.Random(3).choice
-    fetches = [(f"https://example.org/{name}", at(0), 200, html, None) for name, html in PAGES.items()]
-    fetches += [
+    fetches = [
+        *((f"https://example.org/{name}", at(0), 200, html, None) for name, html in PAGES.items()),
         ("https://example.org/gone", at(0), 200, "<p>old</p>", None),
         ("https://example.org/gone", at(0), 404, "<p>not found</p>", None),
         ("https://example.org/slow", at(10), 200, "<p>partial</p>", "timed out"),

@@ -2,14 +2,14 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -96,22 +96,6 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str, ordered=False) ->
     assert_same_rows(rows(df), expected.fetchall(), ordered)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
     return exact, [value for value in row if isinstance(value, float)]

@@ -96,7 +96,8 @@ def test_keywords_are_plain_substrings(spark):
 
 
 def test_file_key_ignores_folders(spark):
-    assert_maps(spark, text.file_key, {"a/b_c/DE_x.csv": "DE", "US_y_z": "US", "a_b/plain": "plain"})
+    expected = {"a/b_c/DE_x.csv": "DE", "US_y_z": "US", "a_b/plain": "plain"}
+    assert_maps(spark, text.file_key, expected)
 
 
 def test_only_an_absent_json_key_gets_the_default(spark):

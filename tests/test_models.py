@@ -9,7 +9,7 @@ from tests import plain
 from tests.samples import START, pdf_of, themed_texts
 from tests.support import assert_same_rows, rows, sql_rows, table_rows, write_files, write_table
 from tidepress.plans.corpus import duckdb_sql as sql
-from tidepress.plans.corpus import jobs, queries, topics
+from tidepress.plans.corpus import jobs, queries
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.topics import TopicModel
 from tidepress.session import local_table
@@ -79,12 +79,12 @@ def test_a_saved_topic_model_sorts_held_out_documents(spark, db, tmp_path):
     model = TopicModel.load(db)
     assert_same_rows(rows(model.top_terms()), report)
     new = local_table(spark, "doc_id int, text string", enumerate(text for _, text in HELD_OUT))
-    mix = model.mix(model.dictionary.vectors(topics.topic_tokens(new, lexicon)))
+    mix = model.mix(model.encode(new, lexicon))
     assert accuracy(HELD_OUT, [row[1] for row in sorted(rows(mix.where("is_main")))]) >= 0.8
 
 
 def test_clusters_are_settled_and_as_cheap_as_plain_kmeans(spark, sample_dir, sample_vectors):
-    labels = np.array([row[1] for row in sorted(rows(queries.cluster_documents(spark, sample_dir)))])
+    _, labels = np.array(sorted(rows(queries.cluster_documents(spark, sample_dir)))).T
     distances = plain.distances(sample_vectors, plain.cluster_means(sample_vectors, labels))
     assert (distances.argmin(axis=1) == labels).all()
     assert distances.min(axis=1).sum() <= 1.05 * plain.best_kmeans_cost(sample_vectors, 5)

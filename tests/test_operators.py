@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.samples import at
-from tests.support import assert_same_rows, plan_of, rows, settings
+from tests.support import assert_same_rows, plan_of, rows
 from tidepress.operators import frequencies, ranking
 from tidepress.operators.asof import latest_within
 from tidepress.operators.changes import delete_where, update_where
 from tidepress.operators.distributions import Distribution, mean_median
+from tidepress.operators.intervals import split_at_gaps
 from tidepress.operators.joins import Lookup
 from tidepress.operators.kmeans import fit_kmeans, with_nearest_centre
+from tidepress.operators.lda import fit_lda, with_topic_shares
 from tidepress.operators.renewals import renewals
 from tidepress.operators.skew import SALT, salt_hot_keys
-from tidepress.session import BROADCAST_BYTES, ROWS_PER_TASK, local_table
+from tidepress.operators.sparse import count_vectors
+from tidepress.session import BROADCAST_BYTES, ROWS_PER_TASK, local_table, settings
 
 _pick = random.Random(0).choice
 SKEWED = [(n, _pick(["hot", "hot", None, f"k{n % 90}"]), _pick([0, 0, 1, n])) for n in range(400)]
@@ -123,6 +126,13 @@ def test_renewals_equal_a_replay_of_the_log(spark, any_size):
     assert_same_rows(rows(found), [tuple(r) for key in expected if key for r in expected[key]])
 
 
+def test_a_long_interval_bridges_the_gaps_between_short_ones(spark):
+    spans = [("a", 0, 10), ("a", 1, 2), ("a", 5, 6), ("a", 10, 11), ("a", 12, 12), ("b", 50, 60)]
+    table = local_table(spark, "key string, lo int, hi int", spans * 2)
+    found = split_at_gaps(table, ["key"], F.col("lo"), F.col("hi"), "stretch")
+    assert_same_rows(rows(found), [(*span, int(span[1] == 12)) for span in spans * 2])
+
+
 def distribution(spark, values):
     return Distribution(local_table(spark, "size int, n bigint", Counter(values).items()), "size")
 
@@ -183,11 +193,46 @@ def sparse(spark, points):
     return local_table(spark, "id int, indices array<int>, values array<double>", cells)
 
 
+def test_count_vectors_skip_unknown_tokens(spark):
+    tokens = local_table(spark, "tokens array<string>", zip([list("cxac"), [], ["x"]]))
+    assert rows(count_vectors(tokens, list("abc"))) == [([0, 2], [1, 2]), ([], []), ([], [])]
+    assert rows(count_vectors(tokens, [])) == [([], [])] * 3
+
+
+def two_themes():
+    """The theme of 600 documents, and their counts of eight terms. The first three are empty."""
+    themes = np.arange(600) % 2
+    counts = np.random.default_rng(0).poisson(np.kron(np.eye(2), np.ones(4))[themes]).astype(float)
+    counts[:3] = 0
+    return themes, counts
+
+
+def test_lda_keeps_every_count_however_the_data_is_partitioned(spark):
+    _, counts = two_themes()
+    counts[3, 4:] = 1e6
+    vectors = sparse(spark, counts)
+    few, many = (
+        fit_lda(vectors.repartition(n), dimensions=8, k=2, passes=6, seed=1) for n in (1, 34)
+    )
+    np.testing.assert_allclose(many, few, rtol=1e-4)
+    np.testing.assert_allclose(few.sum(axis=0), 1 + counts.sum(axis=0), rtol=1e-5)
+
+
+def test_lda_gives_each_planted_theme_its_own_topic(spark):
+    themes, counts = two_themes()
+    vectors, filled = sparse(spark, counts), counts.any(axis=1)
+    topics = fit_lda(vectors, dimensions=8, k=2, passes=6, seed=1)
+    shares = np.array([row[-1] for row in sorted(rows(with_topic_shares(vectors, topics)))])
+    assert (shares[~filled] == 0.5).all()
+    assert abs(np.corrcoef(themes[filled], shares[filled].argmax(axis=1))[0, 1]) == pytest.approx(1)
+
+
 def test_kmeans_finds_planted_clusters_however_the_data_is_partitioned(spark):
     truth = np.repeat(np.arange(4), [60, 30, 20, 10])
     points = np.eye(6)[truth] * 5 + np.random.default_rng(0).normal(0, 0.3, (len(truth), 6))
+    vectors = sparse(spark, points)
     few, many = (
-        fit_kmeans(sparse(spark, points).repartition(n), key="id", dimensions=6, ks=[1, 4], starts=3)
+        fit_kmeans(vectors.repartition(n), key="id", dimensions=6, ks=[1, 4], starts=3)
         for n in (2, 34)
     )
     assert few[1].cost == pytest.approx(np.square(points - points.mean(axis=0)).sum())
@@ -206,5 +251,5 @@ def test_kmeans_has_no_more_centres_than_distinct_vectors(spark):
 
 def test_nearest_centre_takes_the_first_of_a_tie(spark):
     points, centres = np.array([[0.0, 0], [0, 3], [4, 0]]), np.array([[1.0, 0], [0, 1]])
-    nearest = with_nearest_centre(sparse(spark, points), centres).select("id", "cluster", "distance")
+    nearest = with_nearest_centre(sparse(spark, points), centres).drop("indices", "values")
     assert_same_rows(rows(nearest), [(0, 0, 1.0), (1, 1, 2.0), (2, 0, 3.0)])

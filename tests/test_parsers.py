@@ -10,7 +10,8 @@ from tests.samples import PAGES, pdf_of, pdf_of_programs
 from tests.support import rows
 from tidepress.session import local_table
 from tidepress.sources.html import page_fields, read_page
-from tidepress.sources.pdf import extract_pdf_text, read_pages
+from tidepress.sources.pdf import extract_pdf_layout, extract_pdf_text
+from tidepress.sources.pdf_text import read_pages
 
 repeatable = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -20,6 +21,25 @@ HTML_PIECES = (
 ).split("|")
 
 
+def pdf_files(spark, **contents):
+    return local_table(spark, "file_path string, content binary", contents.items())
+
+
+def placed(*strings):
+    """A page that draws each `(x, y, text)`; a character is 10 points high and 5 wide."""
+    return b" ".join(b"BT /F1 10 Tf %d %d Td (%s) Tj ET" % string for string in strings)
+
+
+def with_objects(pdf, *objects):
+    """The file with further objects, numbered from 90."""
+    added = b"".join(b"%d 0 obj %s endobj\n" % item for item in enumerate(objects, 90))
+    return pdf.replace(b"trailer", added + b"trailer")
+
+
+def stream(data, header=b""):
+    return b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(data), header, data)
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -66,13 +86,15 @@ def test_pdf_text_survives_a_round_trip(pages, compress):
         (b"<48 69 2> Tj % (comment) Tj\n", "Hi "),
         (b"9 9 Td (a) Tj 5 0 Td (b) Tj 0 -14 Td (c) Tj (d) ' T*", "ab\nc\nd"),
         (b"(T* endstream 7 0 obj) Tj", "T* endstream 7 0 obj"),
+        (b"(a) Tj BI /W 1 /IM true ID \xff(] EI (b) Tj", "ab"),
     ],
 )
 def test_pdf_text_operators(program, expected):
     assert read_pages(pdf_of_programs([program])) == [expected]
 
 
-def test_damaged_pdfs_become_rows_with_an_error(spark):
+@pytest.mark.parametrize("extract", [extract_pdf_text, extract_pdf_layout])
+def test_damaged_pdfs_become_rows_with_an_error(spark, extract):
     good = pdf_of("ab", "", "cd", compress=True)
     damaged = {
         "empty": b"",
@@ -82,16 +104,57 @@ def test_damaged_pdfs_become_rows_with_an_error(spark):
         "garbled": good.replace(b"stream\nx", b"stream\n?"),
         "cyclic": good.replace(b"/Kids [4", b"/Kids [2"),
         "encrypted": good.replace(b"/Root", b"/Encrypt 3 0 R /Root"),
+        "unclosed": pdf_of_programs([b"(lost Tj"]),
         "other font": pdf_of_programs([b"<0001> Tj"], font=b"/Encoding /Identity-H"),
     }
-    files = local_table(spark, "file_path string, content binary", [("good", good), *damaged.items()])
-    found = {path: rest for path, *rest in rows(extract_pdf_text(files))}
-    assert found.pop("good") == [True, 3, "abcd", None]
+    files = pdf_files(spark, good=good, **damaged)
+    found = {path: rest for path, *rest in rows(extract(files))}
+    assert found.pop("good") == [True, 3, "abcd" if extract is extract_pdf_text else "ab\ncd", None]
     assert found.keys() == damaged.keys()
     assert all(rest[:3] == [False, None, None] and rest[3] for rest in found.values())
 
 
 def test_another_page_reader_can_be_used(spark):
-    files = local_table(spark, "file_path string, content binary", [("a", b"x|y")])
+    files = pdf_files(spark, a=b"x|y")
     found = extract_pdf_text(files, lambda content: content.decode().split("|"))
     assert rows(found) == [("a", True, 2, "xy", None)]
+
+
+def test_an_embedded_font_is_read_through_its_unicode_map(spark):
+    font = b"/Subtype /Type0 /Encoding /Identity-H /ToUnicode 90 0 R /DescendantFonts [91 0 R]"
+    unicode_map = stream(
+        b"1 beginbfchar <0001> <00660069> endbfchar "
+        b"2 beginbfrange <0002> <0003> <03B1> <0004> <0005> [<0078> <D83DDE42>] endbfrange"
+    )
+    program = b"BT /F1 10 Tf <00010002> Tj 20 0 Td <0003> Tj 9 0 Td <00040005> Tj ET"
+    widths = b"<< /W [1 [1500 500] 3 5 200] >>"
+    pdf = with_objects(pdf_of_programs([program], font=font), unicode_map, widths)
+    assert read_pages(pdf) == ["fiαβx🙂"]
+    assert rows(extract_pdf_layout(pdf_files(spark, a=pdf)).select("text")) == [("fiαβ x🙂",)]
+
+
+def test_packed_and_updated_objects_replace_earlier_ones():
+    packed = stream(b"92 0 2 5 null << /Kids [6 0 R 4 0 R] >>", b"/Type /ObjStm /N 2 /First 9")
+    assert read_pages(with_objects(pdf_of("first", "second"), packed)) == ["second", "first"]
+
+
+def test_layout_follows_places_and_not_the_order_of_drawing(spark):
+    columns = [(200, 700, b"three"), (40, 700, b"one"), (200, 688, b"four"), (40, 688, b"two")]
+    heading, footer = b"A heading that spans both of the columns", b"Page 1"
+    glyphs = [(10 + 5 * n, 500 + n % 2, bytes([glyph])) for n, glyph in enumerate(b"to be")]
+    cases = {
+        "columns": (
+            placed((150, 40, footer), *columns, (40, 750, heading)),
+            f"{heading.decode()}\none\ntwo\nthree\nfour\nPage 1",
+        ),
+        "glyphs": (placed(*(g for g in reversed(glyphs) if g[2] != b" ")), "to be"),
+        "kerning": (b"BT /F1 9 Tf [(Bal) -20 (lot) -300 (box)] TJ ET", "Ballot box"),
+        "moved": (
+            b"q 2 0 0 2 0 -300 cm %s Q %s" % (placed((5, 200, b"low")), placed((10, 150, b"high"))),
+            "high\nlow",
+        ),
+        "picture": (b"0.9 g 40 40 515 760 re f", ""),
+    }
+    files = pdf_files(spark, **{name: pdf_of_programs([page]) for name, (page, _) in cases.items()})
+    found = dict(rows(extract_pdf_layout(files).select("file_path", "text")))
+    assert found == {name: text for name, (_, text) in cases.items()}

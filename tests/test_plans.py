@@ -5,13 +5,13 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tidepress.plans.corpus.counts import term_frequencies
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.tfidf import TermWeights
-from tidepress.plans.corpus.vectors import term_frequencies
 from tidepress.plans.news import queries as news
 from tidepress.plans.trending import landing
 from tidepress.plans.trending import queries as trending
-from tidepress.sources.pdf import extract_pdf_text
+from tidepress.sources.pdf import extract_pdf_layout, extract_pdf_text
 from tidepress.sources.tables import read_table
 
 
@@ -66,6 +66,11 @@ def test_documents_are_encoded_where_they_are_read(spark, sample_dir):
     }
 
 
+def test_all_cuts_of_a_page_share_one_shuffle(spark, sample_dir):
+    layout = extract_pdf_layout(read_table(spark, sample_dir, "submission_files"))
+    assert operators(layout).count("Exchange") == operators(layout).count("ArrowEvalPython") == 1
+
+
 def test_python_helpers_run_once_per_row(spark, sample_dir):
     documents = read_table(spark, sample_dir, "submission_texts")
     for result in (

@@ -40,7 +40,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_listing_keeps_empty_files_and_awkward_names(spark, tmp_path):
-    folder = write_files(tmp_path / "in box", {"a b+c%20.pdf": "123", "x=1/empty.pdf": "", "z": "1"})
+    contents = {"a b+c%20.pdf": "123", "x=1/empty.pdf": "", "z": "1"}
+    folder = write_files(tmp_path / "in box", contents)
     expected = [("a b+c%20.pdf", 3), ("x=1/empty.pdf", 0)]
     assert_same_rows(rows(files.list_files(spark, folder, "*.pdf")), expected)
     assert rows(files.list_files(spark, folder, "*.PDF")) == []
@@ -122,7 +123,8 @@ def test_tables_are_registered_again_in_a_new_catalog(spark, db):
 
 def test_a_table_can_be_partitioned(spark, db):
     by_day = Database(spark, db.name, db.location, {"days": ["day"]})
-    table = spark.range(4).selectExpr("date_add(DATE '2024-01-01', nullif(int(id), 3)) AS day", "id")
+    day = "date_add(DATE '2024-01-01', nullif(int(id), 3)) AS day"
+    table = spark.range(4).selectExpr(day, "id")
     for stored in (table, table.where("day IS NULL"), table.limit(0)):
         by_day.replace("days", stored)
         for read in (by_day.read("days"), spark.table(f"{db.name}.days")):

@@ -185,7 +185,9 @@ def test_merge_keeps_stored_ids_and_is_idempotent(spark, db, folder, tmp_path):
     assert_same_rows(rows(db.read("final")), rows(merged.drop("outcome")))
 
 
-def test_a_stopped_run_resumes_and_new_files_start_it_over(spark, db, folder, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_new_files_start_it_over(
+    spark, db, folder, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch:
         patch.setattr(jobs, "recommend", Mock(side_effect=Stop))
         with pytest.raises(Stop):

@@ -24,7 +24,7 @@ _WRITTEN_DATES = (
 
 
 def date_prefix(text: Column) -> Column:
-    """The first ten characters as a real yyyy-MM-dd date, else null. Time and offset are ignored."""
+    """The first ten characters as a real yyyy-MM-dd date, else null. The rest is ignored."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}"), F.substring(text, 1, 10).try_cast("date"))
 
 

@@ -1,0 +1,23 @@
+"""Grouping of intervals that touch or overlap."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def split_at_gaps(
+    df: DataFrame, by: Sequence[str], start: Column, end: Column, name: str
+) -> DataFrame:
+    """Number the unbroken stretches that each group's intervals cover, from 0, in column `name`.
+
+    A group is sorted by one task, so groups should be of limited size, such as a page.
+    """
+    in_order = Window.partitionBy(*by).orderBy("_start")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        df.withColumn("_start", start)
+        .withColumn("_after_gap", F.col("_start") > reached)
+        .withColumn(name, F.count_if("_after_gap").over(in_order))
+        .drop("_start", "_after_gap")
+    )

@@ -1,26 +1,21 @@
-"""Euclidean k-means for many starts and many values of k at once.
+"""Euclidean k-means on sparse vectors, for many starts and many values of k at once.
 
 MLlib fits one model at a time, so ten starts for each of eight values of k read the data some 700
 times. Here all models advance in the same pass, and the data is read as often as the slowest one
-needs. Tasks reduce their vectors to sums per centre; only those sums and the centres travel.
-
-Vectors are sparse, in the columns `indices array<int>` and `values array<double>`. Tasks expand
-them block by block, which suits up to a few thousand dimensions.
+needs. Tasks expand their vectors block by block, which suits up to a few thousand dimensions.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepress.operators.sparse import Block, fold
 from tidepress.session import cached
 
-_CELLS_PER_BLOCK = 1 << 20
-_FAN_IN = 32
 _SAME_POINT = 1e-12
 
 
@@ -50,12 +45,11 @@ def fit_kmeans(
     has fewer than k centres if there are fewer distinct vectors, and without vectors there is no
     model. Seeds are drawn by the unique column `key`, so they don't depend on the partitioning.
     """
-    tickets = F.array(*(F.xxhash64(key, F.lit(seed), F.lit(start)) for start in range(starts)))
-    with cached(vectors.select("indices", "values", tickets.alias("tickets"))) as rows:
-        if rows.isEmpty():
+    ticket = F.xxhash64(key, F.lit(seed)).alias("ticket")
+    with cached(vectors.select("indices", "values", ticket)) as points:
+        seeds = _draw_seeds(points, dimensions, starts, max(ks))
+        if not len(seeds[0]):
             return {}
-        points = _Points(rows, dimensions)
-        seeds = _draw_seeds(points, starts, max(ks))
         # The first k seeds of a longer k-means++ draw are a k-means++ draw for k.
         runs = _settle(points, [own[:k] for k in ks for own in seeds], max_iterations, tolerance)
     return {
@@ -69,11 +63,11 @@ def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("cluster int, distance double")
     def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
-        rows, columns, cells = _coordinates(indices, values)
+        block = Block(indices, values)
         # Summing row by row makes equal vectors agree to the last bit, as a matrix product may not.
         squared = np.array([
-            np.bincount(rows, cells * (cells - 2 * centre[columns]), len(indices)) + centre @ centre
-            for centre in centres
+            block.row_sums(block.values * (block.values - 2 * own[block.columns])) + own @ own
+            for own in centres
         ])
         found = [squared.argmin(axis=0).astype("int32"), np.sqrt(squared.min(axis=0).clip(0))]
         return pa.StructArray.from_arrays(found, ["cluster", "distance"])
@@ -83,70 +77,47 @@ def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-class _Points:
-    """Cached vectors that can be folded into one small array."""
-
-    def __init__(self, rows: DataFrame, dimensions: int):
-        self.rows, self.dimensions = rows, dimensions
-        self.partitions = rows.rdd.getNumPartitions()
-
-    def fold(
-        self,
-        summarize: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-        merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    ) -> np.ndarray:
-        """Summarize each dense block of vectors as a matrix, and merge the matrices in a tree."""
-        dimensions = self.dimensions
-
-        def emit(matrices: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for first in matrices:
-                merged = reduce(merge, matrices, first)
-                yield pa.record_batch({"matrix": [list(merged)]})
-
-        def summarize_partition(batches):
-            return emit(summarize(*block) for block in _dense_blocks(batches, dimensions))
-
-        def merge_partition(batches):
-            return emit(_matrices(batches))
-
-        schema = "matrix array<array<double>>"
-        partial, partitions = self.rows.mapInArrow(summarize_partition, schema), self.partitions
-        while partitions > _FAN_IN:
-            partitions = -(-partitions // _FAN_IN)
-            partial = partial.repartition(partitions).mapInArrow(merge_partition, schema)
-        return reduce(merge, _matrices(partial.toArrow().to_batches()))
+def _draw_seeds(points: DataFrame, dimensions: int, starts: int, count: int) -> list[np.ndarray]:
+    """Up to `count` seeds for each start, one pass per seed."""
+    seeds = [np.empty((0, dimensions))] * starts
+    for _ in range(count):
+        seeds = [
+            np.vstack([own, drawn[1:]]) if np.isfinite(drawn[0]) else own
+            for own, drawn in zip(seeds, _race(points, seeds))
+        ]
+    return seeds
 
 
-def _draw_seeds(points: _Points, starts: int, count: int) -> list[np.ndarray]:
-    """Up to `count` seeds per start, each drawn with odds by squared distance to the earlier ones.
+def _race(points: DataFrame, seeds: list[np.ndarray]) -> np.ndarray:
+    """Draw a vector per start, with odds by its squared distance to that start's seeds.
 
     Every vector gets an exponential waiting time at that rate, and the earliest one is drawn.
+    A row of the result holds that time, infinite if no vector is left, and then the vector.
     """
-    seeds = [np.empty((0, points.dimensions))] * starts
-
-    def earliest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    dimensions = seeds[0].shape[1]
+
+    def earliest_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        leaders = np.full((len(seeds), 1 + dimensions), np.inf)
+        for batch in batches:
+            block = Block(batch["indices"], batch["values"])
+            dense, squares = block.dense(dimensions), block.row_sums(np.square(block.values))
+            for start, excess in enumerate(_excess_distances(dense, seeds)):
+                rates = squares + excess.min(axis=0) if len(excess) else np.ones(len(block))
+                chances = _exponential(batch["ticket"].to_numpy(), draw=(start, len(excess)))
+                waits = np.full(len(block), np.inf)
+                np.divide(chances, rates, out=waits, where=rates > _SAME_POINT)
+                if waits.min() < leaders[start, 0]:
+                    leaders[start] = np.append(waits.min(), dense[waits.argmin()])
+        return leaders
+
+    def earlier(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.where(left[:, :1] <= right[:, :1], left, right)
 
-    def race(block: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        tickets = batch["tickets"].flatten().to_numpy().reshape(-1, starts)
-        winners = []
-        for own, ticket, squared in zip(seeds, tickets.T, _squared_distances(block, seeds)):
-            rate = squared.min(axis=1) if len(own) else np.ones(len(block))
-            waits = np.full(len(block), np.inf)
-            np.divide(_exponential(ticket, len(own)), rate, out=waits, where=rate > _SAME_POINT)
-            winners.append(np.append(waits.min(), block[waits.argmin()]))
-        return np.array(winners)
-
-    for _ in range(count):
-        seeds = [
-            np.vstack([own, winner[1:]]) if np.isfinite(winner[0]) else own
-            for own, winner in zip(seeds, points.fold(race, earliest))
-        ]
-    return seeds
+    return fold(points, earliest_of, earlier)
 
 
 def _settle(
-    points: _Points, seeds: list[np.ndarray], max_iterations: int, tolerance: float
+    points: DataFrame, seeds: list[np.ndarray], max_iterations: int, tolerance: float
 ) -> list[Clustering]:
     """Run Lloyd's method from all seeds; a run leaves the shared pass once it has settled."""
     runs: dict[int, Clustering] = {}
@@ -163,19 +134,26 @@ def _settle(
     return list(runs.values())
 
 
-def _advance(points: _Points, models: list[np.ndarray]) -> list[Clustering]:
+def _advance(points: DataFrame, models: list[np.ndarray]) -> list[Clustering]:
     """Move every model's centres to the means of their vectors. An empty cluster's centre stays."""
-
-    def cluster_totals(block: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        membership = np.hstack([
-            np.eye(squared.shape[1])[squared.argmin(axis=1)]
-            for squared in _squared_distances(block, models)
-        ])
-        sizes, squares = membership.sum(axis=0), np.square(block).sum(axis=1) @ membership
-        return np.column_stack([sizes, squares, membership.T @ block])
+    clusters, dimensions = np.vstack(models).shape
+    firsts = np.append(0, _cuts(models))
+
+    def cluster_totals(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        """Per cluster of every model: its size, its squared lengths and its vector sum."""
+        totals = np.zeros((clusters, 2 + dimensions))
+        for batch in batches:
+            block = Block(batch["indices"], batch["values"])
+            dense, members = block.dense(dimensions), np.zeros((clusters, len(block)))
+            for first, excess in zip(firsts, _excess_distances(dense, models)):
+                members[first + excess.argmin(axis=0), np.arange(len(block))] = 1
+            totals[:, 0] += members.sum(axis=1)
+            totals[:, 1] += members @ block.row_sums(np.square(block.values))
+            totals[:, 2:] += members @ dense
+        return totals
 
     advanced = []
-    for before, totals in zip(models, np.vsplit(points.fold(cluster_totals, np.add), _cuts(models))):
+    for before, totals in zip(models, np.vsplit(fold(points, cluster_totals), _cuts(models))):
         sizes, squares, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
         centres = np.divide(sums, sizes, out=before.copy(), where=sizes > 0)
         cost = max(float(squares.sum() - (sums * centres).sum()), 0.0)
@@ -183,43 +161,18 @@ def _advance(points: _Points, models: list[np.ndarray]) -> list[Clustering]:
     return advanced
 
 
-def _squared_distances(block: np.ndarray, models: list[np.ndarray]) -> list[np.ndarray]:
-    """Per model, the squared distance of every vector to every centre."""
+def _excess_distances(dense: np.ndarray, models: list[np.ndarray]) -> list[np.ndarray]:
+    """Per model, centre and vector: their squared distance less the vector's squared length."""
     centres = np.vstack(models)
-    lengths = np.square(block).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
-    return np.hsplit(lengths - 2 * (block @ centres.T), _cuts(models))
+    squares = np.einsum("ij,ij->i", centres, centres)
+    return np.vsplit(squares[:, None] - 2 * (centres @ dense.T), _cuts(models))
 
 
 def _cuts(models: list[np.ndarray]) -> np.ndarray:
     return np.cumsum([len(centres) for centres in models])[:-1]
 
 
-def _exponential(tickets: np.ndarray, draw: int) -> np.ndarray:
+def _exponential(tickets: np.ndarray, draw: tuple[int, ...]) -> np.ndarray:
     """A standard exponential number per hashed ticket, different for each `draw`."""
     odd_factor = np.random.default_rng(draw).integers(2**64, dtype="uint64") | np.uint64(1)
     return -np.log((tickets.astype("uint64") * odd_factor + 0.5) / 2.0**64)
-
-
-def _coordinates(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of every stored cell."""
-    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-    return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
-
-
-def _dense_blocks(
-    batches: Iterable[pa.RecordBatch], dimensions: int
-) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    height = _CELLS_PER_BLOCK // (dimensions + 1) + 1
-    for batch in batches:
-        for offset in range(0, batch.num_rows, height):
-            part = batch.slice(offset, height)
-            rows, columns, cells = _coordinates(part["indices"], part["values"])
-            block = np.zeros((part.num_rows, dimensions))
-            block[rows, columns] = cells
-            yield block, part
-
-
-def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for matrix in batch["matrix"]:
-            yield matrix.values.flatten().to_numpy().reshape(len(matrix), -1)

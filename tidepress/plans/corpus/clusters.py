@@ -41,7 +41,8 @@ class ClusterModel:
         """The model that `save` last wrote. It has one row per vocabulary term."""
         rows = sorted(db.read("cluster_model").collect())
         weights = TermWeights(tuple(row.term for row in rows), tuple(row.idf for row in rows))
-        return cls(weights, np.array([row.centroids for row in rows]).T if rows else np.zeros((1, 0)))
+        centroids = np.array([row.centroids for row in rows]).T if rows else np.zeros((1, 0))
+        return cls(weights, centroids)
 
     def save(self, db: Database) -> None:
         """Store vocabulary, weights and centroids together, as the table `cluster_model`."""
@@ -58,10 +59,12 @@ class ClusterModel:
         return self.weights.top_terms(assigned, "cluster", n, pad=True)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """`(doc_id, n_terms, cluster, distance)` for new documents; no rows without a vocabulary."""
-        assigned = self.assign(self.weights.vectors(documents))
-        scored = assigned.select("doc_id", F.size("indices").alias("n_terms"), "cluster", "distance")
-        return scored.where(F.lit(bool(self.weights.terms)))
+        """`(doc_id, n_terms, cluster, distance)` of new documents; none without a vocabulary."""
+        return (
+            self.assign(self.weights.vectors(documents))
+            .select("doc_id", F.size("indices").alias("n_terms"), "cluster", "distance")
+            .where(F.lit(bool(self.weights.terms)))
+        )
 
 
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
@@ -89,10 +92,10 @@ def cost_curve(
     return local_table(vectors.sparkSession, "k int, cost double, sizes array<bigint>", rows)
 
 
-def agreement(mix: DataFrame, assigned: DataFrame, topics: int, clusters: int) -> DataFrame:
+def agreement(by_topic: DataFrame, by_cluster: DataFrame, topics: int, clusters: int) -> DataFrame:
     """The number `n` of documents for every pair of main `topic` and `cluster`, zeros too."""
-    both = mix.where("is_main").join(assigned.select("doc_id", "cluster"), "doc_id")
+    both = by_topic.select("doc_id", "topic").join(by_cluster.select("doc_id", "cluster"), "doc_id")
     zeros = [(topic + 1, cluster, 0) for topic in range(topics) for cluster in range(clusters)]
-    cells = local_table(mix.sparkSession, "topic int, cluster int, n bigint", zeros)
+    cells = local_table(both.sparkSession, "topic int, cluster int, n bigint", zeros)
     counts = cells.union(both.select("topic", "cluster", F.lit(1)))
     return sum_counts(counts, "topic", "cluster").orderBy("topic", "cluster")

@@ -54,7 +54,8 @@ def _density(points: int, margin: int) -> str:
 
 def shares_within(top: str) -> str:
     """The rows of `top` with their rounded percentage of its `n`."""
-    return f"SELECT *, ((2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ())) / 10 AS pct FROM ({top})"
+    tenths = "(2000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ())"
+    return f"SELECT *, ({tenths}) / 10 AS pct FROM ({top})"
 
 
 def cloud_tables(tokens: str) -> str:

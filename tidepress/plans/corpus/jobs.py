@@ -11,18 +11,18 @@ from tidepress.plans.corpus.clusters import CLUSTERS, ClusterModel
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.plans.corpus.topics import TOPICS, EncodedCorpus, TopicModel
-from tidepress.session import materialize
+from tidepress.session import side_by_side
 from tidepress.sources.database import Database
-from tidepress.sources.files import scan_binary
-from tidepress.sources.pdf import PageReader, extract_pdf_text, read_pages
+from tidepress.sources.files import many_small_files, scan_binary
+from tidepress.sources.pdf import Extractor, extract_pdf_text
 
 log = logging.getLogger(__name__)
 
 
-def read_pdfs(files: DataFrame, page_reader: PageReader = read_pages) -> DataFrame:
+def read_pdfs(files: DataFrame, extract: Extractor = extract_pdf_text) -> DataFrame:
     """The text or the error of each `.pdf` among `(file_path, content)` that is in no subfolder."""
     path = F.col("file_path")
-    return extract_pdf_text(files.where(path.endswith(".pdf") & ~path.contains("/")), page_reader)
+    return extract(files.where(path.endswith(".pdf") & ~path.contains("/")))
 
 
 def readable_documents(pdfs: DataFrame) -> DataFrame:
@@ -30,22 +30,27 @@ def readable_documents(pdfs: DataFrame) -> DataFrame:
     return pdfs.where("readable").select(F.col("file_path").alias("doc_id"), "text")
 
 
-def extract_folder(db: Database, folder: str, page_reader: PageReader = read_pages) -> DataFrame:
+def extract_folder(db: Database, folder: str, extract: Extractor = extract_pdf_text) -> DataFrame:
     """Store a folder's PDFs as the table `documents`, and list the `unreadable_files`."""
-    files = scan_binary(db.spark, folder, "*.pdf")
-    pdfs = db.replace("documents", read_pdfs(files, page_reader))
+    with many_small_files(db.spark):
+        pdfs = db.replace("documents", read_pdfs(scan_binary(db.spark, folder, "*.pdf"), extract))
     db.replace("unreadable_files", pdfs.where(~F.col("readable")).select("file_path", "error"))
     return pdfs
 
 
-def profile_documents(db: Database, documents: DataFrame, lexicon: Lexicon, k: int = 20) -> DataFrame:
+def profile_documents(
+    db: Database, documents: DataFrame, lexicon: Lexicon, k: int = 20
+) -> DataFrame:
     """Store sizes, length distributions and word frequencies before and after cleaning.
 
     Returns a digest `(section, label, amount)` of the totals and the `k` leading words of each
     kind. Everything about words is derived from one count of the raw words.
     """
-    raw = db.replace("raw_word_counts", profile.raw_word_counts(documents))
-    lengths = profile.DocumentLengths(documents)
+    raw, lengths = side_by_side(
+        db.spark,
+        lambda: db.replace("raw_word_counts", profile.raw_word_counts(documents)),
+        lambda: profile.DocumentLengths(documents),
+    )
     stored = db.replace_all({
         "corpus_stats": profile.corpus_stats(documents),
         "clean_word_counts": lexicon.term_totals(raw),
@@ -72,17 +77,18 @@ def profile_documents(db: Database, documents: DataFrame, lexicon: Lexicon, k: i
 def describe_lengths(db: Database, documents: DataFrame) -> DataFrame:
     """Store the two parts of a violin plot of document lengths, and return the quartiles."""
     lengths = profile.DocumentLengths(documents)
-    parts = {"doc_length_summary": lengths.summary(), "doc_length_outline": lengths.violin_outline()}
-    return db.replace_all(parts)["doc_length_summary"]
+    stored = db.replace_all({
+        "doc_length_summary": lengths.summary(),
+        "doc_length_outline": lengths.violin_outline(),
+    })
+    return stored["doc_length_summary"]
 
 
 def learn_topics(db: Database, corpus: EncodedCorpus, k: int = TOPICS) -> TopicModel:
     """Fit and save a topic model."""
-    terms = len(corpus.dictionary.terms)
+    terms = corpus.dictionary.num_rows
     log.info("Fitting topics to %d documents over %d terms", corpus.n_documents, terms)
-    model = TopicModel.fit(corpus, k)
-    model.save(db)
-    return model
+    return TopicModel.fit(corpus, k).save(db)
 
 
 def learn_clusters(
@@ -111,26 +117,38 @@ def cluster_documents(
 def compare_groupings(db: Database, documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cross-tabulate documents by main topic and cluster; no rows if either model has no terms."""
     corpus = EncodedCorpus.of(documents, lexicon)
-    mix = learn_topics(db, corpus).mix(corpus.vectors)
+    by_topic = learn_topics(db, corpus).with_main_topic(corpus.vectors)
     model, vectors = learn_clusters(db, documents, lexicon.stop_words)
-    cells = clusters.agreement(mix, model.assign(vectors), TOPICS, CLUSTERS)
-    return cells.where(F.lit(bool(corpus.dictionary.terms and model.weights.terms)))
+    cells = clusters.agreement(by_topic, model.assign(vectors), TOPICS, CLUSTERS)
+    return cells.where(F.lit(bool(corpus.dictionary.num_rows and model.weights.terms)))
 
 
-def profile_folder(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
+def profile_folder(
+    db: Database, folder: str, lexicon: Lexicon, extract: Extractor = extract_pdf_text
+) -> DataFrame:
     """From a folder of PDFs to the digest of `profile_documents`."""
-    return profile_documents(db, readable_documents(extract_folder(db, folder)), lexicon)
+    return profile_documents(db, readable_documents(extract_folder(db, folder, extract)), lexicon)
 
 
-def topics_of_folder(db: Database, folder: str, lexicon: Lexicon, k: int = TOPICS) -> DataFrame:
+def topics_of_folder(
+    db: Database,
+    folder: str,
+    lexicon: Lexicon,
+    k: int = TOPICS,
+    extract: Extractor = extract_pdf_text,
+) -> DataFrame:
     """From a folder of PDFs to the table `topic_terms`, with ten terms for each topic."""
-    corpus = EncodedCorpus.of(readable_documents(extract_folder(db, folder)), lexicon)
+    corpus = EncodedCorpus.of(readable_documents(extract_folder(db, folder, extract)), lexicon)
     return db.replace("topic_terms", learn_topics(db, corpus, k).top_terms())
 
 
 def clusters_of_folder(
-    db: Database, folder: str, stop_words: DataFrame, k: int = CLUSTERS
+    db: Database,
+    folder: str,
+    stop_words: DataFrame,
+    k: int = CLUSTERS,
+    extract: Extractor = extract_pdf_text,
 ) -> DataFrame:
-    """From a folder of PDFs to the table `cluster_terms`, with each cluster's size and ten terms."""
-    documents = readable_documents(extract_folder(db, folder))
+    """From a folder of PDFs to the table `cluster_terms`: each cluster's size and ten terms."""
+    documents = readable_documents(extract_folder(db, folder, extract))
     return cluster_documents(db, documents, stop_words, k)["cluster_terms"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepress.functions.tokens import letter_words
 from tidepress.operators.frequencies import sum_counts
 from tidepress.operators.joins import Lookup
+from tidepress.plans.corpus.counts import retokenize
 from tidepress.session import local_table
 from tidepress.sources.tables import SCHEMAS, read_table
 
@@ -69,8 +70,7 @@ class Lexicon:
 
     def _cleaned(self, raw_word_counts: DataFrame) -> DataFrame:
         """Counts of raw words as counts of cleaned ones; each distinct word is cleaned once."""
-        words = raw_word_counts.select(F.explode(letter_words(F.col("word"))).alias("word"), "n")
-        return self._with_term(words).where(F.isnotnull("term"))
+        return self._with_term(retokenize(raw_word_counts, letter_words)).where(F.isnotnull("term"))
 
     def _with_term(self, words: DataFrame) -> DataFrame:
         term = F.when(F.isnull("is_stop"), F.coalesce("lemma", "word"))

@@ -53,7 +53,9 @@ class WordCloud:
         firsts = self.words.join(self._neighbours.dropna(), "inner").selectExpr(
             "word AS word1", "word_n AS n1", "following AS token", "n"
         )
-        pairs = self.words.join(firsts, "inner").withColumnsRenamed({"word": "word2", "word_n": "n2"})
+        pairs = self.words.join(firsts, "inner").selectExpr(
+            "word1", "n1", "word AS word2", "word_n AS n2", "n"
+        )
         total = self._word_counts().agg(F.sum("n")).scalar()
         score = _likelihood_ratio(*map(F.col, ("n", "n1", "n2", "total")))
         return (
@@ -80,7 +82,7 @@ class WordCloud:
 def text_cloud(documents: DataFrame, stop_words: DataFrame, k: int = 200) -> DataFrame:
     """The cloud `(term, shown, n, weight)` of uncleaned text, shown in its commonest spelling."""
     spelled = _adjacent(documents.select(cloud_words(F.col("text")).alias("tokens")))
-    pairs = spelled.select(F.col("token").alias("spelling"), F.lower("following").alias("following"))
+    pairs = spelled.selectExpr("token AS spelling", "lower(following) AS following")
     counts = value_counts(pairs, "spelling", "following")
     neighbours = materialize(counts.withColumn("token", F.lower("spelling")))
     cloud = WordCloud(neighbours, stop_words)

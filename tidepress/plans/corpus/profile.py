@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidepress.functions.tokens import raw_words
 from tidepress.operators.distributions import Distribution
 from tidepress.operators.frequencies import sum_counts, value_counts
+from tidepress.plans.corpus.counts import word_counts
 
 
 class DocumentLengths:
@@ -60,12 +61,12 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
 
 def raw_word_counts(documents: DataFrame) -> DataFrame:
     """The counts `(word, n)` of all raw words."""
-    return value_counts(word_occurrences(documents), "word")
+    return word_counts(documents, raw_words)
 
 
-def word_length_histogram(word_counts: DataFrame, bins: int = 20) -> DataFrame:
+def word_length_histogram(words: DataFrame, bins: int = 20) -> DataFrame:
     """Occurrences per bin of word length, from rows `(word, n)` in which words may repeat."""
-    lengths = sum_counts(word_counts, F.length("word").alias("length"))
+    lengths = sum_counts(words, F.length("word").alias("length"))
     return Distribution(lengths, "length").histogram(bins)
 
 

@@ -15,9 +15,15 @@ from tidepress.plans.corpus.profile import DocumentLengths
 from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.plans.corpus.topics import EncodedCorpus
 from tidepress.sources.database import Database
+from tidepress.sources.pdf import extract_pdf_layout
 from tidepress.sources.tables import read_table, spread
 
 
+def extract_pdf_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded PDF's text in reading order, column by column, or why it has none."""
+    return jobs.read_pdfs(_uploads(spark, data_dir), extract_pdf_layout)
+
+
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the corpus in documents, characters and words."""
     return profile.corpus_stats(_documents(spark, data_dir))
@@ -166,7 +172,7 @@ def assign_new_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded PDFs, placed by the stored model into the clusters of the earlier texts."""
     db = _database(spark)
     jobs.learn_clusters(db, _documents(spark, data_dir), read_table(spark, data_dir, "stop_words"))
-    uploads = jobs.read_pdfs(spread(read_table(spark, data_dir, "submission_files")))
+    uploads = jobs.read_pdfs(_uploads(spark, data_dir))
     scored = ClusterModel.load(db).score(jobs.readable_documents(uploads))
     return scored.withColumnRenamed("doc_id", "file_path")
 
@@ -185,6 +191,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "submission_texts"))
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "submission_files"))
+
+
 def _raw_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.raw_word_counts(_documents(spark, data_dir))
 

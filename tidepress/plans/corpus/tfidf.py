@@ -1,16 +1,18 @@
 """TF-IDF vectors of raw text over a vocabulary of fixed size."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepress.functions.tokens import index_terms
 from tidepress.operators.frequencies import most_frequent, value_counts
 from tidepress.operators.ranking import top_n_per_group
-from tidepress.plans.corpus.vectors import as_arrays, as_cells, count_vectors
+from tidepress.operators.sparse import as_cells
+from tidepress.plans.corpus.counts import word_counts
 from tidepress.session import local_table, materialize
 
 # The id of an imagined term that every document holds once, so that counting it counts documents.
@@ -29,15 +31,14 @@ class TermWeights:
 
         A document without any vocabulary term gets empty arrays. Nothing is shuffled.
         """
-        return self.weigh(count_vectors(_tokenized(documents), self.terms))
+        return self.weigh(_term_counts(documents, self.terms))
 
-    def weigh(self, counts: DataFrame) -> DataFrame:
-        """The same vectors, from the documents' `count_vectors`."""
-        if not self.terms:
-            return as_arrays(counts)
-        scale = ElementwiseProduct(scalingVec=self.idf, inputCol="features", outputCol="scaled")
-        unit = Normalizer(inputCol="scaled", outputCol="unit").transform(scale.transform(counts))
-        return as_arrays(unit.drop("features", "scaled"), "unit")
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """The same vectors, from documents whose terms are counted in the MLlib vector `counts`."""
+        scale = ElementwiseProduct(scalingVec=self.idf or [1.0], inputCol="counts", outputCol="raw")
+        unit = Normalizer(inputCol="raw", outputCol="unit").transform(scale.transform(counted))
+        unwrapped = unit.withColumn("unit", F.unwrap_udt("unit"))
+        return unwrapped.select("*", "unit.indices", "unit.values").drop("counts", "raw", "unit")
 
     def cells(self, vectors: DataFrame, key: str) -> DataFrame:
         """Vectors as rows `(key, term, weight)`."""
@@ -77,18 +78,20 @@ def fit_tfidf(
     A term that `df` of N documents hold weighs `ln((1 + N) / (1 + df)) + 1`. MLlib's estimators
     are not used because they break ties in the vocabulary by chance and lack the `+ 1`.
     """
-    occurrences = documents.select(F.explode(index_terms(F.col("text"))).alias("word"))
-    wanted = value_counts(occurrences, "word").join(stop_words, "word", "left_anti")
+    wanted = word_counts(documents, index_terms).join(stop_words, "word", "left_anti")
     terms = sorted(row.word for row in most_frequent(wanted, "word", size).collect())
 
-    counts = materialize(count_vectors(_tokenized(documents), terms))
-    held = as_arrays(counts).select(F.explode(F.array_append("indices", _EVERY_DOCUMENT)))
-    doc_freq = dict(value_counts(held, "col").collect())
+    counted = materialize(_term_counts(documents, terms))
+    held = F.array_append(F.unwrap_udt("counts")["indices"], _EVERY_DOCUMENT)
+    doc_freq = dict(value_counts(counted.select(F.explode(held).alias("id")), "id").collect())
     n_documents = doc_freq.pop(_EVERY_DOCUMENT, 0)
     idf = (math.log((1 + n_documents) / (1 + doc_freq[i])) + 1 for i in range(len(terms)))
     weights = TermWeights(tuple(terms), tuple(idf))
-    return weights, weights.weigh(counts)
+    return weights, weights.weigh(counted)
 
 
-def _tokenized(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("tokens", index_terms(F.col("text"))).drop("text")
+def _term_counts(documents: DataFrame, terms: Sequence[str]) -> DataFrame:
+    # MLlib refuses an empty vocabulary, so that gets one term which never occurs.
+    counter = CountVectorizerModel.from_vocabulary(list(terms) or [""], "tokens", "counts")
+    tokens = documents.withColumn("tokens", index_terms(F.col("text")))
+    return counter.transform(tokens).drop("text", "tokens")

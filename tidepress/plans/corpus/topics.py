@@ -1,24 +1,23 @@
-"""Topics by latent Dirichlet allocation, fitted with MLlib's online variational Bayes."""
+"""Topics of a corpus: a dictionary of its cleaned terms, and latent Dirichlet allocation."""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidepress.operators.frequencies import most_frequent, value_counts
+from tidepress.operators.lda import fit_lda, with_topic_shares
 from tidepress.operators.ranking import top_n_per_group
+from tidepress.operators.sparse import as_cells, count_vectors
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.plans.corpus.vectors import as_arrays, as_cells, count_vectors
-from tidepress.session import local_table, materialize
+from tidepress.session import materialize
 from tidepress.sources.database import Database
 
 TOPICS = 5
 
 _SHORTEST_TOPIC_WORD = 3
-_DOCUMENTS_PER_UPDATE = 50_000
-_MOST_UPDATES_PER_PASS = 4
 
 
 def topic_tokens(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -44,101 +43,66 @@ def build_dictionary(
     )
 
 
-class Dictionary:
-    """The stored rows of `build_dictionary`, ready to encode documents without a shuffle."""
-
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self.terms = rows.toArrow().sort_by("term_id")["term"].to_pylist()
-
-    def vectors(self, tokens: DataFrame) -> DataFrame:
-        """Every document as `(doc_id, features)`, its counts of dictionary terms."""
-        return count_vectors(tokens, self.terms)
-
-
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """Documents as `vectors` over a `dictionary` of their own terms."""
+    """Documents as count `vectors` over a `dictionary` of their own terms, in order of term id."""
 
-    dictionary: Dictionary
+    dictionary: pa.Table
     vectors: DataFrame
     n_documents: int
 
     @classmethod
     def of(cls, documents: DataFrame, lexicon: Lexicon) -> "EncodedCorpus":
         """Clean and encode documents. Their text is read once."""
-        tokens, n_documents = materialize(topic_tokens(documents, lexicon)), documents.count()
-        dictionary = Dictionary(materialize(build_dictionary(tokens, n_documents)))
-        return cls(dictionary, dictionary.vectors(tokens), n_documents)
+        seen = Observation()
+        tokens = topic_tokens(documents, lexicon).observe(seen, F.count("*").alias("documents"))
+        tokens, n_documents = materialize(tokens), seen.get["documents"]
+        dictionary = build_dictionary(tokens, n_documents).toArrow().sort_by("term_id")
+        return cls(dictionary, count_vectors(tokens, dictionary["term"].to_pylist()), n_documents)
 
     def bag_of_words(self) -> DataFrame:
         """The vectors as counts `(doc_id, term_id, n)`."""
-        cells = as_cells(as_arrays(self.vectors), "doc_id", "n")
-        return cells.withColumn("n", F.col("n").cast("bigint"))
+        return as_cells(self.vectors, "doc_id", "n").withColumn("n", F.col("n").cast("bigint"))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A dictionary and `k` topics over it, numbered from 1. An empty dictionary has no `lda`."""
+    """`k` topics, numbered from 1.
+
+    `table` is the dictionary with one more column, `topic_counts`: the term's pseudo-count in each
+    topic. Keeping both in one table ensures that their term ids always agree.
+    """
 
-    dictionary: Dictionary
+    table: DataFrame
     k: int
-    lda: LocalLDAModel | None
 
     @classmethod
     def fit(
         cls, corpus: EncodedCorpus, k: int = TOPICS, passes: int = 15, seed: int = 42
     ) -> "TopicModel":
-        """Fit `k` topics with both priors at `1 / k`.
-
-        A large corpus updates the topics several times per pass, because documents are slowest
-        to process while the topics are still alike.
-        """
-        if not corpus.dictionary.terms:
-            return cls(corpus.dictionary, k, None)
-        updates = min(corpus.n_documents // _DOCUMENTS_PER_UPDATE + 1, _MOST_UPDATES_PER_PASS)
-        estimator = LDA(
-            k=k,
-            seed=seed,
-            maxIter=passes * updates,
-            subsamplingRate=1 / updates,
-            learningOffset=1.0,
-            docConcentration=[1 / k],
-            topicConcentration=1 / k,
-            optimizeDocConcentration=False,
-        )
-        return cls(corpus.dictionary, k, estimator.fit(corpus.vectors))
+        """Fit `k` topics with both priors at `1 / k`."""
+        terms = corpus.dictionary.num_rows
+        topics = fit_lda(corpus.vectors, dimensions=terms, k=k, passes=passes, seed=seed)
+        counts = pa.array(topics.T.tolist(), pa.list_(pa.float64()))
+        table = corpus.dictionary.append_column("topic_counts", counts)
+        return cls(corpus.vectors.sparkSession.createDataFrame(table), k)
 
     @classmethod
     def load(cls, db: Database) -> "TopicModel":
         """The model that `save` last wrote."""
-        path = db.artifact("topic_model").current_path()
-        dictionary = Dictionary(db.spark.read.parquet(f"{path}/dictionary"))
-        if not dictionary.terms:
-            return cls(dictionary, TOPICS, None)
-        lda = LocalLDAModel.load(f"{path}/lda")
-        return cls(dictionary, lda.getK(), lda)
+        table = db.read("topic_model")
+        any_term = table.first()
+        return cls(table, len(any_term.topic_counts) if any_term else TOPICS)
 
-    def save(self, db: Database) -> None:
-        """Store dictionary and topics in one write, so that their term ids always agree."""
-
-        def write(path: str) -> None:
-            self.dictionary.rows.write.parquet(f"{path}/dictionary")
-            if self.lda:
-                self.lda.save(f"{path}/lda")
-
-        db.artifact("topic_model").commit(write)
+    def save(self, db: Database) -> "TopicModel":
+        """Store dictionary and topics as the table `topic_model`, and return the stored model."""
+        return TopicModel(db.replace("topic_model", self.table), self.k)
 
     def term_weights(self) -> DataFrame:
         """`(topic, term, weight)`: every term's probability in every topic."""
-        if not self.lda:
-            spark = self.dictionary.rows.sparkSession
-            return local_table(spark, "topic int, term string, weight double")
-        described = self.lda.describeTopics(len(self.dictionary.terms)).selectExpr(
-            "topic + 1 AS topic", "termIndices AS indices", "termWeights AS values"
-        )
-        named = as_cells(described, "topic", "weight").join(self.dictionary.rows, "term_id")
-        return named.select("topic", "term", "weight")
+        counts = self.table.select("term", F.posexplode("topic_counts").alias("place", "n"))
+        weight = F.col("n") / F.sum("n").over(Window.partitionBy("place"))
+        return counts.select((F.col("place") + 1).alias("topic"), "term", weight.alias("weight"))
 
     def top_terms(self, n: int = 10) -> DataFrame:
         """Each topic's `n` heaviest terms, and the same terms as one `topic_line`."""
@@ -151,16 +115,23 @@ class TopicModel:
         line = F.array_join(F.collect_list("term").over(whole_topic), ", ")
         return heaviest.select("topic", "rk", "term", "weight", line.alias("topic_line"))
 
+    def encode(self, documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+        """New documents as count vectors over the model's dictionary."""
+        return count_vectors(topic_tokens(documents, lexicon), self._column("term"))
+
+    def with_main_topic(self, vectors: DataFrame) -> DataFrame:
+        """Add each count vector's topic `shares` and `topic`, the first with the greatest share."""
+        topics = np.reshape(self._column("topic_counts"), (-1, self.k)).T
+        main = F.array_position("shares", F.array_max("shares")).cast("int")
+        return with_topic_shares(vectors, topics).withColumn("topic", main)
+
     def mix(self, vectors: DataFrame) -> DataFrame:
         """`(doc_id, topic, share, is_main)`. A document without terms is shared evenly."""
-        shares = F.lit([1 / self.k] * self.k)
-        if self.lda:
-            vectors = self.lda.transform(vectors)
-            inferred = vector_to_array(F.col("topicDistribution"))
-            shares = F.when(F.array_max(inferred) > 0, inferred).otherwise(shares)
-        main = F.array_position("shares", F.array_max("shares"))
         return (
-            vectors.select("doc_id", shares.alias("shares"))
-            .select("doc_id", main.alias("main"), F.posexplode("shares"))
+            self.with_main_topic(vectors)
+            .select("doc_id", F.col("topic").alias("main"), F.posexplode("shares"))
             .selectExpr("doc_id", "pos + 1 AS topic", "col AS share", "pos + 1 = main AS is_main")
         )
+
+    def _column(self, name: str) -> list:
+        return self.table.select("term_id", name).toArrow().sort_by("term_id")[name].to_pylist()

@@ -7,7 +7,8 @@ from tidepress.plans.corpus.duckdb_sql import cloud_tables, shares_within, tfidf
 
 
 def _listed(path: str, default: str) -> str:
-    return f"if(json_exists(article, '{path}'), json_extract_string(article, '{path}'), '{default}')"
+    text = f"json_extract_string(article, '{path}')"
+    return f"if(json_exists(article, '{path}'), {text}, '{default}')"
 
 
 FEED_LISTINGS = f"""
@@ -16,7 +17,8 @@ SELECT batch_id, article_pos, category, country, lang,
        {_listed("$.source.name", "Unknown")} AS source,
        {_listed("$.description", "No description available")} AS description
 FROM (
-    SELECT *, unnest(articles) AS article, (generate_subscripts(articles, 1) - 1)::INT AS article_pos
+    SELECT *, unnest(articles) AS article,
+           (generate_subscripts(articles, 1) - 1)::INT AS article_pos
     FROM (SELECT *, json_extract(try_cast(payload AS JSON), '$.articles[*]') AS articles
           FROM feed_batches)
 )
@@ -80,7 +82,8 @@ SELECT DISTINCT ON (url) * EXCLUDE (iso) REPLACE (
 )
 FROM (
     SELECT article_id, coalesce(COLUMNS(* EXCLUDE (article_id)), 'Unknown'),
-           regexp_extract(published_date, '{_ISO_PARTS}', ['day', 'clock', 'seconds', 'zone']) AS iso
+           regexp_extract(published_date, '{_ISO_PARTS}', ['day', 'clock', 'seconds', 'zone'])
+               AS iso
     FROM ({READ_BACK_ARTICLES})
 )
 ORDER BY article_id

@@ -44,9 +44,9 @@ class Selection:
         if not terms:
             asked = (F.col("category") == self.category) & (F.col("country") == self.country)
             return parse_feed(batches.where(asked))
-        listings = parse_feed(batches)
+        listings, searched = parse_feed(batches), F.concat_ws(" ", "title", "description")
         for term in terms:
-            listings = listings.where(contains_any(F.concat_ws(" ", "title", "description"), [term]))
+            listings = listings.where(contains_any(searched, [term]))
         return listings
 
 

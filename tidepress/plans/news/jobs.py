@@ -86,9 +86,8 @@ def merge_into_archive(
     archived = archive.read()
     known = archived.select(F.col("url").alias("known_url"))
     listings = articles.first_per_url(feed.parse_feed(batches), LISTING_KEY)
-    new = materialize(listings.join(known, articles.tidy_url() == F.col("known_url"), "left_anti"))
-    inserted = articles.tidy(pages.enrich(new, responses)).select(*articles.FIELDS)
-    archive.add(inserted)
+    new = listings.join(known, articles.tidy_url() == F.col("known_url"), "left_anti")
+    inserted = archive.add(articles.tidy(pages.enrich(new, responses)))
     return archived.withColumn("outcome", F.lit("kept")).union(
         inserted.withColumn("outcome", F.lit("inserted"))
     )

@@ -61,6 +61,7 @@ def with_pages(listings: DataFrame, pages: Lookup) -> DataFrame:
 
 def enrich(listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Complete each listing from its URL's newest response, whatever that one's status or age."""
+    listings = materialize(listings)
     return with_pages(listings, newest_pages(responses, listings))
 
 

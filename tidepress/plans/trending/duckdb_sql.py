@@ -21,7 +21,8 @@ def _number(text: str) -> str:
 
 
 def _date(text: str) -> str:
-    return rf"if(regexp_matches({text}, '^\d\d\d\d-\d\d-\d\d'), try_cast({text}[:10] AS DATE), NULL)"
+    shaped = rf"regexp_matches({text}, '^\d\d\d\d-\d\d-\d\d')"
+    return f"if({shaped}, try_cast({text}[:10] AS DATE), NULL)"
 
 
 def _blank(text: str) -> str:
@@ -104,7 +105,9 @@ SELECT file_path,
 FROM ({RAW_RECORDS})
 """
 
-REJECTED_RECORDS = f"SELECT * EXCLUDE (line_id) FROM ({_CHECKED_RECORDS}) WHERE bad_field IS NOT NULL"
+REJECTED_RECORDS = f"""
+SELECT * EXCLUDE (line_id) FROM ({_CHECKED_RECORDS}) WHERE bad_field IS NOT NULL
+"""
 
 _TYPED_LINES = f"""
 SELECT line_id, video_id, title, {_date("publishedat")} AS publishedat, channelid, channeltitle,

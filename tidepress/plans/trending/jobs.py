@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tidepress.plans.trending import categories, chart, contest, evidence, landing
 from tidepress.plans.trending.contest import Contest
 from tidepress.plans.trending.questions import Questions
+from tidepress.session import side_by_side
 from tidepress.sources.database import Database
-from tidepress.sources.files import folder_fingerprint
+from tidepress.sources.files import folder_fingerprint, many_small_files
 
 # The size of the cleaned table for the ten countries' charts from August 2020 to April 2024.
 EXPECTED_ROWS = 2_597_494
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def land_raw(db: Database, raw: DataFrame) -> DataFrame:
     """Store raw records as `trending_raw`, so that CSV is parsed once and can be split after."""
-    return db.replace("trending_raw", raw)
+    with many_small_files(db.spark):
+        return db.replace("trending_raw", raw)
 
 
 def quarantine(db: Database, raw: DataFrame) -> DataFrame:
@@ -30,8 +32,8 @@ def quarantine(db: Database, raw: DataFrame) -> DataFrame:
 
 def land_typed(db: Database, raw: DataFrame) -> DataFrame:
     """Store the accepted records as `trending` and quarantine the others."""
-    quarantine(db, raw)
-    return db.replace("trending", landing.typed_records(raw))
+    tables = {"trending": landing.typed_records(raw), "quarantine": landing.rejected_records(raw)}
+    return db.replace_all(tables)["trending"]
 
 
 def land_categories(db: Database, folder: str) -> DataFrame:
@@ -44,7 +46,7 @@ def build_final(db: Database, typed: DataFrame, category: DataFrame) -> DataFram
     """Store typed records with category titles and row ids as `final`, and check its size."""
     titled = chart.with_titles(typed, categories.title_lookup(category))
     final = db.replace("final", chart.with_row_id(titled))
-    rows, records = final.count(), typed.count()
+    rows, records = side_by_side(db.spark, final.count, typed.count)
     if rows != records:
         raise RuntimeError(f"final has {rows} rows, but {records} records were accepted")
     return final
@@ -52,8 +54,11 @@ def build_final(db: Database, typed: DataFrame, category: DataFrame) -> DataFram
 
 def ingest(db: Database, folder: str, multiline: bool = True) -> DataFrame:
     """Turn a landing folder of chart CSV and category JSON files into the table `final`."""
-    raw = land_raw(db, landing.scan_chart_files(db.spark, folder, multiline))
-    return build_final(db, land_typed(db, raw), land_categories(db, folder))
+    raw = landing.scan_chart_files(db.spark, folder, multiline)
+    typed, category = side_by_side(
+        db.spark, lambda: land_typed(db, land_raw(db, raw)), lambda: land_categories(db, folder)
+    )
+    return build_final(db, typed, category)
 
 
 def list_duplicates(
@@ -75,8 +80,7 @@ def audit(db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID) -
         category = db.read("category")
         audits["most_repeated_category"] = categories.most_repeated_category(category)
         audits["single_country_categories"] = categories.single_country_categories(category)
-    db.replace_all(audits)
-    list_duplicates(db, final, ties)
+    side_by_side(db.spark, lambda: list_duplicates(db, final, ties), lambda: db.replace_all(audits))
 
 
 def apply_audit(db: Database, final: DataFrame, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
@@ -100,9 +104,11 @@ def merge_deliveries(db: Database, raw: DataFrame, category: DataFrame) -> DataF
     changes nothing.
     """
     stored = db.read("final")
-    quarantine(db, raw)
     delivered = chart.with_titles(landing.typed_records(raw), categories.title_lookup(category))
-    changes = db.replace("merge_changes", chart.merge_changes(stored, delivered))
+    changes = db.replace_all({
+        "merge_changes": chart.merge_changes(stored, delivered),
+        "quarantine": landing.rejected_records(raw),
+    })["merge_changes"]
     kept = chart.without_ids(stored, changes.where(F.col("outcome") == "updated"))
     merged = changes.unionByName(kept.withColumn("outcome", F.lit("kept")))
     db.replace("final", merged.drop("outcome"))

@@ -2,17 +2,15 @@
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepress.session import scratch_path
+from tidepress.session import scratch_path, side_by_side
 from tidepress.sources.filesystem import Location
 from tidepress.sources.versions import VersionedFolder
 
 _IDENTIFIER = re.compile(r"[A-Za-z]\w*", re.ASCII)
-_CONCURRENT_WRITES = 8
 _SCHEMA_FILE = "_SCHEMA"
 
 
@@ -80,17 +78,9 @@ class Database:
         return self.spark.read.schema(schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so that small ones don't idle the cluster."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.replace), table, rows)
-                for table, rows in tables.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
-
-    def artifact(self, name: str) -> VersionedFolder:
-        """A folder beside the tables for something that is no table, such as a model."""
-        return VersionedFolder(self.spark, f"{self.location}/_artifacts/{_identifier(name)}")
+        """Replace independent tables at the same time, and return the stored rows by name."""
+        writes = (partial(self.replace, table, rows) for table, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
 
     def run_stages(self, job: str, inputs: str, stages: Mapping[str, Callable[[], object]]) -> None:
         """Run stages in order, skipping those that the last run finished on the same `inputs`.
@@ -98,7 +88,7 @@ class Database:
         `inputs` is a fingerprint of everything the results depend on. A stage that was cut short
         runs again from its start.
         """
-        progress = self.artifact(f"{job}_progress")
+        progress = VersionedFolder(self.spark, f"{self.location}/_progress/{_identifier(job)}")
         labels = [f"{inputs}_{stage}" for stage in ("started", *stages)]
         steps = [lambda: None, *stages.values()]
         reached = progress.newest()

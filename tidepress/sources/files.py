@@ -5,11 +5,13 @@ file's name, and case matters. As everywhere in Spark, names starting with `_` o
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tidepress.operators.changes import delete_where
+from tidepress.session import settings
 from tidepress.sources.filesystem import Location, listed_files
 
 # CSV as in RFC 4180: a quote inside quotes is doubled, and backslashes and spaces are text.
@@ -21,8 +23,15 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_BYTES_PER_TASK = 64 * 1024 * 1024
-_BYTES_PER_OPENING = 32 * 1024
+_BYTES_PER_OPENING = 8 * 1024
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this `with` block, scans deal files to tasks by their size.
+
+    By default Spark counts 4 MiB for opening a file, and so gives a task no more than 32.
+    """
+    return settings(spark, {"spark.sql.files.openCostInBytes": str(_BYTES_PER_OPENING)})
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -33,7 +42,9 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def folder_fingerprint(spark: SparkSession, folder: str) -> int:
     """A number that changes when a file below the folder is added, removed or rewritten."""
     files = _reader(spark, "*").format("binaryFile").load(folder)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    fingerprint = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    with many_small_files(spark):
+        return fingerprint.first()[0] or 0
 
 
 def scan_binary(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -47,10 +58,7 @@ def scan_binary(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
         .join(filled.select("file_path"), "file_path", "left_anti")
         .select("file_path", F.lit(0), F.lit(b""))
     )
-    # Spark gives a task no more than 32 files, however small they are.
-    load = scan.agg(F.sum(F.col("length") + _BYTES_PER_OPENING)).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, load // _BYTES_PER_TASK)
-    return filled.coalesce(tasks).union(empty).withColumnRenamed("length", "size_bytes")
+    return filled.union(empty).withColumnRenamed("length", "size_bytes")
 
 
 def scan_csv(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidepress.session import local_table
-from tidepress.sources.versions import Version, VersionedFolder
+from tidepress.sources.versions import VersionedFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -39,17 +39,20 @@ class IncrementalTable:
 
     def read(self, only: Transform | None = None) -> DataFrame:
         """The current rows. `only` narrows the parts to some keys before they are merged."""
-        parts = list(self.folder.live())
+        parts = [part.path for part in self.folder.live()]
         rows = only(self._scan(parts)) if only and parts else self._scan(parts)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, all or none. Adding the last `batch_id` again, as a stream may, does nothing."""
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows, all or none, and return the stored part that holds them.
+
+        Adding the last `batch_id` again, as a restarted stream may, changes nothing.
+        """
         label = "part" if batch_id is None else f"batch{batch_id:012d}"
         newest = self.folder.newest()
         if batch_id is not None and newest and newest.label.startswith("batch"):
             if label == newest.label:
-                return
+                return self._scan([newest.path])
             if label < newest.label:
                 raise ValueError(f"{self.folder.path} is ahead of the stream's saved progress")
 
@@ -57,12 +60,12 @@ class IncrementalTable:
         first = number - self._span(number) + 1
         rows = rows.select(*StructType.fromDDL(self._schema).names)
         if absorbed := list(takewhile(lambda part: part.number >= first, self.folder.live())):
-            rows = rows.union(self._scan(absorbed))
+            rows = rows.union(self._scan([part.path for part in absorbed]))
         if self._merge:
             rows = self._merge(rows)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        self.folder.commit(rows.write.parquet, label, first)
+        return self._scan([self.folder.commit(rows.write.parquet, label, first)])
 
     def _span(self, number: int) -> int:
         """How many additions the part with this number stands for."""
@@ -71,7 +74,7 @@ class IncrementalTable:
             span *= _PARTS_PER_MERGE
         return span
 
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return local_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+        return self._spark.read.schema(self._schema).parquet(*parts)

@@ -1,184 +1,99 @@
-"""PDF files to text.
+"""PDF files `(file_path, content)` to rows `(file_path, readable, n_pages, text, error)`.
 
-The built-in page reader covers unencrypted files with plain or Flate-compressed pages and
-Windows-1252 fonts, and reports any other file as unreadable rather than guessing. For other
-files, pass a `page_reader` made from a PDF library.
+A damaged or unsupported file becomes a row with an `error` and never stops the job.
 """
 
-import re
-import zlib
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-PageReader = Callable[[bytes], list[str]]
+from tidepress.operators.intervals import split_at_gaps
+from tidepress.sources.pdf_text import read_pages, read_runs
 
-_GREATEST_PAGE_BYTES = 256 * 1024 * 1024
-_OBJECT_START = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b")
-_TOKEN = re.compile(rb"%[^\r\n]*|<<|>>|[\[\](]|<[^<>]*>|/[^\s\0()<>\[\]/%]*|[^\s\0()<>\[\]/%]+")
-_NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
-_STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
-_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
-_CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
+Extractor = Callable[[DataFrame], DataFrame]
 
+_RUN = "page int, left double, right double, baseline double, size double, text string"
 
-class _Keyword(str):
-    """An operator or structural word, as opposed to a `/Name`."""
+# In font sizes: the height of a line's body, and the gaps that part words, columns and sections.
+_LINE_BODY = 0.5
+_WORD_GAP = 0.15
+_COLUMN_GAP = 0.95
+_SECTION_GAP = 1.5
 
 
-class _Link(NamedTuple):
-    number: int
+def extract_pdf_text(
+    files: DataFrame, page_reader: Callable[[bytes], list[str]] = read_pages
+) -> DataFrame:
+    """Each file's text as it is drawn, with its pages joined without a separator.
 
+    Nothing is shuffled. For files beyond the built-in reader, pass a `page_reader` that gets the
+    pages' texts from a PDF library.
+    """
 
-def read_pages(content: bytes) -> list[str]:
-    """The text of each page in page order, with a line feed between lines."""
-    if b"%PDF-" not in content[:1024] or b"%%EOF" not in content:
-        raise ValueError("not a complete PDF file")
-    objects, streams = _read_objects(content)
-
-    def follow(value):
-        return objects[value.number] if isinstance(value, _Link) else value
-
-    trailer = next(_values(content, content.rindex(b"trailer") + len(b"trailer")))[0]
-    if "/Encrypt" in trailer:
-        raise ValueError("the file is encrypted")
-    for font in objects.values():
-        if isinstance(font, dict) and font.get("/Type") == "/Font":
-            if font.get("/Encoding", "/WinAnsiEncoding") != "/WinAnsiEncoding":
-                raise ValueError("a font is not encoded in Windows-1252")
+    def read(content: bytes) -> tuple[int, str]:
+        pages = page_reader(content)
+        return len(pages), "".join(pages)
 
-    pages, seen, waiting = [], set(), [follow(trailer["/Root"])["/Pages"]]
-    while waiting:
-        if waiting[-1] in seen:
-            raise ValueError("the page tree has a cycle")
-        seen.add(waiting[-1])
-        node = follow(waiting.pop())
-        if "/Kids" in node:
-            waiting += reversed(follow(node["/Kids"]))
-            continue
-        parts = follow(node.get("/Contents", []))
-        links = parts if isinstance(parts, list) else [node["/Contents"]]
-        program = (_inflate(streams[p.number], follow(follow(p).get("/Filter"))) for p in links)
-        pages.append(_shown_text(b"\n".join(program)))
-    return pages
+    return _read_each(files, read, "text string")
 
 
-def extract_pdf_text(files: DataFrame, page_reader: PageReader = read_pages) -> DataFrame:
-    """`(file_path, content)` to `(file_path, readable, n_pages, text, error)`.
+def extract_pdf_layout(files: DataFrame) -> DataFrame:
+    """Each file's text as a person reads it, whatever the order in which it is drawn.
 
-    Pages are joined without a separator. A damaged file becomes a row with an `error`.
+    A page is cut along its white space into sections, those into columns, then lines, then words:
+    the X-Y cut of Nagy and Seth (1984). All cuts share one shuffle, by file.
     """
-
-    def extract(content: bytes) -> tuple[int | None, str | None, str | None]:
+    pdfs = _read_each(files, read_runs, f"runs array<struct<{_RUN}>>")
+    file = [name for name in pdfs.columns if name != "runs"]
+    runs = pdfs.select(*file, F.inline_outer("runs")).repartition("file_path")
+
+    size, left, right, foot = F.col("size"), F.col("left"), F.col("right"), -F.col("baseline")
+    extents = {
+        "section": (foot - _LINE_BODY * size, foot + _SECTION_GAP * size),
+        "column": (left, right + _COLUMN_GAP * size),
+        "line": (foot - _LINE_BODY * size, foot),
+        "word": (left, right + _WORD_GAP * size),
+    }
+    place = ["page"]
+    for part, (start, end) in extents.items():
+        runs = split_at_gaps(runs, ["file_path", *place], start, end, part)
+        place.append(part)
+
+    words = _concatenated(runs, [*file, *place], ["left"], "")
+    lines = _concatenated(words, [*file, *place[:-1]], ["word"], " ")
+    tidy = F.nullif(F.trim(F.regexp_replace("text", "  +", " ")), F.lit(""))
+    whole = _concatenated(lines.withColumn("text", tidy), file, place[:-1], "\n")
+    text = F.when(F.col("readable"), F.col("text")).alias("text")
+    return whole.select("file_path", "readable", "n_pages", text, "error")
+
+
+def _read_each(files: DataFrame, read: Callable[[bytes], tuple], column: str) -> DataFrame:
+    """Apply `read`, which gives a file's number of pages and the declared `column`."""
+    schema = StructType.fromDDL(f"n_pages int, {column}, error string")
+    arrow_type = to_arrow_type(schema)
+
+    def read_or_report(content: bytes) -> tuple:
         try:
-            pages = page_reader(content)
-            return len(pages), "".join(pages), None
+            return *read(content), None
         except Exception as error:
             return None, None, f"{type(error).__name__}: {error}"
 
-    @F.arrow_udf("n_pages int, text string, error string")
-    def extract_all(contents: pa.Array) -> pa.Array:
-        fields = [("n_pages", pa.int32()), ("text", pa.string()), ("error", pa.string())]
-        return pa.array([extract(content.as_py()) for content in contents], pa.struct(fields))
+    @F.arrow_udf(schema)
+    def read_all(contents: pa.Array) -> pa.Array:
+        return pa.array([read_or_report(content.as_py()) for content in contents], arrow_type)
 
     # Spark would run a deterministic function a second time for a filter on its result.
-    extracted = files.select("file_path", extract_all.asNondeterministic()("content").alias("pdf"))
-    return extracted.select("file_path", F.isnull("pdf.error").alias("readable"), "pdf.*")
-
-
-def _read_objects(content: bytes) -> tuple[dict[int, object], dict[int, bytes]]:
-    """Every numbered object and its stream; a later definition replaces an earlier one."""
-    objects, streams, at = {}, {}, 0
-    while start := _OBJECT_START.search(content, at):
-        number, values = int(start[1]), _values(content, start.end())
-        objects[number] = value = next(values)[0]
-        keyword, at = next(values)
-        if keyword == "stream":
-            begin, length = content.index(b"\n", at) + 1, value["/Length"]
-            at = content.index(b"endstream", begin + (0 if isinstance(length, _Link) else int(length)))
-            streams[number] = content[begin:at]
-    return objects, streams
-
-
-def _inflate(stream: bytes, filters: object) -> bytes:
-    if not filters:
-        return stream
-    if filters not in ("/FlateDecode", ["/FlateDecode"]):
-        raise ValueError(f"a page is encoded with {filters}")
-    inflater = zlib.decompressobj()
-    program = inflater.decompress(stream, _GREATEST_PAGE_BYTES)
-    if not inflater.eof:
-        raise ValueError("a compressed page is cut off or too large")
-    return program
-
-
-def _shown_text(program: bytes) -> str:
-    shown, operands, line_breaks = [], [], 0
-    for value, _ in _values(program, 0):
-        if not isinstance(value, _Keyword):
-            operands.append(value)
-            continue
-        if value in ("T*", "'", '"'):
-            line_breaks += 1
-        elif value == "Tm" or (value in ("Td", "TD") and operands[-1] != 0):
-            line_breaks = max(line_breaks, 1)
-        if value in ("Tj", "TJ", "'", '"'):
-            pieces = operands[-1] if value == "TJ" else operands[-1:]
-            shown.append(b"\n" * line_breaks if shown else b"")
-            shown += (piece for piece in pieces if isinstance(piece, bytes))
-            line_breaks = 0
-        operands.clear()
-    return b"".join(shown).decode("cp1252", errors="replace")
-
-
-def _values(data: bytes, at: int) -> Iterator[tuple[object, int]]:
-    """The outermost values and keywords from `at` on, each with the offset behind it."""
-    nested: list[list] = []
-    while match := _TOKEN.search(data, at):
-        token, at = match[0], match.end()
-        if token in (b"[", b"<<"):
-            nested.append([])
-            continue
-        if token.startswith(b"%"):
-            continue
-        if token == b"(":
-            value, at = _literal_string(data, at)
-        elif token in (b"]", b">>"):
-            items = nested.pop()
-            value = items if token == b"]" else dict(zip(items[::2], items[1::2]))
-        elif token == b"R" and nested:
-            value = _Link(int(nested[-1][-2]))
-            del nested[-1][-2:]
-        else:
-            value = _simple_value(token)
-        if nested:
-            nested[-1].append(value)
-        else:
-            yield value, at
-
-
-def _simple_value(token: bytes) -> object:
-    if token.startswith(b"<"):
-        digits = b"".join(token[1:-1].split()).decode("ascii")
-        return bytes.fromhex(digits + "0" * (len(digits) % 2))
-    if _NUMBER.fullmatch(token):
-        return float(token)
-    return token.decode("latin-1") if token.startswith(b"/") else _Keyword(token.decode("latin-1"))
-
-
-def _literal_string(data: bytes, start: int) -> tuple[bytes, int]:
-    """The string that starts behind a `(`; balanced parentheses within it are text."""
-    depth = 1
-    for mark in _STRING_MARK.finditer(data, start):
-        depth += (mark[0] == b"(") - (mark[0] == b")")
-        if depth == 0:
-            return _ESCAPE.sub(_unescape, data[start : mark.start()]), mark.end()
-    raise ValueError("a string is not closed")
-
-
-def _unescape(escape: re.Match) -> bytes:
-    octal, character = escape.groups(b"")
-    return bytes([int(octal, 8) % 256]) if octal else _CONTROL_ESCAPES.get(character, character)
+    pdfs = files.select("file_path", read_all.asNondeterministic()("content").alias("pdf"))
+    return pdfs.select("file_path", F.isnull("pdf.error").alias("readable"), "pdf.*")
+
+
+def _concatenated(
+    parts: DataFrame, by: Sequence[str], order: Sequence[str], separator: str
+) -> DataFrame:
+    """Join the `text` of each group's parts. No group is larger than the file it came from."""
+    texts = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
+    return parts.groupBy(*by).agg(F.array_join(texts, separator).alias("text"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepress.plans.corpus.counts import term_frequencies
 from tidepress.plans.corpus.jobs import read_pdfs, readable_documents
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.plans.corpus.vectors import term_frequencies
-from tidepress.session import cached
+from tidepress.session import materialize, side_by_side
 from tidepress.sources.tables import spread
 from tidepress.streaming.job import StreamJob, add_up
 
@@ -24,11 +24,14 @@ class PdfWordCounts(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(read_pdfs(spread(batch))) as pdfs:
-            self.documents.add(pdfs.where("readable"), batch_id)
-            self.unreadable_files.add(pdfs.where(~F.col("readable")), batch_id)
-            tokens = self._lexicon.tokens(readable_documents(pdfs))
-            self.frequencies.add(term_frequencies(tokens), batch_id)
+        pdfs = materialize(read_pdfs(spread(batch)))
+        counts = term_frequencies(self._lexicon.tokens(readable_documents(pdfs)))
+        side_by_side(
+            self.spark,
+            lambda: self.frequencies.add(counts, batch_id),
+            lambda: self.documents.add(pdfs.where("readable"), batch_id),
+            lambda: self.unreadable_files.add(pdfs.where(~F.col("readable")), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.frequencies.read()

@@ -34,8 +34,8 @@ class ArticleCollection(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        listed = pages.with_pages(feed.parse_feed(spread(batch)), self._pages)
-        self.articles.add(articles.tidy(listed), batch_id)
+        listings = materialize(articles.first_per_url(feed.parse_feed(spread(batch)), LISTING_KEY))
+        self.articles.add(articles.tidy(pages.with_pages(listings, self._pages)), batch_id)
 
     def result(self) -> DataFrame:
         return self.articles.read()
@@ -139,7 +139,7 @@ def cache_traffic(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _within_reach(events: DataFrame, step: int) -> Transform:
-    """Narrows a table to the events' URLs, in their own periods and the next in direction `step`."""
+    """Narrows a table to the events' URLs, in their own periods and `step` periods on."""
 
     def narrow(parts: DataFrame) -> DataFrame:
         period = F.col("period")

@@ -11,7 +11,7 @@ from tidepress.operators.ranking import first_per_group
 from tidepress.plans.trending import chart, landing
 from tidepress.plans.trending.categories import title_lookup
 from tidepress.plans.trending.contest import COUNTRY_DAY, Contest
-from tidepress.session import cached
+from tidepress.session import side_by_side
 from tidepress.sources.tables import CHART_SCHEMA, spread
 from tidepress.streaming.job import StreamJob
 
@@ -33,10 +33,13 @@ class _DeliveryJob(StreamJob):
         self._titles = title_lookup(categories)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(landing.split_chart_lines(spread(batch), "line_id")) as raw:
-            self.quarantine.add(landing.rejected_records(raw), batch_id)
-            accepted = chart.with_titles(landing.typed_records(raw), self._titles, "line_id")
-            self._accept(accepted, batch_id)
+        raw = landing.split_chart_lines(spread(batch), "line_id")
+        accepted = chart.with_titles(landing.typed_records(raw), self._titles, "line_id")
+        side_by_side(
+            self.spark,
+            lambda: self._accept(accepted, batch_id),
+            lambda: self.quarantine.add(landing.rejected_records(raw), batch_id),
+        )
 
     @abstractmethod
     def _accept(self, rows: DataFrame, batch_id: int) -> None:
@@ -99,13 +102,15 @@ class DailyWinners(ChartUpsert):
         return self._decisions.read().where(F.isnotnull("categoryid")).drop("revision")
 
     def _accept(self, rows: DataFrame, batch_id: int) -> None:
-        super()._accept(rows, batch_id)
+        arrived = self.chart.add(chart.repair(rows), batch_id)
         day, keys = F.col("trending_date"), ("country", "trending_date")
-        touched = Lookup(rows.where(in_year(day, self._rules.year)).select(*keys).distinct(), *keys)
+        in_contest = arrived.where(in_year(day, self._rules.year))
+        touched = Lookup(in_contest.select(*keys).distinct(), *keys)
         # At most 366 days, as a literal list that reaches the Parquet scan.
-        days = touched.rows.agg(F.collect_set(day)).first()[0]
-        stored = self.chart.read(lambda parts: touched.join(parts.where(day.isin(days)), "left_semi"))
+        on_touched_day = day.isin(touched.rows.agg(F.collect_set(day)).first()[0])
+        stored = self.chart.read(lambda part: touched.join(part.where(on_touched_day), "left_semi"))
         decisions = touched.rows.toDF(*COUNTRY_DAY).join(
             self._rules.winners(stored), list(COUNTRY_DAY), "left"
         )
-        self._decisions.add(decisions.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
+        revision = F.lit(batch_id).cast("bigint")
+        self._decisions.add(decisions.withColumn("revision", revision), batch_id)

@@ -18,6 +18,8 @@ repeatable = settings(max_examples=300, deadline=None, database=None, derandomiz
 HTML_PIECES = (
     "<p>|</p>|<p/>|<div>|</div>|<b>|</b>|<br>|<span>|</span>|<span class='author x'>|<time>|</time>"
     "|<meta name=author content=A>|<script>|</script>|<!-- <p> -->|one| two |&amp;"
+    "|<P title='a>b' hidden>|</P >|<STYLE media=all>|</style >|<script src=x />|<scripted>|<br/>"
+    "|<time CONTENT = \"&lt;it's\">|<span class=author content>|<!DOCTYPE x>|<?php ?>|< 3|&#x41|&no"
 ).split("|")
 
 

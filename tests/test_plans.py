@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of
+from tidepress.plans.corpus import queries as corpus
 from tidepress.plans.corpus.counts import term_frequencies
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.tfidf import TermWeights
@@ -79,3 +80,7 @@ def test_python_helpers_run_once_per_row(spark, sample_dir):
         term_frequencies(Lexicon.read(spark, sample_dir).tokens(documents)),
     ):
         assert operators(result).count("ArrowEvalPython") == 1
+
+
+def test_topic_shares_are_inferred_once(spark, odd_dir):
+    assert plan_of(corpus.document_topic_mix(spark, odd_dir)).count("infer(") == 1

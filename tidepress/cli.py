@@ -64,7 +64,7 @@ def charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def merge_charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a folder of new deliveries into the chart table that `charts` built."""
     db = _chart_database(spark, args)
-    raw = scan_chart_files(spark, args.folder)
+    raw = chart_jobs.land_raw(db, scan_chart_files(spark, args.folder))
     return value_counts(chart_jobs.merge_deliveries(db, raw, db.read("category")), "outcome")
 
 
@@ -129,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(run: Command, *shared: argparse.ArgumentParser) -> Callable[..., argparse.Action]:
         name, summary = run.__name__.replace("_", "-"), run.__doc__
         command = commands.add_parser(name, parents=shared, help=summary, description=summary)
+        command.formatter_class = argparse.RawTextHelpFormatter
         command.set_defaults(run=run)
         return command.add_argument
 
@@ -175,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     option("-k", type=int, default=5, help="number of topics or clusters")
 
     option = add(query, tables)
-    option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    purposes = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
+    option("name", choices=QUERIES, metavar="name", help=purposes)
     option("--output", help="new folder for the whole result, as Parquet")
     return parser

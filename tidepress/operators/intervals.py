@@ -1,4 +1,4 @@
-"""Grouping of intervals that touch or overlap."""
+"""Gaps between intervals. A group is sorted by one task, so it should be as limited as a page."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def gap_before(by: Sequence[str], start: Column, end: Column) -> Column:
+    """How far an interval starts behind all earlier ones of its group; null for the first."""
+    earlier = Window.partitionBy(*by).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    return start - F.max(end).over(earlier)
+
+
 def split_at_gaps(
     df: DataFrame, by: Sequence[str], start: Column, end: Column, name: str
 ) -> DataFrame:
-    """Number the unbroken stretches that each group's intervals cover, from 0, in column `name`.
-
-    A group is sorted by one task, so groups should be of limited size, such as a page.
-    """
-    in_order = Window.partitionBy(*by).orderBy("_start")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """Number the unbroken stretches that each group's intervals cover, from 0, in column `name`."""
+    so_far = Window.partitionBy(*by).orderBy("_start")
     return (
         df.withColumn("_start", start)
-        .withColumn("_after_gap", F.col("_start") > reached)
-        .withColumn(name, F.count_if("_after_gap").over(in_order))
-        .drop("_start", "_after_gap")
+        .withColumn("_gap", gap_before(by, F.col("_start"), end))
+        .withColumn(name, F.count_if(F.col("_gap") > 0).over(so_far))
+        .drop("_start", "_gap")
     )

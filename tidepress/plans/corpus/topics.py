@@ -127,9 +127,10 @@ class TopicModel:
 
     def mix(self, vectors: DataFrame) -> DataFrame:
         """`(doc_id, topic, share, is_main)`. A document without terms is shared evenly."""
+        # For an inner explode Spark adds a filter, which would infer the shares a second time.
         return (
             self.with_main_topic(vectors)
-            .select("doc_id", F.col("topic").alias("main"), F.posexplode("shares"))
+            .select("doc_id", F.col("topic").alias("main"), F.posexplode_outer("shares"))
             .selectExpr("doc_id", "pos + 1 AS topic", "col AS share", "pos + 1 = main AS is_main")
         )
 

@@ -85,7 +85,7 @@ def enrich_from_cache(
     listings: DataFrame, responses: DataFrame, cache_seconds: int = CACHE_SECONDS
 ) -> DataFrame:
     """Complete each listing from the page that was cached at its batch's `fetched_at`, if any."""
-    requests = listings.select(*LISTING_KEY, "url", F.col("fetched_at").alias("requested_at"))
+    requests = materialize(listings.selectExpr(*LISTING_KEY, "url", "fetched_at AS requested_at"))
     answered = materialize(fresh_responses(requests, responses, cache_seconds))
     pages = _metadata_of(responses, answered.select("response_id").distinct()).drop("url")
     return (

@@ -1,7 +1,13 @@
-"""The lead paragraphs, author and publication date of an article page."""
+"""The lead paragraphs, author and publication date of an article page.
 
-from collections import Counter
-from html.parser import HTMLParser
+Reading pages is most of the news jobs' work. A page is therefore cut into tags and text by one
+regular expression, and attributes are read only for the few tags that matter. This is several
+times faster than the standard library's parser, against which the tests check it.
+"""
+
+import re
+from collections import defaultdict
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,20 +17,33 @@ from pyspark.sql import functions as F
 _VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
-_NOT_TEXT = ("script", "style")
 _FIELDS = ("content", "author", "published_date", "error")
 
+_REST_OF_TAG = r"""(?:[^>=]++|=(?:\s*"[^"]*"|\s*'[^']*')?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        # A comment, script or style, which holds no text.
+        !-- .*? (?:-->|\Z) | (script|style) (?=[\s>]) {_REST_OF_TAG} (?<!/)> .*? (?:</\1\s*>|\Z)
+        # Any other start or end tag.
+        | (/?) ([a-z][^\s/>]*+) ({_REST_OF_TAG}) >?
+        # A declaration, such as the document type.
+        | [!?/] [^>]* >?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 
 def page_fields(html: Column, paragraphs: int = 5) -> Column:
     """A struct of the page's `content`, `author` and `published_date`; each is null if absent.
 
-    A page that the parser gives up on has only an `error`, and does not stop the job.
+    A page that cannot be decoded has only an `error`, and does not stop the job.
     """
 
     def read_or_report(page: str) -> tuple[str | None, ...]:
         try:
             return *read_page(page, paragraphs), None
-        except (AssertionError, ValueError) as error:
+        except ValueError as error:
             return None, None, None, str(error)
 
     @F.arrow_udf(", ".join(f"{name} string" for name in _FIELDS))
@@ -41,65 +60,69 @@ def read_page(html: str, paragraphs: int = 5) -> tuple[str | None, str | None, s
     A `meta` element is preferred to the visible byline or `time`, even if it has no content.
     An unclosed element runs to the end of its parent.
     """
-    page = _PageReader(paragraphs)
-    page.feed(html)
-    page.close()
+    page, parts = _PageReader(paragraphs), _MARKUP.split(html)
+    for slash, tag, rest, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        if tag and not slash:
+            page.start(tag.lower(), rest)
+        if tag and (slash or rest.endswith("/")):
+            page.end(tag.lower())
+        if text:
+            page.add_text(text)
     content = " ".join(map("".join, page.paragraphs)).strip() if page.paragraphs else None
-    return content, page.first_of("author_meta", "byline"), page.first_of("date_meta", "time")
+    return content, page.first_of("author_meta", "span"), page.first_of("date_meta", "time")
 
 
-def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if tag == "span" and "author" in (attributes.get("class") or "").split():
-        return "byline"
-    return "time" if tag == "time" else None
+def _attributes(rest_of_tag: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(rest_of_tag)
+    return {name.lower(): unescape("".join(values)) for name, *values in found}
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     """Collects the text of the wanted elements in one pass, without building a tree."""
 
     def __init__(self, wanted_paragraphs: int):
-        super().__init__()
         self.paragraphs: list[list[str]] = []
         self._wanted_paragraphs = wanted_paragraphs
         self._found: dict[str, list[str]] = {}
         self._open: list[str] = []
-        self._open_counts: Counter[str] = Counter()
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._collecting: dict[int, list[str]] = {}
 
     def first_of(self, *roles: str) -> str | None:
         return next(("".join(self._found[r]).strip() for r in roles if r in self._found), None)
 
-    def handle_starttag(self, tag, attrs):
-        attributes = dict(attrs)
-        stated = [attributes["content"] or ""] if "content" in attributes else []
+    def start(self, tag: str, rest: str) -> None:
         if tag == "meta":
-            if attributes.get("name") == "author":
-                self._found.setdefault("author_meta", stated)
-            if attributes.get("property") == "article:published_time":
-                self._found.setdefault("date_meta", stated)
+            self._read_meta(_attributes(rest))
         if tag in _VOID_ELEMENTS:
             return
         self._open.append(tag)
         self._open_counts[tag] += 1
         if tag == "p" and len(self.paragraphs) < self._wanted_paragraphs:
             self.paragraphs.append(self._collect())
-        elif (role := _role(tag, attributes)) and role not in self._found:
-            self._found[role] = stated or self._collect()
-
-    def handle_endtag(self, tag):
-        still_open = self._open_counts[tag] - 1
-        while self._open_counts[tag] > still_open >= 0:
+        elif tag in ("span", "time") and tag not in self._found:
+            attributes = _attributes(rest)
+            if tag == "time" or "author" in attributes.get("class", "").split():
+                stated = attributes.get("content")
+                self._found[tag] = self._collect() if stated is None else [stated]
+
+    def end(self, tag: str) -> None:
+        """Close the innermost open element of this name, and all that are open within it."""
+        closed = None
+        while closed != tag and self._open_counts[tag]:
             self._collecting.pop(len(self._open), None)
-            self._open_counts[self._open.pop()] -= 1
-
-    def handle_data(self, data):
-        if self._collecting and self._open[-1] not in _NOT_TEXT:
-            for pieces in self._collecting.values():
-                pieces.append(data)
-
-    def parse_marked_section(self, i, report=True):
-        # Browsers skip `<![...>` as a comment; the base class raises on kinds it does not know.
-        return self.parse_bogus_comment(i, report)
+            closed = self._open.pop()
+            self._open_counts[closed] -= 1
+
+    def add_text(self, text: str) -> None:
+        for pieces in self._collecting.values():
+            pieces.append(unescape(text))
+
+    def _read_meta(self, attributes: dict[str, str]) -> None:
+        if attributes.get("name") == "author":
+            self._found.setdefault("author_meta", [attributes.get("content", "")])
+        if attributes.get("property") == "article:published_time":
+            self._found.setdefault("date_meta", [attributes.get("content", "")])
 
     def _collect(self) -> list[str]:
         """The list that receives all text until the innermost open element ends."""

@@ -3,15 +3,15 @@
 A damaged or unsupported file becomes a row with an `error` and never stops the job.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tidepress.operators.intervals import split_at_gaps
+from tidepress.operators.intervals import gap_before, split_at_gaps
 from tidepress.sources.pdf_text import read_pages, read_runs
 
 Extractor = Callable[[DataFrame], DataFrame]
@@ -56,19 +56,23 @@ def extract_pdf_layout(files: DataFrame) -> DataFrame:
         "section": (foot - _LINE_BODY * size, foot + _SECTION_GAP * size),
         "column": (left, right + _COLUMN_GAP * size),
         "line": (foot - _LINE_BODY * size, foot),
-        "word": (left, right + _WORD_GAP * size),
     }
     place = ["page"]
     for part, (start, end) in extents.items():
         runs = split_at_gaps(runs, ["file_path", *place], start, end, part)
         place.append(part)
 
-    words = _concatenated(runs, [*file, *place], ["left"], "")
-    lines = _concatenated(words, [*file, *place[:-1]], ["word"], " ")
-    tidy = F.nullif(F.trim(F.regexp_replace("text", "  +", " ")), F.lit(""))
-    whole = _concatenated(lines.withColumn("text", tidy), file, place[:-1], "\n")
-    text = F.when(F.col("readable"), F.col("text")).alias("text")
-    return whole.select("file_path", "readable", "n_pages", text, "error")
+    gap = F.col("gap")
+    separator = F.when(gap.isNull(), "\n").when(gap > 0, " ").otherwise("")
+    piece = F.struct(*place, left, -gap, F.concat(separator, "text").alias("text"))
+    # A group holds the text of one file, which was one row to begin with.
+    text = _tidy(F.array_join(F.sort_array(F.collect_list(piece))["text"], ""))
+    return (
+        runs.withColumn("gap", gap_before(["file_path", *place], left, right + _WORD_GAP * size))
+        .groupBy(*file)
+        .agg(F.when(F.col("readable"), text).alias("text"))
+        .select("file_path", "readable", "n_pages", "text", "error")
+    )
 
 
 def _read_each(files: DataFrame, read: Callable[[bytes], tuple], column: str) -> DataFrame:
@@ -91,9 +95,7 @@ def _read_each(files: DataFrame, read: Callable[[bytes], tuple], column: str) ->
     return pdfs.select("file_path", F.isnull("pdf.error").alias("readable"), "pdf.*")
 
 
-def _concatenated(
-    parts: DataFrame, by: Sequence[str], order: Sequence[str], separator: str
-) -> DataFrame:
-    """Join the `text` of each group's parts. No group is larger than the file it came from."""
-    texts = F.sort_array(F.collect_list(F.struct(*order, "text")))["text"]
-    return parts.groupBy(*by).agg(F.array_join(texts, separator).alias("text"))
+def _tidy(text: Column) -> Column:
+    """The text without blank lines, repeated spaces, and spaces at the ends of lines."""
+    single_spaced = F.regexp_replace(text, "  +", " ")
+    return F.btrim(F.regexp_replace(single_spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.samples import pdf_of
-from tests.support import rows, write_files
+from tests.support import rows, write_files, write_table
 from tests.test_trending import DELIVERY
 from tidepress import cli
 
@@ -54,3 +54,13 @@ def test_pdfs_read_by_their_layout_keep_pages_apart(run, db, tmp_path):
 def test_a_named_query_is_written_to_a_new_folder(run, spark, odd_dir, tmp_path):
     run("query", odd_dir, "missing_category_ids", "--output", tmp_path / "out")
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("10,100,20,24,26,29,3",)]
+
+
+def test_catching_up_reads_only_new_files(run, tmp_path):
+    state = tmp_path / "state"
+    for part in range(2):
+        article = (part, "t", f"url{part}", "Daily", "a", "2025-03-05", "d", "c")
+        write_table(tmp_path, "saved_articles", [article], part)
+        printed = run("catch-up", tmp_path, "stream_articles_per_day", state)
+        assert f"|2025-03-05|Daily|{part + 1}|" in printed
+    assert len(list((state / "counts").iterdir())) == 2

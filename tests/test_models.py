@@ -55,7 +55,7 @@ def test_topics_explain_the_corpus_nearly_as_well_as_a_converged_fit(spark, samp
     assert terms == sorted(term for _, term, _ in sql_rows(sample_dir, sql.DICTIONARY))
     assert (fitted > 0).all() and fitted.sum(axis=1) == pytest.approx(1)
     converged = plain.likelihood_gain(counts, np.random.default_rng(0).random(fitted.shape), True)
-    assert plain.likelihood_gain(counts, fitted) > 0.6 * converged
+    assert plain.likelihood_gain(counts, fitted) > 0.95 * converged
 
 
 def test_topic_mix_has_one_main_topic_and_even_shares_without_terms(spark, themed_dir):
@@ -64,7 +64,7 @@ def test_topic_mix_has_one_main_topic_and_even_shares_without_terms(spark, theme
     assert len(shares) == len(TRAINING) + 2 and shares.sum(axis=1) == pytest.approx(1)
     assert (is_main == np.eye(5)[shares.argmax(axis=1)]).all()
     assert (shares[-2:] == 0.2).all()
-    assert accuracy(TRAINING, shares.argmax(axis=1)) >= 0.8
+    assert accuracy(TRAINING, shares.argmax(axis=1)) == 1
 
 
 def test_a_saved_topic_model_sorts_held_out_documents(spark, db, tmp_path):
@@ -80,7 +80,7 @@ def test_a_saved_topic_model_sorts_held_out_documents(spark, db, tmp_path):
     assert_same_rows(rows(model.top_terms()), report)
     new = local_table(spark, "doc_id int, text string", enumerate(text for _, text in HELD_OUT))
     mix = model.mix(model.encode(new, lexicon))
-    assert accuracy(HELD_OUT, [row[1] for row in sorted(rows(mix.where("is_main")))]) >= 0.8
+    assert accuracy(HELD_OUT, [row[1] for row in sorted(rows(mix.where("is_main")))]) == 1
 
 
 def test_clusters_are_settled_and_as_cheap_as_plain_kmeans(spark, sample_dir, sample_vectors):
@@ -112,7 +112,7 @@ def test_topics_and_clusters_agree_on_planted_themes(spark, themed_dir):
     cells = rows(queries.compare_topics_and_clusters(spark, themed_dir))
     table, _ = plain.matrix(cells, [1, 2, 3, 4, 5])
     assert len(cells) == 25 and table.sum() == len(TRAINING) + 2
-    assert table.max(axis=0).sum() >= 0.8 * len(TRAINING)
+    assert table.max(axis=0).sum() >= len(TRAINING)
 
 
 def test_few_distinct_documents_give_few_clusters_padded_with_zero_weights(spark, tmp_path):

@@ -52,10 +52,11 @@ def run_with_stops(spark, tmp_path, monkeypatch):
     add, stopped = IncrementalTable.add, set()
 
     def add_and_stop(table, new_rows, batch_id):
-        add(table, new_rows, batch_id)
+        stored = add(table, new_rows, batch_id)
         if batch_id == 1 and table.folder.path not in stopped:
             stopped.add(table.folder.path)
             raise Stop("stopped by the test")
+        return stored
 
     def run(make_job: Callable[[str], StreamJob], *tables: str, combine=lambda stream: stream):
         monkeypatch.setattr(IncrementalTable, "add", add_and_stop)

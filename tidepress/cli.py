@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +31,18 @@ from tidepress.streaming import queries as stream_queries
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
-QUERIES = {
-    name: function
-    for module in (chart_queries, news_queries, corpus_queries, stream_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+STREAMS = _queries_of(stream_queries)
+QUERIES = _queries_of(chart_queries, news_queries, corpus_queries) | STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -110,6 +117,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Let a streaming job process the files that have arrived since its last run."""
+    return STREAMS[args.name](spark, args.data_dir, args.state)
+
+
+def _purposes(queries: Mapping[str, Callable[..., DataFrame]]) -> str:
+    return "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
+
+
 def _chart_database(spark: SparkSession, args: argparse.Namespace) -> Database:
     partitioning = {"final": ["trending_date"]} if args.partition_by_day else None
     return Database(spark, args.database, args.location, partitioning)
@@ -176,7 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     option("-k", type=int, default=5, help="number of topics or clusters")
 
     option = add(query, tables)
-    purposes = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
-    option("name", choices=QUERIES, metavar="name", help=purposes)
+    option("name", choices=QUERIES, metavar="name", help=_purposes(QUERIES))
     option("--output", help="new folder for the whole result, as Parquet")
+
+    option = add(catch_up, tables)
+    option("name", choices=STREAMS, metavar="name", help=_purposes(STREAMS))
+    option("state", help="folder for the job's progress and tables")
     return parser

@@ -10,7 +10,8 @@ _WORD_CHARACTER = r"\p{L}\p{N}_"
 
 def raw_words(text: Column) -> Column:
     """The runs between white space, with their case and punctuation."""
-    return _matches(text, rf"[^{_SPACE}]+")
+    # Java tries the members of a class in order, so naming the ASCII range first saves time.
+    return _matches(text, f"[!-~[^{_SPACE}]]+")
 
 
 def letter_words(text: Column, min_length: int = 1) -> Column:

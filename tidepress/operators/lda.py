@@ -19,38 +19,44 @@ from tidepress.operators.sparse import Block, block_slices, fold
 from tidepress.session import cached
 
 # How often a document's mix of topics is refined. A rough mix is enough while topics still move.
-_REFINEMENTS_IN_FIT = 10
+_REFINEMENTS_IN_FIT = 6
 _REFINEMENTS_IN_RESULT = 30
 
 
 def fit_lda(vectors: DataFrame, *, dimensions: int, k: int, passes: int, seed: int) -> np.ndarray:
-    """The pseudo-counts of `k` topics after that many passes over all vectors."""
-    topics = np.random.default_rng(seed).gamma(100.0, size=(k, dimensions))
+    """The pseudo-counts of `k` topics after that many passes over all vectors.
+
+    From a random start, two themes often get stuck in one topic while another theme holds two.
+    The fit therefore starts with twice as many topics, and merges the most alike halfway through.
+    """
     if not dimensions:
-        return topics
+        return np.zeros((k, 0))
+    topics, prior = np.random.default_rng(seed).gamma(100.0, size=(2 * k, dimensions)), 1 / k
     with cached(vectors.select("indices", "values")) as counts:
-        for _ in range(passes):
-            topics = 1 / k + _expected_counts(counts, topics)
+        for done in range(passes):
+            while done == passes // 2 and len(topics) > k:
+                topics = _merge_closest(topics)
+            topics = prior + _expected_counts(counts, topics, prior)
     return topics
 
 
 def with_topic_shares(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
     """Add `shares`, each vector's proportion of every topic. An empty vector is shared evenly."""
-    term_odds = _term_odds(topics)
+    term_odds, k = _term_odds(topics), len(topics)
 
     @F.arrow_udf("array<double>")
     def infer(indices: pa.Array, values: pa.Array) -> pa.Array:
-        mixes = np.empty((len(indices), len(term_odds)))
+        mixes = np.empty((len(indices), k))
         for part in block_slices(len(indices)):
             block = Block(indices[part], values[part])
-            mixes[part] = _split_counts(block, term_odds, _REFINEMENTS_IN_RESULT)[0].T
+            mixes[part] = _split_counts(block, term_odds, 1 / k, _REFINEMENTS_IN_RESULT)[0].T
         shares = mixes / mixes.sum(axis=1, keepdims=True)
         return pa.array(shares.tolist(), pa.list_(pa.float64()))
 
     return vectors.withColumn("shares", infer("indices", "values"))
 
 
-def _expected_counts(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
+def _expected_counts(vectors: DataFrame, topics: np.ndarray, prior: float) -> np.ndarray:
     """One pass: how often each topic is expected to have produced each term."""
     term_odds = _term_odds(topics)
 
@@ -58,7 +64,7 @@ def _expected_counts(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
         totals = np.zeros(term_odds.shape)
         for batch in batches:
             block = Block(batch["indices"], batch["values"])
-            _, shares = _split_counts(block, term_odds, _REFINEMENTS_IN_FIT)
+            _, shares = _split_counts(block, term_odds, prior, _REFINEMENTS_IN_FIT)
             for total, share in zip(totals, shares):
                 total += np.bincount(block.columns, share, len(total))
         return totals
@@ -67,22 +73,31 @@ def _expected_counts(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
 
 
 def _split_counts(
-    block: Block, term_odds: np.ndarray, refinements: int
+    block: Block, term_odds: np.ndarray, prior: float, refinements: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per topic, the pseudo-count in each document and the share of each stored count."""
-    k = len(term_odds)
     cell_odds, counts = term_odds.take(block.columns, axis=1), block.values.astype("float32")
     filled = np.flatnonzero(block.lengths)
     starts = (block.lengths.cumsum() - block.lengths)[filled]
-    mixes = np.ones((k, len(block)), "float32")
+    mixes = np.ones((len(term_odds), len(block)), "float32")
     for _ in range(refinements):
         shares = np.repeat(np.exp(_digamma(mixes)), block.lengths, axis=1)
         shares *= cell_odds
         shares *= counts / shares.sum(axis=0)
-        mixes[:, filled] = 1 / k + np.add.reduceat(shares, starts, axis=1)
+        mixes[:, filled] = prior + np.add.reduceat(shares, starts, axis=1)
     return mixes, shares
 
 
+def _merge_closest(topics: np.ndarray) -> np.ndarray:
+    """Add up the two topics that are closest by Ward's criterion on Hellinger distances."""
+    sizes = topics.sum(axis=1, keepdims=True)
+    roots = np.sqrt(topics / sizes)
+    losses = (1 - roots @ roots.T) / (1 / sizes + 1 / sizes.T)
+    np.fill_diagonal(losses, np.inf)
+    pair = list(np.unravel_index(losses.argmin(), losses.shape))
+    return np.vstack([np.delete(topics, pair, axis=0), topics[pair].sum(axis=0)])
+
+
 def _term_odds(topics: np.ndarray) -> np.ndarray:
     """How strongly each term speaks for each topic, with 1 for its favourite."""
     if not topics.size:

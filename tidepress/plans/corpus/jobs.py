@@ -15,6 +15,7 @@ from tidepress.session import side_by_side
 from tidepress.sources.database import Database
 from tidepress.sources.files import many_small_files, scan_binary
 from tidepress.sources.pdf import Extractor, extract_pdf_text
+from tidepress.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +128,7 @@ def profile_folder(
     db: Database, folder: str, lexicon: Lexicon, extract: Extractor = extract_pdf_text
 ) -> DataFrame:
     """From a folder of PDFs to the digest of `profile_documents`."""
-    return profile_documents(db, readable_documents(extract_folder(db, folder, extract)), lexicon)
+    return profile_documents(db, _documents_of(db, folder, extract), lexicon)
 
 
 def topics_of_folder(
@@ -138,7 +139,7 @@ def topics_of_folder(
     extract: Extractor = extract_pdf_text,
 ) -> DataFrame:
     """From a folder of PDFs to the table `topic_terms`, with ten terms for each topic."""
-    corpus = EncodedCorpus.of(readable_documents(extract_folder(db, folder, extract)), lexicon)
+    corpus = EncodedCorpus.of(_documents_of(db, folder, extract), lexicon)
     return db.replace("topic_terms", learn_topics(db, corpus, k).top_terms())
 
 
@@ -150,5 +151,10 @@ def clusters_of_folder(
     extract: Extractor = extract_pdf_text,
 ) -> DataFrame:
     """From a folder of PDFs to the table `cluster_terms`: each cluster's size and ten terms."""
-    documents = readable_documents(extract_folder(db, folder, extract))
+    documents = _documents_of(db, folder, extract)
     return cluster_documents(db, documents, stop_words, k)["cluster_terms"]
+
+
+def _documents_of(db: Database, folder: str, extract: Extractor) -> DataFrame:
+    # Spark reads files in order of size, so the longest texts are all stored together.
+    return spread(readable_documents(extract_folder(db, folder, extract)))

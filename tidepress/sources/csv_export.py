@@ -8,6 +8,15 @@ from tidepress.functions.text import missing_to_null
 from tidepress.sources.files import CSV_DIALECT
 from tidepress.sources.versions import VersionedFolder
 
+_WRITE_OPTIONS = {
+    **CSV_DIALECT,
+    "header": True,
+    "lineSep": "\n",
+    "quoteAll": True,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 class CsvExport:
     """A folder whose current contents are one CSV table.
@@ -31,8 +40,8 @@ class CsvExport:
         `rows` may come from `read`, and a stop loses nothing. Files are kept short because a
         file with line breaks in its cells cannot be split among readers.
         """
-        writer = rows.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=rows_per_file)
-        return self._folder.commit(writer.options(lineSep="\n", quoteAll=True).csv)
+        writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+        return self._folder.commit(writer.csv)
 
     def header(self) -> list[str]:
         """The column names of the current files."""

@@ -23,7 +23,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_BYTES_PER_OPENING = 8 * 1024
+_BYTES_PER_OPENING = 4 * 1024
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,6 +1,7 @@
 """The streaming jobs, run over a folder of input tables until they have caught up.
 
-Each keeps its progress and tables in a new place in the shared folder.
+Each keeps its progress and tables in the folder `state`, and the next run with that folder reads
+only the files that have arrived since. Without one it starts afresh in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,52 +15,52 @@ from tidepress.streaming.news import ArticleCollection, ArticleCounts, CacheHits
 from tidepress.streaming.trending import ChartLanding, ChartUpsert, DailyWinners
 
 
-def stream_trending_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_landing(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Every accepted chart record, typed and titled as it arrives."""
-    job = ChartLanding(spark, _folder(spark), _categories(spark, data_dir))
+    job = ChartLanding(spark, _folder(spark, state), _categories(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trending_lines"))
 
 
-def stream_trending_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_upsert(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The cleaned chart, kept current as deliveries and corrections arrive."""
-    job = ChartUpsert(spark, _folder(spark), _categories(spark, data_dir))
+    job = ChartUpsert(spark, _folder(spark, state), _categories(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trending_lines"))
 
 
-def stream_daily_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_winners(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Each country's daily winner of 2024, kept current as deliveries and corrections arrive."""
-    job = DailyWinners(spark, _folder(spark), _categories(spark, data_dir))
+    job = DailyWinners(spark, _folder(spark, state), _categories(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trending_lines"))
 
 
-def stream_collect_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collect_articles(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """One cleaned article per URL, kept current as feed answers land."""
     responses = spread(read_table(spark, data_dir, "page_responses"))
-    job = ArticleCollection(spark, _folder(spark), responses)
+    job = ArticleCollection(spark, _folder(spark, state), responses)
     return job.catch_up(stream_table(spark, data_dir, "feed_batches"))
 
 
-def stream_articles_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_articles_per_day(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Articles per publication day and source, kept current as exports arrive."""
-    job = ArticleCounts(spark, _folder(spark))
+    job = ArticleCounts(spark, _folder(spark, state))
     return job.catch_up(stream_table(spark, data_dir, "saved_articles"))
 
 
-def stream_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cache_hits(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """Page requests and cache hits per hour, kept current as requests and responses arrive."""
     requests = stream_table(spark, data_dir, "page_requests")
     responses = stream_table(spark, data_dir, "page_responses")
-    return CacheHits(spark, _folder(spark)).catch_up(cache_traffic(requests, responses))
+    return CacheHits(spark, _folder(spark, state)).catch_up(cache_traffic(requests, responses))
 
 
-def stream_pdf_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pdf_word_counts(spark: SparkSession, data_dir: str, state: str = "") -> DataFrame:
     """The frequencies of cleaned words, kept current as PDFs are uploaded."""
-    job = PdfWordCounts(spark, _folder(spark), Lexicon.read(spark, data_dir))
+    job = PdfWordCounts(spark, _folder(spark, state), Lexicon.read(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "submission_files"))
 
 
-def _folder(spark: SparkSession) -> str:
-    return scratch_path(spark, "stream")
+def _folder(spark: SparkSession, state: str) -> str:
+    return state or scratch_path(spark, "stream")
 
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:

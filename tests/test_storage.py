@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, rows, write_files
 from tidepress.functions.text import MISSING_MARKERS
-from tidepress.session import local_table, materialize, shared_folder
+from tidepress.session import local_table, materialize, settings, shared_folder, side_by_side
 from tidepress.sources import files
 from tidepress.sources.csv_export import CsvExport
 from tidepress.sources.database import Database
@@ -39,6 +39,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_settings_are_put_back_after_a_failure(spark):
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1"}
+    before = [spark.conf.get(key, None) for key in changed]
+    with pytest.raises(Stop), settings(spark, changed):
+        raise Stop
+    assert [spark.conf.get(key, None) for key in changed] == before
+
+
+def test_a_failed_step_lets_the_others_finish_and_is_raised(spark, db):
+    assert side_by_side(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
+    with pytest.raises(Stop):
+        side_by_side(spark, Mock(side_effect=Stop), lambda: db.replace("kept", spark.range(2)))
+    assert db.read("kept").count() == 2
+
+
 def test_listing_keeps_empty_files_and_awkward_names(spark, tmp_path):
     contents = {"a b+c%20.pdf": "123", "x=1/empty.pdf": "", "z": "1"}
     folder = write_files(tmp_path / "in box", contents)
@@ -115,6 +130,12 @@ def test_a_table_is_replaced_from_itself_all_or_nothing(spark, db):
     assert rows(db.read("numbers")) == rows(spark.table(f"{db.name}.numbers")) == [(1, "x")]
 
 
+def test_the_catalog_follows_a_replacement_with_the_same_columns(spark, db):
+    for size in (3, 1):
+        db.replace("numbers", spark.range(size))
+        assert spark.table(f"{db.name}.numbers").count() == size
+
+
 def test_tables_are_registered_again_in_a_new_catalog(spark, db):
     db.replace("numbers", spark.range(3))
     reopened = Database(spark, f"{db.name}_again", db.location)

@@ -73,8 +73,9 @@ class Database:
 
         path = self._folder(table).commit(write)
         if registered:
-            self.spark.sql(f"DROP TABLE {self._qualified(table)}")
-        self._register(table, schema, path)
+            self._repoint(table, rows, path)
+        else:
+            self._register(table, schema, path)
         return self.spark.read.schema(schema).parquet(path)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -124,6 +125,17 @@ class Database:
         if columns:
             self.spark.catalog.recoverPartitions(name)
 
+    def _repoint(self, table: str, rows: DataFrame, path: str) -> None:
+        """Point the catalog at new files; in one step if it can, so that no reader misses them."""
+        name = self._qualified(table)
+        stored = [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(name)]
+        if table not in self._partitioning and stored == [(*own, False) for own in rows.dtypes]:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE {name}")
+            self._register(table, rows.schema.toDDL(), path)
+
     def _folder(self, table: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{_identifier(table)}")
 

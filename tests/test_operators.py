@@ -89,11 +89,12 @@ def test_salting_splits_hot_keys_and_copies_only_their_partners(skewed, spark):
     assert {key for key, n in copies.items() if n > 1} == {"hot", None}
 
 
-def test_latest_within_equals_a_search_of_all_versions(spark, any_size):
+@pytest.mark.parametrize(("seconds", "n_versions"), [(range(0, 100, 5), 30), (range(25), 90)])
+def test_latest_within_equals_a_search_of_all_versions(spark, any_size, seconds, n_versions):
     pick = random.Random(1).choice
-    times = [at(second + slip) for second in range(0, 100, 5) for slip in (-1e-6, 0)]
+    times = [at(second + slip) for second in seconds for slip in (-1e-6, 0)]
     probes = [(n, pick(["a", "a", "b", "c", None]), pick(times)) for n in range(300)]
-    versions = [(n, pick(["a", "a", "b", None]), pick(times)) for n in range(30)]
+    versions = [(n, pick(["a", "a", "b", None]), pick(times)) for n in range(n_versions)]
     found = latest_within(
         local_table(spark, "probe int, key string, asked timestamp", probes),
         local_table(spark, "version int, key string, made timestamp", versions),

@@ -1,10 +1,17 @@
-"""An as-of join with a time to live."""
+"""An as-of join with a time to live.
+
+A range join would pair every probe of a key with every version of it. Instead both are laid on one
+time line, cut into periods of one lifetime, and a running maximum carries the latest version
+forward. A version is copied into the next period, which it can still serve.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepress.functions.dates import MICROS_PER_SECOND, period_number
-from tidepress.operators.skew import SALT, salt_hot_keys
+from tidepress.operators.skew import PIECES, SALT, hot_keys, salt_hot_keys, with_pieces
 
 
 def latest_within(
@@ -21,34 +28,50 @@ def latest_within(
 
     A version lives from its own time until just before `ttl_seconds` later. Among versions of
     the same time the greatest id wins. Without a live version, as for a null key, both columns
-    are null.
-
-    A range join would pair every probe of a key with every version of it. Instead both are laid
-    on one time line, cut into periods of one lifetime, and a running maximum carries the latest
-    version forward. A version is copied into the next period, which it can still serve. A hot
-    key thus splits by period, and a burst within one period is salted.
+    are null. A key may be hot on either side or on both.
     """
-    period = period_number(F.col(version_time), ttl_seconds)
-    offered = (
-        versions.dropna(subset=[key, version_time])
-        .groupBy(key, version_time)
-        .agg(F.max(version_id).alias(version_id))
-        .select(
-            key,
-            F.col(version_time).alias(probe_time),
-            F.struct(version_time, version_id).alias("_version"),
-            F.explode(F.array(period, period + 1)).alias("_period"),
-        )
+    ttl, period = ttl_seconds * MICROS_PER_SECOND, period_number(F.col(version_time), ttl_seconds)
+    offered = versions.dropna(subset=[key, version_time]).select(
+        key,
+        F.col(version_time).alias(probe_time),
+        F.struct(version_time, version_id).alias("_version"),
+        F.explode(F.array(period, period + 1)).alias("_period"),
     )
     asked = probes.withColumn("_period", period_number(F.col(probe_time), ttl_seconds))
-    asked, offered = salt_hot_keys(asked, offered, [key, "_period"])
+    line, group = asked.unionByName(offered, allowMissingColumns=True), [key, "_period"]
+    if hot := hot_keys(line, group):
+        line = _split_periods(with_pieces(line, group, hot), group, probe_time, ttl)
+        group = [*group, "_slot", SALT]
 
-    so_far = Window.partitionBy(key, "_period", SALT).orderBy(probe_time)
+    so_far = Window.partitionBy(*group).orderBy(probe_time)
     age = F.unix_micros(probe_time) - F.unix_micros(F.col("_latest")[version_time])
-    live = F.when(age < ttl_seconds * MICROS_PER_SECOND, F.col("_latest"))
+    live = F.when(age < ttl, F.col("_latest"))
     return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn("_latest", F.max("_version").over(so_far))
-        .where(F.col("_version").isNull())
+        line.withColumn("_latest", F.max("_version").over(so_far))
+        .where(F.isnull("_version"))
         .select(*probes.columns, *(live[name].alias(name) for name in (version_id, version_time)))
     )
+
+
+def _split_periods(line: DataFrame, group: Sequence[str], time: str, ttl: int) -> DataFrame:
+    """Cut each period into as many slots of time as it has `PIECES`, and salt bursts in a slot.
+
+    Only a slot's last version is copied to the later slots. Salting the whole period would copy
+    every version to every piece.
+    """
+    slot, pieces = F.col("_slot"), F.col(PIECES)
+    elapsed = F.greatest(F.unix_micros(time) - F.col("_period") * ttl, F.lit(0))
+    line = line.withColumn("_slot", F.floor(elapsed / ttl * pieces))
+
+    versions, latest = line.where(F.isnotnull("_version")), F.max("_version").alias("_version")
+    own = versions.groupBy(*group, "_slot", time).agg(latest)
+    handed_on = (
+        versions.where(slot + 1 < pieces)
+        .groupBy(*group, slot, pieces)
+        .agg(F.max(time).alias(time), latest)
+        .withColumn("_slot", F.explode(F.sequence(slot + 1, pieces - 1)))
+        .drop(PIECES)
+    )
+    probes = line.where(F.isnull("_version")).drop(PIECES)
+    asked, offered = salt_hot_keys(probes, own.unionByName(handed_on), [*group, "_slot"])
+    return asked.unionByName(offered, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Euclidean k-means on sparse vectors, for many starts and many values of k at once.
 
-MLlib fits one model at a time, so ten starts for each of eight values of k read the data some 700
-times. Here all models advance in the same pass, and the data is read as often as the slowest one
+MLlib fits one model at a time, so ten starts for each of eight values of k read the data hundreds
+of times. Here all models advance in the same pass, and the data is read as often as the slowest one
 needs. Tasks expand their vectors block by block, which suits up to a few thousand dimensions.
 """
 

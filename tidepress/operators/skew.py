@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidepress.operators.frequencies import frequent_values
 from tidepress.session import local_table, rows_per_task
 
+PIECES = "_pieces"
 SALT = "_salt"
 
 # A key with a smaller share of the rows does not hold up even a thousand executors.
@@ -33,6 +34,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(rows / limit), _MOST_PIECES) for key, rows in hot}
 
 
+def with_pieces(df: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add the column `PIECES`: the number that `hot_keys` gave a row's key, and otherwise 1."""
+    counts = local_table(df.sparkSession, f"_hot_key bigint, {PIECES} int", hot.items())
+    joined = df.join(F.broadcast(counts), key_hash(keys) == F.col("_hot_key"), "left")
+    return joined.select(*df.columns, F.coalesce(PIECES, F.lit(1)).alias(PIECES))
+
+
 def salt_hot_keys(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -45,18 +53,13 @@ def salt_hot_keys(
     hot = hot_keys(facts, keys)
     if not hot:
         return facts.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
-    piece_counts = local_table(facts.sparkSession, "_hot_key bigint, _pieces int", hot.items())
-
-    def with_pieces(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(piece_counts), key_hash(keys) == F.col("_hot_key"), "left")
 
     # Equal keys hash alike only if their types are equal.
     partners = partners.withColumns({k: F.col(k).cast(facts.schema[k].dataType) for k in keys})
-    pieces = F.coalesce("_pieces", F.lit(1))
     # Unlike a random number, a hash sends a row to the same piece when its task is run again.
-    own_piece = F.pmod(F.hash(*facts.columns), pieces)
-    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    own_piece = F.pmod(F.hash(*facts.columns), F.col(PIECES))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
     return (
-        with_pieces(facts).select(*facts.columns, own_piece.alias(SALT)),
-        with_pieces(partners).select(*partners.columns, every_piece.alias(SALT)),
+        with_pieces(facts, keys, hot).select(*facts.columns, own_piece.alias(SALT)),
+        with_pieces(partners, keys, hot).select(*partners.columns, every_piece.alias(SALT)),
     )

@@ -1,4 +1,9 @@
-"""The document jobs. Each publishes its results as tables, and a rerun replaces them."""
+"""The document jobs, which give an overview of a collection that is too large to read.
+
+A profile tells how long the documents are and which words they use. Topics tell what they are
+about, where one document may mix several, and clusters sort them into groups that can be read
+together. Each job publishes its results as tables, and a rerun replaces them.
+"""
 
 import logging
 
@@ -117,11 +122,16 @@ def cluster_documents(
 
 def compare_groupings(db: Database, documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Cross-tabulate documents by main topic and cluster; no rows if either model has no terms."""
-    corpus = EncodedCorpus.of(documents, lexicon)
-    by_topic = learn_topics(db, corpus).with_main_topic(corpus.vectors)
-    model, vectors = learn_clusters(db, documents, lexicon.stop_words)
+
+    def with_topics() -> tuple[int, DataFrame]:
+        corpus = EncodedCorpus.of(documents, lexicon)
+        return corpus.dictionary.num_rows, learn_topics(db, corpus).with_main_topic(corpus.vectors)
+
+    (topic_terms, by_topic), (model, vectors) = side_by_side(
+        db.spark, with_topics, lambda: learn_clusters(db, documents, lexicon.stop_words)
+    )
     cells = clusters.agreement(by_topic, model.assign(vectors), TOPICS, CLUSTERS)
-    return cells.where(F.lit(bool(corpus.dictionary.num_rows and model.weights.terms)))
+    return cells.where(F.lit(bool(topic_terms and model.weights.terms)))
 
 
 def profile_folder(

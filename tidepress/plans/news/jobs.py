@@ -1,4 +1,9 @@
-"""The news jobs. Each can be stopped at any point and run again."""
+"""The news jobs, which turn what a feed lists into whole articles and report on them.
+
+A feed gives only a title, a link and a teaser, and lists a story many times. Author, date and text
+therefore come from the stored page, and cleaning keeps one row per URL so that the reports count
+stories and not listings. Each job can be stopped at any point and run again.
+"""
 
 import logging
 

@@ -1,4 +1,10 @@
-"""The chart jobs. Each publishes its results as tables, and a rerun replaces them."""
+"""The chart jobs, which lead from delivered files to advice for a new channel.
+
+Deliveries overlap and restate each other, so they are first ingested as they are and then cleaned
+to one row per video, country and day. What cleaning is about to change is recorded beforehand, as
+it cannot be seen afterwards. The questions, the recommendation and its evidence all read that one
+cleaned table. Each job publishes its results as tables, and a rerun replaces them.
+"""
 
 import hashlib
 import logging

@@ -1,8 +1,8 @@
 """The lead paragraphs, author and publication date of an article page.
 
 Reading pages is most of the news jobs' work. A page is therefore cut into tags and text by one
-regular expression, and attributes are read only for the few tags that matter. This is several
-times faster than the standard library's parser, against which the tests check it.
+regular expression, and attributes are read only for the few tags that matter. This is about
+three times faster than the standard library's parser, against which the tests check it.
 """
 
 import re

@@ -1,5 +1,7 @@
 """The HTML and PDF helpers. All pages and files, damaged ones too, are made up for the tests."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -122,6 +124,29 @@ def test_another_page_reader_can_be_used(spark):
     assert rows(found) == [("a", True, 2, "xy", None)]
 
 
+def test_half_a_character_from_another_reader_does_not_stop_the_job(spark):
+    found = extract_pdf_text(pdf_files(spark, a=b""), lambda _: ["x\ud83dy"])
+    assert rows(found) == [("a", True, 1, "x?y", None)]
+
+
+@pytest.mark.parametrize("extract", [extract_pdf_text, extract_pdf_layout])
+def test_randomly_damaged_pdfs_all_get_a_row(spark, extract):
+    draw = random.Random(0)
+    words = b"BT q Q cm Tm Td TD TL Tf T* Tj TJ ' (a) [(b)] <41> /F1 null 0 -2.5 1 1 1 1".split()
+    files = {}
+    for n in range(1500):
+        damaged = bytearray(pdf_of("ab\ncd", "ef"))
+        for _ in range(3):
+            damaged[draw.randrange(len(damaged))] = draw.choice(b"()[]<>/ 09-R\xff")
+        files[f"bytes{n}"] = bytes(damaged)
+        program = b" ".join([*draw.choices(words, k=n % 9), b"9" * 400, b"TL (a) ' (b) Tj"])
+        files[f"program{n}"] = pdf_of_programs([program])
+    found = rows(extract(pdf_files(spark, **files)))
+    assert sorted(row[0] for row in found) == sorted(files)
+    outcomes = {(readable, text is None, error is None) for _, readable, _, text, error in found}
+    assert outcomes == {(True, False, True), (False, True, False)}
+
+
 def test_an_embedded_font_is_read_through_its_unicode_map(spark):
     font = b"/Subtype /Type0 /Encoding /Identity-H /ToUnicode 90 0 R /DescendantFonts [91 0 R]"
     unicode_map = stream(

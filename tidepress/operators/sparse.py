@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 _MATRIX = "matrix array<array<double>>"
 _MATRICES_PER_MERGE = 32
+_BYTES_PER_MERGE = 64 * 1024 * 1024
 # Few enough for a block's intermediate arrays to stay in the processor's cache.
 _VECTORS_PER_BLOCK = 256
 
@@ -50,7 +51,7 @@ def block_slices(n_vectors: int) -> Iterator[slice]:
 def count_vectors(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Replace the array `tokens` by a vector that counts each of `terms`. Nothing is shuffled.
 
-    This suits large vocabularies, which MLlib's vectorizer takes over one term at a time.
+    This suits large vocabularies; MLlib's vectorizer needs a call to the JVM for every term.
     """
     vocabulary, width = pa.array(terms, pa.string()), max(len(terms), 1)
 
@@ -93,12 +94,14 @@ def fold(
         if (first := next(matrices, None)) is not None:
             yield _as_batch(reduce(merge, matrices, first))
 
+    nothing = summarize(iter(()))
+    fan_in = max(2, min(_MATRICES_PER_MERGE, _BYTES_PER_MERGE // nothing.nbytes))
     partial = vectors.mapInArrow(summarize_partition, _MATRIX)
     partitions = vectors.rdd.getNumPartitions()
-    while partitions > _MATRICES_PER_MERGE:
-        partitions = partitions // _MATRICES_PER_MERGE + 1
+    while partitions > fan_in:
+        partitions = partitions // fan_in + 1
         partial = partial.repartition(partitions).mapInArrow(merge_partition, _MATRIX)
-    return reduce(merge, _as_matrices(partial.toArrow().to_batches()), summarize(iter(())))
+    return reduce(merge, _as_matrices(partial.toArrow().to_batches()), nothing)
 
 
 def _as_batch(matrix: np.ndarray) -> pa.RecordBatch:

@@ -34,9 +34,10 @@ def extract_pdf_text(
     pages' texts from a PDF library.
     """
 
-    def read(content: bytes) -> tuple[int, str]:
+    def read(content: bytes) -> tuple[int, bytes]:
         pages = page_reader(content)
-        return len(pages), "".join(pages)
+        # A reader may return half of a surrogate pair, on which Arrow would fail the whole batch.
+        return len(pages), "".join(pages).encode(errors="replace")
 
     return _read_each(files, read, "text string")
 
@@ -64,6 +65,7 @@ def extract_pdf_layout(files: DataFrame) -> DataFrame:
 
     gap = F.col("gap")
     separator = F.when(gap.isNull(), "\n").when(gap > 0, " ").otherwise("")
+    # Of runs that start at one spot, that with the separator comes first; hence `-gap`.
     piece = F.struct(*place, left, -gap, F.concat(separator, "text").alias("text"))
     # A group holds the text of one file, which was one row to begin with.
     text = _tidy(F.array_join(F.sort_array(F.collect_list(piece))["text"], ""))

@@ -22,6 +22,8 @@ HTML_PIECES = (
     "|<meta name=author content=A>|<script>|</script>|<!-- <p> -->|one| two |&amp;"
     "|<P title='a>b' hidden>|</P >|<STYLE media=all>|</style >|<script src=x />|<scripted>|<br/>"
     "|<time CONTENT = \"&lt;it's\">|<span class=author content>|<!DOCTYPE x>|<?php ?>|< 3|&#x41|&no"
+    "|<p data-src=/news/>|<span class=author data-u=/by/jo/>|<script src=/a/>|<p id='a'/>"
+    "|<![CDATA[x>y]]>"
 ).split("|")
 
 
@@ -69,10 +71,20 @@ def test_reading_a_page_in_one_pass_equals_searching_its_tree(html):
     assert filled == plain.scrape(200, html, None)
 
 
-def test_a_hostile_page_does_not_affect_others(spark):
-    pages = local_table(spark, "html string", [(f"<p>&#{'9' * 5000};</p>",), ("<p>fine</p>",)])
-    _, (fine,) = rows(pages.coalesce(1).select(page_fields(F.col("html"))))
-    assert fine["content"] == "fine"
+def test_a_slash_that_ends_a_value_does_not_close_the_tag():
+    page = "<p data-src=/news/>Lead text</p><span class=author data-u=/by/jo/>Jo</span>"
+    assert read_page(page) == ("Lead text", "Jo", None)
+
+
+def test_a_data_section_is_not_text():
+    assert read_page("<p>a<![CDATA[x>y]]>b</p>")[0] == "ab"
+
+
+def test_an_overlong_reference_costs_only_its_own_character(spark):
+    # The page is deliberately corrupted for the test.
+    pages = local_table(spark, "html string", [(f"<p>a&#{'9' * 5000};&#{'0' * 5000}98;</p>",)])
+    [(page,)] = rows(pages.select(page_fields(F.col("html"))))
+    assert page["content"] == "a\ufffdb"
 
 
 @repeatable

@@ -28,7 +28,7 @@ def page_metadata(responses: DataFrame) -> DataFrame:
     """Each response's `content`, `author` and `published_date`, none of them null."""
     delivered = F.isnull("error") & F.col("status").eqNullSafe(200)
     content = F.coalesce(
-        F.concat(F.lit(_FETCH_FAILED), F.coalesce("error", "page.error")),
+        F.concat(F.lit(_FETCH_FAILED), "error"),
         "page.content",
         F.when(delivered, _NO_PARAGRAPHS).otherwise(_BAD_STATUS),
     )

@@ -5,50 +5,23 @@ regular expression, and attributes are read only for the few tags that matter. T
 three times faster than the standard library's parser, against which the tests check it.
 """
 
-import re
 from collections import defaultdict
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The HTML elements that never have content or an end tag.
-_VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
-_FIELDS = ("content", "author", "published_date", "error")
-
-_REST_OF_TAG = r"""(?:[^>=]++|=(?:\s*"[^"]*"|\s*'[^']*')?)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        # A comment, script or style, which holds no text.
-        !-- .*? (?:-->|\Z) | (script|style) (?=[\s>]) {_REST_OF_TAG} (?<!/)> .*? (?:</\1\s*>|\Z)
-        # Any other start or end tag.
-        | (/?) ([a-z][^\s/>]*+) ({_REST_OF_TAG}) >?
-        # A declaration, such as the document type.
-        | [!?/] [^>]* >?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+from tidepress.sources.markup import VOID_ELEMENTS, attributes_of, decode_references, split_markup
 
+_FIELDS = ("content", "author", "published_date")
 
-def page_fields(html: Column, paragraphs: int = 5) -> Column:
-    """A struct of the page's `content`, `author` and `published_date`; each is null if absent.
-
-    A page that cannot be decoded has only an `error`, and does not stop the job.
-    """
 
-    def read_or_report(page: str) -> tuple[str | None, ...]:
-        try:
-            return *read_page(page, paragraphs), None
-        except ValueError as error:
-            return None, None, None, str(error)
+def page_fields(html: Column, paragraphs: int = 5) -> Column:
+    """A struct of the page's `content`, `author` and `published_date`; each is null if absent."""
 
     @F.arrow_udf(", ".join(f"{name} string" for name in _FIELDS))
     def read_pages(pages: pa.Array) -> pa.Array:
-        found = [read_or_report(page or "") for page in pages.to_pylist()]
+        found = [read_page(page or "", paragraphs) for page in pages.to_pylist()]
         return pa.array(found, pa.struct([(name, pa.string()) for name in _FIELDS]))
 
     return read_pages(html)
@@ -60,11 +33,11 @@ def read_page(html: str, paragraphs: int = 5) -> tuple[str | None, str | None, s
     A `meta` element is preferred to the visible byline or `time`, even if it has no content.
     An unclosed element runs to the end of its parent.
     """
-    page, parts = _PageReader(paragraphs), _MARKUP.split(html)
-    for slash, tag, rest, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if tag and not slash:
+    page = _PageReader(paragraphs)
+    for is_end, tag, rest, closes_itself, text in split_markup(html):
+        if tag and not is_end:
             page.start(tag.lower(), rest)
-        if tag and (slash or rest.endswith("/")):
+        if tag and (is_end or closes_itself):
             page.end(tag.lower())
         if text:
             page.add_text(text)
@@ -72,11 +45,6 @@ def read_page(html: str, paragraphs: int = 5) -> tuple[str | None, str | None, s
     return content, page.first_of("author_meta", "span"), page.first_of("date_meta", "time")
 
 
-def _attributes(rest_of_tag: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(rest_of_tag)
-    return {name.lower(): unescape("".join(values)) for name, *values in found}
-
-
 class _PageReader:
     """Collects the text of the wanted elements in one pass, without building a tree."""
 
@@ -93,15 +61,15 @@ class _PageReader:
 
     def start(self, tag: str, rest: str) -> None:
         if tag == "meta":
-            self._read_meta(_attributes(rest))
-        if tag in _VOID_ELEMENTS:
+            self._read_meta(attributes_of(rest))
+        if tag in VOID_ELEMENTS:
             return
         self._open.append(tag)
         self._open_counts[tag] += 1
         if tag == "p" and len(self.paragraphs) < self._wanted_paragraphs:
             self.paragraphs.append(self._collect())
         elif tag in ("span", "time") and tag not in self._found:
-            attributes = _attributes(rest)
+            attributes = attributes_of(rest)
             if tag == "time" or "author" in attributes.get("class", "").split():
                 stated = attributes.get("content")
                 self._found[tag] = self._collect() if stated is None else [stated]
@@ -116,7 +84,7 @@ class _PageReader:
 
     def add_text(self, text: str) -> None:
         for pieces in self._collecting.values():
-            pieces.append(unescape(text))
+            pieces.append(decode_references(text))
 
     def _read_meta(self, attributes: dict[str, str]) -> None:
         if attributes.get("name") == "author":

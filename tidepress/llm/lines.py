@@ -59,7 +59,7 @@ def segment_keys(line: Column, length: Column, edits: int) -> list[Column]:
     A key names a line length, a segment's number and its text. Some whole segment always has at
     most as many edits before it as segments, and likewise after it, which bounds its shift.
     """
-    segments, keys = edits + 1, []
+    segments, own, others = edits + 1, [], []
     for shorter in range(segments):
         target = length - shorter
         cuts = [F.floor(target / segments * cut).cast("int") for cut in range(segments)] + [target]
@@ -67,8 +67,9 @@ def segment_keys(line: Column, length: Column, edits: int) -> list[Column]:
             after = edits - segment
             for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
                 text = F.substr(line, start + (shift + 1), stop - start)
-                keys.append(F.xxhash64(target, F.lit(segment), text))
-    return keys
+                key = F.xxhash64(target, F.lit(segment), text)
+                (others if shorter or shift else own).append(key)
+    return own + others
 
 
 def _is_blank(line: Column) -> Column:

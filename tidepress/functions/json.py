@@ -1,10 +1,17 @@
-"""Access to parsed JSON. Variants are used because they tell an absent key from a null one."""
+"""Records out of JSON documents. Variants are used because they tell an absent key from a null."""
 
-from pyspark.sql import Column
+import json
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_OBJECT = "map<string,variant>"
 
+# For each field of a record, its path such as `$.source.name` and its text if the key is absent.
+Fields = Mapping[str, tuple[str, str | None]]
+
 
 def json_text(value: Column, path: str, default: str | None = None) -> Column:
     """The text at `path`. An absent key gives `default`; a JSON null gives null."""
@@ -22,3 +29,66 @@ def json_entries(value: Column) -> Column:
 def is_json_object(value: Column) -> Column:
     """Whether the value is a JSON object."""
     return value.try_cast(JSON_OBJECT).isNotNull()
+
+
+def json_records(
+    documents: DataFrame, text: str, key: str, fields: Fields, any_shape: bool = False
+) -> DataFrame:
+    """Replace the JSON in `text` by `position` and `fields` of each object of its array `key`.
+
+    With `any_shape`, the values of an object count as an array, and a document without the key
+    stands for that array itself. Invalid JSON has no records. Spark's parser also refuses valid
+    documents that repeat a key or are very large, so Python's reads whatever that one refuses.
+    Of a repeated key the last value counts.
+    """
+    document = F.col("_document")
+    if any_shape:
+        listed = F.coalesce(F.try_variant_get(document, f"$.{key}", "variant"), document)
+        entries = json_entries(listed)
+    else:
+        entries = F.try_variant_get(document, f"$.{key}", "array<variant>")
+
+    def record(entry: Column) -> Column:
+        values = (json_text(entry, *field).alias(name) for name, field in fields.items())
+        return F.when(is_json_object(entry), F.struct(*values))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name} string' for name in fields)}>>")
+    def read_refused(texts: pa.Array) -> pa.Array:
+        found = [_records(text, key, fields, any_shape) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([(name, pa.string()) for name in fields])))
+
+    refused = F.when(document.isNull(), F.col(text))
+    records = F.coalesce(F.transform(entries, record), read_refused(refused))
+    others = [name for name in documents.columns if name != text]
+    return (
+        documents.withColumn("_document", F.try_parse_json(text))
+        .select(*others, F.posexplode(records).alias("position", "_record"))
+        .where(F.isnotnull("_record"))
+        .select(*others, "position", "_record.*")
+    )
+
+
+def _records(text: str | None, key: str, fields: Fields, any_shape: bool) -> list[tuple | None]:
+    try:
+        # Numbers stay as they are written, and `int` refuses NaN and Infinity, as JSON does.
+        document = text and json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return []
+    has_key = isinstance(document, dict) and key in document
+    entries = document[key] if has_key else document if any_shape else None
+    if any_shape and isinstance(entries, dict):
+        entries = list(entries.values())
+    return [
+        tuple(_text_at(entry, *field) for field in fields.values()) if type(entry) is dict else None
+        for entry in (entries if isinstance(entries, list) else ())
+    ]
+
+
+def _text_at(value: object, path: str, default: str | None) -> str | bytes | None:
+    for key in path.split(".")[1:]:
+        if not isinstance(value, dict) or key not in value:
+            return default
+        value = value[key]
+    if value is None:
+        return None
+    return (value if isinstance(value, str) else json.dumps(value)).encode(errors="replace")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepress.functions.json import is_json_object, json_text
+from tidepress.functions.json import json_records
 from tidepress.functions.text import contains_any
 
 # What headlines can be asked for.
@@ -55,11 +55,8 @@ def parse_feed(batches: DataFrame, *keep: str) -> DataFrame:
 
     An answer that is not valid JSON or has no `articles` array lists nothing.
     """
-    articles = F.try_variant_get(F.try_parse_json("payload"), "$.articles", "array<variant>")
-    article = F.col("article")
-    fields = [json_text(article, *found).alias(name) for name, found in _LISTED_FIELDS.items()]
-    return (
-        batches.select("batch_id", *keep, F.posexplode(articles).alias("article_pos", "article"))
-        .where(is_json_object(article))
-        .select(*LISTING_KEY, *keep, *fields)
+    answers = batches.select("batch_id", *keep, "payload")
+    listings = json_records(answers, "payload", "articles", _LISTED_FIELDS)
+    return listings.withColumnRenamed("position", "article_pos").select(
+        *LISTING_KEY, *keep, *_LISTED_FIELDS
     )

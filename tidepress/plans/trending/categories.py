@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepress.functions.json import json_entries, json_text
+from tidepress.functions.json import json_records
 from tidepress.functions.numbers import try_number
 from tidepress.functions.text import file_key
 from tidepress.operators.frequencies import most_frequent, value_counts
@@ -48,15 +48,14 @@ def flatten_categories(documents: DataFrame) -> DataFrame:
     Entries are those under `items`, or the document's own if it has no such key. A document that
     is not valid JSON has none.
     """
-    document = F.try_parse_json("json_text")
-    entries = json_entries(F.coalesce(F.try_variant_get(document, "$.items", "variant"), document))
+    named = documents.where(F.col("file_path").endswith(CATEGORY_SUFFIX))["file_path", "json_text"]
+    fields = {"id": ("$.id", None), "category_title": ("$.snippet.title", None)}
     return (
-        documents.where(F.col("file_path").endswith(CATEGORY_SUFFIX))
-        .select("file_path", F.explode(entries).alias("entry"))
+        json_records(named, "json_text", "items", fields, any_shape=True)
         .select(
             file_key(F.col("file_path")).alias("country"),
-            try_number(json_text(F.col("entry"), "$.id")).alias("categoryid"),
-            json_text(F.col("entry"), "$.snippet.title").alias("category_title"),
+            try_number(F.col("id")).alias("categoryid"),
+            "category_title",
         )
         .where(F.col("categoryid").isNotNull())
     )

@@ -1,28 +1,28 @@
 """Which events renew a lease of fixed length, such as the requests that refill a cache.
 
 An event renews its key's lease if the last renewal has run out, so each answer depends on the one
-before and no window function can give it. Events are treated as links `(start, until)`, and a walk
-in time order takes every link that starts once the previous one taken has ended.
+before and no window function can give it. The events of a quiet key are walked in time order.
 
-A key with too many links for one task is cut into blocks of time. Within a block, each link by
-which a walk could enter becomes a shortcut to where that walk leaves. Shortcuts are links again,
-far fewer, and walking them, by the same method, tells the true entry of every block. From these
-entries all blocks are walked side by side. The result is exact.
+Those of a busy key are never gathered, however they are spread in time. An as-of join tells each
+moment which one would renew after it. From the moments that renew for certain, these pointers are
+followed in steps that double, so the rounds grow only with the logarithm of a chain's length.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepress.functions.dates import MICROS_PER_SECOND, floor_divide
+from tidepress.operators.asof import latest_within
 from tidepress.operators.joins import Lookup
 from tidepress.session import materialize, rows_per_task
 
-_LEASES_PER_BLOCK = 16
+_MOMENT = ["key", "start"]
 
 
 def renewals(
@@ -36,15 +36,20 @@ def renewals(
     """
     if ttl_seconds <= 0:
         raise ValueError("ttl_seconds must be positive")
-    ttl = ttl_seconds * MICROS_PER_SECOND
-    links = events.dropna(subset=[key, time]).select(
+    log = events.dropna(subset=[key, time]).select(
         F.col(key).alias("key"),
         F.unix_micros(time).alias("start"),
-        (F.unix_micros(time) + ttl).alias("until"),
         F.col(event_id).alias("id"),
         F.lit(1).cast("bigint").alias("weight"),
     )
-    return _taken_links(links, ttl, ttl * _LEASES_PER_BLOCK).select(
+    counts = log.groupBy("key").count()
+    busy_keys = Lookup(counts.where(F.col("count") > rows_per_task(events.sparkSession)), "key")
+    if busy_keys.rows.isEmpty():
+        taken = _walk(log, ttl_seconds * MICROS_PER_SECOND)
+    else:
+        quiet = _walk(busy_keys.join(log, "left_anti"), ttl_seconds * MICROS_PER_SECOND)
+        taken = quiet.unionByName(_follow(busy_keys.join(log, "left_semi"), ttl_seconds))
+    return taken.select(
         F.col("id").alias(event_id),
         F.col("key").alias(key),
         F.timestamp_micros("start").alias(time),
@@ -52,94 +57,71 @@ def renewals(
     )
 
 
-def _taken_links(links: DataFrame, ttl: int, block_width: int) -> DataFrame:
-    """The links that a walk takes, each with the weight of the links it passes over."""
-    busy_keys = materialize(
-        links.groupBy("key")
-        .agg(F.count("*").alias("n"), (F.max("start") - F.min("start")).alias("span"))
-        .where(F.col("n") > rows_per_task(links.sparkSession))
-        .select("key", (F.col("span") >= block_width).alias("splits"))
+def _follow(log: DataFrame, ttl_seconds: int) -> DataFrame:
+    """The renewals, each with the weight that it serves, by pointer doubling."""
+    ttl, start = ttl_seconds * MICROS_PER_SECOND, F.col("start")
+    moments = materialize(
+        log.groupBy(_MOMENT).agg(F.min("id").alias("id"), F.sum("weight").alias("weight"))
     )
-    if busy_keys.isEmpty():
-        return _walk(links.withColumn("segment", F.lit(0)))
-
-    marked = Lookup(busy_keys, "key").join(links)
-    quiet = marked.where(F.col("splits").isNull())
-    busy = materialize(
-        marked.where(F.col("splits").isNotNull())
-        .groupBy("key", "start", "until", "splits")
-        .agg(F.min("id").alias("id"), F.sum("weight").alias("weight"))
-    )
-    whole = quiet.unionByName(busy.where(~F.col("splits"))).withColumn("segment", F.lit(0))
-    pieces = _cut_at_renewals(busy.where("splits").drop("splits"), ttl, block_width)
-    return _walk(whole.drop("splits").unionByName(pieces))
-
-
-def _cut_at_renewals(links: DataFrame, ttl: int, block_width: int) -> DataFrame:
-    """Number the links' `segment`, so that each is about a block long and begins with a renewal."""
-
-    def shortcuts_of(block: pa.Table) -> pa.Table:
-        return _shortcuts(block.sort_by("start"), ttl)
-
-    block = floor_divide(F.col("start"), block_width)
-    blocks = links.withColumn("block", block)
-    shortcuts = blocks.groupBy("key", "block").applyInArrow(shortcuts_of, blocks.schema)
-    taken = _taken_links(materialize(shortcuts.drop("block")), ttl, block_width * _LEASES_PER_BLOCK)
-    entries = taken.select("key", block.alias("block"), F.col("start").alias("entry"))
-    # A link before its block's entry still falls into the last lease of the block before.
-    segment = F.when(F.col("start") >= F.col("entry"), F.col("block")).otherwise(F.col("block") - 1)
-    return (
-        Lookup(entries, "key", "block")
-        .join(blocks)
-        .select(*links.columns, segment.alias("segment"))
-    )
-
 
-def _shortcuts(block: pa.Table, ttl: int) -> pa.Table:
-    """The links by which a walk can enter a sorted block, each lasting until that walk leaves."""
-    starts, untils = block["start"].to_numpy(), block["until"].to_numpy()
-    # A lease from an earlier block ends less than one lifetime after this block's first link.
-    entrances = block.slice(0, np.searchsorted(starts, starts[0] + ttl) + 1)
-    exits = untils[: entrances.num_rows].copy()
-    while (inside := exits <= starts[-1]).any():
-        exits[inside] = untils[np.searchsorted(starts, exits[inside])]
-    return _with_values(entrances, "until", exits)
-
-
-def _walk(links: DataFrame) -> DataFrame:
-    """Walk every (key, segment) on its own, holding one Arrow batch in memory at a time."""
-    return (
-        links.repartition("key", "segment")
-        .sortWithinPartitions("key", "segment", "start", "id")
-        .mapInArrow(_walk_partition, links.schema)
-        .drop("segment")
+    def latest(probes: DataFrame, at: Column, among: DataFrame, own_time: Column) -> DataFrame:
+        return latest_within(
+            probes.withColumn("at", F.timestamp_micros(at)),
+            among.select("key", start.alias("target"), F.timestamp_micros(own_time).alias("time")),
+            key="key",
+            probe_time="at",
+            version_time="time",
+            version_id="target",
+            ttl_seconds=ttl_seconds,
+        )
+
+    # With time reversed, the latest moment is the first at or after the end of the lease.
+    pointers = latest(moments[_MOMENT], -(start + ttl), moments, -start)
+    jumps = materialize(pointers.where(F.isnotnull("target")).select(*_MOMENT, "target"))
+    taken = materialize(_after_a_pause(moments, ttl))
+    while not (reached := materialize(jumps.join(taken, _MOMENT)["key", "target"])).isEmpty():
+        # Only a renewal, or a moment at which some jump lands, is ever jumped from again.
+        live = jumps.join(taken.union(jumps["key", "target"]).distinct(), _MOMENT)
+        onward = Lookup(jumps.toDF("key", "target", "further"), "key", "target")
+        jumps = materialize(onward.join(live, "inner").selectExpr(*_MOMENT, "further AS target"))
+        taken = taken.union(reached)
+
+    served = latest(moments.drop("id"), start, taken, start).groupBy("key", "target").sum("weight")
+    return moments.drop("weight").join(served.toDF(*_MOMENT, "weight"), _MOMENT)
+
+
+def _after_a_pause(moments: DataFrame, ttl: int) -> DataFrame:
+    """The moments without another in the `ttl` before them. Each is the first of its period."""
+    periods = moments.groupBy("key", floor_divide(F.col("start"), ttl).alias("period")).agg(
+        F.min("start").alias("start"), F.max("start").alias("last")
     )
+    before = periods.selectExpr("key", "period + 1 AS period", "last AS previous")
+    paused = F.isnull("previous") | (F.col("start") - F.col("previous") >= ttl)
+    return periods.join(before, ["key", "period"], "left").where(paused).select(_MOMENT)
 
 
-def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # The last link taken may pass over links of the next batch, so it waits and leads that batch.
-    waiting = []
-    for batch in batches:
-        taken = _walk_batch(pa.concat_batches([*waiting, batch]))
-        yield taken[:-1]
-        waiting = [taken[-1:]]
-    yield from waiting
+def _walk(log: DataFrame, ttl: int) -> DataFrame:
+    """Walk every key on its own, holding one Arrow batch in memory at a time."""
 
+    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last renewal may serve events of the next batch, so it waits and leads that batch.
+        waiting = []
+        for batch in batches:
+            taken = _walk_batch(pa.concat_batches([*waiting, batch]), ttl)
+            yield taken[:-1]
+            waiting = [taken[-1:]]
+        yield from waiting
 
-def _walk_batch(links: pa.RecordBatch) -> pa.RecordBatch:
-    changes = [pc.not_equal(links[name][1:], links[name][:-1]) for name in ("key", "segment")]
-    opens = [True, *pc.or_(*changes).to_numpy(zero_copy_only=False).tolist()]
-    starts, untils = (links[name].to_numpy().tolist() for name in ("start", "until"))
-    taken, lease_end = [], None
-    for place, start in enumerate(starts):
-        if opens[place] or start >= lease_end:
-            taken.append(place)
-            lease_end = untils[place]
-    weights = np.add.reduceat(links["weight"].to_numpy(), taken)
-    return _with_values(links.take(taken), "weight", weights)
+    ordered = log.repartition("key").sortWithinPartitions(*_MOMENT, "id")
+    return ordered.mapInArrow(walk_partition, log.schema)
 
 
-def _with_values(
-    rows: pa.Table | pa.RecordBatch, name: str, values: np.ndarray
-) -> pa.Table | pa.RecordBatch:
-    return rows.set_column(rows.schema.get_field_index(name), rows.field(name), pa.array(values))
+def _walk_batch(log: pa.RecordBatch, ttl: int) -> pa.RecordBatch:
+    ends = np.append(np.flatnonzero(pc.not_equal(log["key"][1:], log["key"][:-1])) + 1, len(log))
+    starts, taken, place = log["start"].to_numpy().tolist(), [], 0
+    for end in ends.tolist():
+        while place < end:
+            taken.append(place)
+            place = bisect_left(starts, starts[place] + ttl, place, end)
+    weights = pa.array(np.add.reduceat(log["weight"].to_numpy(), taken))
+    return log.take(taken).drop_columns("weight").append_column(log.field("weight"), weights)

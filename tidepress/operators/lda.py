@@ -8,7 +8,7 @@ MLlib's LDA infers one document at a time, each from a random start. Inferring w
 even start takes a third of the time, and the result does not depend on the partitioning.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,73 +18,95 @@ from pyspark.sql import functions as F
 from tidepress.operators.sparse import Block, block_slices, fold
 from tidepress.session import cached
 
-# How often a document's mix of topics is refined. A rough mix is enough while topics still move.
-_REFINEMENTS_IN_FIT = 6
-_REFINEMENTS_IN_RESULT = 30
+_START_PASSES = 7
+# A document's mix is refined in rounds, until a step moves no topic's share by the tolerance.
+_STEPS_PER_ROUND = 6
+_TOLERANCE_IN_START, _TOLERANCE_IN_FIT, _TOLERANCE_IN_RESULT = 0.05, 1e-3, 1e-7
 
 
 def fit_lda(vectors: DataFrame, *, dimensions: int, k: int, passes: int, seed: int) -> np.ndarray:
-    """The pseudo-counts of `k` topics after that many passes over all vectors.
+    """The pseudo-counts of `k` topics after that many passes over all vectors."""
+    return fit_ldas(vectors, dimensions=dimensions, ks=[k], passes=passes, seed=seed)[0]
+
+
+def fit_ldas(
+    vectors: DataFrame, *, dimensions: int, ks: Sequence[int], passes: int, seed: int
+) -> list[np.ndarray]:
+    """One model for each number of topics. All of them share the same passes.
 
     From a random start, two themes often get stuck in one topic while another theme holds two.
-    The fit therefore starts with twice as many topics, and merges the most alike halfway through.
+    The passes therefore start from a rough fit of twice as many topics, with the most alike merged.
     """
     if not dimensions:
-        return np.zeros((k, 0))
-    topics, prior = np.random.default_rng(seed).gamma(100.0, size=(2 * k, dimensions)), 1 / k
+        return [np.zeros((k, 0)) for k in ks]
+    models = [np.random.default_rng(seed).gamma(100.0, size=(2 * k, dimensions)) for k in ks]
+    priors = [1 / k for k in ks]
     with cached(vectors.select("indices", "values")) as counts:
-        for done in range(passes):
-            while done == passes // 2 and len(topics) > k:
-                topics = _merge_closest(topics)
-            topics = prior + _expected_counts(counts, topics, prior)
-    return topics
+        for _ in range(_START_PASSES):
+            models = _next_models(counts, models, priors, _TOLERANCE_IN_START)
+        for number, k in enumerate(ks):
+            while len(models[number]) > k:
+                models[number] = _merge_closest(models[number])
+        for _ in range(passes):
+            models = _next_models(counts, models, priors, _TOLERANCE_IN_FIT)
+    return models
 
 
 def with_topic_shares(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
     """Add `shares`, each vector's proportion of every topic. An empty vector is shared evenly."""
-    term_odds, k = _term_odds(topics), len(topics)
+    term_odds, k = _term_odds(topics).astype("float64"), len(topics)
 
     @F.arrow_udf("array<double>")
     def infer(indices: pa.Array, values: pa.Array) -> pa.Array:
         mixes = np.empty((len(indices), k))
         for part in block_slices(len(indices)):
             block = Block(indices[part], values[part])
-            mixes[part] = _split_counts(block, term_odds, 1 / k, _REFINEMENTS_IN_RESULT)[0].T
+            mixes[part] = _infer(block, term_odds, 1 / k, _TOLERANCE_IN_RESULT)[0].T
         shares = mixes / mixes.sum(axis=1, keepdims=True)
         return pa.array(shares.tolist(), pa.list_(pa.float64()))
 
     return vectors.withColumn("shares", infer("indices", "values"))
 
 
-def _expected_counts(vectors: DataFrame, topics: np.ndarray, prior: float) -> np.ndarray:
-    """One pass: how often each topic is expected to have produced each term."""
-    term_odds = _term_odds(topics)
+def _next_models(
+    vectors: DataFrame, models: list[np.ndarray], priors: list[float], tolerance: float
+) -> list[np.ndarray]:
+    """One pass: the prior, plus how often each topic is expected to have produced each term."""
+    odds, ends = [_term_odds(topics) for topics in models], np.cumsum([*map(len, models)])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        totals = np.zeros(term_odds.shape)
+        totals = np.zeros((ends[-1], odds[0].shape[1]))
         for batch in batches:
             block = Block(batch["indices"], batch["values"])
-            _, shares = _split_counts(block, term_odds, prior, _REFINEMENTS_IN_FIT)
-            for total, share in zip(totals, shares):
-                total += np.bincount(block.columns, share, len(total))
+            for own, term_odds, prior in zip(np.split(totals, ends), odds, priors):
+                for total, share in zip(own, _infer(block, term_odds, prior, tolerance)[1]):
+                    total += np.bincount(block.columns, share, len(total))
         return totals
 
-    return fold(vectors, add_up)
+    return [prior + own for prior, own in zip(priors, np.split(fold(vectors, add_up), ends))]
 
 
-def _split_counts(
-    block: Block, term_odds: np.ndarray, prior: float, refinements: int
+def _infer(
+    block: Block, term_odds: np.ndarray, prior: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per topic, the pseudo-count in each document and the share of each stored count."""
-    cell_odds, counts = term_odds.take(block.columns, axis=1), block.values.astype("float32")
-    filled = np.flatnonzero(block.lengths)
-    starts = (block.lengths.cumsum() - block.lengths)[filled]
-    mixes = np.ones((len(term_odds), len(block)), "float32")
-    for _ in range(refinements):
-        shares = np.repeat(np.exp(_digamma(mixes)), block.lengths, axis=1)
-        shares *= cell_odds
-        shares *= counts / shares.sum(axis=0)
-        mixes[:, filled] = prior + np.add.reduceat(shares, starts, axis=1)
+    """Per topic, the pseudo-count in each document and the share of each stored count.
+
+    A document that has settled drops out, so its result doesn't depend on the others in its block.
+    """
+    mixes = np.ones((len(term_odds), len(block)), term_odds.dtype)
+    shares = np.empty((len(term_odds), len(block.columns)), term_odds.dtype)
+    is_moving = block.lengths > 0
+    while len(moving := np.flatnonzero(is_moving)):
+        cells, lengths = np.flatnonzero(is_moving[block.rows]), block.lengths[moving]
+        cell_odds, starts = term_odds.take(block.columns[cells], axis=1), lengths.cumsum() - lengths
+        mix, counts = mixes.take(moving, axis=1), block.values[cells].astype(term_odds.dtype)
+        for _ in range(_STEPS_PER_ROUND):
+            split = np.repeat(np.exp(_digamma(mix)), lengths, axis=1)
+            split *= cell_odds
+            split *= counts / split.sum(axis=0)
+            before, mix = mix, prior + np.add.reduceat(split, starts, axis=1)
+        mixes[:, moving], shares[:, cells] = mix, split
+        is_moving[moving] = np.abs(mix - before).max(axis=0) > tolerance * mix.sum(axis=0)
     return mixes, shares
 
 

@@ -1,21 +1,26 @@
 """Topics of a corpus: a dictionary of its cleaned terms, and latent Dirichlet allocation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
+from math import log
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidepress.operators.frequencies import most_frequent, value_counts
-from tidepress.operators.lda import fit_lda, with_topic_shares
+from tidepress.operators.lda import fit_lda, fit_ldas, with_topic_shares
 from tidepress.operators.ranking import top_n_per_group
 from tidepress.operators.sparse import as_cells, count_vectors
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.session import materialize
+from tidepress.session import local_table, materialize
 from tidepress.sources.database import Database
 
 TOPICS = 5
+PASSES = 15
 
 _SHORTEST_TOPIC_WORD = 3
 
@@ -78,7 +83,7 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, corpus: EncodedCorpus, k: int = TOPICS, passes: int = 15, seed: int = 42
+        cls, corpus: EncodedCorpus, k: int = TOPICS, passes: int = PASSES, seed: int = 42
     ) -> "TopicModel":
         """Fit `k` topics with both priors at `1 / k`."""
         terms = corpus.dictionary.num_rows
@@ -122,8 +127,7 @@ class TopicModel:
     def with_main_topic(self, vectors: DataFrame) -> DataFrame:
         """Add each count vector's topic `shares` and `topic`, the first with the greatest share."""
         topics = np.reshape(self._column("topic_counts"), (-1, self.k)).T
-        main = F.array_position("shares", F.array_max("shares")).cast("int")
-        return with_topic_shares(vectors, topics).withColumn("topic", main)
+        return with_topic_shares(vectors, topics).withColumn("topic", _main_topic())
 
     def mix(self, vectors: DataFrame) -> DataFrame:
         """`(doc_id, topic, share, is_main)`. A document without terms is shared evenly."""
@@ -136,3 +140,47 @@ class TopicModel:
 
     def _column(self, name: str) -> list:
         return self.table.select("term_id", name).toArrow().sort_by("term_id")[name].to_pylist()
+
+
+def coherence_curve(
+    corpus: EncodedCorpus, ks: Sequence[int] = range(2, 9), n: int = 10, seed: int = 42
+) -> DataFrame:
+    """`(k, topic, terms, coherence, n_docs)` for the topics of a model of each size in `ks`.
+
+    A topic is coherent if documents that hold one of its `n` heaviest terms also hold the later
+    ones (Mimno and others, 2011). Documents without any dictionary term are left out.
+    """
+    spark, terms = corpus.vectors.sparkSession, corpus.dictionary["term"].to_pylist()
+    schema = "k int, topic int, terms array<string>, coherence double, n_docs bigint"
+    if not terms:
+        return local_table(spark, schema)
+    vectors = materialize(corpus.vectors).where(F.size("indices") > 0)
+    models = fit_ldas(vectors, dimensions=len(terms), ks=ks, passes=PASSES, seed=seed)
+    heaviest, placed = {}, vectors
+    for k, topics in zip(ks, models):
+        placed = with_topic_shares(placed, topics).withColumn(f"{k}", _main_topic())
+        for topic, weights in enumerate(topics, 1):
+            heaviest[k, topic] = np.argsort(-weights, kind="stable")[:n].tolist()
+    mains = placed.select(*map(str, ks)).unpivot([], None, "k", "topic")
+    sizes = {(int(k), topic): size for k, topic, size in value_counts(mains, "k", "topic").collect()}
+
+    # Each document names the subset of a topic's terms that it holds; there are 2^n at most.
+    subsets = F.array(*(F.array_intersect(F.lit(own), "indices") for own in heaviest.values()))
+    held = vectors.select(F.posexplode(subsets).alias("number", "subset"))
+    counted = value_counts(held, "number", "subset").collect()
+
+    def describe(number: int, topic: tuple[int, int]) -> tuple:
+        own = [(set(subset), size) for other, subset, size in counted if other == number]
+
+        def holding(*wanted: int) -> int:
+            return sum(size for subset, size in own if subset.issuperset(wanted))
+
+        scores = [log((holding(a, b) + 1) / holding(a)) for a, b in combinations(heaviest[topic], 2)]
+        named = [terms[term] for term in heaviest[topic]]
+        return *topic, named, fmean(scores) if scores else None, sizes.get(topic, 0)
+
+    return local_table(spark, schema, (describe(*numbered) for numbered in enumerate(heaviest)))
+
+
+def _main_topic() -> Column:
+    return F.array_position("shares", F.array_max("shares")).cast("int")

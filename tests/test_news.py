@@ -10,8 +10,10 @@ from tests import plain
 from tests.support import assert_matches_sql, assert_same_rows, rows, sql_rows, write_files
 from tidepress.plans.news import articles, jobs, queries
 from tidepress.plans.news import duckdb_sql as sql
-from tidepress.plans.news.feed import Selection
+from tidepress.plans.news.feed import Selection, parse_feed
+from tidepress.session import local_table
 from tidepress.sources.csv_export import CsvExport
+from tidepress.sources.page_bytes import decode_body
 from tidepress.sources.tables import read_table
 
 EXPECTED = {
@@ -177,3 +179,31 @@ def test_an_export_without_ids_keeps_each_urls_first_row(spark, tmp_path):
     jobs.clean_export(export)
     ((title, published),) = rows(export.read("title string, published_date timestamp"))
     assert (title, published.isoformat()) == ("z", "2025-03-05T10:00:00.123456+00:00")
+
+
+@pytest.mark.parametrize("extra", ['"etag": 1, "etag": 2', '"etag": "LONG"'])
+def test_a_feed_survives_a_repeated_key_and_a_very_long_field(spark, extra):
+    listed = '[{"title": null, "url": "u", "source": {"name": "é"}}, 3, {"source": null}]'
+    plain_answer = '{"articles": %s}' % listed
+    answer = '{%s, "articles": %s}' % (extra.replace("LONG", "x" * 21_000_000), listed)
+    payloads = [plain_answer, answer, answer[:-1], answer.replace("3", "NaN"), "", None]
+    found = rows(parse_feed(local_table(spark, "batch_id int, payload string", enumerate(payloads))))
+    assert sorted(row[:2] for row in found) == [(0, 0), (0, 2), (1, 0), (1, 2)]
+    assert {row[1:] for row in found if row[0] == 1} == {row[1:] for row in found if row[0] == 0}
+
+
+@pytest.mark.parametrize(
+    ("body", "encoding", "ending"),
+    [
+        (b"", "utf-8", ""),
+        (b"\xef\xbb\xbf<meta charset=koi8-r>\xff", "utf-8", ">\ufffd"),
+        (b"\xfe\xff\x00\xe9", "utf-16be", "é"),
+        (b"<!-- <meta charset=utf-8> --><META CHARSET='Windows-1251'>\xe9", "windows-1251", "й"),
+        (b'<meta http-equiv=Content-Type content="text/html; charset=koi8-r">\xe9', "koi8-r", "И"),
+        (b"<meta charset=unheard-of>\xc3\xa9", "utf-8", "é"),
+        (b"\x93\x81", "windows-1252", "“\ufffd"),
+    ],
+)
+def test_the_encoding_of_a_body_is_found_from_its_bytes(body, encoding, ending):
+    found, text = decode_body(body)
+    assert found == encoding and text.endswith(ending) and not text.startswith("\ufeff")

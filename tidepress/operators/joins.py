@@ -9,6 +9,7 @@ from tidepress.session import broadcast_bytes, materialize
 
 _FIXED_WIDTH = (BooleanType, DatetimeType, NumericType)
 _BYTES_PER_FIELD = 8
+_FILTER_WORDS = 3_000_000
 
 
 class Lookup:
@@ -39,6 +40,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def probably_among(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The facts whose `key` is wanted, and a few others, found without shuffling the facts.
+
+    The wanted keys set bits in a Bloom filter of fixed size, which is broadcast. It lets through
+    under 1% of the others for ten million keys, and more beyond that.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    bits = F.lit(0)
+    for shift in (40, 48, 56):
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return facts.join(F.broadcast(words), passes, "left_semi")
+
+
 def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize `df`, and tell whether its uncompressed size is within `broadcast_bytes`."""
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(df.columns) + 1)).cast("bigint")

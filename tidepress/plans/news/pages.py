@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tidepress.functions.dates import SECONDS_PER_HOUR
 from tidepress.operators.asof import latest_within
-from tidepress.operators.joins import Lookup, broadcast_if_small
+from tidepress.operators.joins import Lookup, probably_among
 from tidepress.operators.ranking import first_per_group
 from tidepress.operators.renewals import renewals
 from tidepress.plans.news.articles import FIELDS, UNKNOWN
 from tidepress.plans.news.feed import LISTING_KEY
 from tidepress.session import materialize
 from tidepress.sources.html import page_fields
+from tidepress.sources.page_bytes import decoded_page
 
 CACHE_SECONDS = SECONDS_PER_HOUR
 
@@ -24,7 +25,7 @@ _NO_PARAGRAPHS = "No content found"
 _NEVER_FETCHED = _FETCH_FAILED + "no response"
 
 
-def page_metadata(responses: DataFrame) -> DataFrame:
+def page_metadata(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "url")) -> DataFrame:
     """Each response's `content`, `author` and `published_date`, none of them null."""
     delivered = F.isnull("error") & F.col("status").eqNullSafe(200)
     content = F.coalesce(
@@ -33,14 +34,25 @@ def page_metadata(responses: DataFrame) -> DataFrame:
         F.when(delivered, _NO_PARAGRAPHS).otherwise(_BAD_STATUS),
     )
     return responses.withColumn("page", page_fields(F.when(delivered, F.col("html")))).select(
-        "response_id",
-        "url",
+        *keep,
         content.alias("content"),
         F.coalesce("page.author", F.lit(UNKNOWN)).alias("author"),
         F.coalesce("page.published_date", F.lit(UNKNOWN)).alias("published_date"),
     )
 
 
+def body_metadata(responses: DataFrame) -> DataFrame:
+    """`page_metadata` of responses that hold a raw `body`, with its `n_bytes` and `encoding`."""
+    decoded = responses.select(
+        "response_id",
+        "status",
+        "error",
+        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        decoded_page(F.col("body")).alias("decoded"),
+    )
+    return page_metadata(decoded.select("*", "decoded.*"), ("response_id", "n_bytes", "encoding"))
+
+
 def newest_pages(responses: DataFrame, urls: DataFrame | None = None) -> Lookup:
     """The metadata of each URL's newest response, for all URLs or those in `urls`."""
     newest = first_per_group(
@@ -107,6 +119,10 @@ def plan_fetches(requests: DataFrame, cache_seconds: int = CACHE_SECONDS) -> Dat
 
 
 def _metadata_of(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`page_metadata` of the wanted responses. HTML is never sorted, and parsed once if wanted."""
-    ids = broadcast_if_small(wanted.select("response_id"))
-    return page_metadata(responses.join(ids, "response_id", "left_semi"))
+    """`page_metadata` of the distinct wanted responses. HTML is parsed where it is read."""
+    ids = Lookup(wanted.select("response_id"), "response_id")
+    if ids.is_small:
+        return page_metadata(ids.join(responses, "left_semi"))
+    likely = probably_among(responses, ids.rows, "response_id")
+    # Spark would move a semi-join below the parsing, and so shuffle the pages after all.
+    return page_metadata(likely).join(ids.rows, "response_id")

@@ -45,12 +45,6 @@ def test_pdfs_with_the_built_in_stop_words(run, db, tmp_path):
     assert "|1|ballot|1.0|1|" in printed and "|the|" not in printed
 
 
-def test_pdfs_read_by_their_layout_keep_pages_apart(run, db, tmp_path):
-    folder = write_files(tmp_path / "in", {"a.pdf": pdf_of("ballot", "box")})
-    run("pdfs", "extract", folder, "--database", db.name, "--layout")
-    assert rows(db.read("documents")) == [("a.pdf", True, 2, "ballot\nbox", None)]
-
-
 def test_a_named_query_is_written_to_a_new_folder(run, spark, odd_dir, tmp_path):
     run("query", odd_dir, "missing_category_ids", "--output", tmp_path / "out")
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("10,100,20,24,26,29,3",)]

@@ -104,14 +104,6 @@ def test_uploaded_pdfs_are_read(spark, data_dir):
     assert_same_rows([(*row[:4], row[4] is None) for row in found], expected)
 
 
-def test_layout_text_has_the_words_of_plain_pages_in_order(spark, data_dir):
-    expected = {
-        path: pages and " ".join(pages).split() for path, pages in plain.pdf_pages(data_dir).items()
-    }
-    found = rows(queries.extract_pdf_layout_text(spark, data_dir).select("file_path", "text"))
-    assert {path: None if text is None else text.split() for path, text in found} == expected
-
-
 def test_profiling_a_folder(spark, db, odd_dir, tmp_path):
     uploads = {
         "a b.pdf": pdf_of("The votes,\nthe vo", "te"),

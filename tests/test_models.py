@@ -1,18 +1,29 @@
 """Topics and clusters: planted themes are found again, and fits are as good as plain NumPy's."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests import plain
 from tests.samples import START, pdf_of, themed_texts
-from tests.support import assert_same_rows, rows, sql_rows, table_rows, write_files, write_table
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    rows,
+    sql_rows,
+    table_rows,
+    write_files,
+    write_table,
+)
 from tidepress.plans.corpus import duckdb_sql as sql
 from tidepress.plans.corpus import jobs, queries
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.topics import TopicModel
 from tidepress.session import local_table
+from tidepress.sources.tables import read_table
 
 TRAINING = themed_texts(per_theme=20, seed=0)
 HELD_OUT = themed_texts(per_theme=4, seed=1)
@@ -83,6 +94,73 @@ def test_a_saved_topic_model_sorts_held_out_documents(spark, db, tmp_path):
     assert accuracy(HELD_OUT, [row[1] for row in sorted(rows(mix.where("is_main")))]) == 1
 
 
+def test_each_topic_lists_ten_terms_of_its_own_theme(spark, themed_dir):
+    found = sorted(rows(queries.topic_terms(spark, themed_dir)))
+    assert [row[:2] for row in found] == [(t, rank) for t in range(1, 6) for rank in range(1, 11)]
+    assert len({(topic, term[0]) for topic, _, term, *_ in found}) == 5
+    assert len({term[0] for _, _, term, *_ in found}) == 5
+
+
+def test_coherence_is_exact_and_five_topics_find_the_five_themes(spark, themed_dir):
+    found = sorted(rows(queries.choose_topic_count(spark, themed_dir)))
+    assert [row[:2] for row in found] == [(k, t) for k in range(2, 9) for t in range(1, k + 1)]
+    texts, sizes = [set(text.split()) for _, text in TRAINING], Counter()
+
+    def holding(*terms):
+        return sum(words.issuperset(terms) for words in texts)
+
+    for k, _, terms, coherence, n_docs in found:
+        ratios = [(holding(a, b) + 1) / holding(a) for a, b in combinations(terms, 2)]
+        assert len(terms) == 10 and coherence == pytest.approx(np.log(ratios).mean())
+        sizes[k] += n_docs
+    assert set(sizes.values()) == {len(TRAINING)}
+    initials = ["".join({term[0] for term in row[2]}) for row in found if row[0] == 5]
+    assert sorted(initials) == list("vwxyz")
+
+
+def test_the_whole_study_resumes_and_describes_every_file(spark, db, tmp_path, monkeypatch):
+    files = {f"{n}.pdf": pdf_of(text) for n, (_, text) in enumerate(TRAINING)}
+    odd = {"_draft.pdf": pdf_of("the"), ".x.pdf": pdf_of(""), "Re: inquiry.pdf": b"?", "e.pdf": b""}
+    folder = write_files(tmp_path / "in", files | odd | {"old/0.pdf": files["0.pdf"]})
+    lexicon = Lexicon.basic_english(spark)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(jobs, "cluster_documents", Mock(side_effect=Stop))
+        jobs.folder_to_themes(db, folder, lexicon)
+    for finished in ("extract_folder", "profile_documents", "learn_topics"):
+        monkeypatch.setattr(jobs, finished, Mock(side_effect=Stop))
+
+    found = {path: rest for path, *rest in rows(jobs.folder_to_themes(db, folder, lexicon))}
+    assert found.keys() == (files | odd).keys()
+    assert found["e.pdf"] == found["Re: inquiry.pdf"] == [False, *[None] * 7]
+    assert found["_draft.pdf"][:7] == [True, 1, 0, 0, 0, 1, 0.2]
+    for path, (_, text) in zip(files, TRAINING):
+        terms = [word for word in text.split() if word != "the"]
+        assert found[path][1:3] == [len(text.split()), len(terms)]
+        assert found[path][4] == len(set(terms)) and 0.2 <= found[path][6] <= 1
+    for grouping in (5, 7):
+        assert accuracy(TRAINING, [found[path][grouping] for path in files]) == 1
+    stored = "word_cloud_weights topic_terms cluster_terms doc_length_outline unreadable_files"
+    assert all(db.read(table).count() for table in stored.split())
+
+
+def test_the_cluster_report_gives_sizes_and_mean_weights(spark, db, tmp_path):
+    files = {"a.pdf": "aa bb", "b.pdf": "aa bb", "c.pdf": "cc", "d.pdf": "cc cc dd"}
+    folder = write_files(tmp_path / "in", {name: pdf_of(text) for name, text in files.items()})
+    report = rows(jobs.clusters_of_folder(db, folder, local_table(spark, "word string"), k=2))
+    cc, dd = 2 * (1 + np.log(5 / 3)), 1 + np.log(5 / 2)
+    expected = {"aa": 0.5**0.5, "bb": 0.5**0.5}
+    expected |= {"cc": (1 + cc / np.hypot(cc, dd)) / 2, "dd": dd / np.hypot(cc, dd) / 2}
+    assert {term: weight for _, _, term, weight, _ in report if weight} == pytest.approx(expected)
+    assert sum({row[0]: row[4] for row in report}.values()) == len(files)
+
+
+def test_the_outline_of_document_lengths_is_stored_beside_their_summary(spark, db, themed_dir):
+    jobs.describe_lengths(db, read_table(spark, themed_dir, "submission_texts"))
+    expected = sql_rows(themed_dir, sql.DOC_LENGTH_OUTLINE)
+    assert expected
+    assert_same_rows(rows(db.read("doc_length_outline")), expected)
+
+
 def test_clusters_are_settled_and_as_cheap_as_plain_kmeans(spark, sample_dir, sample_vectors):
     _, labels = np.array(sorted(rows(queries.cluster_documents(spark, sample_dir)))).T
     distances = plain.distances(sample_vectors, plain.cluster_means(sample_vectors, labels))
@@ -130,6 +208,7 @@ def test_a_corpus_without_terms(spark, tmp_path):
     assert rows(queries.choose_cluster_count(spark, folder)) == [(1, 0.0, [2])]
     assert [row[2] for row in rows(queries.document_topic_mix(spark, folder))] == [0.2] * 10
     assert rows(queries.topic_terms(spark, folder)) == []
+    assert rows(queries.choose_topic_count(spark, folder)) == []
     assert rows(queries.assign_new_submissions(spark, folder)) == []
 
 

@@ -1,10 +1,13 @@
 """The generic operators against plain Python, on both their small and their large paths."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +15,11 @@ from tests import plain
 from tests.samples import at
 from tests.support import assert_same_rows, plan_of, rows
 from tidepress.operators import frequencies, ranking
+from tidepress.operators import renewals as leases
 from tidepress.operators.asof import latest_within
 from tidepress.operators.changes import delete_where, update_where
 from tidepress.operators.distributions import Distribution, mean_median
-from tidepress.operators.intervals import split_at_gaps
-from tidepress.operators.joins import Lookup
+from tidepress.operators.joins import Lookup, probably_among
 from tidepress.operators.kmeans import fit_kmeans, with_nearest_centre
 from tidepress.operators.lda import fit_lda, with_topic_shares
 from tidepress.operators.renewals import renewals
@@ -127,11 +130,26 @@ def test_renewals_equal_a_replay_of_the_log(spark, any_size):
     assert_same_rows(rows(found), [tuple(r) for key in expected if key for r in expected[key]])
 
 
-def test_a_long_interval_bridges_the_gaps_between_short_ones(spark):
-    spans = [("a", 0, 10), ("a", 1, 2), ("a", 5, 6), ("a", 10, 11), ("a", 12, 12), ("b", 50, 60)]
-    table = local_table(spark, "key string, lo int, hi int", spans * 2)
-    found = split_at_gaps(table, ["key"], F.col("lo"), F.col("hi"), "stretch")
-    assert_same_rows(rows(found), [(*span, int(span[1] == 12)) for span in spans * 2])
+@pytest.mark.parametrize("hours", [1, 13])
+def test_a_burst_on_one_key_never_reaches_the_walk_of_one_task(spark, monkeypatch, hours):
+    micros = np.sort(np.random.default_rng(hours).integers(hours * 3600 * 10**6, size=600_000))
+    log = pa.table({"id": np.arange(len(micros)), "time": pa.array(micros, pa.timestamp("us", "UTC"))})
+    expected, place = [], 0
+    while place < len(micros):
+        served = int(np.searchsorted(micros, micros[place] + 3600 * 10**6)) - place
+        expected.append((place, served))
+        place += served
+    monkeypatch.setattr(leases, "_walk", walk := Mock(wraps=leases._walk))
+    events = spark.createDataFrame(log).withColumn("key", F.lit("live"))
+    found = renewals(events, key="key", time="time", event_id="id", ttl_seconds=3600)
+    assert sorted(rows(found["id", "n_served"])) == expected
+    assert walk.call_args.args[0].isEmpty()
+
+
+def test_a_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+    facts = spark.range(200_000)
+    found = probably_among(facts, facts.where("id % 4 = 0"), "id")
+    assert found.where("id % 4 = 0").count() == 50_000 and found.count() < 50_100
 
 
 def distribution(spark, values):
@@ -228,6 +246,18 @@ def test_lda_gives_each_planted_theme_its_own_topic(spark):
     assert abs(np.corrcoef(themes[filled], shares[filled].argmax(axis=1))[0, 1]) == pytest.approx(1)
 
 
+def test_shares_of_overlapping_topics_are_those_of_a_converged_run(spark):
+    draw = np.random.default_rng(0)
+    topics, counts = 200 + 60 * draw.random((3, 8)), draw.integers(1, 40, (6, 8)).astype(float)
+    digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-4) - math.lgamma(x - 1e-4)) / 2e-4)
+    odds, mixes = np.exp(digamma(topics) - digamma(topics.sum(axis=1))[:, None]), np.ones((6, 3))
+    for _ in range(20_000):
+        weights = np.exp(digamma(mixes))
+        mixes = 1 / 3 + weights * (counts / (weights @ odds) @ odds.T)
+    shares = [row[-1] for row in sorted(rows(with_topic_shares(sparse(spark, counts), topics)))]
+    np.testing.assert_allclose(shares, mixes / mixes.sum(axis=1, keepdims=True), atol=1e-3)
+
+
 def test_kmeans_finds_planted_clusters_however_the_data_is_partitioned(spark):
     truth = np.repeat(np.arange(4), [60, 30, 20, 10])
     points = np.eye(6)[truth] * 5 + np.random.default_rng(0).normal(0, 0.3, (len(truth), 6))

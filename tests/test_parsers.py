@@ -12,7 +12,7 @@ from tests.samples import PAGES, pdf_of, pdf_of_programs
 from tests.support import rows
 from tidepress.session import local_table
 from tidepress.sources.html import page_fields, read_page
-from tidepress.sources.pdf import extract_pdf_layout, extract_pdf_text
+from tidepress.sources.pdf import extract_pdf_text
 from tidepress.sources.pdf_text import read_pages
 
 repeatable = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -31,11 +31,6 @@ def pdf_files(spark, **contents):
     return local_table(spark, "file_path string, content binary", contents.items())
 
 
-def placed(*strings):
-    """A page that draws each `(x, y, text)`; a character is 10 points high and 5 wide."""
-    return b" ".join(b"BT /F1 10 Tf %d %d Td (%s) Tj ET" % string for string in strings)
-
-
 def with_objects(pdf, *objects):
     """The file with further objects, numbered from 90."""
     added = b"".join(b"%d 0 obj %s endobj\n" % item for item in enumerate(objects, 90))
@@ -109,8 +104,7 @@ def test_pdf_text_operators(program, expected):
     assert read_pages(pdf_of_programs([program])) == [expected]
 
 
-@pytest.mark.parametrize("extract", [extract_pdf_text, extract_pdf_layout])
-def test_damaged_pdfs_become_rows_with_an_error(spark, extract):
+def test_damaged_pdfs_become_rows_with_an_error(spark):
     good = pdf_of("ab", "", "cd", compress=True)
     damaged = {
         "empty": b"",
@@ -124,8 +118,8 @@ def test_damaged_pdfs_become_rows_with_an_error(spark, extract):
         "other font": pdf_of_programs([b"<0001> Tj"], font=b"/Encoding /Identity-H"),
     }
     files = pdf_files(spark, good=good, **damaged)
-    found = {path: rest for path, *rest in rows(extract(files))}
-    assert found.pop("good") == [True, 3, "abcd" if extract is extract_pdf_text else "ab\ncd", None]
+    found = {path: rest for path, *rest in rows(extract_pdf_text(files))}
+    assert found.pop("good") == [True, 3, "abcd", None]
     assert found.keys() == damaged.keys()
     assert all(rest[:3] == [False, None, None] and rest[3] for rest in found.values())
 
@@ -141,8 +135,7 @@ def test_half_a_character_from_another_reader_does_not_stop_the_job(spark):
     assert rows(found) == [("a", True, 1, "x?y", None)]
 
 
-@pytest.mark.parametrize("extract", [extract_pdf_text, extract_pdf_layout])
-def test_randomly_damaged_pdfs_all_get_a_row(spark, extract):
+def test_randomly_damaged_pdfs_all_get_a_row(spark):
     draw = random.Random(0)
     words = b"BT q Q cm Tm Td TD TL Tf T* Tj TJ ' (a) [(b)] <41> /F1 null 0 -2.5 1 1 1 1".split()
     files = {}
@@ -153,13 +146,13 @@ def test_randomly_damaged_pdfs_all_get_a_row(spark, extract):
         files[f"bytes{n}"] = bytes(damaged)
         program = b" ".join([*draw.choices(words, k=n % 9), b"9" * 400, b"TL (a) ' (b) Tj"])
         files[f"program{n}"] = pdf_of_programs([program])
-    found = rows(extract(pdf_files(spark, **files)))
+    found = rows(extract_pdf_text(pdf_files(spark, **files)))
     assert sorted(row[0] for row in found) == sorted(files)
     outcomes = {(readable, text is None, error is None) for _, readable, _, text, error in found}
     assert outcomes == {(True, False, True), (False, True, False)}
 
 
-def test_an_embedded_font_is_read_through_its_unicode_map(spark):
+def test_an_embedded_font_is_read_through_its_unicode_map():
     font = b"/Subtype /Type0 /Encoding /Identity-H /ToUnicode 90 0 R /DescendantFonts [91 0 R]"
     unicode_map = stream(
         b"1 beginbfchar <0001> <00660069> endbfchar "
@@ -169,7 +162,6 @@ def test_an_embedded_font_is_read_through_its_unicode_map(spark):
     widths = b"<< /W [1 [1500 500] 3 5 200] >>"
     pdf = with_objects(pdf_of_programs([program], font=font), unicode_map, widths)
     assert read_pages(pdf) == ["fiαβx🙂"]
-    assert rows(extract_pdf_layout(pdf_files(spark, a=pdf)).select("text")) == [("fiαβ x🙂",)]
 
 
 def test_packed_and_updated_objects_replace_earlier_ones():
@@ -177,23 +169,20 @@ def test_packed_and_updated_objects_replace_earlier_ones():
     assert read_pages(with_objects(pdf_of("first", "second"), packed)) == ["second", "first"]
 
 
-def test_layout_follows_places_and_not_the_order_of_drawing(spark):
-    columns = [(200, 700, b"three"), (40, 700, b"one"), (200, 688, b"four"), (40, 688, b"two")]
-    heading, footer = b"A heading that spans both of the columns", b"Page 1"
-    glyphs = [(10 + 5 * n, 500 + n % 2, bytes([glyph])) for n, glyph in enumerate(b"to be")]
-    cases = {
-        "columns": (
-            placed((150, 40, footer), *columns, (40, 750, heading)),
-            f"{heading.decode()}\none\ntwo\nthree\nfour\nPage 1",
-        ),
-        "glyphs": (placed(*(g for g in reversed(glyphs) if g[2] != b" ")), "to be"),
-        "kerning": (b"BT /F1 9 Tf [(Bal) -20 (lot) -300 (box)] TJ ET", "Ballot box"),
-        "moved": (
-            b"q 2 0 0 2 0 -300 cm %s Q %s" % (placed((5, 200, b"low")), placed((10, 150, b"high"))),
-            "high\nlow",
-        ),
-        "picture": (b"0.9 g 40 40 515 760 re f", ""),
-    }
-    files = pdf_files(spark, **{name: pdf_of_programs([page]) for name, (page, _) in cases.items()})
-    found = dict(rows(extract_pdf_layout(files).select("file_path", "text")))
-    assert found == {name: text for name, (_, text) in cases.items()}
+def test_a_late_header_and_deep_parentheses_are_read():
+    nested = b"(" * 500 + b"x" + b")" * 500
+    assert read_pages(b" " * 5000 + pdf_of_programs([b"(%s) Tj" % nested])) == [nested.decode()]
+
+
+def test_a_large_stream_is_inflated_and_read_in_pieces():
+    shown = b"(one (two) three) Tj <2041> Tj [(b) 12.5 (c)] TJ %% (no) Tj\nT* " * 40_000
+    program = shown + (b" " * 2**19 + b"q ") * 520 + b"(end) Tj"
+    text = "one (two) three Abc\n" * 40_000 + "end"
+    assert read_pages(pdf_of_programs([program], compress=True)) == [text]
+
+
+def test_text_in_a_form_is_read_where_the_form_is_drawn():
+    page = pdf_of_programs([b"(a) Tj T* /Form Do /Image Do (d) Tj"])
+    page = page.replace(b"/Font <<", b"/XObject << /Form 90 0 R /Image 91 0 R >> /Font <<")
+    form, image = stream(b"(b) Tj (c) '", b"/Subtype /Form"), stream(b"(x) Tj", b"/Subtype /Image")
+    assert read_pages(with_objects(page, form, image)) == ["a\nb\ncd"]

@@ -9,10 +9,11 @@ from tidepress.plans.corpus import queries as corpus
 from tidepress.plans.corpus.counts import term_frequencies
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.tfidf import TermWeights
+from tidepress.plans.news import pages
 from tidepress.plans.news import queries as news
-from tidepress.plans.trending import landing
+from tidepress.plans.trending import chart, landing
 from tidepress.plans.trending import queries as trending
-from tidepress.sources.pdf import extract_pdf_layout, extract_pdf_text
+from tidepress.sources.pdf import extract_pdf_text
 from tidepress.sources.tables import read_table
 
 
@@ -67,9 +68,16 @@ def test_documents_are_encoded_where_they_are_read(spark, sample_dir):
     }
 
 
-def test_all_cuts_of_a_page_share_one_shuffle(spark, sample_dir):
-    layout = extract_pdf_layout(read_table(spark, sample_dir, "submission_files"))
-    assert operators(layout).count("Exchange") == operators(layout).count("ArrowEvalPython") == 1
+def test_pages_are_not_shuffled_even_if_many_are_wanted(spark, sample_dir, as_if_large):
+    responses = read_table(spark, sample_dir, "page_responses")
+    plan = plan_of(pages._metadata_of(responses, responses.where("response_id % 2 = 0")))
+    moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput .*", plan, re.MULTILINE)
+    assert moved and not any("html" in step for step in moved)
+
+
+def test_cleaning_shuffles_the_chart_by_its_key_and_never_by_id(spark, odd_dir, as_if_large):
+    plan = plan_of(chart.checked(read_table(spark, odd_dir, "trending_history")))
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"video_id"}
 
 
 def test_python_helpers_run_once_per_row(spark, sample_dir):

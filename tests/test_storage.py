@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tidepress.functions.text import MISSING_MARKERS
 from tidepress.session import local_table, materialize, settings, shared_folder, side_by_side
 from tidepress.sources import files
 from tidepress.sources.csv_export import CsvExport
+from tidepress.sources.csv_records import Piece
 from tidepress.sources.database import Database
 from tidepress.sources.incremental import IncrementalTable
 from tidepress.sources.versions import VersionedFolder
@@ -60,6 +62,7 @@ def test_listing_keeps_empty_files_and_awkward_names(spark, tmp_path):
     expected = [("a b+c%20.pdf", 3), ("x=1/empty.pdf", 0)]
     assert_same_rows(rows(files.list_files(spark, folder, "*.pdf")), expected)
     assert rows(files.list_files(spark, folder, "*.PDF")) == []
+    assert rows(files.list_files(spark, folder, path_regex=r"x=\d/.*")) == expected[1:]
 
 
 def test_fingerprint_changes_with_the_files(spark, tmp_path):
@@ -68,13 +71,54 @@ def test_fingerprint_changes_with_the_files(spark, tmp_path):
     assert files.folder_fingerprint(spark, write_files(tmp_path, {"b/c": "1"})) != before
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_scan_reads_by_position(spark, tmp_path, multiline):
+@pytest.mark.parametrize("piece_bytes", [7, 1000])
+def test_csv_scan_reads_by_position(spark, tmp_path, piece_bytes):
     text = 'h,h\r\n"a,""b""",c\\\r\n\r\n  \r\n ,\r\nshort\r\n1,2,3\r\nh,h\r\n'
     folder = write_files(tmp_path, {"d/x.csv": text, "x.csv.bak": text})
-    found = files.scan_csv(spark, folder, "*.csv", ["p", "q"], multiline)
+    found = files.scan_csv(spark, folder, "*.csv", ["p", "q"], piece_bytes)
     cells = [('a,"b"', "c\\"), (" ", None), ("short", None), ("1", "2"), ("h", "h")]
-    assert rows(found) == [(*record, "d/x.csv") for record in cells]
+    assert_same_rows(rows(found), [(*record, "d/x.csv") for record in cells])
+
+
+def test_one_file_with_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path):
+    draw = random.Random(0)
+    records = [(str(n), "x" + "".join(draw.choices('a,"\n é', k=n % 900))) for n in range(1500)]
+    with (tmp_path / "_x: y.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("id", "cell"), *records])
+    found = files.scan_csv(spark, str(tmp_path), "*.csv", ["id", "cell"], piece_bytes=20_000)
+    read = rows(found.select("id", "cell", F.spark_partition_id()))
+    assert_same_rows([row[:2] for row in read], records)
+    assert len({row[2] for row in read}) > 1
+
+
+def records_in_pieces(data, size):
+    found, quoted = [], False
+    for start in range(0, len(data), size):
+        piece = Piece(pa.BufferReader(data), start, start + size)
+        found += piece.records(quoted)
+        quoted = piece.ends_quoted(quoted)
+    return found
+
+
+def test_a_stray_quote_affects_only_its_own_line():
+    lines = [b'a,"never closed', b"b,plain", b'c,"quoted"', b'd,5" disk,"two\nlines"', b'e,"open']
+    assert records_in_pieces(b"\n".join([*lines, b"f"]), 1000) == [*lines, b"f"]
+
+
+def test_records_do_not_depend_on_where_a_file_is_cut(monkeypatch):
+    monkeypatch.setattr("tidepress.sources.csv_records._READ_AHEAD", 3)
+    draw = random.Random(0)
+    for _ in range(4000):
+        data = bytes(draw.choices(b'aa,,""\n\n', k=draw.randrange(1, 40)))
+        whole = records_in_pieces(data, 1000)
+        assert b"\n".join(whole) == data.removesuffix(b"\n")
+        assert records_in_pieces(data, draw.randint(1, 9)) == whole
+
+
+def test_a_file_that_cannot_be_opened_gets_a_row(spark, tmp_path):
+    scan = files.scan_binary(spark, write_files(tmp_path, {"a": "1", "b": "2"}), "*")
+    (tmp_path / "b").unlink()
+    assert_same_rows(rows(scan), [("a", b"1"), ("b", None)])
 
 
 def test_csv_export_returns_every_cell_unchanged(spark, tmp_path):

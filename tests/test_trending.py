@@ -8,10 +8,11 @@ import pytest
 
 from tests.samples import HEADER
 from tests.support import Stop, assert_matches_sql, assert_same_rows, rows, sql_rows, write_files
-from tidepress.plans.trending import chart, jobs, landing, queries
+from tidepress.plans.trending import categories, chart, jobs, landing, queries
 from tidepress.plans.trending import duckdb_sql as sql
 from tidepress.plans.trending.contest import Contest
 from tidepress.plans.trending.questions import Questions
+from tidepress.session import local_table
 from tidepress.sources.database import Database
 from tidepress.sources.tables import read_table
 
@@ -41,6 +42,7 @@ UNSORTED = {
     queries.engagement: sql.ENGAGEMENT,
     queries.days_to_trend: sql.DAYS_TO_TREND,
     queries.category_engagement: sql.CATEGORY_ENGAGEMENT,
+    queries.trending_runs: sql.TRENDING_RUNS,
 }
 SORTED = {
     queries.single_country_categories: sql.SINGLE_COUNTRY_CATEGORIES,
@@ -121,6 +123,29 @@ def test_winners_stay_available_as_a_session_table(spark, odd_dir):
     assert_same_rows(rows(spark.sql("SELECT * FROM daily_winners")), rows(winners))
 
 
+def test_the_ranking_is_the_base_with_ranks_and_stays_available(spark, data_dir):
+    queries.daily_rank(spark, data_dir)
+    base = rows(queries.analysis_base(spark, data_dir))
+    assert_same_rows(rows(spark.table("daily_rank").drop("rk")), base)
+
+
+@pytest.mark.parametrize("extra", ['"etag": 1, "etag": 2', '"etag": "LONG"'])
+def test_categories_survive_a_repeated_key_and_a_very_long_field(spark, extra):
+    extra = extra.replace("LONG", "x" * 21_000_000)
+    entry = '{%s, "id": 19.5, "snippet": {"title": "Gaming"}}' % extra
+    texts = ['{"items": [%s, 7]}' % entry, '{"only": %s}' % entry, '{"items": [%s' % entry]
+    files = [(f"{n}_category_id.json", text) for n, text in enumerate(texts)]
+    found = categories.flatten_categories(local_table(spark, "file_path string, json_text string", files))
+    assert sorted(rows(found)) == [("0", 20, "Gaming"), ("1", 20, "Gaming")]
+
+
+def test_ingest_accounts_for_every_record_after_a_stray_quote(db, tmp_path):
+    records = [record(n, 20, "2024-01-02", 1, title='"a, b"' if n % 9 else "t") for n in range(1002)]
+    records[1] = record(1, 20, "2024-01-02", 1, title='"never closed')
+    late = write_files(tmp_path / "in", {"_late/US_trending_data.csv": chart_file(*records)})
+    assert sorted(int(row[0]) for row in rows(jobs.ingest(db, late)[["video_id"]])) == [*range(1002)]
+
+
 def test_estimated_videos_are_within_five_percent(spark, data_dir):
     exact = sql_rows(data_dir, f"""
         SELECT country, year(trending_date), category_title, count(*), count(DISTINCT video_id)

@@ -21,11 +21,10 @@ from tidepress.plans.trending import queries as chart_queries
 from tidepress.plans.trending.contest import Contest
 from tidepress.plans.trending.landing import classify_files, scan_chart_files
 from tidepress.plans.trending.questions import Questions
-from tidepress.session import build_session, materialize
+from tidepress.session import build_session
 from tidepress.sources.csv_export import CsvExport
 from tidepress.sources.database import Database
-from tidepress.sources.files import list_files, many_small_files
-from tidepress.sources.pdf import extract_pdf_layout, extract_pdf_text
+from tidepress.sources.files import list_files
 from tidepress.sources.tables import read_table, spread
 from tidepress.streaming import queries as stream_queries
 
@@ -56,8 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List a landing folder, and show which files the chart jobs would read."""
-    with many_small_files(spark):
-        return materialize(classify_files(list_files(spark, args.folder))).orderBy("file_path")
+    files = list_files(spark, args.folder, path_regex=args.matching)
+    return classify_files(files).orderBy("file_path")
 
 
 def charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,15 +96,16 @@ def archive_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def pdfs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract a folder of PDFs, and profile them or find their topics or clusters."""
     db = Database(spark, args.database, args.location)
-    extract = extract_pdf_layout if args.layout else extract_pdf_text
     if args.analysis == "extract":
-        return corpus_jobs.extract_folder(db, args.folder, extract)
+        return corpus_jobs.extract_folder(db, args.folder)
+    if not args.lexicon:
+        logging.getLogger(__name__).warning("Without --lexicon, nouns keep their plural endings.")
     lexicon = Lexicon.read(spark, args.lexicon) if args.lexicon else Lexicon.basic_english(spark)
     if args.analysis == "profile":
-        return corpus_jobs.profile_folder(db, args.folder, lexicon, extract)
+        return corpus_jobs.profile_folder(db, args.folder, lexicon)
     if args.analysis == "topics":
-        return corpus_jobs.topics_of_folder(db, args.folder, lexicon, args.k, extract)
-    return corpus_jobs.clusters_of_folder(db, args.folder, lexicon.stop_words, args.k, extract)
+        return corpus_jobs.topics_of_folder(db, args.folder, lexicon, args.k)
+    return corpus_jobs.clusters_of_folder(db, args.folder, lexicon.stop_words, args.k)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -160,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(inventory)
     option("folder", help="folder of chart CSV and category JSON files")
+    option("--matching", metavar="REGEX", help="list only the paths that match it as a whole")
 
     option = add(charts, deliveries)
     option("--day", type=date.fromisoformat, default=Questions.day)
@@ -187,7 +188,6 @@ def _parser() -> argparse.ArgumentParser:
     option = add(pdfs, publishing)
     option("analysis", choices=("extract", "profile", "topics", "clusters"))
     option("folder", help="folder of PDF files")
-    option("--layout", action="store_true", help="read pages by their layout, column by column")
     option("--lexicon", help="folder with the tables stop_words and noun_lexicon")
     option("-k", type=int, default=5, help="number of topics or clusters")
 

@@ -29,16 +29,27 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return top_n_per_group(df, by, order, 1).drop("rk")
 
 
-def duplicate_ids(df: DataFrame, by: Sequence[str], order: Order, row_id: str) -> DataFrame:
-    """The `row_id` of every row that `first_per_group` drops.
+def flag_duplicates(df: DataFrame, by: Sequence[str], order: Order, row_id: str) -> DataFrame:
+    """Add `is_duplicate`, true for the rows that `first_per_group` drops, in one shuffle.
 
-    Numbering a group's rows takes one task, so for a hot group they are found by subtraction.
+    Numbering a group's rows takes one task, so those of a hot group stay where they are and are
+    compared with its first row. There are at most a few thousand hot groups to broadcast.
     """
-    is_hot = key_hash(by).isin(list(hot_keys(df, by)))
+    hot_hashes = list(hot_keys(df, by))
+    is_hot = key_hash(by).isin(hot_hashes)
+    numbered = _numbered(df.where(~is_hot), by, order)
+    flagged = numbered.select(*df.columns, (F.col("rk") > 1).alias("is_duplicate"))
+    if not hot_hashes:
+        return flagged
     hot = df.where(is_hot)
-    surplus = hot.join(first_per_group(hot, by, order).select(row_id), row_id, "left_anti")
-    later = _numbered(df.where(~is_hot), by, order).where(F.col("rk") > 1)
-    return later.select(row_id).union(surplus.select(row_id))
+    firsts = first_per_group(hot, by, order).select(row_id, F.lit(True).alias("_is_first"))
+    marked = hot.join(F.broadcast(firsts), row_id, "left")
+    return flagged.union(marked.select(*df.columns, F.isnull("_is_first")))
+
+
+def duplicate_ids(df: DataFrame, by: Sequence[str], order: Order, row_id: str) -> DataFrame:
+    """The `row_id` of every row that `first_per_group` drops."""
+    return flag_duplicates(df, by, order, row_id).where("is_duplicate").select(row_id)
 
 
 def numbered_top_k(df: DataFrame, order: Order, k: int) -> DataFrame:

@@ -5,20 +5,22 @@ about, where one document may mix several, and clusters sort them into groups th
 together. Each job publishes its results as tables, and a rerun replaces them.
 """
 
+import hashlib
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidepress.operators.frequencies import most_frequent
 from tidepress.plans.corpus import clusters, profile
 from tidepress.plans.corpus.clusters import CLUSTERS, ClusterModel
 from tidepress.plans.corpus.lexicon import Lexicon
+from tidepress.plans.corpus.phrases import WordCloud
 from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.plans.corpus.topics import TOPICS, EncodedCorpus, TopicModel
-from tidepress.session import side_by_side
+from tidepress.session import materialize, side_by_side
 from tidepress.sources.database import Database
-from tidepress.sources.files import many_small_files, scan_binary
+from tidepress.sources.files import folder_fingerprint, scan_binary
 from tidepress.sources.pdf import Extractor, extract_pdf_text
 from tidepress.sources.tables import spread
 
@@ -38,8 +40,7 @@ def readable_documents(pdfs: DataFrame) -> DataFrame:
 
 def extract_folder(db: Database, folder: str, extract: Extractor = extract_pdf_text) -> DataFrame:
     """Store a folder's PDFs as the table `documents`, and list the `unreadable_files`."""
-    with many_small_files(db.spark):
-        pdfs = db.replace("documents", read_pdfs(scan_binary(db.spark, folder, "*.pdf"), extract))
+    pdfs = db.replace("documents", extract(scan_binary(db.spark, folder, "*.pdf", recursive=False)))
     db.replace("unreadable_files", pdfs.where(~F.col("readable")).select("file_path", "error"))
     return pdfs
 
@@ -102,7 +103,6 @@ def learn_clusters(
 ) -> tuple[ClusterModel, DataFrame]:
     """Fit and save a cluster model; return it with the vectors it was fitted to."""
     weights, vectors = fit_tfidf(documents, stop_words)
-    log.info("Clustering %d documents over %d terms", vectors.count(), len(weights.terms))
     model = ClusterModel.fit(weights, vectors, k)
     model.save(db)
     return model, vectors
@@ -113,7 +113,9 @@ def cluster_documents(
 ) -> dict[str, DataFrame]:
     """Cluster documents, and store and return `document_clusters` and `cluster_terms`."""
     model, vectors = learn_clusters(db, documents, stop_words, k)
-    assigned = model.assign(vectors)
+    seen = Observation()
+    assigned = materialize(model.assign(vectors).observe(seen, F.count("*").alias("documents")))
+    log.info("Clustered %d documents over %d terms", seen.get["documents"], len(model.weights.terms))
     return db.replace_all({
         "document_clusters": assigned.select("doc_id", "cluster"),
         "cluster_terms": model.top_terms(assigned),
@@ -165,6 +167,60 @@ def clusters_of_folder(
     return cluster_documents(db, documents, stop_words, k)["cluster_terms"]
 
 
+def describe_files(db: Database, lexicon: Lexicon) -> DataFrame:
+    """Store `file_themes`: each file's sizes, main topic and cluster, by the saved models."""
+    files, by_topic, by_cluster = db.read("documents"), TopicModel.load(db), ClusterModel.load(db)
+    documents, has_topics = readable_documents(files), F.lit(not by_topic.table.isEmpty())
+    counted = F.aggregate("values", F.lit(0.0), lambda total, n: total + n).cast("bigint")
+    parts = [
+        profile.doc_lengths(documents),
+        lexicon.tokens(documents).select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens")),
+        by_topic.with_main_topic(by_topic.encode(documents, lexicon)).select(
+            "doc_id",
+            counted.alias("n_topic_tokens"),
+            F.when(has_topics, F.col("topic")).alias("topic"),
+            F.when(has_topics, F.array_max("shares")).alias("topic_share"),
+        ),
+        by_cluster.score(documents).drop("distance"),
+    ]
+    lines = files.select(F.col("file_path").alias("doc_id"), "readable")
+    for part in parts:
+        lines = lines.join(part, "doc_id", "left")
+    sizes = "n_words", "n_tokens", "n_topic_tokens", "IF(readable, nvl(n_terms, 0), NULL) n_terms"
+    themes = "topic", "topic_share", "cluster"
+    return db.replace("file_themes", lines.selectExpr("doc_id file_path", "readable", *sizes, *themes))
+
+
+def folder_to_themes(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
+    """Run the whole study on one extraction of a folder of PDFs, and return `file_themes`.
+
+    A stopped run resumes at its first unfinished stage, unless the files or word lists changed.
+    """
+
+    def documents() -> DataFrame:
+        return spread(readable_documents(db.read("documents")))
+
+    def find_topics() -> None:
+        db.replace("topic_terms", learn_topics(db, EncodedCorpus.of(documents(), lexicon)).top_terms())
+
+    def weigh_words() -> None:
+        db.replace("word_cloud_weights", WordCloud.of_terms(documents(), lexicon).weights())
+
+    inputs = repr((folder_fingerprint(db.spark, folder, recursive=False), lexicon.fingerprint()))
+    db.run_stages(
+        "folder_to_themes",
+        hashlib.sha256(inputs.encode()).hexdigest()[:16],
+        {
+            "extract": lambda: extract_folder(db, folder),
+            "profile": lambda: profile_documents(db, documents(), lexicon),
+            "cloud": weigh_words,
+            "topics": find_topics,
+            "clusters": lambda: cluster_documents(db, documents(), lexicon.stop_words),
+            "files": lambda: describe_files(db, lexicon),
+        },
+    )
+    return db.read("file_themes")
+
+
 def _documents_of(db: Database, folder: str, extract: Extractor) -> DataFrame:
-    # Spark reads files in order of size, so the longest texts are all stored together.
     return spread(readable_documents(extract_folder(db, folder, extract)))

@@ -47,6 +47,11 @@ class Lexicon:
         stop_words = local_table(spark, SCHEMAS["stop_words"], words)
         return cls(stop_words, local_table(spark, SCHEMAS["noun_lexicon"]))
 
+    def fingerprint(self) -> int:
+        """A number that changes when the lexicon would treat some word differently."""
+        rewrites = self._rewrites.rows
+        return rewrites.agg(F.bit_xor(F.xxhash64(*rewrites.columns))).first()[0] or 0
+
     def vocabulary(self, raw_word_counts: DataFrame) -> DataFrame:
         """The counts `(word, term, n)` of the distinct cleaned words."""
         return sum_counts(self._cleaned(raw_word_counts), "word", "term")

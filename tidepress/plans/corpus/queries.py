@@ -15,15 +15,9 @@ from tidepress.plans.corpus.profile import DocumentLengths
 from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.plans.corpus.topics import EncodedCorpus
 from tidepress.sources.database import Database
-from tidepress.sources.pdf import extract_pdf_layout
 from tidepress.sources.tables import read_table, spread
 
 
-def extract_pdf_layout_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded PDF's text in reading order, column by column, or why it has none."""
-    return jobs.read_pdfs(_uploads(spark, data_dir), extract_pdf_layout)
-
-
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the corpus in documents, characters and words."""
     return profile.corpus_stats(_documents(spark, data_dir))
@@ -139,6 +133,11 @@ def document_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.learn_topics(_database(spark), corpus).mix(corpus.vectors)
 
 
+def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How coherent and how large the topics are for 2 to 8 topics, to choose their number."""
+    return topics.coherence_curve(_encoded(spark, data_dir))
+
+
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's TF-IDF weights over the 1,000 most frequent terms."""
     stop_words = read_table(spark, data_dir, "stop_words")

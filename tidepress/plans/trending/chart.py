@@ -10,7 +10,12 @@ from tidepress.functions.text import is_blank, normalize_token
 from tidepress.operators.changes import delete_where, update_where
 from tidepress.operators.frequencies import ordered_list
 from tidepress.operators.joins import Lookup, broadcast_if_small
-from tidepress.operators.ranking import duplicate_ids, first_per_group, numbered_top_k
+from tidepress.operators.ranking import (
+    duplicate_ids,
+    first_per_group,
+    flag_duplicates,
+    numbered_top_k,
+)
 from tidepress.plans.trending.landing import FIELDS
 
 KEY = ("video_id", "country", "trending_date")
@@ -67,6 +72,11 @@ def duplicates(chart: DataFrame, ties: tuple[str, ...] = BY_ID) -> DataFrame:
     return duplicate_ids(repair(chart), KEY, _precedence((*ties, "id")), "id")
 
 
+def checked(chart: DataFrame, ties: tuple[str, ...] = BY_ID) -> DataFrame:
+    """The repaired chart, with `is_duplicate` true for the rows that `clean` drops."""
+    return flag_duplicates(repair(chart), KEY, _precedence((*ties, "id")), "id")
+
+
 def without_ids(chart: DataFrame, listed: DataFrame) -> DataFrame:
     """The chart without the listed ids. If those are few, the chart is not shuffled."""
     return chart.join(broadcast_if_small(listed.select("id")), "id", "left_anti")

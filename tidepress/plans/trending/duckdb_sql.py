@@ -279,7 +279,7 @@ UNION ALL SELECT 'top_channel', NULL, NULL, NULL, channeltitle, num_distinct_vid
 FROM ({TOP_CHANNEL})
 """
 
-ANALYSIS_BASE = _entrants(_cleaned(_BACKFILLED, "id"))
+ANALYSIS_BASE = _entrants(CLEANED_CHART)
 
 DAILY_RANK = _ranked(CLEANED_CHART)
 
@@ -378,3 +378,22 @@ FROM (
 ) UNPIVOT (rate FOR measure IN (likes_pct, comments_per_1000))
 GROUP BY ALL
 """
+
+TRENDING_RUNS = f"""
+WITH days AS MATERIALIZED (
+    FROM ({CLEANED_CHART}) WHERE video_id IS NOT NULL AND trending_date IS NOT NULL
+),
+firsts AS (
+    FROM days ANTI JOIN (SELECT country, video_id, trending_date + 1 AS trending_date FROM days)
+    USING (country, video_id, trending_date)
+),
+lasts AS (
+    FROM days ANTI JOIN (SELECT country, video_id, trending_date - 1 AS trending_date FROM days)
+    USING (country, video_id, trending_date)
+)
+SELECT f.country, f.video_id, f.trending_date AS first_day, l.trending_date AS last_day,
+       (last_day - first_day + 1)::INT AS n_days, f.category_title,
+       l.view_count - f.view_count AS views_gained
+FROM firsts f ASOF JOIN lasts l
+ON f.country = l.country AND f.video_id = l.video_id AND f.trending_date <= l.trending_date
+"""

@@ -1,6 +1,6 @@
-"""Category statistics over the whole cleaned chart: one-pass estimates and their exact twin."""
+"""Statistics over all years of the chart: per category, and per stay of a video."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepress.functions.numbers import safe_ratio
@@ -45,3 +45,26 @@ def approx_engagement_medians(chart: DataFrame) -> DataFrame:
 def category_engagement(chart: DataFrame) -> DataFrame:
     """The exact mean and median of each engagement rate per category title."""
     return mean_median(chart, ["category_title"], engagement_rates(), row_id="id")
+
+
+def trending_runs(chart: DataFrame) -> DataFrame:
+    """One row per stretch of consecutive days that a video spends on a country's cleaned chart.
+
+    A video has one row per day there, so no window is longer than the calendar.
+    """
+    video, day = ("country", "video_id"), F.col("trending_date")
+    # Along a stretch, the day and the row's number advance together.
+    stretch = F.unix_date(day) - F.row_number().over(Window.partitionBy(*video).orderBy(day))
+    return (
+        chart.dropna(subset=["video_id", "trending_date"])
+        .withColumn("stretch", stretch)
+        .groupBy(*video, "stretch")
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").cast("int").alias("n_days"),
+            F.min_by("category_title", day).alias("category_title"),
+            (F.max_by("view_count", day) - F.min_by("view_count", day)).alias("views_gained"),
+        )
+        .drop("stretch")
+    )

@@ -17,7 +17,7 @@ from tidepress.plans.trending.contest import Contest
 from tidepress.plans.trending.questions import Questions
 from tidepress.session import side_by_side
 from tidepress.sources.database import Database
-from tidepress.sources.files import folder_fingerprint, many_small_files
+from tidepress.sources.files import folder_fingerprint
 
 # The size of the cleaned table for the ten countries' charts from August 2020 to April 2024.
 EXPECTED_ROWS = 2_597_494
@@ -26,9 +26,8 @@ log = logging.getLogger(__name__)
 
 
 def land_raw(db: Database, raw: DataFrame) -> DataFrame:
-    """Store raw records as `trending_raw`, so that CSV is parsed once and can be split after."""
-    with many_small_files(db.spark):
-        return db.replace("trending_raw", raw)
+    """Store raw records as `trending_raw`, so that CSV is parsed once."""
+    return db.replace("trending_raw", raw)
 
 
 def quarantine(db: Database, raw: DataFrame) -> DataFrame:
@@ -58,26 +57,33 @@ def build_final(db: Database, typed: DataFrame, category: DataFrame) -> DataFram
     return final
 
 
-def ingest(db: Database, folder: str, multiline: bool = True) -> DataFrame:
+def ingest(db: Database, folder: str) -> DataFrame:
     """Turn a landing folder of chart CSV and category JSON files into the table `final`."""
-    raw = landing.scan_chart_files(db.spark, folder, multiline)
     typed, category = side_by_side(
-        db.spark, lambda: land_typed(db, land_raw(db, raw)), lambda: land_categories(db, folder)
+        db.spark,
+        lambda: land_typed(db, land_raw(db, landing.scan_chart_files(db.spark, folder))),
+        lambda: land_categories(db, folder),
     )
     return build_final(db, typed, category)
 
 
-def list_duplicates(
-    db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID
-) -> DataFrame:
+def list_duplicates(db: Database, ids: DataFrame) -> DataFrame:
     """Store the ids that cleaning will remove as `duplicates`, and log how many there are."""
-    duplicates = db.replace("duplicates", chart.duplicates(final, ties))
+    duplicates = db.replace("duplicates", ids)
     log.info("Cleaning will remove %d duplicate rows", duplicates.count())
     return duplicates
 
 
 def audit(db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID) -> None:
-    """Record what is wrong with the chart, and with `category` if there is one, before cleaning."""
+    """Record what is wrong with the chart, and with `category` if there is one, before cleaning.
+
+    The repaired rows are stored as `checked`, with duplicates flagged, so the chart is shuffled once.
+    """
+
+    def find_duplicates() -> None:
+        checked = db.replace("checked", chart.checked(final, ties))
+        list_duplicates(db, checked.where("is_duplicate").select("id"))
+
     audits = {
         "missing_category_ids": chart.missing_category_ids(final),
         "titles_without_channel": chart.titles_without_channel(final),
@@ -86,12 +92,12 @@ def audit(db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID) -
         category = db.read("category")
         audits["most_repeated_category"] = categories.most_repeated_category(category)
         audits["single_country_categories"] = categories.single_country_categories(category)
-    side_by_side(db.spark, lambda: list_duplicates(db, final, ties), lambda: db.replace_all(audits))
+    side_by_side(db.spark, find_duplicates, lambda: db.replace_all(audits))
 
 
-def apply_audit(db: Database, final: DataFrame, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
+def apply_audit(db: Database, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
     """Store the repaired chart without its `duplicates` as `final`, and `row_count_check`."""
-    cleaned = db.replace("final", chart.without_ids(chart.repair(final), db.read("duplicates")))
+    cleaned = db.replace("final", db.read("checked").where("NOT is_duplicate").drop("is_duplicate"))
     check = db.replace("row_count_check", chart.check_row_count(cleaned, expected_rows)).first()
     log.info("%s: final has %d rows, %d expected", check.status, check.rowcount, expected_rows)
     return cleaned
@@ -100,7 +106,7 @@ def apply_audit(db: Database, final: DataFrame, expected_rows: int = EXPECTED_RO
 def clean(db: Database, final: DataFrame, expected_rows: int = EXPECTED_ROWS) -> DataFrame:
     """Audit a chart, usually `db.read("final")`, and replace `final` by its cleaned rows."""
     audit(db, final)
-    return apply_audit(db, final, expected_rows)
+    return apply_audit(db, expected_rows)
 
 
 def merge_deliveries(db: Database, raw: DataFrame, category: DataFrame) -> DataFrame:
@@ -167,7 +173,7 @@ def files_to_recommendation(
         {
             "ingest": lambda: ingest(db, folder),
             "audit": lambda: audit(db, db.read("final"), chart.BY_CONTENT),
-            "clean": lambda: apply_audit(db, db.read("final"), expected_rows),
+            "clean": lambda: apply_audit(db, expected_rows),
             "questions": lambda: answer_questions(db, db.read("final"), questions),
             "recommend": lambda: recommend(db, db.read("final"), rules),
             "evidence": lambda: gather_evidence(db),

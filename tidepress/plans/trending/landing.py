@@ -12,7 +12,7 @@ from tidepress.functions.dates import date_prefix
 from tidepress.functions.numbers import try_number
 from tidepress.functions.text import file_key, is_blank, label_groups
 from tidepress.plans.trending.categories import CATEGORY_SUFFIX
-from tidepress.sources.files import CSV_DIALECT, scan_csv
+from tidepress.sources.files import csv_fields, scan_csv
 
 CHART_SUFFIX = "_trending_data.csv"
 
@@ -27,9 +27,9 @@ _STRICT = {"publishedat": date_prefix, "categoryid": try_number, "trending_date"
 _COUNTERS = ("view_count", "likes", "dislikes", "comment_count")
 
 
-def scan_chart_files(spark: SparkSession, landing: str, multiline: bool = True) -> DataFrame:
+def scan_chart_files(spark: SparkSession, landing: str) -> DataFrame:
     """The raw records of all chart files below a folder."""
-    records = scan_csv(spark, landing, f"*{CHART_SUFFIX}", FIELDS, multiline)
+    records = scan_csv(spark, landing, f"*{CHART_SUFFIX}", FIELDS)
     return records.select("file_path", *FIELDS, _country())
 
 
@@ -40,9 +40,7 @@ def split_chart_lines(lines: DataFrame, *keep: str) -> DataFrame:
         & (F.col("line_no") != 1)
         & ~is_blank(F.col("csv_text"))
     )
-    fields = F.from_csv("csv_text", ", ".join(f"{name} string" for name in FIELDS), CSV_DIALECT)
-    # Filters stay above a generator; above a projection each would parse the record again.
-    return records.select(*keep, "file_path", F.inline(F.array(fields)), _country())
+    return records.select(*keep, "file_path", csv_fields("csv_text", FIELDS), _country())
 
 
 def typed_records(raw: DataFrame) -> DataFrame:

@@ -95,12 +95,14 @@ def fill_category_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_category_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows with null category titles filled from the current lookup."""
-    return contest.analysis_columns(_backfilled(spark, data_dir), "id")
+    titles = categories.title_lookup(_categories(spark, data_dir))
+    filled = categories.backfill_titles(_history(spark, data_dir), titles)
+    return contest.analysis_columns(filled, "id")
 
 
 def duplicate_trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the stored rows that cleaning removes as duplicates."""
-    return jobs.list_duplicates(_database(spark), _history(spark, data_dir))
+    return jobs.list_duplicates(_database(spark), chart.duplicates(_history(spark, data_dir)))
 
 
 def clean_trending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def top_videos_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_videos_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's distinct videos with `BTS` in the title."""
-    return questions.keyword_videos_by_country(_cleaned(spark, data_dir))
+    shortened = questions.titles_cut_to_keyword(_history(spark, data_dir))
+    return questions.keyword_videos_by_country(chart.clean(shortened))
 
 
 def monthly_top_video(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +156,8 @@ def trending_question_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that compete in 2024, after back-filling category titles and cleaning."""
-    return Contest().entrants(chart.clean(_backfilled(spark, data_dir)))
+    """The rows that compete in 2024, as they are ranked. Cleaning leaves no title to back-fill."""
+    return Contest().entrants(_cleaned(spark, data_dir))
 
 
 def daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +250,11 @@ def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.category_engagement(_cleaned(spark, data_dir))
 
 
+def trending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's unbroken stays on each country's chart, and the views it gained in them."""
+    return history.trending_runs(_cleaned(spark, data_dir))
+
+
 def _database(spark: SparkSession) -> Database:
     return Database.scratch(spark, "trending")
 
@@ -263,11 +271,6 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trending_history")
 
 
-def _backfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    titles = categories.title_lookup(_categories(spark, data_dir))
-    return categories.backfill_titles(_history(spark, data_dir), titles)
-
-
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart.clean(_history(spark, data_dir))
 

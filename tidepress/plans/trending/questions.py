@@ -92,6 +92,14 @@ def keyword_videos_by_country(chart: DataFrame, keyword: str = Questions.keyword
     )
 
 
+def titles_cut_to_keyword(chart: DataFrame, keyword: str = Questions.keyword) -> DataFrame:
+    """The chart with the keyword for each title that holds it, and null for the others.
+
+    This is all that the keyword count needs, so cleaning for it need not shuffle the titles.
+    """
+    return chart.withColumn("title", F.when(contains_any(F.col("title"), [keyword]), keyword))
+
+
 def monthly_top_video(chart: DataFrame, year: int = Questions.year) -> DataFrame:
     """The most viewed video per country and month of a year, with its likes per hundred views."""
     rows = chart.where(dates.in_year(F.col("trending_date"), year)).withColumn(

@@ -1,18 +1,29 @@
 """Scans of landed files, read in place and chosen by name.
 
 Every scan has a column `file_path`, relative to the scanned folder. Patterns are globs on the
-file's name, and case matters. As everywhere in Spark, names starting with `_` or `.` are hidden.
+file's name, and case matters. Tasks list the folder into a stored manifest and open the files
+through PyArrow. Unlike with Spark's own readers, no list of files is held in one place, and names
+that start with `_` or `.` or hold a colon are read like any other.
 """
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from itertools import islice
+from sys import getsizeof
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tidepress.operators.changes import delete_where
-from tidepress.session import settings
-from tidepress.sources.filesystem import Location, listed_files
+from tidepress.functions.text import is_blank
+from tidepress.session import local_table, materialize
+from tidepress.sources.csv_records import Piece
+from tidepress.sources.filesystem import Location
 
 # CSV as in RFC 4180: a quote inside quotes is doubled, and backslashes and spaces are text.
 CSV_DIALECT = {
@@ -23,80 +34,192 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+PIECE_BYTES = 32 * 1024 * 1024
+
+_ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified bigint"
+_BATCH_BYTES = 8 * 1024 * 1024
 _BYTES_PER_OPENING = 4 * 1024
 
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this `with` block, scans deal files to tasks by their size.
+def list_files(
+    spark: SparkSession, folder: str, pattern: str = "*", path_regex: str | None = None
+) -> DataFrame:
+    """The files below a folder as `(file_path, size_bytes)`. No file is opened.
 
-    By default Spark counts 4 MiB for opening a file, and so gives a task no more than 32.
+    `path_regex` keeps only those whose whole `file_path` matches it.
     """
-    return settings(spark, {"spark.sql.files.openCostInBytes": str(_BYTES_PER_OPENING)})
+    files = _Folder(spark, folder).entries(spark, pattern).select("file_path", "size_bytes")
+    return files.where(F.col("file_path").rlike(rf"\A(?:{path_regex})\z")) if path_regex else files
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files below a folder as `(file_path, size_bytes)`. No file is opened."""
-    return scan_binary(spark, folder, pattern).select("file_path", "size_bytes")
+def folder_fingerprint(spark: SparkSession, folder: str, recursive: bool = True) -> int:
+    """A number that changes when a file of the folder is added, removed or rewritten."""
+    files = _Folder(spark, folder).entries(spark, "*", recursive)
+    return files.agg(F.bit_xor(F.xxhash64(F.lit(folder), *files.columns))).first()[0] or 0
 
 
-def folder_fingerprint(spark: SparkSession, folder: str) -> int:
-    """A number that changes when a file below the folder is added, removed or rewritten."""
-    files = _reader(spark, "*").format("binaryFile").load(folder)
-    fingerprint = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    with many_small_files(spark):
-        return fingerprint.first()[0] or 0
+def scan_binary(spark: SparkSession, folder: str, pattern: str, recursive=True) -> DataFrame:
+    """One row `(file_path, content)` per file. The content is null if the file can't be read."""
+    root = _Folder(spark, folder)
 
+    def read(file_path: str, size_bytes: int) -> Iterator[tuple]:
+        try:
+            yield file_path, root.read(file_path)
+        except OSError:
+            yield file_path, None
 
-def scan_binary(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row `(file_path, size_bytes, content)` per file, empty files too."""
-    scan = _reader(spark, pattern).format("binaryFile").load(folder)
-    filled = scan.select(_relative_path(spark, folder), "length", "content")
-    # Spark lists empty files but gives them no row.
-    empty = (
-        listed_files(scan)
-        .select(_relative_path(spark, folder, "uri"))
-        .join(filled.select("file_path"), "file_path", "left_anti")
-        .select("file_path", F.lit(0), F.lit(b""))
-    )
-    return filled.union(empty).withColumnRenamed("length", "size_bytes")
+    files, _ = _dealt(root.entries(spark, pattern, recursive)["file_path", "size_bytes"])
+    return _for_each(files, read, "file_path string, content binary")
 
 
-def scan_csv(
-    spark: SparkSession, folder: str, pattern: str, fields: Sequence[str], multiline: bool = True
-) -> DataFrame:
-    """The records of CSV files as text columns, by position, after one header line per file.
+def scan_json(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """One row `(file_path, json_text)` per file; the text is parsed later, whatever its shape."""
+    root = _Folder(spark, folder)
 
-    Empty and missing fields are null, extra fields are ignored and blank lines are skipped.
-    A file whose quoted fields may hold line breaks has to be read by one task. If they never do,
-    pass `multiline=False` and Spark splits large files.
-    """
-    schema = ", ".join(f"{name} string" for name in (*fields, "_misfit"))
-    records = (
-        _reader(spark, pattern)
-        .options(**CSV_DIALECT, header=True, multiLine=multiline)
-        .csv(folder, schema=schema, columnNameOfCorruptRecord="_misfit")
-        .withColumn("file_path", _relative_path(spark, folder))
-    )
-    only_spaces = (F.trim(fields[0]) == "") & (F.trim("_misfit") == "")
-    return delete_where(records, only_spaces).drop("_misfit")
+    def read(file_path: str, size_bytes: int) -> Iterator[tuple]:
+        yield file_path, root.read(file_path).decode("utf-8-sig", "replace")
 
+    files, _ = _dealt(root.entries(spark, pattern)["file_path", "size_bytes"])
+    return _for_each(files, read, "file_path string, json_text string")
 
-def scan_json(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row `(file_path, json_text)` per file; the text is parsed later, whatever its shape."""
-    files = _reader(spark, pattern).schema("json_text string").text(folder, wholetext=True)
-    return files.select(_relative_path(spark, folder), "json_text")
 
+def scan_csv(
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    fields: Sequence[str],
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """The records of CSV files as text columns, by position, after one header record per file.
 
-def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
-    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    Empty and missing fields are null, extra fields are ignored and blank lines are skipped. A
+    record with a stray quote ends with its line. A file above `piece_bytes` is read by several
+    tasks, even if its fields hold line breaks; that takes a first pass to find where they do.
+    """
+    root, size = _Folder(spark, folder), F.col("size_bytes")
+    starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
+    pieces, last_start = _dealt(
+        root.entries(spark, pattern)
+        .where(size > 0)
+        .select("file_path", F.explode(starts).alias("start"), size)
+        .withColumn("size_bytes", F.least(size - F.col("start"), F.lit(piece_bytes))),
+        F.max("start"),
+    )
 
+    def read(file_path: str, start: int, size_bytes: int, starts_quoted: bool) -> Iterator[tuple]:
+        with root.open(file_path) as file:
+            records = Piece(file, start, start + size_bytes).records(starts_quoted)
+            for record in islice(records, int(start == 0), None):
+                yield file_path, record.decode(errors="replace")
+
+    pieces = _with_quoting(pieces, root) if last_start else pieces.select("*", F.lit(False))
+    records = _for_each(pieces, read, "file_path string, record string")
+    return records.where(~is_blank(F.col("record"))).select(csv_fields("record", fields), "file_path")
+
+
+def csv_fields(record: str, fields: Sequence[str]) -> Column:
+    """The first fields of the CSV record in a column, as text columns of these names."""
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in fields), CSV_DIALECT)
+    # Filters stay above a generator; above a projection each would parse the record again.
+    return F.inline(F.array(parsed))
+
+
+class _Folder:
+    """A folder that tasks can list and read. Each task connects to the storage by itself."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        location = Location(spark, path)
+        if not location.exists():
+            raise FileNotFoundError(path)
+        self._uri = re.sub(r"\As3[an]:", "s3:", quote(location.qualified(), safe=":/@"))
+        self._storage = None
+
+    def open(self, file_path: str) -> pa.NativeFile:
+        files, root = self._connected()
+        return files.open_input_file(root + file_path)
+
+    def read(self, file_path: str) -> bytes:
+        with self.open(file_path) as file:
+            return file.read()
+
+    def entries(self, spark: SparkSession, pattern: str, recursive: bool = True) -> DataFrame:
+        """The matching files. The subfolders of the top level are walked side by side."""
+
+        def children(folder: str, *_) -> Iterator[tuple]:
+            files, root = self._connected()
+            for info in files.get_file_info(FileSelector(root + folder)):
+                if info.type == FileType.Directory and recursive:
+                    yield f"{folder}{info.base_name}/", True, 0, 0
+                elif info.type == FileType.File and fnmatchcase(info.base_name, pattern):
+                    yield folder + info.base_name, False, info.size, info.mtime_ns
+
+        def walk(*entry) -> Iterator[tuple]:
+            if not entry[1]:
+                yield entry
+            for child in children(*entry) if entry[1] else ():
+                yield from walk(*child)
+
+        top = _for_each(local_table(spark, "folder string", [("",)]), children, _ENTRY)
+        if not recursive:
+            return top
+        return _for_each(top.repartition(spark.sparkContext.defaultParallelism), walk, _ENTRY)
+
+    def _connected(self) -> tuple[FileSystem, str]:
+        if not self._storage:
+            files, root = FileSystem.from_uri(self._uri)
+            self._storage = files, root.rstrip("/") + "/"
+        return self._storage
+
+
+def _dealt(work: DataFrame, also: Column | None = None) -> tuple[DataFrame, object]:
+    """Store rows with `size_bytes` and deal them to enough tasks; return them and an aggregate."""
+    seen = Observation()
+    cost = F.sum(F.col("size_bytes") + _BYTES_PER_OPENING).alias("bytes")
+    other = (F.count("*") if also is None else also).alias("also")
+    stored = materialize(work.observe(seen, cost, F.count("*").alias("rows"), other))
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, (seen.get["bytes"] or 0) // PIECE_BYTES), seen.get["rows"])
+    return stored.repartition(max(tasks, 1)), seen.get["also"]
+
+
+def _for_each(rows: DataFrame, produce, schema: str) -> DataFrame:
+    """The tuples that `produce` yields for the values of each row, in batches of bounded size."""
+    arrow_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = [], 0
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch)):
+                for result in produce(*row):
+                    made.append(result)
+                    size += 100 + getsizeof(result[-1])
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_struct_array(pa.array(made, arrow_type))
+                        made, size = [], 0
+        if made:
+            yield pa.RecordBatch.from_struct_array(pa.array(made, arrow_type))
+
+    return rows.mapInArrow(run, schema)
+
+
+def _with_quoting(pieces: DataFrame, root: _Folder) -> DataFrame:
+    """Add whether each piece starts within quotes.
+
+    Every piece works out how it would end in either case. Following these two answers per piece
+    from the start of its file gives the true case of each.
+    """
 
-def _relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """A file's URI as a plain path below `folder`."""
+    def either_way(file_path: str, start: int, size_bytes: int) -> Iterator[tuple]:
+        with root.open(file_path) as file:
+            piece = Piece(file, start, start + size_bytes)
+            yield file_path, start, size_bytes, [piece.ends_quoted(case) for case in (False, True)]
 
-    def without_scheme(path: Column) -> Column:
-        return F.regexp_replace(path, r"\A[^/]*/+", "")
+    def follow(file: pa.Table) -> pa.Table:
+        file, cases = file.sort_by("start"), [False]
+        for ends in file["ends"].to_pylist()[:-1]:
+            cases.append(ends[cases[-1]])
+        return file.drop_columns("ends").append_column("starts_quoted", pa.array(cases))
 
-    root = without_scheme(F.lit(Location(spark, folder).qualified().rstrip("/") + "/"))
-    path = without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
-    return F.substr(path, F.length(root) + 1).alias("file_path")
+    place = "file_path string, start bigint, size_bytes bigint"
+    tried = _for_each(pieces, either_way, f"{place}, ends array<boolean>")
+    return _dealt(tried.groupBy("file_path").applyInArrow(follow, f"{place}, starts_quoted boolean"))[0]

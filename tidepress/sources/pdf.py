@@ -6,24 +6,15 @@ A damaged or unsupported file becomes a row with an `error` and never stops the
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tidepress.operators.intervals import gap_before, split_at_gaps
-from tidepress.sources.pdf_text import read_pages, read_runs
+from tidepress.sources.pdf_text import read_pages
 
 Extractor = Callable[[DataFrame], DataFrame]
 
-_RUN = "page int, left double, right double, baseline double, size double, text string"
-
-# In font sizes: the height of a line's body, and the gaps that part words, columns and sections.
-_LINE_BODY = 0.5
-_WORD_GAP = 0.15
-_COLUMN_GAP = 0.95
-_SECTION_GAP = 1.5
-
 
 def extract_pdf_text(
     files: DataFrame, page_reader: Callable[[bytes], list[str]] = read_pages
@@ -33,58 +24,16 @@ def extract_pdf_text(
     Nothing is shuffled. For files beyond the built-in reader, pass a `page_reader` that gets the
     pages' texts from a PDF library.
     """
-
-    def read(content: bytes) -> tuple[int, bytes]:
-        pages = page_reader(content)
-        # A reader may return half of a surrogate pair, on which Arrow would fail the whole batch.
-        return len(pages), "".join(pages).encode(errors="replace")
-
-    return _read_each(files, read, "text string")
-
-
-def extract_pdf_layout(files: DataFrame) -> DataFrame:
-    """Each file's text as a person reads it, whatever the order in which it is drawn.
-
-    A page is cut along its white space into sections, those into columns, then lines, then words:
-    the X-Y cut of Nagy and Seth (1984). All cuts share one shuffle, by file.
-    """
-    pdfs = _read_each(files, read_runs, f"runs array<struct<{_RUN}>>")
-    file = [name for name in pdfs.columns if name != "runs"]
-    runs = pdfs.select(*file, F.inline_outer("runs")).repartition("file_path")
-
-    size, left, right, foot = F.col("size"), F.col("left"), F.col("right"), -F.col("baseline")
-    extents = {
-        "section": (foot - _LINE_BODY * size, foot + _SECTION_GAP * size),
-        "column": (left, right + _COLUMN_GAP * size),
-        "line": (foot - _LINE_BODY * size, foot),
-    }
-    place = ["page"]
-    for part, (start, end) in extents.items():
-        runs = split_at_gaps(runs, ["file_path", *place], start, end, part)
-        place.append(part)
-
-    gap = F.col("gap")
-    separator = F.when(gap.isNull(), "\n").when(gap > 0, " ").otherwise("")
-    # Of runs that start at one spot, that with the separator comes first; hence `-gap`.
-    piece = F.struct(*place, left, -gap, F.concat(separator, "text").alias("text"))
-    # A group holds the text of one file, which was one row to begin with.
-    text = _tidy(F.array_join(F.sort_array(F.collect_list(piece))["text"], ""))
-    return (
-        runs.withColumn("gap", gap_before(["file_path", *place], left, right + _WORD_GAP * size))
-        .groupBy(*file)
-        .agg(F.when(F.col("readable"), text).alias("text"))
-        .select("file_path", "readable", "n_pages", "text", "error")
-    )
-
-
-def _read_each(files: DataFrame, read: Callable[[bytes], tuple], column: str) -> DataFrame:
-    """Apply `read`, which gives a file's number of pages and the declared `column`."""
-    schema = StructType.fromDDL(f"n_pages int, {column}, error string")
+    schema = StructType.fromDDL("n_pages int, text string, error string")
     arrow_type = to_arrow_type(schema)
 
-    def read_or_report(content: bytes) -> tuple:
+    def read_or_report(content: bytes | None) -> tuple:
         try:
-            return *read(content), None
+            if content is None:
+                raise OSError("the file could not be opened")
+            pages = page_reader(content)
+            # A reader may return half of a surrogate pair, on which Arrow would fail the batch.
+            return len(pages), "".join(pages).encode(errors="replace"), None
         except Exception as error:
             return None, None, f"{type(error).__name__}: {error}"
 
@@ -95,9 +44,3 @@ def _read_each(files: DataFrame, read: Callable[[bytes], tuple], column: str) ->
     # Spark would run a deterministic function a second time for a filter on its result.
     pdfs = files.select("file_path", read_all.asNondeterministic()("content").alias("pdf"))
     return pdfs.select("file_path", F.isnull("pdf.error").alias("readable"), "pdf.*")
-
-
-def _tidy(text: Column) -> Column:
-    """The text without blank lines, repeated spaces, and spaces at the ends of lines."""
-    single_spaced = F.regexp_replace(text, "  +", " ")
-    return F.btrim(F.regexp_replace(single_spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))

@@ -6,27 +6,26 @@ Files must be unencrypted, with plain or Flate-compressed streams. Anything else
 import re
 import zlib
 from collections.abc import Iterator
-from functools import reduce
+from contextlib import suppress
 from typing import NamedTuple
 
-_GREATEST_STREAM_BYTES = 256 * 1024 * 1024
+_INFLATED_AT_ONCE = 1024 * 1024
 _SECTION = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b|trailer")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
 _CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 
-# Balanced parentheses within a string are text, here up to 16 levels deep.
-_STRING = reduce(lambda inner, _: rb"(?:[^\\()]++|\\.|\(%s\))*+" % inner, range(16), b"")
+_PARENTHESIS = re.compile(rb"\\.|[()]", re.DOTALL)
 _TOKEN = re.compile(
-    rb"\((?P<string>" + _STRING + rb")\)"
+    rb"\((?P<string>(?:[^\\()]++|\\.)*+)\)"
     rb"|(?P<name>/[^\s\0()<>\[\]/%]*)"
     rb"|(?P<link>\d+)\s+\d+\s+R\b"
     rb"|(?P<number>[+-]?(?:\d+\.?\d*|\.\d+))"
     rb"|(?P<constant>true|false|null)"
     rb"|(?P<open>\[|<<)|(?P<close>\]|>>)"
     rb"|<(?P<hex>[^<>]*)>"
-    rb"|(?P<comment_or_image>%[^\r\n]*|ID\s.*?(?:\sEI\b|\Z))"
+    rb"|(?P<skipped>\s{16,}|%[^\r\n]*|ID\s.*?(?:\sEI\b|\Z))"
     rb"|(?P<keyword>[^\s\0()<>\[\]/%]+)"
-    rb"|(?P<unclosed>\()",
+    rb"|(?P<nested>\()|(?P<unclosed><)",
     re.DOTALL,
 )
 
@@ -35,18 +34,18 @@ class _Link(int):
     """The number of another object, standing in for that object."""
 
 
-class Page(NamedTuple):
-    """A page's drawing operations, and the description of each font by the name they use for it."""
+class Drawing(NamedTuple):
+    """A page or form: the streams of its operations, and the fonts and forms that they name."""
 
-    program: bytes
-    fonts: dict[str, object]
+    streams: list[int]
+    resources: object
 
 
 class PdfFile:
     """The objects of one file. A later definition of an object replaces an earlier one."""
 
     def __init__(self, content: bytes):
-        if b"%PDF-" not in content[:1024] or b"%%EOF" not in content:
+        if b"%PDF-" not in content or b"%%EOF" not in content:
             raise ValueError("not a complete PDF file")
         self._objects, self._streams, self._trailer, at = {}, {}, {}, 0
         while section := _SECTION.search(content, at):
@@ -70,18 +69,36 @@ class PdfFile:
 
     def stream(self, link: int) -> bytes:
         """The decompressed data of a stream object."""
-        filters = self.get(link, "/Filter")
-        if not filters:
-            return self._streams[link]
-        if filters not in ("/FlateDecode", ["/FlateDecode"]):
-            raise ValueError(f"a stream is encoded with {filters}")
-        inflater = zlib.decompressobj()
-        data = inflater.decompress(self._streams[link], _GREATEST_STREAM_BYTES)
-        if not inflater.eof:
-            raise ValueError("a compressed stream is cut off or too large")
-        return data
-
-    def pages(self) -> Iterator[Page]:
+        return b"".join(self._pieces(link))
+
+    def program(self, drawing: Drawing) -> Iterator[tuple[bytes, list]]:
+        """Each keyword of a drawing with its values. Streams of any size are read in pieces."""
+        unread, next_try = bytearray(), _INFLATED_AT_ONCE
+        for link in drawing.streams:
+            for piece in self._pieces(link):
+                unread += piece
+                if len(unread) < next_try:
+                    continue
+                # An operation that reaches the end of what is there may go on in the next piece.
+                done = 0
+                with suppress(EOFError):
+                    for keyword, values, end in operations(bytes(unread)):
+                        if end < len(unread):
+                            yield keyword, values
+                            done = end
+                del unread[:done]
+                next_try = 2 * len(unread) + _INFLATED_AT_ONCE
+            unread += b"\n"
+        yield from (operation[:2] for operation in operations(bytes(unread)))
+
+    def form(self, drawing: Drawing, name: str) -> Drawing | None:
+        """The form that a drawing calls by this name; nothing if the name is that of an image."""
+        link = self.get(drawing.resources, "/XObject", {}).get(name)
+        if link is None or self.get(link, "/Subtype") != "/Form":
+            return None
+        return Drawing([link], self.get(link, "/Resources", drawing.resources))
+
+    def pages(self) -> Iterator[Drawing]:
         """The pages in the order of the page tree, which need not be that of the objects."""
         seen, waiting = set(), [(self.get(self._trailer, "/Root")["/Pages"], {})]
         while waiting:
@@ -94,8 +111,21 @@ class PdfFile:
                 waiting += ((kid, resources) for kid in reversed(self.get(node, "/Kids")))
                 continue
             parts = self.get(node, "/Contents", [])
-            links = parts if isinstance(parts, list) else [node["/Contents"]]
-            yield Page(b"\n".join(map(self.stream, links)), self.get(resources, "/Font", {}))
+            yield Drawing(parts if isinstance(parts, list) else [node["/Contents"]], resources)
+
+    def _pieces(self, link: int) -> Iterator[bytes]:
+        filters, data = self.get(link, "/Filter"), self._streams[link]
+        if not filters:
+            yield data
+            return
+        if filters not in ("/FlateDecode", ["/FlateDecode"]):
+            raise ValueError(f"a stream is encoded with {filters}")
+        inflater = zlib.decompressobj()
+        while not inflater.eof:
+            piece, data = inflater.decompress(data, _INFLATED_AT_ONCE), inflater.unconsumed_tail
+            if not (piece or inflater.eof):
+                raise ValueError("a compressed stream is cut off")
+            yield piece
 
     def _add_stream(self, link: _Link, content: bytes, start: int) -> int:
         """Keep the stream that begins at `start`, and return where it ends."""
@@ -115,12 +145,12 @@ class PdfFile:
 def operations(data: bytes, at: int = 0) -> Iterator[tuple[bytes, list, int]]:
     """Each keyword from offset `at` on, with the values before it and the offset behind it."""
     values, outer = [], []
-    for match in _TOKEN.finditer(data, at):
-        kind = match.lastgroup
+    while match := _TOKEN.search(data, at):
+        kind, at = match.lastgroup, match.end()
         if kind in _VALUE_READERS:
             values.append(_VALUE_READERS[kind](match[kind]))
         elif kind == "keyword":
-            yield match[0], values, match.end()
+            yield match[0], values, at
             values = []
         elif kind == "open":
             outer.append(values)
@@ -128,8 +158,21 @@ def operations(data: bytes, at: int = 0) -> Iterator[tuple[bytes, list, int]]:
         elif kind == "close":
             items, values = values, outer.pop()
             values.append(items if match[0] == b"]" else dict(zip(items[::2], items[1::2])))
+        elif kind == "nested":
+            at = _end_of_string(data, at)
+            values.append(_VALUE_READERS["string"](data[match.end() : at - 1]))
         elif kind == "unclosed":
-            raise ValueError("a string is not closed")
+            raise EOFError("a string is not closed")
+
+
+def _end_of_string(data: bytes, start: int) -> int:
+    """The offset behind a string, within which balanced parentheses of any depth are text."""
+    depth = 1
+    for mark in _PARENTHESIS.finditer(data, start):
+        depth += (mark[0] == b"(") - (mark[0] == b")")
+        if not depth:
+            return mark.end()
+    raise EOFError("a string is not closed")
 
 
 def _unescape(escape: re.Match) -> bytes:

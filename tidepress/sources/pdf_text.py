@@ -1,18 +1,12 @@
-"""The strings that the pages of one PDF file show, as written or with their places."""
+"""The strings that the pages of one PDF file show."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache, partial
 
-from tidepress.sources.pdf_objects import Page, PdfFile, operations
-
-# A shown string: its page, left and right edge, baseline, font size and text.
-Run = tuple[int, float, float, float, float, str]
+from tidepress.sources.pdf_objects import Drawing, PdfFile, operations
 
 _SHOW = (b"Tj", b"TJ", b"'", b'"')
 _NEXT_LINE = (b"T*", b"'", b'"')
-_UNMOVED = (1, 0, 0, 1, 0, 0)
-# In thousandths of the font size, for fonts that state no widths.
-_USUAL_WIDTH = 500
 _ENCODINGS = {
     name: dict(enumerate(bytes(range(256)).decode(codec, "replace")))
     for name, codec in (("/WinAnsiEncoding", "cp1252"), ("/MacRomanEncoding", "mac_roman"))
@@ -22,25 +16,21 @@ _ENCODINGS = {
 def read_pages(content: bytes) -> list[str]:
     """The text of each page in the order in which it is drawn, with a line feed between lines."""
     file = PdfFile(content)
-    return [_drawn_text(page, _font_finder(file, page)) for page in file.pages()]
-
-
-def read_runs(content: bytes) -> tuple[int, list[Run]]:
-    """The number of pages, and every shown string with its place."""
-    file = PdfFile(content)
-    pages = [list(_placed_strings(page, _font_finder(file, page))) for page in file.pages()]
-    return len(pages), [(number, *run) for number, runs in enumerate(pages) for run in runs]
+    pages = [list(_shown(file, page)) for page in file.pages()]
+    return [
+        "".join("\n" * (breaks if n else 0) + text for n, (breaks, text) in enumerate(strings))
+        for strings in pages
+    ]
 
 
 class _Font:
     """A font with a standard encoding or its own Unicode map. Any other is refused, not guessed."""
 
-    def __init__(self, file: PdfFile, page: Page, name: str | None):
-        font = file.follow(page.fonts.get(name or min(page.fonts, default=None), {}))
+    def __init__(self, file: PdfFile, fonts: dict, name: str | None):
+        font = file.follow(fonts.get(name or min(fonts, default=None), {}))
         encoding = str(file.get(font, "/Encoding", "/WinAnsiEncoding"))
         self._codec = "utf-16-be" if font.get("/Subtype") == "/Type0" else "latin-1"
         self._characters = _ENCODINGS.get(encoding, {})
-        self._widths = dict(_stated_widths(file, font))
         if "/ToUnicode" in font:
             own = dict(_unicode_map(file.stream(font["/ToUnicode"])))
             self._characters = self._characters | own
@@ -50,18 +40,6 @@ class _Font:
     def text(self, string: bytes) -> str:
         return string.decode(self._codec, "replace").translate(self._characters)
 
-    def width(self, string: bytes) -> float:
-        codes = map(ord, string.decode(self._codec, "replace"))
-        return sum(self._widths.get(code, _USUAL_WIDTH) for code in codes) / 1000
-
-
-_FontFinder = Callable[[str | None], _Font]
-
-
-def _font_finder(file: PdfFile, page: Page) -> _FontFinder:
-    """Finds a page's font by name, and its first font while none has been chosen."""
-    return cache(partial(_Font, file, page))
-
 
 def _unicode_map(program: bytes) -> Iterator[tuple[int, str]]:
     for keyword, values, _ in operations(program):
@@ -82,69 +60,23 @@ def _nth(texts: list[bytes] | bytes, step: int) -> bytes:
     return (int.from_bytes(texts) + step).to_bytes(len(texts))
 
 
-def _stated_widths(file: PdfFile, font: dict) -> Iterator[tuple[int, float]]:
-    yield from enumerate(file.get(font, "/Widths", []), int(file.get(font, "/FirstChar", 0)))
-    for part in file.get(font, "/DescendantFonts", []):
-        entries = map(file.follow, file.get(part, "/W", []))
-        for first, then in zip(entries, entries):
-            if not isinstance(then, list):
-                then = [next(entries)] * min(int(then - first) + 1, 2**16)
-            yield from enumerate(then, int(first))
-
-
-def _strings_and_shifts(keyword: bytes, values: list) -> list[bytes | float]:
-    return values[-1] if keyword == b"TJ" else values[-1:]
-
-
-def _drawn_text(page: Page, find_font: _FontFinder) -> str:
-    shown, line_breaks, font = [], 0, None
-    for keyword, values, _ in operations(page.program):
+def _shown(file: PdfFile, drawing: Drawing) -> Iterator[tuple[int, str]]:
+    """Each string that a page or form shows, after the number of line breaks before it."""
+    find_font = cache(partial(_Font, file, file.get(drawing.resources, "/Font", {})))
+    line_breaks, font = 0, None
+    for keyword, values in file.program(drawing):
         if keyword in _NEXT_LINE:
             line_breaks += 1
         elif keyword == b"Tm" or (keyword in (b"Td", b"TD") and values[-1] != 0):
             line_breaks = max(line_breaks, 1)
         elif keyword == b"Tf":
             font = values[0]
+        elif keyword == b"Do" and (form := file.form(drawing, values[-1])):
+            for own_breaks, text in _shown(file, form):
+                yield max(line_breaks, own_breaks), text
+                line_breaks = 0
         if keyword in _SHOW:
-            strings = [s for s in _strings_and_shifts(keyword, values) if isinstance(s, bytes)]
-            shown += ["\n" * line_breaks if shown else "", find_font(font).text(b"".join(strings))]
+            parts = values[-1] if keyword == b"TJ" else values[-1:]
+            strings = [part for part in parts if isinstance(part, bytes)]
+            yield line_breaks, find_font(font).text(b"".join(strings))
             line_breaks = 0
-    return "".join(shown)
-
-
-def _placed_strings(page: Page, find_font: _FontFinder) -> Iterator[tuple]:
-    canvases, line, along = [_UNMOVED], _UNMOVED, 0.0
-    font, size, leading = None, 1.0, 0.0
-    for keyword, values, _ in operations(page.program):
-        if keyword == b"q":
-            canvases.append(canvases[-1])
-        elif keyword == b"Q":
-            canvases.pop()
-        elif keyword == b"cm":
-            canvases[-1] = _compose(values, canvases[-1])
-        elif keyword == b"Tf":
-            font, size = values
-        elif keyword == b"TL":
-            leading = values[0]
-        elif keyword in (b"BT", b"Tm"):
-            line, along = values or _UNMOVED, 0.0
-        elif keyword in (b"Td", b"TD", *_NEXT_LINE):
-            step = (0, -leading) if keyword in _NEXT_LINE else values
-            leading = -step[1] if keyword == b"TD" else leading
-            line, along = _compose((1, 0, 0, 1, *step), line), 0.0
-        if keyword in _SHOW:
-            stretch, _, _, height, x, y = _compose(line, canvases[-1])
-            for piece in _strings_and_shifts(keyword, values):
-                if isinstance(piece, bytes):
-                    start, along = along, along + find_font(font).width(piece) * size
-                    text = find_font(font).text(piece)
-                    yield x + start * stretch, x + along * stretch, y, abs(size * height), text
-                else:
-                    along -= piece * size / 1000
-
-
-def _compose(inner: Sequence[float], outer: Sequence[float]) -> tuple[float, ...]:
-    """The affine map that applies `inner` and then `outer`, each given by PDF's six numbers."""
-    a, b, c, d, x, y = outer
-    axes = [(u * a + v * c, u * b + v * d) for u, v in zip(inner[::2], inner[1::2])]
-    return *axes[0], *axes[1], axes[2][0] + x, axes[2][1] + y

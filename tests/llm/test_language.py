@@ -57,6 +57,11 @@ def test_texts_without_letters_are_undetermined(spark):
     assert predictions(spark, model_of(spark, EXAMPLES), texts) == [("und", 0.0)] * 4
 
 
+def test_a_text_in_an_unknown_language_is_unfamiliar(spark):
+    found = identify_languages(documents(spark, ["abba", "привет"]), model_of(spark, EXAMPLES))
+    assert dict(rows(found["text", "familiarity"])) == {"abba": 1, "привет": pytest.approx(2 / 21)}
+
+
 def test_a_long_text_is_read_to_its_end(spark):
     text = "abba " * 20_000 + "zyzzy " * 200_000
     assert predictions(spark, model_of(spark, EXAMPLES), [text, text]) == [("zz", 1.0)] * 2

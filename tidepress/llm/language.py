@@ -14,6 +14,7 @@ from tidepress.llm.batches import runs, text_slices
 
 UNDETERMINED = "und"
 
+_RESULTS = ["lang_pred", "score", "familiarity"]
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 # With this many languages the matrix that is broadcast has 256 MiB.
@@ -85,33 +86,30 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
 
-    A text that is null or has no letter gets `und` and 0, as does every text if the model knows no
-    language. Ties go to the language that sorts first. Every row is kept, and columns of the two
-    names are replaced.
+    Some language is likeliest even for a text in none of them. So `familiarity` is added too: the
+    share of the text's n-grams that are more common in that language than in random characters.
+
+    A text that is null or has no letter gets `und` and zeros, as does every text if the model knows
+    no language. Ties go to the language that sorts first. Every row is kept, and columns of the
+    three names are replaced.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
-    longest_gram = model.longest_gram
+    longest = model.longest_gram
 
-    @F.arrow_udf("language string, score double")
+    @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(texts: pa.Array) -> pa.Array:
-        choices, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        choices, figures = np.full(len(texts), len(names) - 1), np.zeros((2, len(texts)))
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         for part in text_slices(texts, _SLICE_BYTES) if len(log_priors) else ():
             rows = part.start + np.flatnonzero(has_letter[part])
-            evidence = _log_likelihoods(texts.take(rows), matrix.value, longest_gram)
-            # Each character stands in grams of every length, but is evidence only once.
-            joint = evidence / longest_gram + log_priors
-            choices[rows] = joint.argmax(axis=1)
-            scores[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays(
-            [pa.array(names).take(choices), pa.array(scores)], ["language", "score"]
-        )
+            keys = _gram_keys(texts.take(rows), longest)
+            choices[rows], figures[:, rows] = _classify(keys, matrix.value, log_priors, longest)
+        return pa.StructArray.from_arrays([pa.array(names).take(choices), *figures], _RESULTS)
 
     # Marked so that a filter on the result does not make Spark predict twice.
     predicted = docs.withColumn("lang_pred", predict.asNondeterministic()(text))
-    found = F.col("lang_pred")
-    return predicted.withColumns({"lang_pred": found["language"], "score": found["score"]})
+    return predicted.withColumns({name: F.col("lang_pred")[name] for name in _RESULTS})
 
 
 def _check_languages(number: int) -> None:
@@ -134,11 +132,21 @@ def _gram_keys(texts: pa.Array, longest_gram: int) -> np.ndarray:
     return np.concatenate(keys) if keys else rows
 
 
-def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray, longest: int) -> np.ndarray:
-    """The sparse matrix of the texts' n-gram counts times the model: texts by languages."""
-    keys = np.sort(_gram_keys(texts, longest))
+def _classify(keys: np.ndarray, log_probabilities, log_priors, longest_gram: int) -> tuple:
+    """Each text's language and its two figures, from the sparse matrix of its n-gram counts."""
+    keys = np.sort(keys)
     starts, counts = runs(keys)
-    keys = keys[starts]
-    buckets, first_of_text = (keys & (_BUCKETS - 1)).astype(np.intp), runs(keys >> _BUCKET_BITS)[0]
-    sums = [np.add.reduceat(row[buckets] * counts, first_of_text) for row in log_probabilities]
-    return np.stack(sums, axis=1)
+    keys = keys[starts].astype(np.intp)
+    texts, buckets = keys >> _BUCKET_BITS, keys & (_BUCKETS - 1)
+    first_of_text = runs(texts)[0]
+
+    def totals(values) -> np.ndarray:
+        return np.add.reduceat(values * counts, first_of_text)
+
+    evidence = np.stack([totals(row[buckets]) for row in log_probabilities], axis=1)
+    # Each character stands in grams of every length, but is evidence only once.
+    joint = evidence / longest_gram + log_priors
+    best = joint.argmax(axis=1)
+    score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    is_familiar = log_probabilities[best[texts], buckets] > -np.log(_BUCKETS)
+    return best, (score, totals(is_familiar) / totals(1))

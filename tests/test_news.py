@@ -187,7 +187,8 @@ def test_a_feed_survives_a_repeated_key_and_a_very_long_field(spark, extra):
     plain_answer = '{"articles": %s}' % listed
     answer = '{%s, "articles": %s}' % (extra.replace("LONG", "x" * 21_000_000), listed)
     payloads = [plain_answer, answer, answer[:-1], answer.replace("3", "NaN"), "", None]
-    found = rows(parse_feed(local_table(spark, "batch_id int, payload string", enumerate(payloads))))
+    batches = local_table(spark, "batch_id int, payload string", enumerate(payloads))
+    found = rows(parse_feed(batches))
     assert sorted(row[:2] for row in found) == [(0, 0), (0, 2), (1, 0), (1, 2)]
     assert {row[1:] for row in found if row[0] == 1} == {row[1:] for row in found if row[0] == 0}
 

@@ -133,7 +133,8 @@ def test_renewals_equal_a_replay_of_the_log(spark, any_size):
 @pytest.mark.parametrize("hours", [1, 13])
 def test_a_burst_on_one_key_never_reaches_the_walk_of_one_task(spark, monkeypatch, hours):
     micros = np.sort(np.random.default_rng(hours).integers(hours * 3600 * 10**6, size=600_000))
-    log = pa.table({"id": np.arange(len(micros)), "time": pa.array(micros, pa.timestamp("us", "UTC"))})
+    times = pa.array(micros, pa.timestamp("us", "UTC"))
+    log = pa.table({"id": np.arange(len(micros)), "time": times})
     expected, place = [], 0
     while place < len(micros):
         served = int(np.searchsorted(micros, micros[place] + 3600 * 10**6)) - place

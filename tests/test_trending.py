@@ -135,15 +135,17 @@ def test_categories_survive_a_repeated_key_and_a_very_long_field(spark, extra):
     entry = '{%s, "id": 19.5, "snippet": {"title": "Gaming"}}' % extra
     texts = ['{"items": [%s, 7]}' % entry, '{"only": %s}' % entry, '{"items": [%s' % entry]
     files = [(f"{n}_category_id.json", text) for n, text in enumerate(texts)]
-    found = categories.flatten_categories(local_table(spark, "file_path string, json_text string", files))
+    documents = local_table(spark, "file_path string, json_text string", files)
+    found = categories.flatten_categories(documents)
     assert sorted(rows(found)) == [("0", 20, "Gaming"), ("1", 20, "Gaming")]
 
 
 def test_ingest_accounts_for_every_record_after_a_stray_quote(db, tmp_path):
-    records = [record(n, 20, "2024-01-02", 1, title='"a, b"' if n % 9 else "t") for n in range(1002)]
+    records = [record(n, 20, "2024-01-02", 1, '"a, b"' if n % 9 else "t") for n in range(1002)]
     records[1] = record(1, 20, "2024-01-02", 1, title='"never closed')
     late = write_files(tmp_path / "in", {"_late/US_trending_data.csv": chart_file(*records)})
-    assert sorted(int(row[0]) for row in rows(jobs.ingest(db, late)[["video_id"]])) == [*range(1002)]
+    videos = rows(jobs.ingest(db, late).select("video_id"))
+    assert sorted(int(video) for (video,) in videos) == [*range(1002)]
 
 
 def test_estimated_videos_are_within_five_percent(spark, data_dir):

@@ -114,8 +114,8 @@ def cluster_documents(
     """Cluster documents, and store and return `document_clusters` and `cluster_terms`."""
     model, vectors = learn_clusters(db, documents, stop_words, k)
     seen = Observation()
-    assigned = materialize(model.assign(vectors).observe(seen, F.count("*").alias("documents")))
-    log.info("Clustered %d documents over %d terms", seen.get["documents"], len(model.weights.terms))
+    assigned = materialize(model.assign(vectors).observe(seen, F.count("*").alias("n")))
+    log.info("Clustered %d documents over %d terms", seen.get["n"], len(model.weights.terms))
     return db.replace_all({
         "document_clusters": assigned.select("doc_id", "cluster"),
         "cluster_terms": model.top_terms(assigned),
@@ -174,7 +174,7 @@ def describe_files(db: Database, lexicon: Lexicon) -> DataFrame:
     counted = F.aggregate("values", F.lit(0.0), lambda total, n: total + n).cast("bigint")
     parts = [
         profile.doc_lengths(documents),
-        lexicon.tokens(documents).select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens")),
+        lexicon.tokens(documents).selectExpr("doc_id", "bigint(size(tokens)) AS n_tokens"),
         by_topic.with_main_topic(by_topic.encode(documents, lexicon)).select(
             "doc_id",
             counted.alias("n_topic_tokens"),
@@ -187,8 +187,8 @@ def describe_files(db: Database, lexicon: Lexicon) -> DataFrame:
     for part in parts:
         lines = lines.join(part, "doc_id", "left")
     sizes = "n_words", "n_tokens", "n_topic_tokens", "IF(readable, nvl(n_terms, 0), NULL) n_terms"
-    themes = "topic", "topic_share", "cluster"
-    return db.replace("file_themes", lines.selectExpr("doc_id file_path", "readable", *sizes, *themes))
+    columns = "doc_id AS file_path", "readable", *sizes, "topic", "topic_share", "cluster"
+    return db.replace("file_themes", lines.selectExpr(*columns))
 
 
 def folder_to_themes(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
@@ -201,7 +201,8 @@ def folder_to_themes(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
         return spread(readable_documents(db.read("documents")))
 
     def find_topics() -> None:
-        db.replace("topic_terms", learn_topics(db, EncodedCorpus.of(documents(), lexicon)).top_terms())
+        model = learn_topics(db, EncodedCorpus.of(documents(), lexicon))
+        db.replace("topic_terms", model.top_terms())
 
     def weigh_words() -> None:
         db.replace("word_cloud_weights", WordCloud.of_terms(documents(), lexicon).weights())

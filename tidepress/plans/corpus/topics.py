@@ -161,8 +161,8 @@ def coherence_curve(
         placed = with_topic_shares(placed, topics).withColumn(f"{k}", _main_topic())
         for topic, weights in enumerate(topics, 1):
             heaviest[k, topic] = np.argsort(-weights, kind="stable")[:n].tolist()
-    mains = placed.select(*map(str, ks)).unpivot([], None, "k", "topic")
-    sizes = {(int(k), topic): size for k, topic, size in value_counts(mains, "k", "topic").collect()}
+    mains = value_counts(placed.unpivot([], [*map(str, ks)], "k", "topic"), "k", "topic")
+    sizes = {(int(k), topic): size for k, topic, size in mains.collect()}
 
     # Each document names the subset of a topic's terms that it holds; there are 2^n at most.
     subsets = F.array(*(F.array_intersect(F.lit(own), "indices") for own in heaviest.values()))
@@ -175,7 +175,8 @@ def coherence_curve(
         def holding(*wanted: int) -> int:
             return sum(size for subset, size in own if subset.issuperset(wanted))
 
-        scores = [log((holding(a, b) + 1) / holding(a)) for a, b in combinations(heaviest[topic], 2)]
+        pairs = combinations(heaviest[topic], 2)
+        scores = [log((holding(a, b) + 1) / holding(a)) for a, b in pairs]
         named = [terms[term] for term in heaviest[topic]]
         return *topic, named, fmean(scores) if scores else None, sizes.get(topic, 0)
 

@@ -1,5 +1,7 @@
 """Stored fetches of article pages: what they say, and which one answers a listing or request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ _NO_PARAGRAPHS = "No content found"
 _NEVER_FETCHED = _FETCH_FAILED + "no response"
 
 
-def page_metadata(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "url")) -> DataFrame:
+def page_metadata(responses: DataFrame, keep: Sequence[str] = ("response_id", "url")) -> DataFrame:
     """Each response's `content`, `author` and `published_date`, none of them null."""
     delivered = F.isnull("error") & F.col("status").eqNullSafe(200)
     content = F.coalesce(

@@ -77,7 +77,7 @@ def list_duplicates(db: Database, ids: DataFrame) -> DataFrame:
 def audit(db: Database, final: DataFrame, ties: tuple[str, ...] = chart.BY_ID) -> None:
     """Record what is wrong with the chart, and with `category` if there is one, before cleaning.
 
-    The repaired rows are stored as `checked`, with duplicates flagged, so the chart is shuffled once.
+    The repaired rows are stored as `checked`, with duplicates flagged, so they are shuffled once.
     """
 
     def find_duplicates() -> None:

@@ -114,7 +114,8 @@ def scan_csv(
 
     pieces = _with_quoting(pieces, root) if last_start else pieces.select("*", F.lit(False))
     records = _for_each(pieces, read, "file_path string, record string")
-    return records.where(~is_blank(F.col("record"))).select(csv_fields("record", fields), "file_path")
+    filled = records.where(~is_blank(F.col("record")))
+    return filled.select(csv_fields("record", fields), "file_path")
 
 
 def csv_fields(record: str, fields: Sequence[str]) -> Column:
@@ -222,4 +223,5 @@ def _with_quoting(pieces: DataFrame, root: _Folder) -> DataFrame:
 
     place = "file_path string, start bigint, size_bytes bigint"
     tried = _for_each(pieces, either_way, f"{place}, ends array<boolean>")
-    return _dealt(tried.groupBy("file_path").applyInArrow(follow, f"{place}, starts_quoted boolean"))[0]
+    decided = tried.groupBy("file_path").applyInArrow(follow, f"{place}, starts_quoted boolean")
+    return _dealt(decided)[0]

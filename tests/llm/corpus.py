@@ -56,6 +56,6 @@ def assert_matches_sql(result, data_dir, sql):
     for name in ("documents", "embeddings", "pages"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
     expected = connection.sql(sql)
-    types = [str(dtype).lower().replace("varchar", "string") for dtype in expected.types]
-    assert result.dtypes == [(c, t.replace("integer", "int")) for c, t in zip(expected.columns, types)]
+    spelled = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint"}
+    assert result.dtypes == [(c, spelled[str(t)]) for c, t in zip(expected.columns, expected.types)]
     assert_same_rows(rows(result), expected.fetchall())

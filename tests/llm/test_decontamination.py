@@ -34,7 +34,8 @@ def leaked(docs, items, settings=Settings()):
 def test_the_query_finds_exactly_the_items_that_stand_in_documents(spark, sample_dir):
     items, docs = table_rows(sample_dir, "benchmark"), table_rows(sample_dir, "documents")
     expected = sorted((doc[0], n) for doc in docs for n, item in items if item in doc[1])
-    assert expected and sorted(row[:2] for row in rows(benchmark_leaks(spark, sample_dir))) == expected
+    found = benchmark_leaks(spark, sample_dir)
+    assert expected and sorted(rows(found["doc_id", "item_id"])) == expected
 
 
 @pytest.mark.parametrize("settings", [Settings(), Settings(block_bytes=30_000)])

@@ -80,7 +80,11 @@ def test_only_other_pages_reveal_an_unmarked_template(layout):
 def test_copies_do_not_make_an_article_constant():
     [(page, article)] = site(MARKED[0], 1)
     near = [page.replace("<aside>", f"<p>Update {n}</p><aside>") for n in range(9)]
-    assert main_texts([page] * 9 + near) == [article] * 9 + [f"{article} Update {n}" for n in range(9)]
+    updated = [f"{article} Update {n}" for n in range(9)]
+    assert main_texts([page] * 9 + near) == [article] * 9 + updated
+    headline = "<article><header><h1>"
+    retitled = [page.replace(headline, f"{headline}{n} ") for n in "abcdef"]
+    assert main_texts(retitled) == [f"{n} {article}" for n in "abcdef"]
 
 
 @pytest.mark.parametrize(
@@ -102,7 +106,8 @@ def test_text_rules(page, text):
 def test_random_markup_never_raises():
     draw = random.Random(0)
     tags = "div p ul li td tr table article main h1 header form span a nav".split()
-    parts = [f"<{s}{t}{rest}>" for t in tags for s in ("", "/") for rest in ("", " class=ad", " href")]
+    forms = ("<{}>", "</{}>", "<{} class=ad>", "<{} href>")
+    parts = [form.format(tag) for tag in tags for form in forms]
     parts += ["one", "two words", "&#", "<"] * 15
     for _ in range(150):
         pages = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(6)]

@@ -108,5 +108,6 @@ def test_components_of_more_links_than_one_task_takes(spark):
         found = rows(connected_components(local_table(spark, "a bigint, b bigint", links)))
     nodes = {node for link in links for node in link}
     assert len(found) == len(nodes)
-    assert plain_components(nodes, found) == plain_components(nodes, links)
-    assert len({component for _, component in found}) == len({*plain_components(nodes, links).values()})
+    expected = plain_components(nodes, links)
+    assert plain_components(nodes, found) == expected
+    assert len({component for _, component in found}) == len(set(expected.values()))

@@ -192,6 +192,8 @@ def _content(leaves: list[Node]) -> list[Node]:
     template = {s for s in slots[1:] if s is not fullest and s.repeated > 2 * s.varying}
 
     def is_constant(leaf: Node) -> bool:
+        if leaf.slot is fullest and fullest.repeated > 4 * fullest.varying:
+            return False
         least = max(_CONSTANT_PAGES, _CONSTANT_SHARE * leaf.slot.pages)
         return leaf.slot in template or leaf.slot.values[leaf.text] >= least
 

@@ -90,7 +90,8 @@ class JaccardJoin:
         tiles = _paired(pieces, F.col("pieces")).where("pieces = 1 OR tile[0] != tile[1]")
         found = self._search(tiles, self._sets.withColumn("component", F.lit(None))).distinct()
         for end in "ab":
-            found = found.join(self._sets.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), end)
+            ids = self._sets.selectExpr(f"node AS {end}", f"first_id AS id_{end}")
+            found = found.join(ids, end)
         ends = F.least("id_a", "id_b").alias("doc_id"), F.greatest("id_a", "id_b").alias("other_id")
         return found.select(*ends, "overlap")
 
@@ -125,7 +126,8 @@ class JaccardJoin:
         )
         useful = groups.where((F.col("texts") > 1) & F.isnotnull("smallest"))
         members = Lookup(useful, "leader").join(early, "inner")
-        return members.where(may_link_to(F.col("smallest"))).select("leader", "key", "pieces", "hub")
+        able = members.where(may_link_to(F.col("smallest")))
+        return able.select("leader", "key", "pieces", "hub")
 
     def _firsts(self) -> Lookup:
         """For each text with a link or a copy, `first_id` and `first_key` of its component."""

@@ -42,7 +42,7 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shuffled shards of equal row counts, with a digest of its text."""
+    """Each document's place in 40 shuffled shards of equal row counts, and its text's digest."""
     return shuffle_into_shards(table(spark, data_dir, "documents")["doc_id", "text"], 40).select(
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("bigint") + 16).alias("size"),
@@ -55,7 +55,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document names a licence, and all licences that it names or carries a notice of."""
+    """Where each document names a licence, and all that it names or carries a notice of."""
 
     def labels(matches: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")

@@ -125,7 +125,7 @@ class ImpactIndex:
                     break
 
     def _possible(self, ids, queries, scores, slack, k: int) -> np.ndarray:
-        """For each query, the vectors that could still reach the k-th exact score of its leaders."""
+        """Per query, the vectors that could still reach the k-th exact score of its leaders."""
         is_own = ids[:, None] == self._ids
         if k >= len(self._ids):
             return ~is_own

@@ -94,7 +94,7 @@ def archive_articles(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 
 def pdfs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Extract a folder of PDFs, and profile them or find their topics or clusters."""
+    """Extract a folder of PDFs, and profile them, find their topics or clusters, or do all that."""
     db = Database(spark, args.database, args.location)
     if args.analysis == "extract":
         return corpus_jobs.extract_folder(db, args.folder)
@@ -103,6 +103,8 @@ def pdfs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lexicon = Lexicon.read(spark, args.lexicon) if args.lexicon else Lexicon.basic_english(spark)
     if args.analysis == "profile":
         return corpus_jobs.profile_folder(db, args.folder, lexicon)
+    if args.analysis == "themes":
+        return corpus_jobs.folder_to_themes(db, args.folder, lexicon, args.k)
     if args.analysis == "topics":
         return corpus_jobs.topics_of_folder(db, args.folder, lexicon, args.k)
     return corpus_jobs.clusters_of_folder(db, args.folder, lexicon.stop_words, args.k)
@@ -186,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     option("archive", help="folder of the archive table")
 
     option = add(pdfs, publishing)
-    option("analysis", choices=("extract", "profile", "topics", "clusters"))
+    option("analysis", choices=("extract", "profile", "topics", "clusters", "themes"))
     option("folder", help="folder of PDF files")
     option("--lexicon", help="folder with the tables stop_words and noun_lexicon")
     option("-k", type=int, default=5, help="number of topics or clusters")

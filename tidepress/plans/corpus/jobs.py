@@ -191,23 +191,23 @@ def describe_files(db: Database, lexicon: Lexicon) -> DataFrame:
     return db.replace("file_themes", lines.selectExpr(*columns))
 
 
-def folder_to_themes(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
+def folder_to_themes(db: Database, folder: str, lexicon: Lexicon, k: int = TOPICS) -> DataFrame:
     """Run the whole study on one extraction of a folder of PDFs, and return `file_themes`.
 
-    A stopped run resumes at its first unfinished stage, unless the files or word lists changed.
+    A stopped run resumes at its first unfinished stage, unless its inputs have changed.
     """
 
     def documents() -> DataFrame:
         return spread(readable_documents(db.read("documents")))
 
     def find_topics() -> None:
-        model = learn_topics(db, EncodedCorpus.of(documents(), lexicon))
+        model = learn_topics(db, EncodedCorpus.of(documents(), lexicon), k)
         db.replace("topic_terms", model.top_terms())
 
     def weigh_words() -> None:
         db.replace("word_cloud_weights", WordCloud.of_terms(documents(), lexicon).weights())
 
-    inputs = repr((folder_fingerprint(db.spark, folder, recursive=False), lexicon.fingerprint()))
+    inputs = repr((folder_fingerprint(db.spark, folder, recursive=False), lexicon.fingerprint(), k))
     db.run_stages(
         "folder_to_themes",
         hashlib.sha256(inputs.encode()).hexdigest()[:16],
@@ -216,7 +216,7 @@ def folder_to_themes(db: Database, folder: str, lexicon: Lexicon) -> DataFrame:
             "profile": lambda: profile_documents(db, documents(), lexicon),
             "cloud": weigh_words,
             "topics": find_topics,
-            "clusters": lambda: cluster_documents(db, documents(), lexicon.stop_words),
+            "clusters": lambda: cluster_documents(db, documents(), lexicon.stop_words, k),
             "files": lambda: describe_files(db, lexicon),
         },
     )

@@ -23,6 +23,7 @@ MARKED = [
     '<h1>{title}</h1><div class="ad-slot">{advert}</div>{body}</div><div id="comments">'
     '<p>{comment}</div><div class="sidebar"><p>{notice}</div></div><div hidden>{advert}</div>',
 ]
+SIGNED = "<div><b>reader{n}</b><p>{comment}</p></div>"
 UNMARKED = [
     "<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{body}</div>"
     "<div>{advert}</div><div><div><b>reader{n}</b><p>{comment}</p></div></div><div>{notice}</div>",
@@ -77,6 +78,27 @@ def test_only_other_pages_reveal_an_unmarked_template(layout):
     assert main_texts(sources[:1]) != [articles[0]]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><div>{menu}</div><div><h2>{title}</h2>{body}</div></form>",
+        "<header>Site</header><main><header><h1>{title}</h1></header>{body}</main>",
+        "<div><h1>{title}</h1>{body}</div><div><h3>Readers</h3>%s</div>" % (SIGNED * 12),
+        "<article><h1>{title}</h1>{body}<div>%s</div></article>" % (SIGNED * 2),
+    ],
+    ids=["page in a form", "own header", "long discussion", "discussion within"],
+)
+@pytest.mark.parametrize("pages", [1, 12])
+def test_structure_alone_tells_these_parts(layout, pages):
+    sources, articles = zip(*site(layout, pages))
+    assert main_texts(sources) == list(articles)
+
+
+def test_paragraphs_may_be_plain_boxes():
+    sources, articles = zip(*site("<div>{menu}</div><div><h1>{title}</h1>{body}</div>", 5))
+    assert main_texts([page.replace("p>", "div>") for page in sources]) == list(articles)
+
+
 def test_copies_do_not_make_an_article_constant():
     [(page, article)] = site(MARKED[0], 1)
     near = [page.replace("<aside>", f"<p>Update {n}</p><aside>") for n in range(9)]

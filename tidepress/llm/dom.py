@@ -14,6 +14,7 @@ _ASIDE, _SUSPECT, _HEADER = "aside", "suspect", "header"
 
 # HTML elements by the part that they play in a page.
 PROSE = frozenset(f"{TEXT} p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl figure".split())
+LAYOUT_BOXES = ("div", "td", "tr", "table")
 _CONTAINERS = "div section table thead tbody tfoot tr td th caption li dt dd figcaption".split()
 _OTHER_BLOCKS = "address center details summary hgroup fieldset legend".split()
 _NEVER_ARTICLE = (
@@ -78,19 +79,33 @@ def parse(html: str) -> tuple[str, Node]:
     root = _TreeBuilder().build(html)
     titles = [node for node in root.children if node.tag == "title"]
     title = " ".join(leaf.text for node in titles for leaf in node.texts())
-    _prune(root, in_article=False)
+    if "<form" in html or "<FORM" in html:
+        _spare_page_form(root)
+    _prune(root, within="")
     return title, root
 
 
-def _prune(node: Node, in_article: bool) -> bool:
+def _spare_page_form(root: Node) -> None:
+    """Some sites put each whole page into one form, which is then a plain container."""
+
+    def size(node: Node) -> int:
+        return sum(len(leaf.text) for leaf in node.texts())
+
+    form = next((node for node in root.walk() if node.tag == "form"), None)
+    if form and 5 * size(form) > 4 * size(root) and any(c.tag == "div" for c in form.children):
+        form.role = ""
+
+
+def _prune(node: Node, within: str) -> bool:
     """Remove what is empty or set aside below `node`, and tell whether `node` itself stays."""
     # An article within an article is a reader's comment, and a header within one is its own.
-    if node.role in (_ASIDE, ARTICLE if in_article else _HEADER):
+    if node.role == _ASIDE or (node.role, within) in ((ARTICLE, ARTICLE), (_HEADER, "")):
         return False
-    if node.role == _SUSPECT and (in_article or not _wraps_article(node)):
+    if node.role == _SUSPECT and (within == ARTICLE or not _wraps_article(node)):
         return False
-    inside = in_article or node.role == ARTICLE
-    node.children = [child for child in node.children if child.text or _prune(child, inside)]
+    if node.role in (ARTICLE, MAIN) and within != ARTICLE:
+        within = node.role
+    node.children = [child for child in node.children if child.text or _prune(child, within)]
     return bool(node.children)
 
 

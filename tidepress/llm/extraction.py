@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepress.llm.batches import text_slices
-from tidepress.llm.dom import ARTICLE, MAIN, PROSE, Node, parse
+from tidepress.llm.dom import ARTICLE, LAYOUT_BOXES, MAIN, PROSE, Node, parse
 from tidepress.llm.frames import blocks_for, measured
 from tidepress.llm.tree_matching import Wrapper
 from tidepress.llm.urls import url_host
@@ -24,6 +24,7 @@ _GROUP_CHARACTERS = 1 << 24
 _RESULT_CHARACTERS = 1 << 22
 # A paragraph among varying ones is template if this many pages, and this share of them, have it.
 _CONSTANT_PAGES, _CONSTANT_SHARE = 5, 0.9
+_SIGNATURE_CHARACTERS = 40
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
@@ -96,6 +97,7 @@ def main_texts(pages: list[str]) -> list[str]:
     parsed, wrapper = [parse(html) for html in pages], Wrapper()
     for _, tree in parsed:
         wrapper.align(tree)
+    _drop_discussions([tree for _, tree in parsed])
     witnesses = _without_copies(parsed)
     for tree in witnesses:
         held = {(leaf.slot, leaf.text) for leaf in tree.texts()}
@@ -108,6 +110,34 @@ def main_texts(pages: list[str]) -> list[str]:
     return [" ".join(leaf.text for leaf in _content(_article(tree))) for _, tree in parsed]
 
 
+def _drop_discussions(trees: list[Node]) -> None:
+    """Remove readers' comments: a box after the article in which signed entries repeat."""
+
+    def entries(box: Node) -> list[Node]:
+        return [child for child in box.children if child.tag == "div" and _is_signed(child)]
+
+    boxes = [(node, entries(node)) for tree in trees for node in tree.walk() if node.children]
+    lists = {
+        box.slot
+        for box, signed in boxes
+        if len(signed) > 1 and not any(child.tag in ("p", "h1") for child in box.children)
+    }
+    for tree in trees if lists else ():
+        has_begun = False
+        for node in tree.walk():
+            if has_begun and node.slot in lists and not _has_headline(node):
+                node.children = []
+            has_begun |= node.tag == "p"
+
+
+def _is_signed(entry: Node) -> bool:
+    """Whether a box starts with a name or date that is no heading, and goes on with more text."""
+    if len(entry.children) < 2 or entry.children[0].tag.startswith("h"):
+        return False
+    first, *others = (len(leaf.text) for leaf in entry.texts())
+    return first <= _SIGNATURE_CHARACTERS and max(others) > 2 * first
+
+
 def _without_copies(parsed: list[tuple[str, Node]]) -> list[Node]:
     """The pages that don't share their title and most of their text with an earlier one."""
     kept, earlier = [], {}
@@ -146,7 +176,7 @@ def _article(tree: Node) -> list[Node]:
                 return [leaf for node in marked if node.slot is best.slot for leaf in node.texts()]
             tree, nodes = best, list(best.walk())
 
-    body = [leaf for node in _body(tree) for leaf in node.texts()]
+    body = [leaf for node in _body(tree, is_page=tree.role != MAIN) for leaf in node.texts()]
     if not body:
         return []
     start, stop = nodes.index(body[0]), nodes.index(body[-1]) + 1
@@ -157,12 +187,14 @@ def _article(tree: Node) -> list[Node]:
     return [node for node in nodes[start:stop] if node.text and node not in links]
 
 
-def _body(node: Node) -> list[Node]:
+def _body(node: Node, is_page: bool = False) -> list[Node]:
     """Descend to where the varying text stops being held by one container."""
+    # Boxes without a name lay out a page, but next to the headline they are its paragraphs.
+    is_titled = not is_page and any(c.tag == "h1" and c.slot.varying for c in node.children)
     kinds: dict[object, list[Node]] = {}
     for child in node.children:
-        is_nameless = child.label in ("div", "td", "tr", "table")
-        kinds.setdefault(child.slot if is_nameless else child.label, []).append(child)
+        is_layout = child.label in LAYOUT_BOXES and not is_titled
+        kinds.setdefault(child.slot if is_layout else child.label, []).append(child)
     heaviest = max(kinds.values(), key=_weight, default=[])
     if 3 * _weight(heaviest) <= node.slot.varying:
         return [node]
@@ -170,7 +202,7 @@ def _body(node: Node) -> list[Node]:
     if 10 * _weight([child for child in prose if child.tag != "h1"]) < node.slot.varying:
         return _body(heaviest[0]) if len(heaviest) == 1 else heaviest
     chosen = {*heaviest, *prose}
-    return [child for child in node.children if child in chosen or child.tag == "table"]
+    return [child for child in node.children if child in chosen or not is_page]
 
 
 def _has_headline(node: Node) -> bool:

@@ -9,10 +9,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
-from tidepress.llm.dom import Node
+from tidepress.llm.dom import LAYOUT_BOXES, Node
 
 # So many nameless containers of equal shape are told apart by position; further ones are a list.
-_LAYOUT_BOXES = 8
+_MOST_BOXES = 8
 
 
 @dataclass(eq=False)
@@ -53,8 +53,8 @@ class Wrapper:
         entries, seen, positions[node] = {}, {}, []
         for child in node.children:
             shape, turn = self._shape(child, positions), 0
-            if child.label in ("div", "td", "tr", "table"):
-                turn = seen[shape] = min(seen.get(shape, 0) + 1, _LAYOUT_BOXES)
+            if child.label in LAYOUT_BOXES:
+                turn = seen[shape] = min(seen.get(shape, 0) + 1, _MOST_BOXES)
             positions[node].append(entries.setdefault((shape, turn), len(entries)))
         described = node.label, tuple(shape for shape, _ in entries)
         if described not in self._numbers:

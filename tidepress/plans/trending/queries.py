@@ -18,7 +18,7 @@ from tidepress.plans.trending import (
     questions,
 )
 from tidepress.plans.trending.contest import Contest
-from tidepress.session import materialize, session_table
+from tidepress.session import cached, materialize, session_table
 from tidepress.sources.database import Database
 from tidepress.sources.tables import read_table, spread
 
@@ -32,7 +32,8 @@ def list_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_trending_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that pass the strict checks, typed; the others are quarantined."""
-    return jobs.land_typed(_database(spark), _raw_records(spark, data_dir))
+    with cached(_raw_records(spark, data_dir)) as raw:
+        return jobs.land_typed(_database(spark), raw)
 
 
 def rejected_trending_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def rejected_trending_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart table of the delivered records, with category titles and row ids."""
     db = _database(spark)
-    typed = jobs.land_typed(db, _raw_records(spark, data_dir))
+    with cached(_raw_records(spark, data_dir)) as raw:
+        typed = jobs.land_typed(db, raw)
     return jobs.build_final(db, typed, _categories(spark, data_dir))
 
 

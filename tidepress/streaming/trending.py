@@ -11,7 +11,7 @@ from tidepress.operators.ranking import first_per_group
 from tidepress.plans.trending import chart, landing
 from tidepress.plans.trending.categories import title_lookup
 from tidepress.plans.trending.contest import COUNTRY_DAY, Contest
-from tidepress.session import side_by_side
+from tidepress.session import cached, side_by_side
 from tidepress.sources.tables import CHART_SCHEMA, spread
 from tidepress.streaming.job import StreamJob
 
@@ -33,13 +33,13 @@ class _DeliveryJob(StreamJob):
         self._titles = title_lookup(categories)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        raw = landing.split_chart_lines(spread(batch), "line_id")
-        accepted = chart.with_titles(landing.typed_records(raw), self._titles, "line_id")
-        side_by_side(
-            self.spark,
-            lambda: self._accept(accepted, batch_id),
-            lambda: self.quarantine.add(landing.rejected_records(raw), batch_id),
-        )
+        with cached(landing.split_chart_lines(spread(batch), "line_id")) as raw:
+            accepted = chart.with_titles(landing.typed_records(raw), self._titles, "line_id")
+            side_by_side(
+                self.spark,
+                lambda: self._accept(accepted, batch_id),
+                lambda: self.quarantine.add(landing.rejected_records(raw), batch_id),
+            )
 
     @abstractmethod
     def _accept(self, rows: DataFrame, batch_id: int) -> None:

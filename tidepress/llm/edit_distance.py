@@ -25,31 +25,61 @@ def within_edits(left: Column, right: Column, edits: int) -> Column:
     return F.when(is_close, let(_middles(left, right), compare)).otherwise(False)
 
 
-def _middles(left: Column, right: Column) -> Column:
-    """Both texts as lists of characters, without the beginning and the end that they share."""
+def shared_prefix(left: Column, right: Column) -> Column:
+    """The number of code points with which both texts begin."""
+    return _agreement(F.left, left, right, F.least(F.length(left), F.length(right)))
+
+
+def departures(text: Column, pivot: Column, edits: int) -> Column:
+    """The places in `pivot` at which `text` leaves it, after mending up to `edits` departures.
+
+    Two texts within `edits` edits have such a place in common, whatever the pivot. If one leaves
+    it first, that is where the two first differ, and mending it there brings them an edit closer.
+    """
+
+    def advanced(ours: Column, theirs: Column) -> Column:
+        agreed = shared_prefix(F.substr(text, ours + 1), F.substr(pivot, theirs + 1))
+        return let(agreed, lambda length: F.array(ours + length, theirs + length))
+
+    def mended(at: Column) -> Column:
+        steps = F.lit([[0, 0], [1, 1], [1, 0], [0, 1]])
+        return F.transform(steps, lambda step: advanced(at[0] + step[0], at[1] + step[1]))
+
+    reached = F.aggregate(
+        F.array_repeat(F.lit(0), edits),
+        F.array(advanced(F.lit(0), F.lit(0))).cast("array<array<int>>"),
+        lambda places, _: F.array_distinct(F.flatten(F.transform(places, mended))),
+    )
+    return F.array_distinct(F.transform(reached, lambda at: at[1]))
+
 
-    def shared(take, most: Column) -> Column:
-        """The greatest length up to `most` at which `take` agrees, by binary search."""
+def _agreement(take, left: Column, right: Column, limit: Column) -> Column:
+    """The greatest length up to `limit` at which `take` of both agrees, by binary search."""
 
+    def search(given: Column) -> Column:
         def longer(found: Column, bit: Column) -> Column:
             tried = found + F.call_function("shiftleft", F.lit(1), bit)
-            agrees = (tried <= most) & (take(left, tried) == take(right, tried))
-            return F.when(agrees, tried).otherwise(found)
+            agrees = take(given["left"], tried) == take(given["right"], tried)
+            return F.when((tried <= given["limit"]) & agrees, tried).otherwise(found)
 
-        bits = F.sequence(F.ceil(F.log2(most + 1)).cast("int"), F.lit(0), F.lit(-1))
+        bits = F.sequence(F.floor(F.log2(given["limit"] + 1)).cast("int"), F.lit(0), F.lit(-1))
         return F.aggregate(bits, F.lit(0), longer)
 
+    return let(F.struct(left.alias("left"), right.alias("right"), limit.alias("limit")), search)
+
+
+def _middles(left: Column, right: Column) -> Column:
+    """Both texts as lists of characters, without the beginning and the end that they share."""
+
     def cut(prefix: Column, suffix: Column) -> Column:
         middles = [F.substr(t, prefix + 1, F.length(t) - prefix - suffix) for t in (left, right)]
         return F.array(*(F.array_remove(F.split(middle, ""), "") for middle in middles))
 
-    return let(
-        F.least(F.length(left), F.length(right)),
-        lambda most: let(
-            shared(F.left, most),
-            lambda prefix: let(shared(F.right, most - prefix), lambda suffix: cut(prefix, suffix)),
-        ),
-    )
+    def without(prefix: Column) -> Column:
+        rest = F.least(F.length(left), F.length(right)) - prefix
+        return let(_agreement(F.right, left, right, rest), lambda suffix: cut(prefix, suffix))
+
+    return let(shared_prefix(left, right), without)
 
 
 def _banded_distance(rows: Column, columns: Column, edits: int) -> Column:

@@ -14,16 +14,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepress.llm.edit_distance import within_edits
-from tidepress.llm.frames import fingerprint, packed, unpacked
+from tidepress.llm.edit_distance import departures, shared_prefix, within_edits
+from tidepress.llm.frames import fingerprint, let, packed, unpacked
 from tidepress.operators.joins import Lookup
-from tidepress.operators.ranking import first_per_group
+from tidepress.operators.ranking import first_per_group, top_n_per_group
 from tidepress.operators.skew import SALT, salt_hot_keys
 from tidepress.session import materialize
 
 _DOCUMENT = ("doc_id", "doc_hash")
 # A bucket with more lines is divided further before its lines are paired.
 _CROWDED = 8
+_PIVOT_SAMPLE = 16
 
 
 def dedup_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -107,7 +108,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
     earlier_texts = Lookup(texts.selectExpr("line AS earlier", "text AS earlier_text"), "earlier")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = earlier_texts.join(_salted_join(pairs.distinct(), texts, "line"), "inner")
+        both = earlier_texts.join(pairs.distinct().join(texts, "line"), "inner")
         is_near = within_edits(F.col("text"), F.col("earlier_text"), edits)
         return both.groupBy("line").agg(F.bool_or(is_near).alias("near")).where("near").drop("near")
 
@@ -151,25 +152,39 @@ def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def _divided(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """The members, with each crowded bucket replaced by finer ones that lose no close pair.
 
-    Deal the alphabet into `2k + 1` classes. An edit touches at most two of them, so two lines
-    within `k` edits read the same in the characters of at least one class.
+    Variants of one line are told apart by where they leave a typical line of their bucket. Lines
+    that fill one slot of a template are told apart by their characters: deal the alphabet into
+    `2k + 1` classes, and `k` edits leave the reading of at least one class as it is.
     """
     classes = 2 * edits + 1
 
-    def reading(number: int) -> Column:
-        characters = F.filter("points", lambda point: point % classes == number)
-        return F.xxhash64(F.lit(number), characters)
+    def readings(points: Column) -> Column:
+        def reading(number: int) -> Column:
+            return F.xxhash64(F.lit(number), F.filter(points, lambda at: at % classes == number))
 
-    crowded = members.where(F.col("size") > _CROWDED)
-    readings = (
-        texts.join(crowded, "line", "left_semi")
-        .select("line", F.transform(F.split("text", ""), F.ascii).alias("points"))
-        .select("line", F.array(*map(reading, range(classes))).alias("readings"))
+        return F.array(*map(reading, range(classes)))
+
+    def typicality(text: Column) -> Column:
+        agreed = F.aggregate("sample", F.lit(0.0), lambda n, other: n + shared_prefix(text, other))
+        return F.struct(agreed, text.alias("text"))
+
+    crowded = materialize(
+        members.where(F.col("size") > _CROWDED).join(texts["line", "text"], "line")
+    )
+    pivots = (
+        top_n_per_group(crowded, ["key"], [F.xxhash64("text")], _PIVOT_SAMPLE)
+        .groupBy("key")
+        .agg(F.collect_list("text").alias("sample"))
+        .select("key", F.array_max(F.transform("sample", typicality))["text"].alias("pivot"))
     )
+    points = F.transform(F.split("text", ""), F.ascii)
     finer = (
-        crowded.join(readings, "line")
-        .withColumn("reading", F.explode_outer("readings"))
-        .withColumn("key", F.xxhash64("key", "reading"))
+        Lookup(pivots, "key")
+        .join(crowded, "inner")
+        .withColumn("departures", departures(F.col("text"), F.col("pivot"), edits))
+        .withColumn("reading", F.explode_outer(let(points, readings)))
+        .withColumn("departure", F.explode_outer("departures"))
+        .withColumn("key", F.xxhash64("key", "reading", "departure"))
     )
     parts = (members.where(F.col("size") <= _CROWDED), finer)
     return reduce(DataFrame.union, (p.select("key", "line", "place", "is_indexed") for p in parts))

@@ -11,7 +11,7 @@ from tidepress.llm import batches as arrays
 from tidepress.llm.frames import blocks_for
 
 _ASCII_SPACES = arrays.folding(b" \t\n\v\f\r")
-_BUCKET_POSTINGS = 1 << 21
+_BUCKET_POSTINGS = 3 << 20
 _POSTED_BYTES = 1 << 23
 # The sample that finds common shingles has at least this many of them, or this share of all.
 _SAMPLE_POSTINGS, _SAMPLE_SHARE = 1 << 20, 1e-4
@@ -161,7 +161,7 @@ def _postings(keys, shingles, sizes, common: np.ndarray, buckets: int) -> pa.Rec
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted keys, and each posting's place among them and code. Copies of a text count once."""
+    """The sorted keys, and each posting's place among them and code. Copies count once."""
     keys, sizes, codes = (
         rows[name].combine_chunks().flatten().to_numpy() for name in ("keys", "sizes", "codes")
     )

@@ -73,6 +73,14 @@ def test_components_and_links_equal_comparing_all_pairs(spark, width, percent, p
     assert_same_rows(rows(join.links()), between)
 
 
+def test_postings_that_go_by_way_of_relays_give_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr("tidepress.llm.shingles._MOST_TARGETS", 3)
+    sets = [shingles(text, 5) for text in families() * 2]
+    least = plain_components(range(len(sets)), plain_links(sets, 75))
+    found = JaccardJoin(documents(spark, families() * 2)).components()
+    assert dict(rows(found["doc_id", "component_id"])) == least
+
+
 def test_one_row_of_each_component_stays(spark):
     long, short = prose(1, 100_000), prose(2, 50)
     staying = [(1, long), (2, short), (2, prose(3, 9)), (None, "alone"), (4, None), (4, None)]

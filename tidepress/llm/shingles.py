@@ -1,6 +1,6 @@
 """Word shingles, and the inverted lists of a whole corpus summed up per text."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from tidepress.llm.frames import blocks_for
 _ASCII_SPACES = arrays.folding(b" \t\n\v\f\r")
 _BUCKET_POSTINGS = 3 << 20
 _POSTED_BYTES = 1 << 23
+_MOST_TARGETS = 4_096
+_PACKED = "target int, keys array<bigint>, sizes array<int>, codes array<{}>"
 # The sample that finds common shingles has at least this many of them, or this share of all.
 _SAMPLE_POSTINGS, _SAMPLE_SHARE = 1 << 20, 1e-4
 _COMMON_IN_SAMPLE, _MOST_COMMON = 4, 1 << 20
@@ -59,15 +61,17 @@ def shared_shingles(texts: DataFrame, width: int, postings: int) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * blocks_for(postings, partitions * _BUCKET_POSTINGS)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.text_slices(batch["text"], _POSTED_BYTES, len(batch)):
-                keys, distinct = np.unique(batch["key"][part].to_numpy(), return_index=True)
-                sets = shingle_sets(batch["text"][part].take(distinct), width)
-                yield _postings(keys, *sets, common.value[0], buckets)
+    def post(keys: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.Table:
+        addressed = _addressed(keys, owners, shingles.view(np.uint64), common.value[0], buckets)
+        return _packed(keys, owners, *addressed)
+
+    def relay(keys: np.ndarray, owners: np.ndarray, shingles: np.ndarray) -> pa.Table:
+        bucket = _addressed(keys, owners, shingles, common.value[0], buckets)[0] % buckets
+        targets = bucket % _MOST_TARGETS * relays + int(keys[0] % relays)
+        return _packed(keys, owners, targets, shingles.view(np.int64))
 
     def sum_up(bucket: pa.Table) -> pa.Table:
-        is_common = bucket["is_common"].to_numpy()
+        is_common = bucket["target"].to_numpy() >= buckets
         keys, owners, places = _unpacked(bucket.filter(is_common))
         _, lengths, leaders = common.value
         return pa.concat_tables(
@@ -77,9 +81,16 @@ def shared_shingles(texts: DataFrame, width: int, postings: int) -> DataFrame:
             ]
         )
 
-    schema = "bucket int, is_common boolean, keys array<bigint>, sizes array<int>, codes array<int>"
+    # Dealt to very many buckets at once, postings would travel one to a row. So they then go by
+    # way of relays, each of which serves only some of the buckets.
+    relays = blocks_for(buckets, _MOST_TARGETS)
+    if relays == 1:
+        posted = _sent(texts, width, post, "int")
+    else:
+        relayed = _sent(texts, width, relay, "bigint").groupBy("target")
+        posted = relayed.applyInArrow(lambda rows: post(*_unpacked(rows)), _PACKED.format("int"))
     return (
-        texts.mapInArrow(post, schema)
+        posted.withColumn("bucket", F.col("target") % buckets)
         .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(sum_up, "key bigint, length bigint, leader bigint, weight bigint")
@@ -132,27 +143,44 @@ def _common_shingles(texts: DataFrame, width: int, postings: int) -> tuple[np.nd
     return shingles.view(np.uint64)[order], lengths[order] + postings, leaders[order]
 
 
-def _postings(keys, shingles, sizes, common: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Per bucket, the texts with shingles in it, how many each has, and their 32-bit codes.
+def _sent(texts: DataFrame, width: int, pack: Callable[..., pa.Table], code: str) -> DataFrame:
+    """What `pack` makes of the keys, owners and shingles of each run of texts."""
 
-    A common shingle goes to a bucket chosen by its text, and its code is its place in `common`.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.text_slices(batch["text"], _POSTED_BYTES, len(batch)):
+                keys, distinct = np.unique(batch["key"][part].to_numpy(), return_index=True)
+                shingles, sizes = shingle_sets(batch["text"][part].take(distinct), width)
+                owners = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+                yield from pack(keys, owners, shingles).to_batches()
+
+    return texts.mapInArrow(send, _PACKED.format(code))
+
+
+def _addressed(keys, owners, shingles, common: np.ndarray, buckets: int) -> tuple:
+    """The target bucket and the 32-bit code of each posting.
+
+    A common shingle goes to a bucket chosen by its text, under a target beyond the others, and its
+    code is its place in `common`.
     """
-    owners = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
     codes = shingles.astype(np.int32)
     targets = ((shingles >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     if len(common):
         places = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         known = np.flatnonzero(common[places] == shingles)
         codes[known], targets[known] = places[known], buckets + keys[owners[known]] % buckets
-    order = np.argsort(targets.astype(np.min_scalar_type(2 * buckets)), kind="stable")
+    return targets, codes
+
+
+def _packed(keys, owners: np.ndarray, targets: np.ndarray, codes: np.ndarray) -> pa.Table:
+    """A row per target: the texts that have postings for it, how many each has, and their codes."""
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     targets, owners = targets[order], owners[order]
     starts, lengths = arrays.runs(targets.astype(np.int64) << 32 | owners)
     rows, texts_per_row = arrays.runs(targets[starts])
-    is_common, bucket = np.divmod(targets[starts[rows]], np.int32(buckets))
-    return pa.record_batch(
+    return pa.table(
         {
-            "bucket": bucket,
-            "is_common": is_common.astype(bool),
+            "target": targets[starts[rows]],
             "keys": _lists(keys[owners[starts]], arrays.offsets_of(texts_per_row)),
             "sizes": _lists(lengths.astype(np.int32), arrays.offsets_of(texts_per_row)),
             "codes": _lists(codes[order], np.append(starts[rows], len(order))),

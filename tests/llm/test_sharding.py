@@ -83,3 +83,8 @@ def test_the_query_digests_every_document(spark, sample_dir):
     expected = [(n, len(text) + 16, zlib.crc32(text), "rows") for n, text in texts.items()]
     assert_same_rows([row[:4] for row in found], expected)
     assert_even_and_gapless([row[4:6] for row in found], 40)
+
+
+def test_a_null_text_has_the_digest_of_an_empty_one(spark, tmp_path):
+    documents(spark, [None, ""]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(document_shards(spark, str(tmp_path))["size", "text_crc32"]) == [(16, 0)] * 2

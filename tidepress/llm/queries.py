@@ -42,11 +42,14 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 40 shuffled shards of equal row counts, and its text's digest."""
+    """Each document's place in 40 shuffled shards of equal row counts, and its text's digest.
+
+    A null text has no bytes, and so the size and the checksum of an empty one.
+    """
     return shuffle_into_shards(table(spark, data_dir, "documents")["doc_id", "text"], 40).select(
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("bigint") + 16).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -30,6 +30,7 @@ _ANSWER_WORDS = 3
 _FEWEST_REWORDED = 8
 _MOST_COLUMNS, _CORPUS_COLUMNS = 1 << 16, 1 << 12
 _CORPUS_WEIGHT = 0.25
+_RANK_PER_PASSAGE, _MOST_RANK = 0.64, 512
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,10 @@ class Settings:
     have. It is a leak if `min_share` of the passage's words stand there in order, or
     `min_share_with_answer` and the answer too.
 
-    The latent space has `rank` dimensions. It is fitted on all of the benchmark and on a sample
-    of at most `fit_documents` documents; word frequencies and the search cover all documents.
-    The benchmark is indexed and broadcast in blocks of about `block_bytes`.
+    The benchmark is indexed, broadcast and searched in blocks of about `block_bytes`. A block's
+    latent space has at least `rank` dimensions, and more if it has many passages to tell apart.
+    It is fitted on the block and on a sample of at most `fit_documents` documents; word
+    frequencies and the search cover all documents.
     """
 
     min_cosine: float = 0.45
@@ -50,7 +52,7 @@ class Settings:
     min_share_with_answer: float = 0.5
     rank: int = 128
     fit_documents: int = 1_000
-    block_bytes: int = 1 << 21
+    block_bytes: int = 1 << 16
     seed: int = 0
 
 
@@ -144,7 +146,8 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     texts = items.select("text", F.lit(1.0).alias("weight")).coalesce(1)
     texts = materialize(texts.union(background.withColumn("weight", F.col("weight") * scale)))
     weighting = latent.Weighting(idf, column)
-    vectors = latent.fit_latent_space(texts, weighting, settings.rank, settings.seed)
+    rank = max(settings.rank, min(int(_RANK_PER_PASSAGE * len(item_of)), _MOST_RANK))
+    vectors = latent.fit_latent_space(texts, weighting, rank, settings.seed)
 
     # Scaled so that a window that is part of the passage, or holds it, scores about one.
     targets = latent.sparse_product(passage, column[term], values, vectors, len(item_of))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepress.llm.edit_distance import departures, shared_prefix, within_edits
-from tidepress.llm.frames import fingerprint, let, packed, unpacked
+from tidepress.llm.frames import ROW, fingerprint, let, packed, unpacked
 from tidepress.operators.joins import Lookup
 from tidepress.operators.ranking import first_per_group, top_n_per_group
 from tidepress.operators.skew import SALT, salt_hot_keys
@@ -46,7 +46,7 @@ def dedup_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFr
         doc_id=F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)),
         doc_hash=F.xxhash64("text"),
         lines=F.split("text", "\n"),
-    )
+    ).withColumn(ROW, F.col(ROW).withField("text", F.lit("")))
     firsts = materialize(_first_occurrences(keyed, edits, min_length))
     if edits:
         firsts = firsts.join(_near_repeats(keyed, firsts, edits), "line", "left_anti")

@@ -186,6 +186,7 @@ def test_a_feed_survives_a_repeated_key_and_a_very_long_field(spark, extra):
     listed = '[{"title": null, "url": "u", "source": {"name": "é"}}, 3, {"source": null}]'
     plain_answer = '{"articles": %s}' % listed
     answer = '{%s, "articles": %s}' % (extra.replace("LONG", "x" * 21_000_000), listed)
+    # The answers after the second are deliberately broken for the test.
     payloads = [plain_answer, answer, answer[:-1], answer.replace("3", "NaN"), "", None]
     batches = local_table(spark, "batch_id int, payload string", enumerate(payloads))
     found = rows(parse_feed(batches))
@@ -206,5 +207,6 @@ def test_a_feed_survives_a_repeated_key_and_a_very_long_field(spark, extra):
     ],
 )
 def test_the_encoding_of_a_body_is_found_from_its_bytes(body, encoding, ending):
+    # The bodies, undecodable bytes included, are made up for the test.
     found, text = decode_body(body)
     assert found == encoding and text.endswith(ending) and not text.startswith("\ufeff")

@@ -101,6 +101,7 @@ def records_in_pieces(data, size):
 
 
 def test_a_stray_quote_affects_only_its_own_line():
+    # The quoting is deliberately broken for the test.
     lines = [b'a,"never closed', b"b,plain", b'c,"quoted"', b'd,5" disk,"two\nlines"', b'e,"open']
     assert records_in_pieces(b"\n".join([*lines, b"f"]), 1000) == [*lines, b"f"]
 

@@ -133,6 +133,7 @@ def test_the_ranking_is_the_base_with_ranks_and_stays_available(spark, data_dir)
 def test_categories_survive_a_repeated_key_and_a_very_long_field(spark, extra):
     extra = extra.replace("LONG", "x" * 21_000_000)
     entry = '{%s, "id": 19.5, "snippet": {"title": "Gaming"}}' % extra
+    # The last document is deliberately cut off for the test.
     texts = ['{"items": [%s, 7]}' % entry, '{"only": %s}' % entry, '{"items": [%s' % entry]
     files = [(f"{n}_category_id.json", text) for n, text in enumerate(texts)]
     documents = local_table(spark, "file_path string, json_text string", files)
@@ -142,6 +143,7 @@ def test_categories_survive_a_repeated_key_and_a_very_long_field(spark, extra):
 
 def test_ingest_accounts_for_every_record_after_a_stray_quote(db, tmp_path):
     records = [record(n, 20, "2024-01-02", 1, '"a, b"' if n % 9 else "t") for n in range(1002)]
+    # The quoting of this record is deliberately broken for the test.
     records[1] = record(1, 20, "2024-01-02", 1, title='"never closed')
     late = write_files(tmp_path / "in", {"_late/US_trending_data.csv": chart_file(*records)})
     videos = rows(jobs.ingest(db, late).select("video_id"))

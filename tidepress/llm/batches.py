@@ -37,6 +37,8 @@ def slices(bounds: np.ndarray, size: int, most_rows: int = 4_096) -> Iterator[sl
 
 def text_slices(texts: pa.Array, size: int = 1 << 19, most_rows: int = 4_096) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes, which bounds the memory of working on them."""
+    # A worker lives on from task to task, and Arrow would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
     return slices(utf8(texts)[1], size, most_rows)
 
 

@@ -12,6 +12,8 @@ from tidepress.session import materialize
 
 ROW = "row"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def packed(df: DataFrame, **derived: Column) -> DataFrame:
     """Each row as the struct `ROW`, beside `derived`, so that no working column can clash."""
@@ -63,6 +65,15 @@ def measured(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]
     return stored, {name: seen.get.get(name) or 0 for name in ("rows", *totals)}
 
 
+def limit_batch_bytes(spark: SparkSession, most: int = 8_000_000) -> None:
+    """Have the session send texts to Python in small batches, unless it names a size itself.
+
+    A batch and what is made of it are held both by the executor and by its Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(most))
+
+
 def blocks_for(amount: int, per_block: int) -> int:
     """The number of blocks, at least one, that holds `amount` with `per_block` in each."""
     return max(1, -(-amount // per_block))

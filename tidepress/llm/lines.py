@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepress.llm.edit_distance import departures, shared_prefix, within_edits
 from tidepress.llm.frames import ROW, fingerprint, let, packed, unpacked
 from tidepress.operators.joins import Lookup
-from tidepress.operators.ranking import first_per_group, top_n_per_group
+from tidepress.operators.ranking import first_per_group
 from tidepress.operators.skew import SALT, salt_hot_keys
 from tidepress.session import materialize
 
@@ -172,19 +172,22 @@ def _divided(members: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
         members.where(F.col("size") > _CROWDED).join(texts["line", "text"], "line")
     )
     pivots = (
-        top_n_per_group(crowded, ["key"], [F.xxhash64("text")], _PIVOT_SAMPLE)
+        crowded.where(F.pmod(F.xxhash64("text"), "size") < _PIVOT_SAMPLE)
         .groupBy("key")
         .agg(F.collect_list("text").alias("sample"))
         .select("key", F.array_max(F.transform("sample", typicality))["text"].alias("pivot"))
     )
+    places = departures(F.col("text"), F.coalesce("pivot", F.lit("")), edits)
+    # A line's places mostly lie side by side, so one stretch of the pivot stands for them all.
+    stretches = F.array_distinct(F.transform(places, lambda at: F.floor(at / (4 * edits))))
     points = F.transform(F.split("text", ""), F.ascii)
     finer = (
         Lookup(pivots, "key")
-        .join(crowded, "inner")
-        .withColumn("departures", departures(F.col("text"), F.col("pivot"), edits))
+        .join(crowded)
+        .withColumn("stretches", stretches)
         .withColumn("reading", F.explode_outer(let(points, readings)))
-        .withColumn("departure", F.explode_outer("departures"))
-        .withColumn("key", F.xxhash64("key", "reading", "departure"))
+        .withColumn("stretch", F.explode_outer("stretches"))
+        .withColumn("key", F.xxhash64("key", "reading", "stretch"))
     )
     parts = (members.where(F.col("size") <= _CROWDED), finer)
     return reduce(DataFrame.union, (p.select("key", "line", "place", "is_indexed") for p in parts))

@@ -156,10 +156,8 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     targets *= (np.sqrt(np.maximum(ratio, 1 / ratio)) / retained)[:, None]
 
     ids, stated = table["item_id"].to_pylist(), latent.words_of(table["answer"].combine_chunks())
-    answers = [
-        (answer if len(answer) else whole[-_ANSWER_WORDS:]).tobytes()
-        for answer, whole in zip(np.split(stated[0], stated[1][1:]), np.split(hashes, item_bounds[1:]))
-    ]
+    pairs = zip(np.split(stated.hashes, stated.bounds[1:]), np.split(hashes, item_bounds[1:]))
+    answers = [(own if len(own) else whole[-_ANSWER_WORDS:]).tobytes() for own, whole in pairs]
     passages = [
         (ids[item], words.tolist(), answers[item])
         for item, words in zip(item_of, np.split(hashes, bounds[1:]))
@@ -188,12 +186,14 @@ def _candidates(words: arrays.Words, index: _Index, min_cosine: float) -> Iterat
     # Each text fills whole steps, and one empty step after it keeps windows within their text.
     steps = arrays.offsets_of(-(-counts // _STEP_WORDS) + 1)
     places, terms = arrays.ranges(steps[:-1] * _STEP_WORDS, counts), latent.terms_of(words.hashes)
-    columns, weights = (np.zeros((steps[-1], _STEP_WORDS), kind) for kind in (np.intp, np.float32))
-    columns.ravel()[places], weights.ravel()[places] = index.column[terms], index.idf[terms]
-    # Counting a repeated word as two different ones can only raise the cosine.
-    squares = np.einsum("ij,ij->i", weights, weights)
-    norms = np.sqrt(squares[:-1] + squares[1:])
-    norms[squares[:-1] == 0] = np.inf
+
+    def in_steps(values: np.ndarray) -> np.ndarray:
+        laid_out = np.zeros((steps[-1], _STEP_WORDS), values.dtype)
+        laid_out.ravel()[places] = values
+        return laid_out
+
+    columns, weights = in_steps(index.column[terms]), in_steps(index.idf[terms])
+    norms = _window_norms(in_steps(terms.astype(np.int32)), weights)
 
     at_once = max(1, min(_WINDOWS_AT_ONCE, _SCORES_AT_ONCE // len(index.passages)))
     for first in range(0, len(norms), at_once):
@@ -208,6 +208,19 @@ def _candidates(words: arrays.Words, index: _Index, min_cosine: float) -> Iterat
         yield from zip(text.tolist(), start.tolist(), passage.tolist(), cosines.tolist())
 
 
+def _window_norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of the TF-IDF vector of each two steps; infinite if the first has no words."""
+    within, across = np.einsum("ij,ij->i", weights, weights), np.zeros(len(terms), np.float32)
+    terms, weights = terms.ravel(), weights.ravel()
+    for distance in range(1, 2 * _STEP_WORDS):
+        first = np.flatnonzero(terms[:-distance] == terms[distance:])
+        step, gain = first // _STEP_WORDS, 2 * weights[first] * weights[first + distance]
+        apart = (first + distance) // _STEP_WORDS - step
+        for steps_apart, squares in enumerate((within, across)):
+            np.add.at(squares, step[apart == steps_apart], gain[apart == steps_apart])
+    return np.where(within[:-1] > 0, np.sqrt(within[:-1] + within[1:] + across[:-1]), np.inf)
+
+
 def _leaks(words: arrays.Words, index: _Index, settings: Settings) -> list[list[tuple]]:
     """The verified leaks of each text."""
     # Windows within one passage length of each other share the region that is compared.

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidepress.llm import batches as arrays
 
@@ -48,11 +47,14 @@ def passages_of(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def tfidf_of(hashes: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Passage, term and value of the entries of the passages' TF-IDF vectors of length one."""
+    """Passage, term and value of the entries of the passages' TF-IDF vectors of length one.
+
+    Counts are damped by a logarithm, or else a passage's function words would outweigh the rest.
+    """
     passage = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     entries, counts = np.unique(passage << _TERM_BITS | terms_of(hashes), return_counts=True)
     passage, term = entries >> _TERM_BITS, entries & (_TERMS - 1)
-    values = counts * idf[term]
+    values = (1 + np.log(counts)) * idf[term]
     values /= np.sqrt(np.bincount(passage, values**2))[passage]
     return passage, term, values.astype(np.float32)
 

@@ -11,8 +11,10 @@ neighbours' characters gives these two pieces again, so every other transition i
 
 import os
 import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepress.llm.batches import offsets_of, ranges, slices, text_slices, utf8
+from tidepress.llm.batches import offsets_of, slices, text_slices, utf8
 
 SPACE_MARK = "▁"
 
@@ -28,6 +30,7 @@ SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 _TRIE_BYTES = 1 << 23
+_WORDS_AT_ONCE = 1 << 13
 _SLICE_SIZE = 1 << 18
 _MOST_REMEMBERED_PAIRS = 1 << 19
 
@@ -75,7 +78,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text="text", ids="ids") -> D
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, _TRIE_BYTES, len(texts))
-        return pa.concat_arrays([codec().encode(texts[part]) for part in parts])
+        return _joined(codec().encode(texts[part]) for part in parts)
 
     # Marked so that Spark does not encode again for each use of the column.
     return docs.withColumn(ids, encode_texts.asNondeterministic()(text))
@@ -93,11 +96,20 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids="ids", text="text") -> D
     @F.arrow_udf("string")
     def decode_lists(lists: pa.Array) -> pa.Array:
         parts = slices(lists.offsets.to_numpy(), _SLICE_SIZE)
-        return pa.concat_arrays([codec().decode(lists[part]) for part in parts])
+        return _joined(codec().decode(lists[part]) for part in parts)
 
     return docs.withColumn(text, decode_lists.asNondeterministic()(ids))
 
 
+def _joined(parts: Iterator[pa.Array]) -> pa.Array:
+    """The parts as one array. Arrow is told to give back the working memory of each."""
+    done = []
+    for part in parts:
+        done.append(part)
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(done)
+
+
 def _shared_codec(spark: SparkSession, vocabulary: Vocabulary):
     """A function that gives each Python worker one codec, which lasts as long as the broadcast."""
     shared = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
@@ -143,23 +155,12 @@ class _Codec:
         self._may_follow: dict[int, bool] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, bounds = utf8(pc.replace_substring(texts, SPACE_MARK, " "))
-        has_text = np.diff(bounds) > 0
-        if self._lead:
-            data, bounds = np.insert(data, bounds[:-1][has_text], 32), bounds + offsets_of(has_text)
-        is_space = data == 32
-        starts_word = np.append(is_space, True)
-        starts_word[1:-1] &= ~is_space[:-1]
-        starts_word[bounds] = True
-        cuts = np.flatnonzero(starts_word)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-
+        words, first_words = self._marked_words(texts)
         order = pc.sort_indices(words.dictionary).to_numpy()
-        encoded = self._walk_trie(words.dictionary.take(order).to_pylist())
-        in_text = encoded.take(np.argsort(order)).take(words.indices)
-        offsets = in_text.offsets.take(np.searchsorted(cuts, bounds))
+        parts = (order[at : at + _WORDS_AT_ONCE] for at in range(0, len(order), _WORDS_AT_ONCE))
+        in_order = chain.from_iterable(words.dictionary.take(part).to_pylist() for part in parts)
+        in_text = self._walk_trie(in_order).take(np.argsort(order)).take(words.indices)
+        offsets = in_text.offsets.take(first_words)
         return pa.ListArray.from_arrays(offsets, in_text.values, mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
@@ -175,14 +176,27 @@ class _Codec:
         ]
         return pa.array(texts, pa.string())
 
-    def _walk_trie(self, sorted_words: list[str]) -> pa.Array:
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, each with the spaces before it, and where each text's begin."""
+        data, bounds = utf8(pc.replace_substring(texts, SPACE_MARK, " "))
+        has_text = np.diff(bounds) > 0
+        if self._lead:
+            data, bounds = np.insert(data, bounds[:-1][has_text], 32), bounds + offsets_of(has_text)
+        starts_word = np.append(data == 32, True)
+        starts_word[1:-1] &= data[:-1] != 32
+        starts_word[bounds] = True
+        cuts = np.flatnonzero(starts_word)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _walk_trie(self, sorted_words: Iterable[str]) -> pa.Array:
         """The ids of each word. `path[n]` is the best way to spell its first `n` characters.
 
         An entry holds the length and id of the last piece (-1 for none), the score so far, and
         the longest ending of these characters that could still grow into a piece.
         """
         endings, step = self._endings, self._merge_step if self._is_bpe else self._unigram_step
-        path, previous, ids, offsets = [(0, -1, 0.0, "")], "", [], [0]
+        path, previous, ids, offsets = [(0, -1, 0.0, "")], "", array("i"), array("i", [0])
         for word in sorted_words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -196,10 +210,10 @@ class _Codec:
                 while tail not in endings:
                     tail = tail[1:]
                 path.append(step(path, endings[tail], tail))
-            ids += self._backtrack(word, path)
+            ids.fromlist(self._backtrack(word, path))
             offsets.append(len(ids))
             previous = word
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
     def _unigram_step(self, path: list[tuple], pieces: list[tuple], tail: str) -> tuple:
         best = None

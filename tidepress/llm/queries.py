@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepress.llm import pieces
 from tidepress.llm.decontamination import find_leaks
 from tidepress.llm.extraction import extract_main_text
-from tidepress.llm.frames import constant_table
+from tidepress.llm.frames import constant_table, limit_batch_bytes
 from tidepress.llm.jaccard import JaccardJoin
 from tidepress.llm.language import fit_language_model, identify_languages
 from tidepress.llm.licenses import NAMES, scan_licenses
@@ -127,6 +127,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
+    limit_batch_bytes(spark)
     vocabulary = default_vocabulary()
     encoded = pieces.encode(table(spark, data_dir, "documents"), vocabulary)
     return pieces.decode(encoded, vocabulary, text="decoded").select(

@@ -33,6 +33,14 @@ class Lookup:
         facts, rows = salt_hot_keys(facts, self.rows, self._keys)
         return facts.join(rows, [*self._keys, SALT], how).drop(SALT)
 
+    def fetch(self, facts: DataFrame) -> DataFrame:
+        """The inner join for wide facts of which few match; the keys' types must be equal.
+
+        Before a shuffle, a Bloom filter drops most of the others where they are read.
+        """
+        likely = facts if self.is_small else probably_among(facts, self.rows, *self._keys)
+        return self.join(likely, "inner")
+
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """`df`, computed and marked for broadcast if it fits. For joins that have no hot key."""
@@ -40,13 +48,13 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
-def probably_among(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The facts whose `key` is wanted, and a few others, found without shuffling the facts.
+def probably_among(facts: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The facts whose `keys` are wanted, and a few others, found without shuffling the facts.
 
     The wanted keys set bits in a Bloom filter of fixed size, which is broadcast. It lets through
     under 1% of the others for ten million keys, and more beyond that.
     """
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     bits = F.lit(0)
     for shift in (40, 48, 56):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tidepress.operators.frequencies import frequent_values
 from tidepress.session import local_table, rows_per_task
@@ -19,7 +20,7 @@ _MOST_PIECES = 4_096
 
 def key_hash(keys: Sequence[str]) -> Column:
     """The number by which `hot_keys` names a row's key. Null keys have one too."""
-    return F.xxhash64(*keys)
+    return F.xxhash64(*keys or [F.lit(0)])
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -57,9 +58,15 @@ def salt_hot_keys(
     # Equal keys hash alike only if their types are equal.
     partners = partners.withColumns({k: F.col(k).cast(facts.schema[k].dataType) for k in keys})
     # Unlike a random number, a hash sends a row to the same piece when its task is run again.
-    own_piece = F.pmod(F.hash(*facts.columns), F.col(PIECES))
+    own_piece = F.pmod(F.hash(*map(_hashable, facts.schema)), F.col(PIECES))
     every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
     return (
         with_pieces(facts, keys, hot).select(*facts.columns, own_piece.alias(SALT)),
         with_pieces(partners, keys, hot).select(*partners.columns, every_piece.alias(SALT)),
     )
+
+
+def _hashable(field: StructField) -> Column:
+    """The column, or its text if it holds a map or a variant, which Spark does not hash."""
+    is_refused = any(kind in field.dataType.simpleString() for kind in ("map<", "variant"))
+    return F.col(field.name).cast("string") if is_refused else F.col(field.name)

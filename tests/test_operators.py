@@ -56,6 +56,19 @@ def test_rank_within_numbers_every_group_without_gaps(skewed, any_size):
     assert_same_rows(rows(ranked), ranked_in_python())
 
 
+@pytest.mark.parametrize(("limit", "listed", "stored"), [(400, 9, 0), (20, 9, 2), (20, 1, 91)])
+def test_rank_within_stores_only_what_it_must(spark, skewed, monkeypatch, limit, listed, stored):
+    storing = Mock(wraps=ranking.materialize)
+    monkeypatch.setattr(ranking, "materialize", storing)
+    monkeypatch.setattr(ranking, "_MOST_LISTED_GROUPS", listed)
+    with settings(spark, {ROWS_PER_TASK: str(limit)}):
+        ranked = ranking.rank_within(skewed, ["key"], ["value", "id"])
+    assert_same_rows(rows(ranked), ranked_in_python())
+    largest = Counter(row[1] for row in SKEWED).most_common(stored)
+    found = {row[1] for call in storing.call_args_list for row in rows(call.args[0])}
+    assert found == {key for key, _ in largest}
+
+
 @pytest.mark.parametrize("n", [3, 2000])
 def test_top_n_per_group(skewed, n):
     top = ranking.top_n_per_group(skewed, ["key"], ["value", "id"], n)
@@ -72,6 +85,13 @@ def test_lookup_joins_like_a_plain_join(spark, skewed, any_size):
     lookup = Lookup(names, "key")
     for how in ("left", "inner", "left_semi", "left_anti"):
         assert_same_rows(rows(lookup.join(skewed, how)), rows(skewed.join(names, "key", how)))
+    assert_same_rows(rows(lookup.fetch(skewed)), rows(skewed.join(names, "key")))
+
+
+def test_facts_with_hot_keys_may_hold_maps_and_variants(spark, skewed, as_if_large):
+    facts = skewed.selectExpr("key", "struct(map(1, id) AS m) AS s", "parse_json('1') AS v")
+    joined = Lookup(local_table(spark, "key string", [("hot",)]), "key").join(facts)
+    assert_same_rows(rows(joined.selectExpr("s.m[1]", "key")), [row[:2] for row in SKEWED])
 
 
 def test_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, skewed):

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tidepress.operators.joins import broadcast_if_small
 from tidepress.operators.skew import hot_keys, key_hash
-from tidepress.session import materialize
+from tidepress.session import materialize, rows_per_task
 
 Order = Sequence[Column | str]
 
 # Up to this rank, Spark cuts every group short before the shuffle as well as after it.
 _GROUP_LIMIT_THRESHOLD = 1_000
+# With more large groups than this, it no longer pays to treat the small ones apart.
+_MOST_LISTED_GROUPS = 1_000
 
 
 def top_n_per_group(df: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFrame:
@@ -61,9 +63,25 @@ def numbered_top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
 def rank_within(df: DataFrame, by: Sequence[str], order: Order, dtype: str = "int") -> DataFrame:
     """Every row, numbered from 1 within its group in `rk`.
 
-    A window would sort each group in one task. Here a global sort cuts the table into even
-    slices, whatever the size of the groups, and a row's rank is its place in its slice plus the
-    rows of its group in earlier slices. End `order` in a unique column, so that ties split too.
+    The groups are counted first. Those that fit a task are numbered in one shuffle, and the others
+    across tasks. End `order` in a unique column, so that ties split too.
+    """
+    sizes = df.groupBy(key_hash(by).alias("_key")).count()
+    large = sizes.where(F.col("count") > rows_per_task(df.sparkSession))
+    large_keys = [key for key, _ in large.take(_MOST_LISTED_GROUPS + 1)]
+    if len(large_keys) > _MOST_LISTED_GROUPS:
+        return _numbered_in_slices(df, by, order, dtype)
+    is_large = key_hash(by).isin(large_keys)
+    ranked = _numbered(df.where(~is_large), by, order).withColumn("rk", F.col("rk").cast(dtype))
+    if not large_keys:
+        return ranked
+    return ranked.union(_numbered_in_slices(df.where(is_large), by, order, dtype))
+
+
+def _numbered_in_slices(df: DataFrame, by: Sequence[str], order: Order, dtype: str) -> DataFrame:
+    """Number groups of any size by a global sort, which cuts the table into even slices.
+
+    A row's rank is its place in its slice plus the rows of its group in earlier slices.
     """
     # The slices' bounds are sampled, so they are stored before anything is counted on them.
     placed = materialize(

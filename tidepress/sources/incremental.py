@@ -21,7 +21,8 @@ class IncrementalTable:
     per key, it is an upsert table: parts are merged when read. The result of `merge` must not
     depend on how rows are grouped, as for "keep the best row" or "add up the counts". Every
     eighth part absorbs the seven before it, every 64th the 63 before it and so on, which keeps
-    both the number of parts and the rewrites of a row logarithmic.
+    both the number of parts and the rewrites of a row logarithmic. A table without `merge` does
+    so only when a stream adds to it, and then keeps each batch in a part of its own at first.
 
     Rows are stored sorted by `sort_by`, so that filters on those columns skip most of a file.
     """
@@ -57,24 +58,33 @@ class IncrementalTable:
                 raise ValueError(f"{self.folder.path} is ahead of the stream's saved progress")
 
         number = newest.number + 1 if newest else 1
-        first = number - self._span(number) + 1
+        first = number - _span(number) + 1 if self._merge or batch_id is not None else number
         rows = rows.select(*StructType.fromDDL(self._schema).names)
         if absorbed := list(takewhile(lambda part: part.number >= first, self.folder.live())):
-            rows = rows.union(self._scan([part.path for part in absorbed]))
+            earlier = self._scan([part.path for part in absorbed])
+            if not self._merge:
+                self._store(earlier, newest.label, first)
+                return self._store(rows, label, number + 1)
+            rows = rows.union(earlier)
+        return self._store(rows, label, first)
+
+    def _store(self, rows: DataFrame, label: str, first: int) -> DataFrame:
+        """Write a part that takes the place of those from number `first` on, and return it."""
         if self._merge:
             rows = self._merge(rows)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         return self._scan([self.folder.commit(rows.write.parquet, label, first)])
 
-    def _span(self, number: int) -> int:
-        """How many additions the part with this number stands for."""
-        span = 1
-        while self._merge and number % (span * _PARTS_PER_MERGE) == 0:
-            span *= _PARTS_PER_MERGE
-        return span
-
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return local_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*parts)
+
+
+def _span(number: int) -> int:
+    """How many parts the one with this number stands for."""
+    span = 1
+    while number % (span * _PARTS_PER_MERGE) == 0:
+        span *= _PARTS_PER_MERGE
+    return span

@@ -1,6 +1,7 @@
 """File scans, CSV exports and stored tables, above all what a stopped write leaves behind."""
 
 import csv
+import gzip
 import random
 from pathlib import Path
 from unittest.mock import Mock
@@ -150,6 +151,25 @@ def test_foreign_csv_is_read_in_file_order_and_replaced_without_loss(spark, tmp_
     assert_same_rows(rows(export.read("id int")), [(2,), (3,)])
 
 
+def test_one_foreign_csv_file_is_read_in_order_by_several_tasks(spark, tmp_path):
+    draw = random.Random(0)
+    records = [("x" + "".join(draw.choices('a,"\n é', k=n % 300)), -n) for n in range(900)]
+    with (tmp_path / "all.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("cell", "id", "not, used"), *records])
+    export = CsvExport(spark, write_files(tmp_path, {"_SUCCESS": "", "empty.csv": ""}), 9_000)
+    found = export.read("cell string, id int", position="place")
+    assert rows(found.orderBy("place").drop("place")) == records
+    assert len(set(rows(found.select(F.spark_partition_id())))) > 1
+
+
+def test_foreign_csv_may_be_compressed_but_its_headers_must_agree(spark, tmp_path):
+    packed = write_files(tmp_path / "packed", {"a.csv.gz": gzip.compress(b"id\n1\n")})
+    assert rows(CsvExport(spark, packed).read("id int")) == [(1,)]
+    mixed = write_files(tmp_path / "mixed", {"a.csv": "id,n\n1,2\n", "b.csv": "n,id\n3,4\n"})
+    with pytest.raises(ValueError, match="one header"):
+        CsvExport(spark, mixed).read("id int")
+
+
 def test_unfinished_and_replaced_writes_are_superseded(spark, tmp_path):
     def stop(path):
         Path(path).mkdir()
@@ -222,3 +242,15 @@ def test_an_upsert_table_merges_parts_and_takes_each_batch_once(spark, tmp_path)
     assert [(part.first, part.number) for part in table.folder.live()] == [(9, 9), (1, 8)]
     with pytest.raises(ValueError, match="ahead of"):
         table.add(table.read(), 3)
+
+
+def test_a_stream_s_append_table_joins_its_parts_and_survives_a_stop(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(7):
+        table.add(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    with pytest.raises(Exception, match="stopped"):
+        table.add(failing(spark.range(3)), 7)
+    for batch_id in (7, 7, 8):
+        assert rows(table.add(spark.range(batch_id, batch_id + 1), batch_id)) == [(batch_id,)]
+    assert_same_rows(rows(table.read()), rows(spark.range(9)))
+    assert [(part.first, part.number) for part in table.folder.live()] == [(10, 10), (9, 9), (1, 8)]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidepress.functions.text import missing_to_null
-from tidepress.sources.files import CSV_DIALECT
+from tidepress.sources.files import CSV_DIALECT, PIECE_BYTES, csv_header, scan_csv
+from tidepress.sources.filesystem import Location
 from tidepress.sources.versions import VersionedFolder
 
 _WRITE_OPTIONS = {
@@ -16,17 +17,21 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Markers such as _SUCCESS and checksum files are no part of a table.
+_DATA_FILES = "[!_.]*"
+_COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class CsvExport:
     """A folder whose current contents are one CSV table.
 
     Until its first `write`, the folder's own CSV files are the contents, so an export from
-    another tool can be cleaned in place.
+    another tool can be cleaned in place. Such a file is read by a task for every `piece_bytes`,
+    unless it is compressed; its lines end in LF or CRLF.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES):
+        self.spark, self._piece_bytes = spark, piece_bytes
         self._folder = VersionedFolder(spark, path)
 
     def current_path(self) -> str:
@@ -37,8 +42,8 @@ class CsvExport:
     def write(self, rows: DataFrame, rows_per_file: int = 200_000) -> str:
         """Replace the contents, and return the folder of the new files.
 
-        `rows` may come from `read`, and a stop loses nothing. Files are kept short because a
-        file with line breaks in its cells cannot be split among readers.
+        `rows` may come from `read`, and a stop loses nothing. Files are kept short because most
+        readers cannot split a file that has line breaks in its cells.
         """
         writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
         return self._folder.commit(writer.csv)
@@ -46,6 +51,8 @@ class CsvExport:
     def header(self) -> list[str]:
         """The column names of the current files."""
         path = self.current_path()
+        if self._is_read_in_pieces(path):
+            return csv_header(self.spark, path, _DATA_FILES)
         return self.spark.read.options(**self._read_options(path)).csv(path).columns
 
     def read(self, schema: str, position: str | None = None) -> DataFrame:
@@ -53,22 +60,36 @@ class CsvExport:
 
         `position` names an extra column that sorts as the rows stand in the files.
         """
-        path = self.current_path()
-        as_text = StructType([StructField(name, StringType()) for name in self.header()])
-        cells = self.spark.read.options(**self._read_options(path)).csv(path, schema=as_text)
         columns = [
             missing_to_null(field.name).cast(field.dataType).alias(field.name)
             for field in StructType.fromDDL(schema)
         ]
         if position:
             # Numbers in file names sort as numbers: part 100000 comes after part 99999.
-            name = F.col("_metadata.file_name")
+            name = F.col("_file")
             file_order = F.regexp_replace(
                 F.regexp_replace(name, r"\d+", "0000000000$0"), r"0*(\d{10,})", "$1"
             )
-            place = F.struct(file_order, name, F.monotonically_increasing_id())
-            columns.append(place.alias(position))
-        return cells.select(*columns)
+            columns.append(F.struct(file_order, name, "_place").alias(position))
+        return self._cells().select(*columns)
+
+    def _cells(self) -> DataFrame:
+        """All columns as text, with each row's `_file` and its `_place` there."""
+        path, names = self.current_path(), self.header()
+        if self._is_read_in_pieces(path):
+            fields = [f"field{number}" for number in range(len(names))]
+            options = {"piece_bytes": self._piece_bytes, "recursive": False, "position": "place"}
+            cells = scan_csv(self.spark, path, _DATA_FILES, fields, **options)
+        else:
+            as_text = StructType([StructField(name, StringType()) for name in names])
+            scan = self.spark.read.options(**self._read_options(path)).csv(path, schema=as_text)
+            cells = scan.select("*", "_metadata.file_name", F.monotonically_increasing_id())
+        return cells.toDF(*names, "_file", "_place")
+
+    def _is_read_in_pieces(self, path: str) -> bool:
+        return path == self._folder.path and not any(
+            name.endswith(_COMPRESSED) for name in Location(self.spark, path).names()
+        )
 
     def _read_options(self, path: str) -> dict[str, object]:
         options = {**CSV_DIALECT, "header": True, "multiLine": True, "enforceSchema": False}

@@ -6,6 +6,7 @@ through PyArrow. Unlike with Spark's own readers, no list of files is held in on
 that start with `_` or `.` or hold a colon are read like any other.
 """
 
+import csv
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
@@ -89,17 +90,21 @@ def scan_csv(
     pattern: str,
     fields: Sequence[str],
     piece_bytes: int = PIECE_BYTES,
+    recursive: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """The records of CSV files as text columns, by position, after one header record per file.
 
     Empty and missing fields are null, extra fields are ignored and blank lines are skipped. A
     record with a stray quote ends with its line. A file above `piece_bytes` is read by several
     tasks, even if its fields hold line breaks; that takes a first pass to find where they do.
+
+    `position` names an extra column that sorts as the records stand in their file.
     """
     root, size = _Folder(spark, folder), F.col("size_bytes")
     starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
     pieces, last_start = _dealt(
-        root.entries(spark, pattern)
+        root.entries(spark, pattern, recursive)
         .where(size > 0)
         .select("file_path", F.explode(starts).alias("start"), size)
         .withColumn("size_bytes", F.least(size - F.col("start"), F.lit(piece_bytes))),
@@ -109,13 +114,31 @@ def scan_csv(
     def read(file_path: str, start: int, size_bytes: int, starts_quoted: bool) -> Iterator[tuple]:
         with root.open(file_path) as file:
             records = Piece(file, start, start + size_bytes).records(starts_quoted)
-            for record in islice(records, int(start == 0), None):
-                yield file_path, record.decode(errors="replace")
+            for place, record in enumerate(islice(records, int(start == 0), None), start):
+                yield file_path, place, record.decode(errors="replace")
 
     pieces = _with_quoting(pieces, root) if last_start else pieces.select("*", F.lit(False))
-    records = _for_each(pieces, read, "file_path string, record string")
+    records = _for_each(pieces, read, "file_path string, place bigint, record string")
     filled = records.where(~is_blank(F.col("record")))
-    return filled.select(csv_fields("record", fields), "file_path")
+    extra = [F.col("place").alias(position)] if position else []
+    return filled.select(csv_fields("record", fields), "file_path", *extra)
+
+
+def csv_header(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The column names that the CSV files of a folder, without its subfolders, must agree in."""
+    root = _Folder(spark, folder)
+
+    def read(file_path: str, size_bytes: int) -> Iterator[tuple]:
+        with root.open(file_path) as file:
+            for record in Piece(file, 0, 1).records(starts_quoted=False):
+                yield (next(csv.reader([record.decode("utf-8-sig", "replace")])),)
+
+    files, _ = _dealt(root.entries(spark, pattern, recursive=False)["file_path", "size_bytes"])
+    found = _for_each(files, read, "names array<string>")
+    headers = [row.names for row in found.distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"The files in {folder} must have one header, not {headers}")
+    return headers[0]
 
 
 def csv_fields(record: str, fields: Sequence[str]) -> Column:

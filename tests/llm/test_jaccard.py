@@ -20,6 +20,7 @@ from tidepress.llm.divide_skip import divide_skip
 from tidepress.llm.duckdb_sql import NEAR_DUPLICATE_COMPONENTS
 from tidepress.llm.jaccard import JaccardJoin
 from tidepress.llm.queries import near_duplicate_components
+from tidepress.operators.joins import Lookup
 from tidepress.session import BROADCAST_BYTES, ROWS_PER_TASK, local_table, settings
 
 
@@ -91,6 +92,15 @@ def test_one_row_of_each_component_stays(spark):
     assert_clashing_kept(kept)
 
 
+def test_a_text_is_fetched_from_one_of_its_many_copies(spark, monkeypatch):
+    fetched, fetch = [], Lookup.fetch
+    monkeypatch.setattr(Lookup, "fetch", lambda *both: fetched.append(fetch(*both)) or fetched[-1])
+    texts = [prose(1, 100)] * 300 + [reworded(prose(1, 100), 0, 1)]
+    with settings(spark, {BROADCAST_BYTES: "-1"}):
+        found = JaccardJoin(documents(spark, texts)).components()
+    assert set(rows(found.select("component_id"))) == {(0,)} and fetched[0].count() == 2
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, texts):
     found = rows(JaccardJoin(documents(spark, texts)).components())

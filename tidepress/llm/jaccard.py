@@ -53,9 +53,10 @@ class JaccardJoin:
         self._members, found = measured(self._grouped(shared, piece_texts), most=F.max("pieces"))
         self._has_pieces = found["most"] > 1
         wanted = self._texts.join(self._members, "key", "left_semi").select(*_TEXT, "first_id")
+        # A text is fetched from its first document alone, so its copies never meet under one key.
         self._sets = materialize(
-            Lookup(wanted, *_TEXT)
-            .join(self._docs.select(*_TEXT, "text"), "inner")
+            Lookup(wanted.withColumn("holder", F.xxhash64("first_id")), *_TEXT, "holder")
+            .fetch(self._docs.select(*_TEXT, F.xxhash64("doc_id").alias("holder"), "text"))
             .dropDuplicates(list(_TEXT))
             .select(*_TEXT, "first_id", shingle_hashes("text", width).alias("shingles"))
             .withColumn("node", F.monotonically_increasing_id())

@@ -145,7 +145,7 @@ def _texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
         text = F.col("lines")[at["line_no"]]
         return F.struct(at["line"].alias("line"), place.alias("place"), text.alias("text"))
 
-    holders = Lookup(wanted, *_DOCUMENT).join(docs.select(*_DOCUMENT, "lines"), "inner")
+    holders = Lookup(wanted, *_DOCUMENT).fetch(docs.select(*_DOCUMENT, "lines"))
     return holders.select(F.inline(F.transform("at", fetch))).dropDuplicates(["line"])
 
 

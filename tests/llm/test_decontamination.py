@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     reworded,
     with_clashing,
 )
-from tests.support import rows, table_rows
+from tests.support import plan_of, rows, table_rows
 from tidepress.llm import latent
 from tidepress.llm.decontamination import Settings, common_subsequence, find_leaks
 from tidepress.llm.queries import benchmark_leaks
@@ -52,6 +52,22 @@ def test_reworded_items_are_recalled_and_clean_texts_left_alone(spark, settings)
     assert found <= {(n, n) for n in range(200)} and len(found) >= 0.98 * 200
 
 
+def test_a_benchmark_too_large_for_one_pass_gives_the_same_leaks(spark, any_size):
+    items = [(n % 10, prose(n, 30)) for n in range(12)]
+    texts = [text for _, text in items] * 2 + [" ".join(text for _, text in items), None, "clean"]
+    docs = with_clashing(documents(spark, texts)).withColumn("tags", F.expr("map(1, 2)"))
+    at_once, in_passes = (
+        find_leaks(docs, benchmark(spark, items), Settings(block_bytes=1_200, pass_bytes=most))
+        for most in (1 << 30, 1)
+    )
+    assert "Join" in plan_of(in_passes) and "Join" not in plan_of(at_once)
+    assert in_passes.dtypes == at_once.dtypes
+    expected = [[n] for n, _ in items] * 2 + [list(range(10)), [], []]
+    for found in (at_once, in_passes):
+        assert sorted(rows(found["doc_id", "leaks.item_id"])) == list(enumerate(expected))
+    assert_clashing_kept(in_passes)
+
+
 def test_the_answer_decides_a_loose_paraphrase(spark):
     words = prose(1, 40).split()
     loose = " ".join(words[:22] + prose(2, 18).split())

@@ -8,10 +8,13 @@ subsequence, which survives changed, added and dropped words, and by looking for
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,7 +22,8 @@ from pyspark.sql.types import DataType
 
 from tidepress.llm import batches as arrays
 from tidepress.llm import latent
-from tidepress.llm.frames import blocks_for, measured
+from tidepress.llm.frames import blocks_for, fingerprint, measured, packed, unpacked
+from tidepress.operators.joins import Lookup
 from tidepress.session import materialize
 
 _LEAKS = "array<struct<item_id bigint, cosine double, lcs_share double, has_answer boolean>>"
@@ -41,10 +45,13 @@ class Settings:
     have. It is a leak if `min_share` of the passage's words stand there in order, or
     `min_share_with_answer` and the answer too.
 
-    The benchmark is indexed, broadcast and searched in blocks of about `block_bytes`. A block's
-    latent space has at least `rank` dimensions, and more if it has many passages to tell apart.
-    It is fitted on the block and on a sample of at most `fit_documents` documents; word
-    frequencies and the search cover all documents.
+    The benchmark is indexed in blocks of about `block_bytes`. A block's latent space has at least
+    `rank` dimensions, and more if it has many passages to tell apart. It is fitted on the block
+    and on a sample of at most `fit_documents` documents; word frequencies and the search cover
+    all documents.
+
+    One pass over the documents broadcasts at most `pass_bytes` of indexes, or a single block's.
+    A larger benchmark takes more passes and gives the same result.
     """
 
     min_cosine: float = 0.45
@@ -53,6 +60,7 @@ class Settings:
     rank: int = 128
     fit_documents: int = 1_000
     block_bytes: int = 1 << 16
+    pass_bytes: int = 1 << 26
     seed: int = 0
 
 
@@ -83,18 +91,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
         "text",
         (F.col("answer") if has_answers else F.lit(None)).cast("string").alias("answer"),
     ).where(F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-    size = F.octet_length(F.concat_ws(" ", "text", "answer"))
-    items, total = measured(items.distinct(), bytes=F.sum(size))
-    found = [F.array().cast(_LEAKS)]
-    if total["rows"]:
-        idf, documents = latent.inverse_frequencies(docs)
-        background = _background(docs, documents, settings.fit_documents)
-        blocks = blocks_for(total["bytes"], settings.block_bytes)
-        for block in range(blocks):
-            own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
-            if index := _build_index(own, background, idf, settings):
-                found.append(_search(docs, index, settings))
-    return docs.withColumn("leaks", F.concat(*found)).withColumn("leaks", _best_per_item("leaks"))
+    indexes, earlier = [], []
+    for index in _indexes(items, docs, settings):
+        if indexes and sum(map(_bytes_of, [*indexes, index])) > settings.pass_bytes:
+            earlier.append(_stored_leaks(docs, indexes, settings))
+            indexes = []
+        indexes.append(index)
+    last = _search(_shared(docs, indexes), settings) if indexes else F.array().cast(_LEAKS)
+    found = _with_all_passes(docs, earlier, last) if earlier else docs.withColumn("leaks", last)
+    return found.withColumn("leaks", _best_per_item("leaks"))
 
 
 def common_subsequence(pattern: list, text: list) -> int:
@@ -120,6 +125,43 @@ def _best_per_item(leaks: str) -> Column:
     return F.transform(F.sort_array(F.array_distinct(f"{leaks}.item_id")), best)
 
 
+def _stored_leaks(docs: DataFrame, indexes: list[_Index], settings: Settings) -> DataFrame:
+    """One finished pass: each `leak`, once per text, under that text's `high` and `low` hash."""
+    shared, (high, low) = _shared(docs, indexes), fingerprint(F.col("text"))
+    found = docs.select(high, low, _search(shared, settings)).toDF("high", "low", "leaks")
+    stored = materialize(found.select("high", "low", F.explode("leaks").alias("leak")).distinct())
+    shared.destroy()
+    return stored
+
+
+def _with_all_passes(docs: DataFrame, earlier: list[DataFrame], last: Column) -> DataFrame:
+    """Add `leaks`: those that the earlier passes stored, and those that the last one finds."""
+    high, low = fingerprint(F.col("text"))
+    stored = reduce(DataFrame.union, earlier).groupBy("high", "low")
+    per_text = Lookup(stored.agg(F.collect_list("leak").alias("earlier")), "high", "low")
+    joined = per_text.join(packed(docs, text=F.col("text"), high=high, low=low))
+    return unpacked(joined, leaks=F.concat(last, F.coalesce("earlier", F.array())))
+
+
+def _indexes(items: DataFrame, docs: DataFrame, settings: Settings) -> Iterator[_Index]:
+    """The index of each block of the items, built only when it is asked for."""
+    size = F.octet_length(F.concat_ws(" ", "text", "answer"))
+    items, total = measured(items.distinct(), bytes=F.sum(size))
+    if not total["rows"]:
+        return
+    idf, documents = latent.inverse_frequencies(docs)
+    background = _background(docs, documents, settings.fit_documents)
+    blocks = blocks_for(total["bytes"], settings.block_bytes)
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block)
+        if index := _build_index(own, background, idf, settings):
+            yield index
+
+
+def _bytes_of(index: _Index) -> int:
+    return index.column.nbytes + index.word_vectors.nbytes + index.targets.nbytes
+
+
 def _background(docs: DataFrame, documents: int, wanted: int) -> DataFrame:
     """A sample of distinct texts, with a `weight` by which its bytes add up to one."""
     draw = F.xxhash64("text")
@@ -165,15 +207,21 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     return _Index(idf, column, np.ascontiguousarray(vectors), targets.T.copy(), passages)
 
 
-def _search(docs: DataFrame, index: _Index, settings: Settings) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
+def _shared(docs: DataFrame, indexes: list[_Index]) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast([tuple(index) for index in indexes])
+
+
+def _search(shared: Broadcast, settings: Settings) -> Column:
+    """The leaks of `text` in all shared indexes, for which it is split into words once."""
     result_type = to_arrow_type(DataType.fromDDL(_LEAKS))
 
     @F.arrow_udf(_LEAKS)
     def search(texts: pa.Array) -> pa.Array:
-        block, found = _Index(*shared.value), []
+        found = []
         for part in arrays.text_slices(texts):
-            found += _leaks(latent.words_of(texts[part]), block, settings)
+            words = latent.words_of(texts[part])
+            by_block = [_leaks(words, _Index(*index), settings) for index in shared.value]
+            found += [list(chain(*of_text)) for of_text in zip(*by_block)]
         return pa.array(found, result_type)
 
     # Marked so that a filter on the result does not make Spark search twice.

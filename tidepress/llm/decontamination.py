@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     Null and wordless texts match nothing, on either side, and an empty benchmark leaks nowhere.
     Items that share an id, or have none, are reported as one. Every document is kept, repeated or
-    not, and no text is shuffled but the sample's.
+    not. Only the sample's texts are shuffled, unless earlier passes found too much to broadcast.
     """
     has_answers = "answer" in map(str.lower, benchmark.columns)
     items = benchmark.select(

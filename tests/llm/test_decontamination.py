@@ -1,6 +1,7 @@
 """Decontamination on planted benchmark items, and its parts against dense linear algebra."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,42 @@ def test_reworded_items_are_recalled_and_clean_texts_left_alone(spark, settings)
     assert found <= {(n, n) for n in range(200)} and len(found) >= 0.98 * 200
 
 
+def test_an_item_that_lost_all_its_rare_words_is_found(spark):
+    common = prose("common", 60).split()
+    kept = [random.Random(n).sample(common, 14) for n in range(20)]
+
+    def with_rare_words(words, kind):
+        return " ".join(f"{words[at]} {words[at + 1]} {kind}x{at}" for at in range(0, 14, 2))
+
+    items = [with_rare_words(words, f"old{n}") for n, words in enumerate(kept)]
+    texts = [with_rare_words(words, f"new{n}") for n, words in enumerate(kept)]
+    docs = documents(spark, texts + [" ".join(common)] * 200)
+    assert leaked(docs, benchmark(spark, enumerate(items))) == {(n, n) for n in range(20)}
+
+
+def test_leaks_equal_a_comparison_of_every_region(spark):
+    draw, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+
+    def drawn(size):
+        return "".join(draw.choices(letters, [1 / n for n in range(1, 27)], k=size))
+
+    items, texts = [drawn(n) for n in range(2, 65, 2)], [drawn(3 * n) for n in range(100)]
+    expected = {}
+    for (n, text), (m, item) in product(enumerate(texts), enumerate(items)):
+        for cell in range(0, len(text), len(item)):
+            start, stop = max(cell - len(item), 0), cell + 2 * len(item) + 16
+            share = common_subsequence(item, text[start:stop]) / len(item)
+            has_answer = item[-3:] in text[start : stop + len(item[-3:])]
+            is_close = share >= (0.5 if has_answer else 0.65)
+            if is_close and (len(item) >= 8 or item in text[start:stop]):
+                expected[n, m] = max(expected.get((n, m), ()), (share, has_answer))
+    docs = documents(spark, map(" ".join, texts))
+    found = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = rows(found.select("doc_id", F.inline("leaks")))
+    assert expected and {row[:2]: row[3:] for row in found} == expected
+    assert all(0 <= row[2] <= 1 for row in found)
+
+
 def test_a_benchmark_too_large_for_one_pass_gives_the_same_leaks(spark, any_size):
     items = [(n % 10, prose(n, 30)) for n in range(12)]
     texts = [text for _, text in items] * 2 + [" ".join(text for _, text in items), None, "clean"]

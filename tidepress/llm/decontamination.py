@@ -1,10 +1,11 @@
-"""Finding benchmark items in documents, word for word or reworded, by latent semantic retrieval.
+"""Finding benchmark items in documents, word for word or reworded.
 
-Benchmark passages and windows of the documents are TF-IDF vectors. Their cosine is estimated in a
-latent space, and where it is high the words themselves are compared: by their longest common
-subsequence, which survives changed, added and dropped words, and by looking for the answer.
+Words are compared by their longest common subsequence, which survives changed, added and dropped
+words, and by looking for the answer. A place is skipped only if it has too few of a passage's
+rarest words to be a leak. Each leak is rated by the cosine of TF-IDF vectors in a latent space.
 """
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,10 @@ from tidepress.session import materialize
 _LEAKS = "array<struct<item_id bigint, cosine double, lcs_share double, has_answer boolean>>"
 # A window is two neighbouring steps, so windows overlap by half.
 _STEP_WORDS = 8
-_WINDOWS_AT_ONCE, _SCORES_AT_ONCE = 1_024, 1 << 22
+# Clues beyond the words that a leak may lack. Their number changes the work, but not the result.
+_SPARE_CLUES = 3
+_HITS_AT_ONCE = 1 << 18
+_PLACE_BITS, _PLACE = 32, (1 << 32) - 1
 _ANSWER_WORDS = 3
 _FEWEST_REWORDED = 8
 _MOST_COLUMNS, _CORPUS_COLUMNS = 1 << 16, 1 << 12
@@ -41,9 +45,9 @@ _RANK_PER_PASSAGE, _MOST_RANK = 0.64, 512
 class Settings:
     """What counts as a leak, and the size of the index.
 
-    A window is a candidate for a passage if their cosine is `min_cosine` of what a copy would
-    have. It is a leak if `min_share` of the passage's words stand there in order, or
-    `min_share_with_answer` and the answer too.
+    A region of a text is a leak if `min_share` of a passage's words stand there in order, or
+    `min_share_with_answer` and the answer too. Regions start one passage length apart, and are
+    three such lengths and 16 words long.
 
     The benchmark is indexed in blocks of about `block_bytes`. A block's latent space has at least
     `rank` dimensions, and more if it has many passages to tell apart. It is fitted on the block
@@ -54,7 +58,6 @@ class Settings:
     A larger benchmark takes more passes and gives the same result.
     """
 
-    min_cosine: float = 0.45
     min_share: float = 0.65
     min_share_with_answer: float = 0.5
     rank: int = 128
@@ -64,6 +67,19 @@ class Settings:
     seed: int = 0
 
 
+class _Clues(NamedTuple):
+    """The rarest terms of passage `i` are `terms[bounds[i]:bounds[i + 1]]`.
+
+    It has `others` words besides, so a leak of its `width` holds these terms `fewest` times.
+    """
+
+    terms: np.ndarray
+    bounds: np.ndarray
+    others: np.ndarray
+    fewest: np.ndarray
+    width: np.ndarray
+
+
 class _Index(NamedTuple):
     """A block of the benchmark. `passages` are `(item_id, words, answer)`; `targets` by rank."""
 
@@ -72,6 +88,7 @@ class _Index(NamedTuple):
     word_vectors: np.ndarray
     targets: np.ndarray
     passages: list[tuple]
+    clues: _Clues
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -159,7 +176,8 @@ def _indexes(items: DataFrame, docs: DataFrame, settings: Settings) -> Iterator[
 
 
 def _bytes_of(index: _Index) -> int:
-    return index.column.nbytes + index.word_vectors.nbytes + index.targets.nbytes
+    parts = index.column, index.word_vectors, index.targets, *index.clues
+    return sum(part.nbytes for part in parts)
 
 
 def _background(docs: DataFrame, documents: int, wanted: int) -> DataFrame:
@@ -200,11 +218,25 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     ids, stated = table["item_id"].to_pylist(), latent.words_of(table["answer"].combine_chunks())
     pairs = zip(np.split(stated.hashes, stated.bounds[1:]), np.split(hashes, item_bounds[1:]))
     answers = [(own if len(own) else whole[-_ANSWER_WORDS:]).tobytes() for own, whole in pairs]
-    passages = [
-        (ids[item], words.tolist(), answers[item])
-        for item, words in zip(item_of, np.split(hashes, bounds[1:]))
-    ]
-    return _Index(idf, column, np.ascontiguousarray(vectors), targets.T.copy(), passages)
+    wanted = np.split(hashes, bounds[1:-1])
+    passages = [(ids[item], words.tolist(), answers[item]) for item, words in zip(item_of, wanted)]
+    clues = _clues(wanted, np.diff(bounds), idf, settings)
+    return _Index(idf, column, np.ascontiguousarray(vectors), targets.T.copy(), passages, clues)
+
+
+def _clues(passages: list[np.ndarray], widths: np.ndarray, idf, settings: Settings) -> _Clues:
+    """More of each passage's rarest words than a leak can lack, whichever words were changed."""
+    least_share, chosen = min(settings.min_share, settings.min_share_with_answer), []
+    for words, width in zip(passages, widths):
+        needed = max(1, bisect_left(np.arange(width) / width, least_share))
+        needed = width if width < _FEWEST_REWORDED else needed
+        terms = latent.terms_of(words)
+        rarest = terms[np.argsort(-idf[terms])][: len(terms) - needed + _SPARE_CLUES]
+        others = np.count_nonzero(~np.isin(terms, rarest))
+        chosen.append((np.unique(rarest), others, needed - others))
+    terms, others, fewest = zip(*chosen)
+    bounds = arrays.offsets_of([len(own) for own in terms])
+    return _Clues(np.concatenate(terms), bounds, np.array(others), np.array(fewest), widths)
 
 
 def _shared(docs: DataFrame, indexes: list[_Index]) -> Broadcast:
@@ -228,69 +260,81 @@ def _search(shared: Broadcast, settings: Settings) -> Column:
     return search.asNondeterministic()("text")
 
 
-def _candidates(words: arrays.Words, index: _Index, min_cosine: float) -> Iterator[tuple]:
-    """`(text, first word, passage, cosine)` for each window that is close to a passage."""
-    counts = np.diff(words.bounds)
-    # Each text fills whole steps, and one empty step after it keeps windows within their text.
-    steps = arrays.offsets_of(-(-counts // _STEP_WORDS) + 1)
-    places, terms = arrays.ranges(steps[:-1] * _STEP_WORDS, counts), latent.terms_of(words.hashes)
-
-    def in_steps(values: np.ndarray) -> np.ndarray:
-        laid_out = np.zeros((steps[-1], _STEP_WORDS), values.dtype)
-        laid_out.ravel()[places] = values
-        return laid_out
-
-    columns, weights = in_steps(index.column[terms]), in_steps(index.idf[terms])
-    norms = _window_norms(in_steps(terms.astype(np.int32)), weights)
-
-    at_once = max(1, min(_WINDOWS_AT_ONCE, _SCORES_AT_ONCE // len(index.passages)))
-    for first in range(0, len(norms), at_once):
-        part = slice(first, first + at_once + 1)
-        images = (weights[part, None] @ index.word_vectors.take(columns[part], axis=0))[:, 0]
-        products, own_norms = (images[:-1] + images[1:]) @ index.targets, norms[part][:at_once]
-        close = np.flatnonzero(products >= min_cosine * own_norms[:, None])
-        window, passage = np.divmod(close, len(index.passages))
-        cosines = products.ravel()[close] / own_norms[window]
-        text = np.searchsorted(steps, first + window, "right") - 1
-        start = (first + window - steps[text]) * _STEP_WORDS
-        yield from zip(text.tolist(), start.tolist(), passage.tolist(), cosines.tolist())
-
-
-def _window_norms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The length of the TF-IDF vector of each two steps; infinite if the first has no words."""
-    within, across = np.einsum("ij,ij->i", weights, weights), np.zeros(len(terms), np.float32)
-    terms, weights = terms.ravel(), weights.ravel()
-    for distance in range(1, 2 * _STEP_WORDS):
-        first = np.flatnonzero(terms[:-distance] == terms[distance:])
-        step, gain = first // _STEP_WORDS, 2 * weights[first] * weights[first + distance]
-        apart = (first + distance) // _STEP_WORDS - step
-        for steps_apart, squares in enumerate((within, across)):
-            np.add.at(squares, step[apart == steps_apart], gain[apart == steps_apart])
-    return np.where(within[:-1] > 0, np.sqrt(within[:-1] + within[1:] + across[:-1]), np.inf)
+def _hits(words: arrays.Words, clues: _Clues) -> Iterator[np.ndarray]:
+    """Sorted keys of passage and place for each clue among the words, some passages at a time."""
+    postings = np.sort(latent.terms_of(words.hashes) << _PLACE_BITS | np.arange(len(words.hashes)))
+    starts = np.searchsorted(postings, clues.terms << _PLACE_BITS)
+    counts = np.searchsorted(postings, (clues.terms + 1) << _PLACE_BITS) - starts
+    passage = np.repeat(np.arange(len(clues.width)), np.diff(clues.bounds))
+    for part in arrays.slices(arrays.offsets_of(counts)[clues.bounds], _HITS_AT_ONCE):
+        own = slice(clues.bounds[part.start], clues.bounds[part.stop])
+        places = postings[arrays.ranges(starts[own], counts[own])] & _PLACE
+        yield np.sort(np.repeat(passage[own] << _PLACE_BITS, counts[own]) | places)
+
+
+def _candidates(words: arrays.Words, clues: _Clues) -> Iterator[tuple]:
+    """`(text, passage, start, stop, highest possible share)` of every region that may be a leak."""
+    bounds, margin = words.bounds, 2 * _STEP_WORDS
+    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    for hits in _hits(words, clues):
+        passage = hits >> _PLACE_BITS
+        ahead = np.arange(len(hits)) + (clues.fewest - 1)[passage]
+        ends = np.append(hits, np.iinfo(np.int64).max).take(ahead, mode="clip")
+        close = np.flatnonzero(ends - hits < (3 * clues.width + margin)[passage])
+        passage, first, last = passage[close], hits[close] & _PLACE, ends[close] & _PLACE
+
+        # A region lies around a cell of one passage length; these cells' regions hold a whole run.
+        text, width = text_of[first], clues.width[passage]
+        origin, end = bounds[text], bounds[text + 1]
+        low = np.maximum((last - origin - margin) // width - 1, 0)
+        high = (np.minimum(first + width, end - 1) - origin) // width
+        counts = np.maximum(high - low + 1, 0) * (last < end)
+        offsets = arrays.ranges(low, counts) * np.repeat(width, counts)
+        cells = np.sort(np.repeat(passage << _PLACE_BITS | origin, counts) + offsets)
+        cells = cells[arrays.runs(cells)[0]]
+
+        passage, place = cells >> _PLACE_BITS, cells & _PLACE
+        text, width = text_of[place], clues.width[passage]
+        start = np.maximum(place - width, bounds[text])
+        stop = np.minimum(place + 2 * width + margin, bounds[text + 1])
+        before, until = (np.searchsorted(hits, cells - place + edge) for edge in (start, stop))
+        highest = (until - before + clues.others[passage]) / width
+        yield from zip(*(values.tolist() for values in (text, passage, start, stop, highest)))
+
+
+def _cosine(hashes: np.ndarray, index: _Index, passage: int) -> float:
+    """The best cosine of a window of the words with the passage, as a share of a copy's."""
+    starts = np.arange(0, len(hashes), _STEP_WORDS)
+    places = starts[:, None] + np.arange(2 * _STEP_WORDS)
+    terms = latent.terms_of(hashes).take(places, mode="clip")
+    weights = index.idf[terms] * (places < len(hashes))
+    squares = np.einsum("wi,wij,wj->w", weights, terms[:, :, None] == terms[:, None], weights)
+    products = weights * (index.word_vectors[index.column[terms]] @ index.targets[:, passage])
+    return float(np.clip((products.sum(axis=1) / np.sqrt(squares)).max(), 0, 1))
 
 
 def _leaks(words: arrays.Words, index: _Index, settings: Settings) -> list[list[tuple]]:
     """The verified leaks of each text."""
-    # Windows within one passage length of each other share the region that is compared.
-    regions = defaultdict(float)
-    for text, start, passage, cosine in _candidates(words, index, settings.min_cosine):
-        region = text, passage, start // len(index.passages[passage][1])
-        regions[region] = max(regions[region], min(cosine, 1.0))
-
-    best = [{} for _ in words.bounds[1:]]
-    for (text, passage, cell), cosine in regions.items():
+    spelled, bounds = words.hashes.tobytes(), words.bounds.tolist()
+    best = [{} for _ in bounds[1:]]
+    for text, passage, start, stop, highest in _candidates(words, index.clues):
         item_id, wanted, answer = index.passages[passage]
-        whole = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-        near = whole[max(cell - 1, 0) * len(wanted) : (cell + 2) * len(wanted) + 2 * _STEP_WORDS]
-        share = common_subsequence(wanted, near.tolist()) / len(wanted)
-        if share < min(settings.min_share, settings.min_share_with_answer):
+        end = min(8 * stop + len(answer), 8 * bounds[text + 1])
+        has_answer = spelled.find(answer, 8 * start, end) >= 0
+        least = settings.min_share
+        if has_answer:
+            least = min(least, settings.min_share_with_answer)
+        if highest < least:
             continue
+        near = words.hashes[start:stop]
         if len(wanted) < _FEWEST_REWORDED and np.uint64(wanted).tobytes() not in near.tobytes():
             continue
-        after = whole[max(cell - 1, 0) * len(wanted) :][: len(near) + len(answer) // 8]
-        has_answer = answer in after.tobytes()
-        if share >= settings.min_share or has_answer:
-            best[text][item_id] = max(best[text].get(item_id, ()), (share, has_answer, cosine))
+        share = common_subsequence(wanted, near.tolist()) / len(wanted)
+        known = best[text].get(item_id, ())
+        if share >= least and (share, has_answer) >= known[:2]:
+            step = start - (start - bounds[text]) % _STEP_WORDS
+            cosine = _cosine(words.hashes[step:stop], index, passage)
+            best[text][item_id] = max(known, (share, has_answer, cosine))
     return [
         [(item, cosine, share, has_answer) for item, (share, has_answer, cosine) in found.items()]
         for found in best

@@ -89,6 +89,14 @@ def test_leaks_equal_a_comparison_of_every_region(spark):
     assert all(0 <= row[2] <= 1 for row in found)
 
 
+@pytest.mark.parametrize(("size", "is_leak"), [(60, True), (42, True), (41, False)])
+def test_an_excerpt_counts_the_same_wherever_it_lies_in_a_long_item(spark, size, is_leak):
+    words = [f"word{n}" for n in range(128)]
+    texts = [" ".join(["other"] * at + words[at : at + size]) for at in range(128 - size)]
+    found = leaked(documents(spark, texts), benchmark(spark, [(7, " ".join(words))]))
+    assert found == {(n, 7) for n in range(len(texts)) if is_leak}
+
+
 def test_a_benchmark_too_large_for_one_pass_gives_the_same_leaks(spark, any_size):
     items = [(n % 10, prose(n, 30)) for n in range(12)]
     texts = [text for _, text in items] * 2 + [" ".join(text for _, text in items), None, "clean"]

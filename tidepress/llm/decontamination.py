@@ -81,7 +81,10 @@ class _Clues(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark. `passages` are `(item_id, words, answer)`; `targets` by rank."""
+    """A block of the benchmark. `passages` are `(item_id, words, answer)`; `targets` by rank.
+
+    For a long item, one entry stands for every run of `clues.width` of its words.
+    """
 
     idf: np.ndarray
     column: np.ndarray
@@ -96,7 +99,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
     Each leak has `item_id`, `cosine`, `lcs_share` and `has_answer` of its best place. Case and
     ASCII marks don't count. Without an `answer`, an item's last three words stand for it. A long
-    item is sought in passages of up to 64 words, and one of under 8 words must stand unchanged.
+    item is sought in passages of up to 64 words, which start at any of its words. One of under 8
+    words must stand unchanged.
 
     Null and wordless texts match nothing, on either side, and an empty benchmark leaks nowhere.
     Items that share an id, or have none, are reported as one. Every document is kept, repeated or
@@ -195,8 +199,9 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     if not len(table):
         return None
     hashes, item_bounds = latent.words_of(table["text"].combine_chunks())
-    item_of, bounds = latent.passages_of(item_bounds)
-    passage, term, values = latent.tfidf_of(hashes, bounds, idf)
+    item_of, starts, lengths, widths = _spans(item_bounds)
+    spanned, bounds = hashes[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)
+    passage, term, values = latent.tfidf_of(spanned, bounds, idf)
 
     frequent = np.argsort(idf, kind="stable")[:_CORPUS_COLUMNS]
     vocabulary = np.union1d(term, frequent[idf[frequent] < idf.max()])
@@ -218,12 +223,24 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     ids, stated = table["item_id"].to_pylist(), latent.words_of(table["answer"].combine_chunks())
     pairs = zip(np.split(stated.hashes, stated.bounds[1:]), np.split(hashes, item_bounds[1:]))
     answers = [(own if len(own) else whole[-_ANSWER_WORDS:]).tobytes() for own, whole in pairs]
-    wanted = np.split(hashes, bounds[1:-1])
+    wanted = np.split(spanned, bounds[1:-1])
     passages = [(ids[item], words.tolist(), answers[item]) for item, words in zip(item_of, wanted)]
-    clues = _clues(wanted, np.diff(bounds), idf, settings)
+    clues = _clues(wanted, widths, idf, settings)
     return _Index(idf, column, np.ascontiguousarray(vectors), targets.T.copy(), passages, clues)
 
 
+def _spans(bounds: np.ndarray) -> np.ndarray:
+    """Item, start, length and passage width of spans that overlap so that no passage is cut."""
+    spans = []
+    for item in np.flatnonzero(np.diff(bounds)):
+        first, end = bounds[item : item + 2].tolist()
+        width = (end - first) // blocks_for(end - first, latent.PASSAGE_WORDS)
+        stride = -(-width // 2)
+        for start in range(first, end - width + 1, stride):
+            spans.append((item, start, min(width + stride - 1, end - start), width))
+    return np.array(spans).T
+
+
 def _clues(passages: list[np.ndarray], widths: np.ndarray, idf, settings: Settings) -> _Clues:
     """More of each passage's rarest words than a leak can lack, whichever words were changed."""
     least_share, chosen = min(settings.min_share, settings.min_share_with_answer), []
@@ -313,6 +330,15 @@ def _cosine(hashes: np.ndarray, index: _Index, passage: int) -> float:
     return float(np.clip((products.sum(axis=1) / np.sqrt(squares)).max(), 0, 1))
 
 
+def _best_share(span: list, width: int, near: list, least: float) -> float:
+    """The highest share of a passage of the span that stands in `near`; exact from `least` on."""
+    most = common_subsequence(span, near) / width
+    if most < least or len(span) == width:
+        return most
+    starts = range(len(span) - width + 1)
+    return max(common_subsequence(span[at : at + width], near) for at in starts) / width
+
+
 def _leaks(words: arrays.Words, index: _Index, settings: Settings) -> list[list[tuple]]:
     """The verified leaks of each text."""
     spelled, bounds = words.hashes.tobytes(), words.bounds.tolist()
@@ -329,7 +355,7 @@ def _leaks(words: arrays.Words, index: _Index, settings: Settings) -> list[list[
         near = words.hashes[start:stop]
         if len(wanted) < _FEWEST_REWORDED and np.uint64(wanted).tobytes() not in near.tobytes():
             continue
-        share = common_subsequence(wanted, near.tolist()) / len(wanted)
+        share = _best_share(wanted, int(index.clues.width[passage]), near.tolist(), least)
         known = best[text].get(item_id, ())
         if share >= least and (share, has_answer) >= known[:2]:
             step = start - (start - bounds[text]) % _STEP_WORDS

@@ -21,6 +21,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _MOST_LANGUAGES = 512
 _SLICE_BYTES = 1 << 16
 _ODD = np.uint32(0x9E3779B1)
+# Marks, numbers and codes with a digit, none of which belong to a language.
+_NO_WORDS = r"(?:[\pL\pM]*\pN[\pL\pM]*|[^\pL\pM])+"
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,9 @@ def fit_language_model(
     return LanguageModel(languages, log_priors, log_probabilities, longest_gram)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text: str = "text", reject_foreign: bool = False
+) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
 
     Some language is likeliest even for a text in none of them. So `familiarity` is added too: the
@@ -92,10 +96,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter gets `und` and zeros, as does every text if the model knows
     no language. Ties go to the language that sorts first. Every row is kept, and columns of the
     three names are replaced.
+
+    A known alphabet alone gives much familiarity. With `reject_foreign`, a text also gets `und` and
+    zeros if its words have clearly under half as many familiar longest grams as the language's own.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
     longest = model.longest_gram
+    least = _usual_familiarity(model) / 2 if reject_foreign else None
 
     @F.arrow_udf("lang_pred string, score double, familiarity double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -105,6 +113,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             rows = part.start + np.flatnonzero(has_letter[part])
             keys = _gram_keys(texts.take(rows), longest)
             choices[rows], figures[:, rows] = _classify(keys, matrix.value, log_priors, longest)
+            if reject_foreign:
+                # The other texts pass even if all their unfamiliar grams are longest ones.
+                rows = rows[1 - longest * (1 - figures[1, rows]) < least[choices[rows]]]
+                shares = _word_familiarity(texts.take(rows), choices[rows], matrix.value, longest)
+                foreign = rows[shares < least[choices[rows]]]
+                choices[foreign], figures[:, foreign] = len(names) - 1, 0
         return pa.StructArray.from_arrays([pa.array(names).take(choices), *figures], _RESULTS)
 
     # Marked so that a filter on the result does not make Spark predict twice.
@@ -117,7 +131,22 @@ def _check_languages(number: int) -> None:
         raise ValueError(f"A model holds at most {_MOST_LANGUAGES} languages.")
 
 
-def _gram_keys(texts: pa.Array, longest_gram: int) -> np.ndarray:
+def _usual_familiarity(model: LanguageModel) -> np.ndarray:
+    """For each language, a lower bound on the familiar share of its examples' longest grams."""
+    unfamiliar = [np.exp(row[row <= -np.log(_BUCKETS)]).sum() for row in model.log_probabilities]
+    return 1 - model.longest_gram * np.array(unfamiliar)
+
+
+def _word_familiarity(texts: pa.Array, languages, log_probabilities, longest: int) -> np.ndarray:
+    """The familiar share of the longest grams of each text's words, plus two standard errors."""
+    keys = _gram_keys(pc.replace_substring_regex(texts, _NO_WORDS, " "), longest, longest)
+    rows, buckets = keys >> _BUCKET_BITS, keys & (_BUCKETS - 1)
+    is_familiar = log_probabilities[languages[rows], buckets] > -np.log(_BUCKETS)
+    grams = np.maximum(np.bincount(rows, minlength=len(texts)), 1)
+    return np.bincount(rows[is_familiar], minlength=len(texts)) / grams + 1 / np.sqrt(grams)
+
+
+def _gram_keys(texts: pa.Array, longest_gram: int, shortest_gram: int = 1) -> np.ndarray:
     """`row * buckets + bucket` of every n-gram of the lower-cased texts, set between spaces."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
@@ -129,7 +158,7 @@ def _gram_keys(texts: pa.Array, longest_gram: int) -> np.ndarray:
         hashes ^= hashes >> 15
         first, last = rows[: len(hashes)], rows[before:]
         keys.append((last | (hashes >> (32 - _BUCKET_BITS)))[first == last])
-    return np.concatenate(keys) if keys else rows
+    return np.concatenate([rows[:0], *keys[shortest_gram - 1 :]])
 
 
 def _classify(keys: np.ndarray, log_probabilities, log_priors, longest_gram: int) -> tuple:

@@ -99,6 +99,20 @@ def test_paragraphs_may_be_plain_boxes():
     assert main_texts([page.replace("p>", "div>") for page in sources]) == list(articles)
 
 
+@pytest.mark.parametrize("sizes", [(36, 32, 32), (32, 36, 32), (80, 10, 10), (10, 10, 80)])
+@pytest.mark.parametrize("headline", ["h1", "h2"])
+@pytest.mark.parametrize("gap", ["", "<div class=gap>{advert}</div>"])
+def test_an_article_in_differently_named_boxes_is_kept_whole(sizes, headline, gap):
+    boxes = gap.join(f"<div class={name}>%s</div>" for name in ("lead", "middle", "rest"))
+    layout = f"<div>{{menu}}</div><div><{headline}>{{title}}</{headline}>{boxes}{SIGNED}</div>"
+    sources, articles = [], []
+    for n, (page, _) in enumerate(site(layout + "<div>{menu}</div><div>{notice}</div>", 12)):
+        parts = [[prose(f"{n} {at} {p}", size) for p in range(2)] for at, size in enumerate(sizes)]
+        sources.append(page % tuple("<p>" + "<p>".join(part) for part in parts))
+        articles.append(" ".join([prose(f"title {n}", 5), *map(" ".join, parts)]))
+    assert main_texts(sources) == articles
+
+
 def test_copies_do_not_make_an_article_constant():
     [(page, article)] = site(MARKED[0], 1)
     near = [page.replace("<aside>", f"<p>Update {n}</p><aside>") for n in range(9)]

@@ -184,7 +184,58 @@ def _article(tree: Node) -> list[Node]:
     if headlines and headlines[-1] < start:
         start = headlines[-1]
     links = {leaf for node in nodes[start:stop] if _is_link_list(node) for leaf in node.texts()}
-    return [node for node in nodes[start:stop] if node.text and node not in links]
+    core = [node for node in nodes[start:stop] if node.text]
+    boxes, earlier = list(_beside(tree, set(core))), set(nodes[:start])
+    before = [] if headlines else [box for box in boxes if box in earlier]
+    after = [box for box in boxes if box not in earlier]
+    return [
+        *_continuation(core, before, step=-1),
+        *(leaf for leaf in core if leaf not in links),
+        *_continuation(core, after, step=1),
+    ]
+
+
+def _beside(node: Node, leaves: set[Node]) -> Iterator[Node]:
+    """The largest parts of the tree that hold none of these text nodes, in page order."""
+    for child in node.children:
+        yield from [child] if leaves.isdisjoint(child.walk()) else _beside(child, leaves)
+
+
+def _continuation(core: list[Node], boxes: list[Node], step: int) -> list[Node]:
+    """The text nodes with which an article goes on in the boxes after (1) or before (-1) it."""
+    kept, reach, weight = [], 0, _weight(core)
+    adjoins = _varies(core[::step][-1])
+    for box in boxes[::step]:
+        apart = [node for node in box.walk() if _is_link_list(node) or _is_comment(node)]
+        skipped, leaves = {leaf for node in apart for leaf in node.texts()}, box.texts()[::step]
+        own = [leaf for leaf in leaves if leaf not in skipped]
+        prose = [leaf for leaf in own if _varies(leaf) and not _is_label(leaf)]
+        # One small paragraph that the template parts from the article is an unsigned comment.
+        if len(prose) == 1 and not adjoins and 3 * _weight(prose) < weight:
+            continue
+        kept += [leaf for leaf in own if prose or _varies(leaf)]
+        reach = len(kept) if prose else reach
+        if leaves:
+            adjoins = leaves[-1] not in skipped and _varies(leaves[-1])
+    return kept[:reach][::step]
+
+
+def _varies(leaf: Node) -> bool:
+    slot = leaf.slot
+    is_constant = slot.values[leaf.text] >= max(2, _CONSTANT_SHARE * slot.pages)
+    return slot.varying > 0 and slot.repeated <= 2 * slot.varying and not is_constant
+
+
+def _is_label(leaf: Node) -> bool:
+    """Whether no page has more than a name, a date or the like in this place."""
+    return all(len(text) <= _SIGNATURE_CHARACTERS for text in leaf.slot.values)
+
+
+def _is_comment(node: Node) -> bool:
+    if node.tag not in ("div", "li", "section", "article") or len(leaves := node.texts()) < 2:
+        return False
+    has_heading = any(inner.tag.startswith("h") for inner in node.children[0].walk())
+    return _is_signed(node) and _is_label(leaves[0]) and not has_heading
 
 
 def _body(node: Node, is_page: bool = False) -> list[Node]:
@@ -197,7 +248,8 @@ def _body(node: Node, is_page: bool = False) -> list[Node]:
         kinds.setdefault(child.slot if is_layout else child.label, []).append(child)
     heaviest = max(kinds.values(), key=_weight, default=[])
     if 3 * _weight(heaviest) <= node.slot.varying:
-        return [node]
+        comments = list(filter(_is_comment, node.children))
+        return node.children[:-1] if len(kinds) > 1 and comments == node.children[-1:] else [node]
     prose = [c for c in node.children if c.tag in PROSE and c.slot.varying and not _is_link_list(c)]
     if 10 * _weight([child for child in prose if child.tag != "h1"]) < node.slot.varying:
         return _body(heaviest[0]) if len(heaviest) == 1 else heaviest

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, with_clashing
 from tests.support import assert_same_rows, rows, table_rows
+from tidepress.llm import extraction
 from tidepress.llm.dom import parse
 from tidepress.llm.extraction import extract_main_text, main_texts
 from tidepress.llm.queries import page_texts
@@ -169,6 +170,16 @@ def test_odd_rows(spark, any_size):
     assert rows(extracted(spark, [])) == []
 
 
+@pytest.mark.parametrize(("most_pages", "characters"), [(12, 1 << 24), (11, 1 << 24), (128, 1)])
+def test_no_group_is_too_short_to_show_the_template(monkeypatch, most_pages, characters):
+    monkeypatch.setattr(extraction, "_GROUP_CHARACTERS", characters)
+    sources, articles = zip(*site(UNMARKED[1], 25))
+    pages = ({"piece": 0, "host": "a", "html": page} for page in sources)
+    groups = [[page["html"] for page in group] for group in extraction._groups(pages, most_pages)]
+    assert len(groups) > 1
+    assert [text for group in groups for text in main_texts(group)] == list(articles)
+
+
 def test_a_large_host_is_spread_over_tasks(spark, as_if_large):
     sources, articles = zip(*site(UNMARKED[0], 400))
     records = [(n, f"http://big.example/{n}", page) for n, page in enumerate(sources)]

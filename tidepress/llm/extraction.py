@@ -79,17 +79,24 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
 
 
 def _groups(pages: Iterator[dict], most_pages: int) -> Iterator[list[dict]]:
-    """Runs of pages of one piece of one host, bounded in number and size."""
+    """Runs of pages of one piece of one host, each long enough to show the template if it can be.
+
+    A run is full by number or size. The last full one takes the rest too, which can double it.
+    """
     for (_, host), piece in groupby(pages, itemgetter("piece", "host")):
-        group, size = [], 0
+        if not host:
+            yield from ([page] for page in piece)
+            continue
+        full, rest, size = [], [], 0
         for page in piece:
-            group.append(page)
+            rest.append(page)
             size += len(page["html"] or "")
-            if not host or len(group) >= most_pages or size >= _GROUP_CHARACTERS:
-                yield group
-                group, size = [], 0
-        if group:
-            yield group
+            is_full = len(rest) >= most_pages or size >= _GROUP_CHARACTERS
+            if is_full and len(rest) >= _CONSTANT_PAGES:
+                if full:
+                    yield full
+                full, rest, size = rest, [], 0
+        yield full + rest
 
 
 def main_texts(pages: list[str]) -> list[str]:

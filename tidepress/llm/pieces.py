@@ -101,6 +101,28 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids="ids", text="text") -> D
     return docs.withColumn(text, decode_lists.asNondeterministic()(ids))
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text="text") -> DataFrame:
+    """Add or replace `ids` as `encode` does, and `round_trip`: whether they decode to the text.
+
+    One Python worker does both, so the ids are not sent to a second one. Null comes back as null.
+    """
+    codec, names = _shared_codec(docs.sparkSession, vocabulary), ["ids", "round_trip"]
+
+    def verified(texts: pa.Array) -> pa.Array:
+        lists = codec().encode(texts)
+        parts = slices(lists.offsets.to_numpy(), _SLICE_SIZE)
+        same = _joined(pc.equal(codec().decode(lists[part]), texts[part]) for part in parts)
+        return pa.StructArray.from_arrays([lists, pc.coalesce(same, texts.is_null())], names)
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def verify_texts(texts: pa.Array) -> pa.Array:
+        parts = text_slices(texts, _TRIE_BYTES, len(texts))
+        return _joined(verified(texts[part]) for part in parts)
+
+    both = docs.withColumn("ids", verify_texts.asNondeterministic()(text))
+    return both.withColumns({name: F.col("ids")[name] for name in names})
+
+
 def _joined(parts: Iterator[pa.Array]) -> pa.Array:
     """The parts as one array. Arrow is told to give back the working memory of each."""
     done = []

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     with_clashing,
 )
 from tests.support import plan_of, rows, table_rows
-from tidepress.llm import latent
+from tidepress.llm import decontamination, latent
 from tidepress.llm.decontamination import Settings, common_subsequence, find_leaks
 from tidepress.llm.queries import benchmark_leaks
 from tidepress.session import local_table
@@ -66,6 +66,26 @@ def test_an_item_that_lost_all_its_rare_words_is_found(spark):
     assert leaked(docs, benchmark(spark, enumerate(items))) == {(n, n) for n in range(20)}
 
 
+def test_only_what_the_latent_search_retrieves_is_compared(spark, monkeypatch):
+    items, build = [prose(n, 30) for n in range(4)], decontamination._build_index
+
+    def with_odd_items_turned_away(*arguments):
+        index = build(*arguments)
+        signs = np.float32([(-1) ** item_id for item_id, _, _ in index.passages])
+        return index._replace(targets=index.targets * signs)
+
+    monkeypatch.setattr(decontamination, "_build_index", with_odd_items_turned_away)
+    assert leaked(documents(spark, items), benchmark(spark, enumerate(items))) == {(0, 0), (2, 2)}
+
+
+def test_an_item_that_is_scattered_over_a_region_is_retrieved(spark):
+    items = [prose(n, 20 + n) for n in range(40)]
+    kept = [item.split()[: 14 + n * 2 // 3] for n, item in enumerate(items)]
+    texts = [" ".join(f"{word} {prose(word, 2)}" for word in words) for words in kept]
+    found = leaked(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert found == {(n, n) for n in range(40)}
+
+
 def test_leaks_equal_a_comparison_of_every_region(spark):
     draw, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
 

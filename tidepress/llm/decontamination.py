@@ -1,8 +1,9 @@
-"""Finding benchmark items in documents, word for word or reworded.
+"""Finding benchmark items in documents, word for word or reworded, by latent semantic retrieval.
 
-Words are compared by their longest common subsequence, which survives changed, added and dropped
-words, and by looking for the answer. A place is skipped only if it has too few of a passage's
-rarest words to be a leak. Each leak is rated by the cosine of TF-IDF vectors in a latent space.
+Benchmark passages and the documents' text are TF-IDF vectors, projected into a latent space. The
+search there retrieves the regions whose cosine with a passage is high enough for a leak. Only these
+are checked exactly: by a count of the passage's rarest words, by the longest common subsequence,
+which survives changed, added and dropped words, and by looking for the answer.
 """
 
 from bisect import bisect_left
@@ -28,8 +29,11 @@ from tidepress.operators.joins import Lookup
 from tidepress.session import materialize
 
 _LEAKS = "array<struct<item_id bigint, cosine double, lcs_share double, has_answer boolean>>"
-# A window is two neighbouring steps, so windows overlap by half.
-_STEP_WORDS = 8
+# The search projects windows end to end. A leak is rated by windows that start one step apart.
+_WINDOW_WORDS, _STEP_WORDS = 16, 8
+_WORDS_AT_ONCE, _WINDOWS_AT_ONCE, _SCORES_AT_ONCE = 1 << 15, 128, 1 << 20
+# The latent space only estimates a cosine, so this share of the faintest leak's is enough.
+_COSINE_MARGIN = 0.5
 # Clues beyond the words that a leak may lack. Their number changes the work, but not the result.
 _SPARE_CLUES = 3
 _HITS_AT_ONCE = 1 << 18
@@ -47,7 +51,8 @@ class Settings:
 
     A region of a text is a leak if `min_share` of a passage's words stand there in order, or
     `min_share_with_answer` and the answer too. Regions start one passage length apart, and are
-    three such lengths and 16 words long.
+    three such lengths and 16 words long. The cosine at which one is retrieved follows from these
+    shares for each passage: it is half of what the passage's lightest words alone would give.
 
     The benchmark is indexed in blocks of about `block_bytes`. A block's latent space has at least
     `rank` dimensions, and more if it has many passages to tell apart. It is fitted on the block
@@ -83,13 +88,15 @@ class _Clues(NamedTuple):
 class _Index(NamedTuple):
     """A block of the benchmark. `passages` are `(item_id, words, answer)`; `targets` by rank.
 
-    For a long item, one entry stands for every run of `clues.width` of its words.
+    For a long item, one entry stands for every run of `clues.width` of its words. `floors` are the
+    products with the targets from which regions are retrieved.
     """
 
     idf: np.ndarray
     column: np.ndarray
     word_vectors: np.ndarray
     targets: np.ndarray
+    floors: np.ndarray
     passages: list[tuple]
     clues: _Clues
 
@@ -180,7 +187,7 @@ def _indexes(items: DataFrame, docs: DataFrame, settings: Settings) -> Iterator[
 
 
 def _bytes_of(index: _Index) -> int:
-    parts = index.column, index.word_vectors, index.targets, *index.clues
+    parts = index.column, index.word_vectors, index.targets, index.floors, *index.clues
     return sum(part.nbytes for part in parts)
 
 
@@ -226,7 +233,9 @@ def _build_index(items: DataFrame, background: DataFrame, idf, settings: Setting
     wanted = np.split(spanned, bounds[1:-1])
     passages = [(ids[item], words.tolist(), answers[item]) for item, words in zip(item_of, wanted)]
     clues = _clues(wanted, widths, idf, settings)
-    return _Index(idf, column, np.ascontiguousarray(vectors), targets.T.copy(), passages, clues)
+    vectors = np.ascontiguousarray(vectors)
+    floors = _floors(wanted, clues.fewest + clues.others, weighting, vectors, targets)
+    return _Index(idf, column, vectors, targets.T.copy(), floors, passages, clues)
 
 
 def _spans(bounds: np.ndarray) -> np.ndarray:
@@ -256,6 +265,16 @@ def _clues(passages: list[np.ndarray], widths: np.ndarray, idf, settings: Settin
     return _Clues(np.concatenate(terms), bounds, np.array(others), np.array(fewest), widths)
 
 
+def _floors(passages: list[np.ndarray], needed, weighting, vectors, targets) -> np.ndarray:
+    """Each passage's floor, from a leak that kept only the `needed` words that count the least."""
+    faintest = []
+    for words, kept, target in zip(passages, needed, targets):
+        terms = latent.terms_of(words)
+        products = weighting.idf[terms] * (vectors[weighting.column[terms]] @ target)
+        faintest.append(np.sort(products)[:kept].sum())
+    return _COSINE_MARGIN * np.array(faintest)
+
+
 def _shared(docs: DataFrame, indexes: list[_Index]) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast([tuple(index) for index in indexes])
 
@@ -277,9 +296,70 @@ def _search(shared: Broadcast, settings: Settings) -> Column:
     return search.asNondeterministic()("text")
 
 
-def _hits(words: arrays.Words, clues: _Clues) -> Iterator[np.ndarray]:
+def _candidates(words: arrays.Words, index: _Index) -> Iterator[np.ndarray]:
+    """Text, passage, start and stop of the regions that the search in the latent space retrieves.
+
+    A region's cosine with a passage is held against the least that a leak would have there. Both
+    have the length of the region's vector as their divisor, so the products are compared. A window
+    that points away from the passage counts as zero, so that unrelated text hides no leak.
+    """
+    widths, total = index.clues.width, len(words.hashes)
+    by_width = {width: np.flatnonzero(widths == width) for width in np.unique(widths).tolist()}
+    at_once = min(_WORDS_AT_ONCE, _WINDOW_WORDS * blocks_for(_SCORES_AT_ONCE, len(widths)))
+    for first in range(0, total, at_once):
+        last = min(first + at_once, total)
+        regions = [_regions(words.bounds, first, last, width) for width in by_width]
+        starts, stops = np.hstack(regions)[1:]
+        if not len(starts):
+            continue
+        windows, projected = _projected(words, starts.min(), stops.max(), index)
+        running = np.zeros((len(widths), len(windows) + 1))
+        np.cumsum(np.maximum(index.targets.T @ projected.T, 0), axis=1, out=running[:, 1:])
+        found = []
+        for passages, (text, start, stop) in zip(by_width.values(), regions):
+            low, high = np.searchsorted(windows, start, "right") - 1, np.searchsorted(windows, stop)
+            own = running[passages]
+            products = own.take(high, axis=1) - own.take(low, axis=1)
+            reached = np.flatnonzero(products >= index.floors[passages, None])
+            passage, close = np.divmod(reached, len(text))
+            found.append([text[close], passages[passage], start[close], stop[close]])
+        yield np.hstack(found)
+
+
+def _cells(bounds: np.ndarray, first: int, last: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place of every `width`th word of each text, from place `first` up to `last`."""
+    texts = np.arange(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, last))
+    origin, end = bounds[texts], np.minimum(bounds[texts + 1], last)
+    skipped = -((origin - np.maximum(origin, first)) // width)
+    counts = -((origin - end) // width) - skipped
+    text = np.repeat(texts, counts)
+    return text, bounds[text] + width * arrays.ranges(skipped, counts)
+
+
+def _regions(bounds: np.ndarray, first: int, last: int, width: int) -> np.ndarray:
+    """Text, start and stop of the regions around the cells of one passage length."""
+    text, place = _cells(bounds, first, last, width)
+    stop = np.minimum(place + 2 * width + _WINDOW_WORDS, bounds[text + 1])
+    return np.array([text, np.maximum(place - width, bounds[text]), stop])
+
+
+def _projected(words: arrays.Words, first: int, last: int, index: _Index) -> tuple[np.ndarray, ...]:
+    """The starts and latent vectors of the windows that hold the words `first` up to `last`."""
+    text, windows = _cells(words.bounds, max(first - _WINDOW_WORDS + 1, 0), last, _WINDOW_WORDS)
+    places = windows[:, None] + np.arange(_WINDOW_WORDS)
+    terms = latent.terms_of(words.hashes.take(places, mode="clip"))
+    weights = index.idf[terms] * (places < words.bounds[text + 1, None])
+    projected = np.empty((len(windows), index.word_vectors.shape[1]), np.float32)
+    for at in range(0, len(windows), _WINDOWS_AT_ONCE):
+        part = slice(at, at + _WINDOWS_AT_ONCE)
+        vectors = index.word_vectors.take(index.column[terms[part]], axis=0)
+        projected[part] = (weights[part, None] @ vectors)[:, 0]
+    return windows, projected
+
+
+def _hits(hashes: np.ndarray, clues: _Clues) -> Iterator[np.ndarray]:
     """Sorted keys of passage and place for each clue among the words, some passages at a time."""
-    postings = np.sort(latent.terms_of(words.hashes) << _PLACE_BITS | np.arange(len(words.hashes)))
+    postings = np.sort(latent.terms_of(hashes) << _PLACE_BITS | np.arange(len(hashes)))
     starts = np.searchsorted(postings, clues.terms << _PLACE_BITS)
     counts = np.searchsorted(postings, (clues.terms + 1) << _PLACE_BITS) - starts
     passage = np.repeat(np.arange(len(clues.width)), np.diff(clues.bounds))
@@ -289,34 +369,18 @@ def _hits(words: arrays.Words, clues: _Clues) -> Iterator[np.ndarray]:
         yield np.sort(np.repeat(passage[own] << _PLACE_BITS, counts[own]) | places)
 
 
-def _candidates(words: arrays.Words, clues: _Clues) -> Iterator[tuple]:
-    """`(text, passage, start, stop, highest possible share)` of every region that may be a leak."""
-    bounds, margin = words.bounds, 2 * _STEP_WORDS
-    text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    for hits in _hits(words, clues):
-        passage = hits >> _PLACE_BITS
-        ahead = np.arange(len(hits)) + (clues.fewest - 1)[passage]
-        ends = np.append(hits, np.iinfo(np.int64).max).take(ahead, mode="clip")
-        close = np.flatnonzero(ends - hits < (3 * clues.width + margin)[passage])
-        passage, first, last = passage[close], hits[close] & _PLACE, ends[close] & _PLACE
-
-        # A region lies around a cell of one passage length; these cells' regions hold a whole run.
-        text, width = text_of[first], clues.width[passage]
-        origin, end = bounds[text], bounds[text + 1]
-        low = np.maximum((last - origin - margin) // width - 1, 0)
-        high = (np.minimum(first + width, end - 1) - origin) // width
-        counts = np.maximum(high - low + 1, 0) * (last < end)
-        offsets = arrays.ranges(low, counts) * np.repeat(width, counts)
-        cells = np.sort(np.repeat(passage << _PLACE_BITS | origin, counts) + offsets)
-        cells = cells[arrays.runs(cells)[0]]
-
-        passage, place = cells >> _PLACE_BITS, cells & _PLACE
-        text, width = text_of[place], clues.width[passage]
-        start = np.maximum(place - width, bounds[text])
-        stop = np.minimum(place + 2 * width + margin, bounds[text + 1])
-        before, until = (np.searchsorted(hits, cells - place + edge) for edge in (start, stop))
-        highest = (until - before + clues.others[passage]) / width
-        yield from zip(*(values.tolist() for values in (text, passage, start, stop, highest)))
+def _with_enough_clues(candidates: Iterator[np.ndarray], hashes, clues: _Clues) -> Iterator[tuple]:
+    """`(text, passage, start, stop, highest possible share)` of the candidates that may leak."""
+    for found in filter(np.size, candidates):
+        _, passage, start, stop = found
+        low, high = ((passage << _PLACE_BITS) + edge - start.min() for edge in (start, stop))
+        held = sum(
+            np.searchsorted(hits, high) - np.searchsorted(hits, low)
+            for hits in _hits(hashes[start.min() : stop.max()], clues)
+        )
+        kept = np.flatnonzero(held >= clues.fewest[passage])
+        highest = (held[kept] + clues.others[passage[kept]]) / clues.width[passage[kept]]
+        yield from zip(*found[:, kept].tolist(), highest.tolist())
 
 
 def _cosine(hashes: np.ndarray, index: _Index, passage: int) -> float:
@@ -343,7 +407,8 @@ def _leaks(words: arrays.Words, index: _Index, settings: Settings) -> list[list[
     """The verified leaks of each text."""
     spelled, bounds = words.hashes.tobytes(), words.bounds.tolist()
     best = [{} for _ in bounds[1:]]
-    for text, passage, start, stop, highest in _candidates(words, index.clues):
+    likely = _with_enough_clues(_candidates(words, index), words.hashes, index.clues)
+    for text, passage, start, stop, highest in likely:
         item_id, wanted, answer = index.passages[passage]
         end = min(8 * stop + len(answer), 8 * bounds[text + 1])
         has_answer = spelled.find(answer, 8 * start, end) >= 0

@@ -1,6 +1,8 @@
 """Word statistics against their SQL or plain Python, and the jobs that start from PDF files."""
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.samples import pdf_of
@@ -123,3 +125,19 @@ def test_profiling_a_folder(spark, db, odd_dir, tmp_path):
     assert rows(db.read("unreadable_files").select("file_path")) == [("empty.pdf",)]
     sizes = {"doc_length_histogram": 30, "word_length_histogram": 20, "doc_length_density": 200}
     assert {table: db.read(table).count() for table in sizes} == sizes
+
+
+def test_files_reach_the_extractor_a_megabyte_at_a_time(spark, db, tmp_path):
+    @F.arrow_udf("bigint")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents))
+
+    def extract(files):
+        sized = files.withColumn("size", batch_bytes("content"))
+        return sized.selectExpr("file_path", "true AS readable", "'' AS error", "size")
+
+    # These files are made up for the test and hold only zeros.
+    count = 20 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path / "in", {f"{n}.pdf": bytes(100_000) for n in range(count)})
+    sizes = [size for *_, size in rows(jobs.extract_folder(db, folder, extract))]
+    assert len(sizes) == count and max(sizes) < 1_200_000

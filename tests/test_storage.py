@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import tracemalloc
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -57,6 +58,16 @@ def test_a_failed_step_lets_the_others_finish_and_is_raised(spark, db):
     assert db.read("kept").count() == 2
 
 
+def test_a_flat_folder_is_listed_without_holding_its_names(spark, tmp_path):
+    folder = files._Folder(spark, write_files(tmp_path, {f"{n}.pdf": b"" for n in range(5_000)}))
+    next(folder.listed(""))
+    tracemalloc.start()
+    listed = sum(info.is_file for info in folder.listed(""))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert listed == 5_000 and peak < 100_000
+
+
 def test_listing_keeps_empty_files_and_awkward_names(spark, tmp_path):
     contents = {"a b+c%20.pdf": "123", "x=1/empty.pdf": "", "z": "1"}
     folder = write_files(tmp_path / "in box", contents)

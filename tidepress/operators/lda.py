@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepress.operators.sparse import Block, block_slices, fold
+from tidepress.operators.sparse import Tiles, fold, list_slices, long_blocks
 from tidepress.session import cached
 
 _START_PASSES = 7
+# Longer blocks are a little faster but take more memory, which pays only with several models.
+_CELLS_PER_MODEL, _MOST_CELLS = 100_000, 300_000
 # A document's mix is refined in rounds, until a step moves no topic's share by the tolerance.
 _STEPS_PER_ROUND = 6
 _TOLERANCE_IN_START, _TOLERANCE_IN_FIT, _TOLERANCE_IN_RESULT = 0.05, 1e-3, 1e-7
@@ -41,7 +43,7 @@ def fit_ldas(
         return [np.zeros((k, 0)) for k in ks]
     models = [np.random.default_rng(seed).gamma(100.0, size=(2 * k, dimensions)) for k in ks]
     priors = [1 / k for k in ks]
-    with cached(vectors.select("indices", "values")) as counts:
+    with cached(_in_full_waves(vectors.select("indices", "values"))) as counts:
         for _ in range(_START_PASSES):
             models = _next_models(counts, models, priors, _TOLERANCE_IN_START)
         for number, k in enumerate(ks):
@@ -59,15 +61,21 @@ def with_topic_shares(vectors: DataFrame, topics: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def infer(indices: pa.Array, values: pa.Array) -> pa.Array:
         mixes = np.empty((len(indices), k))
-        for part in block_slices(len(indices)):
-            block = Block(indices[part], values[part])
-            mixes[part] = _infer(block, term_odds, 1 / k, _TOLERANCE_IN_RESULT)[0].T
+        for part in list_slices(indices):
+            tiles = Tiles(indices[part], values[part])
+            mixes[part] = _infer(tiles, term_odds, 1 / k, _TOLERANCE_IN_RESULT)[0].T
         shares = mixes / mixes.sum(axis=1, keepdims=True)
         return pa.array(shares.tolist(), pa.list_(pa.float64()))
 
     return vectors.withColumn("shares", infer("indices", "values"))
 
 
+def _in_full_waves(vectors: DataFrame) -> DataFrame:
+    """Deal vectors evenly to a multiple of the cores, since every pass waits for its last task."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return vectors.repartition(cores * max(1, round(vectors.rdd.getNumPartitions() / cores)))
+
+
 def _next_models(
     vectors: DataFrame, models: list[np.ndarray], priors: list[float], tolerance: float
 ) -> list[np.ndarray]:
@@ -77,37 +85,46 @@ def _next_models(
     def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros((ends[-1], odds[0].shape[1]))
         for batch in batches:
-            block = Block(batch["indices"], batch["values"])
+            tiles = Tiles(batch["indices"], batch["values"])
             for own, term_odds, prior in zip(np.split(totals, ends), odds, priors):
-                for total, share in zip(own, _infer(block, term_odds, prior, tolerance)[1]):
-                    total += np.bincount(block.columns, share, len(total))
+                _, weights, ratios = _infer(tiles, term_odds, prior, tolerance)
+                for total, weight in zip(own, weights):
+                    np.add.at(total, tiles.columns.ravel(), (ratios * weight).ravel())
+        for own, term_odds in zip(np.split(totals, ends), odds):
+            own *= term_odds
         return totals
 
-    return [prior + own for prior, own in zip(priors, np.split(fold(vectors, add_up), ends))]
+    cells = min(_CELLS_PER_MODEL * len(models), _MOST_CELLS)
+    totals = fold(vectors, add_up, blocks=lambda batches: long_blocks(batches, cells))
+    return [prior + own for prior, own in zip(priors, np.split(totals, ends))]
 
 
 def _infer(
-    block: Block, term_odds: np.ndarray, prior: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per topic, the pseudo-count in each document and the share of each stored count.
+    tiles: Tiles, term_odds: np.ndarray, prior: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each topic's pseudo-count in each document and weight in each tile, and each cell's ratio.
 
+    A topic's share of a count is the product of its weight, the cell's ratio and the term's odds.
     A document that has settled drops out, so its result doesn't depend on the others in its block.
     """
-    mixes = np.ones((len(term_odds), len(block)), term_odds.dtype)
-    shares = np.empty((len(term_odds), len(block.columns)), term_odds.dtype)
-    is_moving = block.lengths > 0
-    while len(moving := np.flatnonzero(is_moving)):
-        cells, lengths = np.flatnonzero(is_moving[block.rows]), block.lengths[moving]
-        cell_odds, starts = term_odds.take(block.columns[cells], axis=1), lengths.cumsum() - lengths
-        mix, counts = mixes.take(moving, axis=1), block.values[cells].astype(term_odds.dtype)
+    mixes = np.ones((len(term_odds), len(tiles.per_vector)), term_odds.dtype)
+    moving, own = np.flatnonzero(tiles.per_vector), np.arange(tiles.per_vector.sum())
+    weights, ratios = np.empty((len(term_odds), len(own))), np.empty(tiles.values.shape)
+    odds, counts = term_odds.take(tiles.columns, axis=1), tiles.values.astype(term_odds.dtype)
+    while len(moving):
+        mix, lengths = mixes.take(moving, axis=1), tiles.per_vector[moving]
+        starts, document = lengths.cumsum() - lengths, np.repeat(np.arange(len(moving)), lengths)
         for _ in range(_STEPS_PER_ROUND):
-            split = np.repeat(np.exp(_digamma(mix)), lengths, axis=1)
-            split *= cell_odds
-            split *= counts / split.sum(axis=0)
-            before, mix = mix, prior + np.add.reduceat(split, starts, axis=1)
-        mixes[:, moving], shares[:, cells] = mix, split
-        is_moving[moving] = np.abs(mix - before).max(axis=0) > tolerance * mix.sum(axis=0)
-    return mixes, shares
+            expected = np.exp(_digamma(mix))
+            weight = expected.take(document, axis=1)
+            ratio = counts / np.einsum("kct,kt->ct", odds, weight)
+            sums = np.add.reduceat(np.einsum("kct,ct->kt", odds, ratio), starts, axis=1)
+            before, mix = mix, prior + expected * sums
+        mixes[:, moving], weights[:, own], ratios[:, own] = mix, weight, ratio
+        is_moving = np.abs(mix - before).max(axis=0) > tolerance * mix.sum(axis=0)
+        moving, left = moving[is_moving], np.flatnonzero(is_moving[document])
+        own, odds, counts = own[left], odds.take(left, axis=2), counts.take(left, axis=1)
+    return mixes, weights, ratios
 
 
 def _merge_closest(topics: np.ndarray) -> np.ndarray:

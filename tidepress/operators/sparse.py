@@ -4,20 +4,27 @@ Models are fitted to them in passes. In each pass the tasks reduce their vectors
 the model's size, so the vectors stay where they are and only those matrices travel.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MATRIX = "matrix array<array<double>>"
+_STRIPES = "matrix bigint, first_row bigint, numbers binary"
+_BYTES_PER_STRIPE = 1024 * 1024
 _MATRICES_PER_MERGE = 32
 _BYTES_PER_MERGE = 64 * 1024 * 1024
 # Few enough for a block's intermediate arrays to stay in the processor's cache.
 _VECTORS_PER_BLOCK = 256
+# Enough for the few vectors that take many steps to share the cost of each.
+_CELLS_PER_LONG_BLOCK = 1 << 18
+_CELLS_PER_TILE = 16
+_ELEMENTS_PER_RUN = 1 << 17
 
 
 class Block:
@@ -43,11 +50,66 @@ class Block:
         return matrix
 
 
+class Tiles:
+    """Some vectors cut into tiles of equally many cells, which makes their arithmetic dense.
+
+    `columns` and `values` have a column per tile, and the vectors take `per_vector` tiles in turn.
+    A vector's last tile is filled up by repeating its last column with the value 0.
+    """
+
+    def __init__(self, indices: pa.Array, values: pa.Array):
+        lengths = indices.value_lengths().to_numpy()
+        self.per_vector = -(-lengths // _CELLS_PER_TILE)
+        padding = self.per_vector * _CELLS_PER_TILE - lengths
+        shifts = np.repeat(padding.cumsum() - padding, self.per_vector)
+        starts = np.arange(len(shifts)) * _CELLS_PER_TILE - shifts
+        places = starts + np.arange(_CELLS_PER_TILE)[:, None]
+        cells = np.minimum(places, np.repeat(lengths.cumsum() - 1, self.per_vector))
+        self.columns = indices.flatten().to_numpy().take(cells).astype(np.intp)
+        self.values = np.where(places == cells, values.flatten().to_numpy().take(cells), 0)
+
+
+def list_slices(lists: pa.Array, size: int = _CELLS_PER_LONG_BLOCK) -> list[slice]:
+    """Cut lists into one or more even runs of whole lists, with up to about `size` elements."""
+    offsets = lists.offsets.to_numpy()
+    runs = int(offsets[-1] - offsets[0]) // size + 1
+    cuts = np.searchsorted(offsets, np.linspace(offsets[0], offsets[-1], runs + 1)[1:-1])
+    inner = np.unique(cuts[cuts < len(lists)]).tolist()
+    return [slice(start, stop) for start, stop in pairwise([0, *inner, len(lists)])]
+
+
+def map_lists(convert: Callable[[pa.Array], pa.Array], lists: pa.Array) -> pa.Array:
+    """Convert lists run by run, so that the working memory doesn't depend on their number."""
+    runs = list_slices(lists, _ELEMENTS_PER_RUN)
+    converted = pa.concat_arrays([convert(lists[run]) for run in runs])
+    # A worker lives on from task to task, and Arrow would keep all that it has ever needed.
+    pa.default_memory_pool().release_unused()
+    return converted
+
+
 def block_slices(n_vectors: int) -> Iterator[slice]:
     """Cut that many vectors into runs that are short enough for a `Block`."""
     return (slice(at, at + _VECTORS_PER_BLOCK) for at in range(0, n_vectors, _VECTORS_PER_BLOCK))
 
 
+def short_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors in batches that are short enough for a `Block`."""
+    return (batch[part] for batch in batches for part in block_slices(len(batch)))
+
+
+def long_blocks(
+    batches: Iterator[pa.RecordBatch], size: int = _CELLS_PER_LONG_BLOCK
+) -> Iterator[pa.RecordBatch]:
+    """The vectors in batches for `Tiles`, joined or cut to hold up to about `size` cells."""
+    for block in batches:
+        parts, cells = [block], len(block["indices"].flatten())
+        while 3 * cells < 2 * size and (more := next(batches, None)) is not None:
+            parts.append(more)
+            cells += len(more["indices"].flatten())
+        joined = pa.concat_batches(parts) if len(parts) > 1 else block
+        yield from (joined[part] for part in list_slices(joined["indices"], size))
+
+
 def count_vectors(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Replace the array `tokens` by a vector that counts each of `terms`. Nothing is shuffled.
 
@@ -55,8 +117,7 @@ def count_vectors(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
     """
     vocabulary, width = pa.array(terms, pa.string()), max(len(terms), 1)
 
-    @F.arrow_udf("indices array<int>, values array<double>")
-    def count_terms(documents: pa.Array) -> pa.Array:
+    def count_run(documents: pa.Array) -> pa.Array:
         columns = pc.index_in(documents.flatten(), vocabulary).fill_null(-1).to_numpy()
         rows = np.repeat(np.arange(len(documents)), documents.value_lengths())
         cells, counts = np.unique((rows * width + columns)[columns >= 0], return_counts=True)
@@ -65,6 +126,10 @@ def count_vectors(tokens: DataFrame, terms: Sequence[str]) -> DataFrame:
         lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
         return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
+    @F.arrow_udf("indices array<int>, values array<double>")
+    def count_terms(documents: pa.Array) -> pa.Array:
+        return map_lists(count_run, documents)
+
     counted = tokens.withColumn("tokens", count_terms("tokens"))
     return counted.select("*", "tokens.*").drop("tokens")
 
@@ -79,36 +144,40 @@ def fold(
     vectors: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = short_blocks,
 ) -> np.ndarray:
-    """One pass: summarize every partition as a matrix, and merge the matrices in a tree.
+    """One pass: summarize every partition as a matrix of doubles, and merge these in a tree.
 
-    `summarize` gets its partition as short batches, of which there may be none.
+    `summarize` gets its partition in `blocks`, of which there may be none. Matrices travel in
+    stripes of rows that are merged side by side, so `merge` must work row by row.
     """
+    result = summarize(iter(()))
+    width, height = result.shape[1], max(1, _BYTES_PER_STRIPE // result[0].nbytes)
 
-    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short = (batch[part] for batch in batches for part in block_slices(batch.num_rows))
-        yield _as_batch(summarize(short))
-
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = _as_matrices(batches)
-        if (first := next(matrices, None)) is not None:
-            yield _as_batch(reduce(merge, matrices, first))
+    def stripe_of(numbers: pa.Scalar) -> np.ndarray:
+        return np.frombuffer(numbers.as_buffer()).reshape(-1, width)
 
-    nothing = summarize(iter(()))
-    fan_in = max(2, min(_MATRICES_PER_MERGE, _BYTES_PER_MERGE // nothing.nbytes))
-    partial = vectors.mapInArrow(summarize_partition, _MATRIX)
-    partitions = vectors.rdd.getNumPartitions()
-    while partitions > fan_in:
-        partitions = partitions // fan_in + 1
-        partial = partial.repartition(partitions).mapInArrow(merge_partition, _MATRIX)
-    return reduce(merge, _as_matrices(partial.toArrow().to_batches()), nothing)
-
-
-def _as_batch(matrix: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"matrix": [list(matrix)]})
-
-
-def _as_matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for matrix in batch["matrix"]:
-            yield matrix.values.flatten().to_numpy().reshape(len(matrix), -1)
+    def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = summarize(blocks(batches))
+        for first in range(0, len(matrix), height):
+            yield _as_batch(TaskContext.get().partitionId(), first, matrix[first : first + height])
+
+    def merge_stripes(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stripes = (stripe_of(numbers) for batch in batches for numbers in batch["numbers"])
+        yield _as_batch(key[0].as_py(), key[1].as_py(), reduce(merge, stripes))
+
+    partial = vectors.mapInArrow(summarize_partition, _STRIPES)
+    matrices = vectors.rdd.getNumPartitions()
+    while matrices > max(1, min(_MATRICES_PER_MERGE, _BYTES_PER_MERGE // result.nbytes)):
+        matrices = -(-matrices // _MATRICES_PER_MERGE)
+        groups = partial.withColumn("matrix", F.col("matrix") % matrices)
+        partial = groups.groupBy("matrix", "first_row").applyInArrow(merge_stripes, _STRIPES)
+    merged = partial.toArrow()
+    for first, numbers in zip(merged["first_row"].to_pylist(), merged["numbers"]):
+        result[first : first + height] = merge(result[first : first + height], stripe_of(numbers))
+    return result
+
+
+def _as_batch(matrix: int, first_row: int, stripe: np.ndarray) -> pa.RecordBatch:
+    numbers = stripe.astype("float64", copy=False).tobytes()
+    return pa.record_batch({"matrix": [matrix], "first_row": [first_row], "numbers": [numbers]})

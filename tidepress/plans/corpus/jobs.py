@@ -18,7 +18,7 @@ from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.phrases import WordCloud
 from tidepress.plans.corpus.tfidf import fit_tfidf
 from tidepress.plans.corpus.topics import TOPICS, EncodedCorpus, TopicModel
-from tidepress.session import materialize, side_by_side
+from tidepress.session import materialize, short_batches, side_by_side
 from tidepress.sources.database import Database
 from tidepress.sources.files import folder_fingerprint, scan_binary
 from tidepress.sources.pdf import Extractor, extract_pdf_text
@@ -40,7 +40,9 @@ def readable_documents(pdfs: DataFrame) -> DataFrame:
 
 def extract_folder(db: Database, folder: str, extract: Extractor = extract_pdf_text) -> DataFrame:
     """Store a folder's PDFs as the table `documents`, and list the `unreadable_files`."""
-    pdfs = db.replace("documents", extract(scan_binary(db.spark, folder, "*.pdf", recursive=False)))
+    files = scan_binary(db.spark, folder, "*.pdf", recursive=False)
+    with short_batches(db.spark):
+        pdfs = db.replace("documents", extract(files))
     db.replace("unreadable_files", pdfs.where(~F.col("readable")).select("file_path", "error"))
     return pdfs
 

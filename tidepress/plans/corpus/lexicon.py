@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepress.functions.tokens import letter_words
 from tidepress.operators.frequencies import sum_counts
 from tidepress.operators.joins import Lookup
+from tidepress.operators.sparse import map_lists
 from tidepress.plans.corpus.counts import retokenize
 from tidepress.session import local_table
 from tidepress.sources.tables import SCHEMAS, read_table
@@ -122,8 +123,7 @@ def _rewritten(words: Column, rewrites: pa.Table) -> Column:
     """
     known, lemmas = rewrites["word"].combine_chunks(), rewrites["lemma"].combine_chunks()
 
-    @F.arrow_udf("array<string>")
-    def rewrite(documents: pa.Array) -> pa.Array:
+    def rewrite_run(documents: pa.Array) -> pa.Array:
         flat = documents.flatten()
         found = pc.index_in(flat, known)
         terms = pc.if_else(found.is_null(), flat, lemmas.take(found))
@@ -131,4 +131,8 @@ def _rewritten(words: Column, rewrites: pa.Table) -> Column:
         offsets = documents.offsets.to_numpy()
         return pa.ListArray.from_arrays(kept_before[offsets - offsets[0]], terms.drop_null())
 
+    @F.arrow_udf("array<string>")
+    def rewrite(documents: pa.Array) -> pa.Array:
+        return map_lists(rewrite_run, documents)
+
     return rewrite(words)

@@ -16,7 +16,7 @@ from tidepress.operators.lda import fit_lda, fit_ldas, with_topic_shares
 from tidepress.operators.ranking import top_n_per_group
 from tidepress.operators.sparse import as_cells, count_vectors
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.session import local_table, materialize
+from tidepress.session import local_table, materialize, short_batches
 from tidepress.sources.database import Database
 
 TOPICS = 5
@@ -61,7 +61,8 @@ class EncodedCorpus:
         """Clean and encode documents. Their text is read once."""
         seen = Observation()
         tokens = topic_tokens(documents, lexicon).observe(seen, F.count("*").alias("documents"))
-        tokens, n_documents = materialize(tokens), seen.get["documents"]
+        with short_batches(documents.sparkSession):
+            tokens, n_documents = materialize(tokens), seen.get["documents"]
         dictionary = build_dictionary(tokens, n_documents).toArrow().sort_by("term_id")
         return cls(dictionary, count_vectors(tokens, dictionary["term"].to_pylist()), n_documents)
 
@@ -87,7 +88,8 @@ class TopicModel:
     ) -> "TopicModel":
         """Fit `k` topics with both priors at `1 / k`."""
         terms = corpus.dictionary.num_rows
-        topics = fit_lda(corpus.vectors, dimensions=terms, k=k, passes=passes, seed=seed)
+        with short_batches(corpus.vectors.sparkSession):
+            topics = fit_lda(corpus.vectors, dimensions=terms, k=k, passes=passes, seed=seed)
         counts = pa.array(topics.T.tolist(), pa.list_(pa.float64()))
         table = corpus.dictionary.append_column("topic_counts", counts)
         return cls(corpus.vectors.sparkSession.createDataFrame(table), k)
@@ -154,8 +156,9 @@ def coherence_curve(
     schema = "k int, topic int, terms array<string>, coherence double, n_docs bigint"
     if not terms:
         return local_table(spark, schema)
-    vectors = materialize(corpus.vectors).where(F.size("indices") > 0)
-    models = fit_ldas(vectors, dimensions=len(terms), ks=ks, passes=PASSES, seed=seed)
+    with short_batches(spark):
+        vectors = materialize(corpus.vectors).where(F.size("indices") > 0)
+        models = fit_ldas(vectors, dimensions=len(terms), ks=ks, passes=PASSES, seed=seed)
     heaviest, placed = {}, vectors
     for k, topics in zip(ks, models):
         placed = with_topic_shares(placed, topics).withColumn(f"{k}", _main_topic())

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 
 _CONCURRENT_STEPS = 8
+_BATCH_BYTES, _SHORT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 1_000_000
 
 
 def build_session(
@@ -116,6 +117,15 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def short_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send rows to Python a megabyte at a time in a `with` block, unless a size is set.
+
+    A worker needs several times its batch in memory, and keeps that memory for later tasks.
+    """
+    is_set = spark.conf.get(_BATCH_BYTES, None) is not None
+    return settings(spark, {} if is_set else {_BATCH_BYTES: str(_SHORT_BATCH)})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that small ones don't idle the cluster.
 

@@ -7,6 +7,7 @@ that start with `_` or `.` or hold a colon are read like any other.
 """
 
 import csv
+import os
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
@@ -15,7 +16,7 @@ from sys import getsizeof
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,7 +39,7 @@ CSV_DIALECT = {
 PIECE_BYTES = 32 * 1024 * 1024
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified bigint"
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 _BYTES_PER_OPENING = 4 * 1024
 
 
@@ -166,12 +167,20 @@ class _Folder:
         with self.open(file_path) as file:
             return file.read()
 
+    def listed(self, folder: str) -> Iterator[FileInfo]:
+        """What lies directly in a subfolder. On a mounted file system it is read entry by entry."""
+        files, root = self._connected()
+        if isinstance(files, LocalFileSystem):
+            with os.scandir(root + folder) as entries:
+                yield from (files.get_file_info(entry.path) for entry in entries)
+        else:
+            yield from files.get_file_info(FileSelector(root + folder))
+
     def entries(self, spark: SparkSession, pattern: str, recursive: bool = True) -> DataFrame:
         """The matching files. The subfolders of the top level are walked side by side."""
 
         def children(folder: str, *_) -> Iterator[tuple]:
-            files, root = self._connected()
-            for info in files.get_file_info(FileSelector(root + folder)):
+            for info in self.listed(folder):
                 if info.type == FileType.Directory and recursive:
                     yield f"{folder}{info.base_name}/", True, 0, 0
                 elif info.type == FileType.File and fnmatchcase(info.base_name, pattern):

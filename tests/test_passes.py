@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tidepress.operators import lda, sparse
+from tidepress.session import local_table
 
 
 def test_a_pass_leaves_no_core_waiting_for_a_last_task(spark, monkeypatch):
@@ -55,3 +56,33 @@ def test_a_matrix_of_several_stripes_is_merged_whole(spark, partitions):
         return pattern * sum(map(len, batches))
 
     assert (sparse.fold(spark.range(0, 100, 1, partitions), summarize) == 100 * pattern).all()
+
+
+def test_pairs_of_columns_are_counted_as_sets_would_count_them(spark, any_size):
+    draw = np.random.default_rng(0)
+    indices = [draw.permutation(50)[: n % 40].tolist() for n in range(600)]
+    records = [(own, [2.0] * len(own)) for own in indices]
+    vectors = local_table(spark, "indices array<int>, values array<double>", records).coalesce(2)
+    groups, sets = [draw.permutation(55)[:30].tolist() for _ in range(3)], [*map(set, indices)]
+    expected = [[[sum({a, b} <= one for one in sets) for b in own] for a in own] for own in groups]
+    assert sparse.count_together(vectors, groups).tolist() == expected
+    assert not sparse.count_together(vectors.limit(0), groups).any()
+    assert sparse.count_together(vectors, [[], []]).tolist() == [[], []]
+
+
+def test_a_long_block_is_refined_in_short_runs_with_the_same_result(monkeypatch):
+    draw = np.random.default_rng(0)
+    indices = [draw.permutation(200)[: n % 150] for n in range(1_500)]
+    tiles = sparse.Tiles(pa.array(indices), pa.array([1.0 + own % 3 for own in indices]))
+    odds, refine, sizes = draw.random((8, 200), "float32") ** 4, lda._refine, []
+
+    def measured(mix, lengths, own_odds, *rest):
+        sizes.append(own_odds.nbytes)
+        return refine(mix, lengths, own_odds, *rest)
+
+    monkeypatch.setattr(lda, "_refine", measured)
+    in_runs = lda._infer(tiles, odds, 1 / 8, 1e-3)
+    assert max(sizes) < 1_100_000
+    monkeypatch.setattr(lda, "_ODDS_PER_RUN", 1 << 30)
+    for found, expected in zip(in_runs, lda._infer(tiles, odds, 1 / 8, 1e-3)):
+        np.testing.assert_allclose(found, expected, rtol=1e-4)

@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepress.operators.sparse import Tiles, fold, list_slices, long_blocks
+from tidepress.operators.sparse import Tiles, even_runs, fold, list_slices, long_blocks
 from tidepress.session import cached
 
 _START_PASSES = 7
 # Longer blocks are a little faster but take more memory, which pays only with several models.
 _CELLS_PER_MODEL, _MOST_CELLS = 100_000, 300_000
+# Few enough to stay in the processor's cache from step to step.
+_ODDS_PER_RUN = 1 << 18
 # A document's mix is refined in rounds, until a step moves no topic's share by the tolerance.
 _STEPS_PER_ROUND = 6
 _TOLERANCE_IN_START, _TOLERANCE_IN_FIT, _TOLERANCE_IN_RESULT = 0.05, 1e-3, 1e-7
@@ -107,24 +109,42 @@ def _infer(
     A topic's share of a count is the product of its weight, the cell's ratio and the term's odds.
     A document that has settled drops out, so its result doesn't depend on the others in its block.
     """
-    mixes = np.ones((len(term_odds), len(tiles.per_vector)), term_odds.dtype)
+    k, precision = len(term_odds), term_odds.dtype
+    mixes = np.ones((k, len(tiles.per_vector)), precision)
     moving, own = np.flatnonzero(tiles.per_vector), np.arange(tiles.per_vector.sum())
-    weights, ratios = np.empty((len(term_odds), len(own))), np.empty(tiles.values.shape)
-    odds, counts = term_odds.take(tiles.columns, axis=1), tiles.values.astype(term_odds.dtype)
+    weights, ratios = np.empty((k, len(own)), precision), np.empty(tiles.values.shape, precision)
+    columns, counts = tiles.columns, tiles.values.astype(precision)
+    tiles_per_run = max(1, _ODDS_PER_RUN // (k * len(columns)))
     while len(moving):
-        mix, lengths = mixes.take(moving, axis=1), tiles.per_vector[moving]
-        starts, document = lengths.cumsum() - lengths, np.repeat(np.arange(len(moving)), lengths)
-        for _ in range(_STEPS_PER_ROUND):
-            expected = np.exp(_digamma(mix))
-            weight = expected.take(document, axis=1)
-            ratio = counts / np.einsum("kct,kt->ct", odds, weight)
-            sums = np.add.reduceat(np.einsum("kct,ct->kt", odds, ratio), starts, axis=1)
-            before, mix = mix, prior + expected * sums
-        mixes[:, moving], weights[:, own], ratios[:, own] = mix, weight, ratio
-        is_moving = np.abs(mix - before).max(axis=0) > tolerance * mix.sum(axis=0)
-        moving, left = moving[is_moving], np.flatnonzero(is_moving[document])
-        own, odds, counts = own[left], odds.take(left, axis=2), counts.take(left, axis=1)
-    return mixes, weights, ratios
+        lengths, is_moving = tiles.per_vector[moving], np.empty(len(moving), bool)
+        bounds = np.append(0, lengths.cumsum())
+        for run in even_runs(bounds, tiles_per_run):
+            part = slice(bounds[run.start], bounds[run.stop])
+            odds = term_odds.take(columns[:, part], axis=1)
+            mix = mixes.take(moving[run], axis=1)
+            before, mix, weight, ratio = _refine(mix, lengths[run], odds, counts[:, part], prior)
+            place = part if len(own) == weights.shape[1] else own[part]
+            mixes[:, moving[run]], weights[:, place], ratios[:, place] = mix, weight, ratio
+            is_moving[run] = np.abs(mix - before).max(axis=0) > tolerance * mix.sum(axis=0)
+        moving, left = moving[is_moving], np.flatnonzero(is_moving.repeat(lengths))
+        own, columns, counts = own[left], columns.take(left, axis=1), counts.take(left, axis=1)
+    return mixes, weights.astype("float64"), ratios.astype("float64")
+
+
+def _refine(
+    mix: np.ndarray, lengths: np.ndarray, odds: np.ndarray, counts: np.ndarray, prior: float
+) -> tuple[np.ndarray, ...]:
+    """Take a few steps. Returns the mix before and after the last, and its weights and ratios."""
+    starts, document = lengths.cumsum() - lengths, np.repeat(np.arange(len(lengths)), lengths)
+    counts = np.ascontiguousarray(counts)
+    for _ in range(_STEPS_PER_ROUND):
+        expected = np.exp(_digamma(mix))
+        weight = expected.take(document, axis=1)
+        ratio = np.einsum("kct,kt->ct", odds, weight)
+        np.divide(counts, ratio, out=ratio)
+        sums = np.add.reduceat(np.einsum("kct,ct->kt", odds, ratio), starts, axis=1)
+        before, mix = mix, prior + expected * sums
+    return before, mix, weight, ratio
 
 
 def _merge_closest(topics: np.ndarray) -> np.ndarray:

@@ -71,11 +71,17 @@ class Tiles:
 
 def list_slices(lists: pa.Array, size: int = _CELLS_PER_LONG_BLOCK) -> list[slice]:
     """Cut lists into one or more even runs of whole lists, with up to about `size` elements."""
-    offsets = lists.offsets.to_numpy()
-    runs = int(offsets[-1] - offsets[0]) // size + 1
+    return even_runs(lists.offsets.to_numpy(), size)
+
+
+def even_runs(offsets: np.ndarray, size: int) -> list[slice]:
+    """Cut items that lie between `offsets` into one or more even runs, up to about `size` long."""
+    runs, items = int(offsets[-1] - offsets[0]) // size + 1, len(offsets) - 1
+    if runs == 1:
+        return [slice(0, items)]
     cuts = np.searchsorted(offsets, np.linspace(offsets[0], offsets[-1], runs + 1)[1:-1])
-    inner = np.unique(cuts[cuts < len(lists)]).tolist()
-    return [slice(start, stop) for start, stop in pairwise([0, *inner, len(lists)])]
+    inner = np.unique(cuts[cuts < items]).tolist()
+    return [slice(start, stop) for start, stop in pairwise([0, *inner, items])]
 
 
 def map_lists(convert: Callable[[pa.Array], pa.Array], lists: pa.Array) -> pa.Array:
@@ -140,6 +146,30 @@ def as_cells(vectors: DataFrame, key: str, value: str) -> DataFrame:
     return cells.toDF(key, "term_id", value)
 
 
+def count_together(vectors: DataFrame, groups: Sequence[Sequence[int]]) -> np.ndarray:
+    """For equally long groups of columns, a matrix each of how many vectors hold both of a pair.
+
+    The diagonal counts the vectors that hold a column at all. All groups share one pass.
+    """
+    wanted, size = np.unique(groups), len(groups[0])
+    if not size:
+        return np.zeros((len(groups), 0, 0))
+    places = np.searchsorted(wanted, groups)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        totals = np.zeros((len(places), size, size))
+        for batch in batches:
+            block = Block(batch["indices"], batch["values"])
+            cells = np.flatnonzero(np.isin(block.columns, wanted))
+            held = np.zeros((len(wanted), len(block)), "float32")
+            held[np.searchsorted(wanted, block.columns[cells]), block.rows[cells]] = 1
+            by_group = held[places]
+            totals += by_group @ by_group.transpose(0, 2, 1)
+        return totals.reshape(-1, size)
+
+    return fold(vectors.select("indices", "values"), count).reshape(-1, size, size)
+
+
 def fold(
     vectors: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],

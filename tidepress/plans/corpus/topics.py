@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepress.operators.frequencies import most_frequent, value_counts
 from tidepress.operators.lda import fit_lda, fit_ldas, with_topic_shares
 from tidepress.operators.ranking import top_n_per_group
-from tidepress.operators.sparse import as_cells, count_vectors
+from tidepress.operators.sparse import as_cells, count_together, count_vectors
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.session import local_table, materialize, short_batches
 from tidepress.sources.database import Database
@@ -167,23 +167,14 @@ def coherence_curve(
     mains = value_counts(placed.unpivot([], [*map(str, ks)], "k", "topic"), "k", "topic")
     sizes = {(int(k), topic): size for k, topic, size in mains.collect()}
 
-    # Each document names the subset of a topic's terms that it holds; there are 2^n at most.
-    subsets = F.array(*(F.array_intersect(F.lit(own), "indices") for own in heaviest.values()))
-    held = vectors.select(F.posexplode(subsets).alias("number", "subset"))
-    counted = value_counts(held, "number", "subset").collect()
-
-    def describe(number: int, topic: tuple[int, int]) -> tuple:
-        own = [(set(subset), size) for other, subset, size in counted if other == number]
-
-        def holding(*wanted: int) -> int:
-            return sum(size for subset, size in own if subset.issuperset(wanted))
-
-        pairs = combinations(heaviest[topic], 2)
-        scores = [log((holding(a, b) + 1) / holding(a)) for a, b in pairs]
+    def describe(topic: tuple[int, int], holding: np.ndarray) -> tuple:
+        pairs = combinations(range(len(holding)), 2)
+        scores = [log((holding[a, b] + 1) / holding[a, a]) for a, b in pairs]
         named = [terms[term] for term in heaviest[topic]]
         return *topic, named, fmean(scores) if scores else None, sizes.get(topic, 0)
 
-    return local_table(spark, schema, (describe(*numbered) for numbered in enumerate(heaviest)))
+    together = count_together(vectors, list(heaviest.values()))
+    return local_table(spark, schema, map(describe, heaviest, together))
 
 
 def _main_topic() -> Column:

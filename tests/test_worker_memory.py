@@ -1,6 +1,7 @@
 """The steps from texts to count vectors hold a bounded part of a task's documents at once."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
@@ -12,6 +13,23 @@ from tidepress.session import settings, short_batches
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+@pytest.fixture(autouse=True)
+def no_batch_size(spark):
+    """Other jobs leave their own batch size in the shared session."""
+    with settings(spark, {BATCH_BYTES: "1"}):
+        spark.conf.unset(BATCH_BYTES)
+        yield
+
+
+@pytest.mark.parametrize("size", ["8388608", "8192k", "64MB"])
+def test_a_large_batch_size_is_lowered_and_then_restored(spark, size):
+    spark.conf.set(BATCH_BYTES, size)
+    before = spark.conf.get(BATCH_BYTES, None)
+    with short_batches(spark):
+        assert spark.conf.get(BATCH_BYTES, None) == "1000000"
+    assert spark.conf.get(BATCH_BYTES, None) == before
+
+
 def test_texts_reach_python_a_megabyte_at_a_time(spark):
     @F.arrow_udf("bigint")
     def batch_bytes(texts: pa.Array) -> pa.Array:

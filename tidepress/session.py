@@ -1,5 +1,6 @@
 """The Spark session, the library's settings and the shared folder for intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -118,12 +119,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def short_batches(spark: SparkSession) -> AbstractContextManager:
-    """Send rows to Python a megabyte at a time in a `with` block, unless a size is set.
+    """Send rows to Python a megabyte at a time in a `with` block, unless a smaller size is set.
 
     A worker needs several times its batch in memory, and keeps that memory for later tasks.
     """
-    is_set = spark.conf.get(_BATCH_BYTES, None) is not None
-    return settings(spark, {} if is_set else {_BATCH_BYTES: str(_SHORT_BATCH)})
+    own = re.fullmatch(r"(\d+)(k?)b?", (spark.conf.get(_BATCH_BYTES, None) or "").strip().lower())
+    is_short = own and int(own[1]) * (1024 if own[2] else 1) <= _SHORT_BATCH
+    return settings(spark, {} if is_short else {_BATCH_BYTES: str(_SHORT_BATCH)})
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

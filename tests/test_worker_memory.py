@@ -1,14 +1,20 @@
-"""The steps from texts to count vectors hold a bounded part of a task's documents at once."""
+"""The steps from files to count vectors hold a bounded part of a task's documents at once."""
+
+import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.samples import pdf_of
+from tests.support import assert_same_rows, plan_of, rows, write_files
 from tidepress.operators.sparse import map_lists
 from tidepress.plans.corpus.lexicon import Lexicon
 from tidepress.plans.corpus.topics import EncodedCorpus
 from tidepress.session import settings, short_batches
+from tidepress.sources.files import scan_binary
+from tidepress.sources.pdf import extract_pdf_text
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -57,3 +63,29 @@ def test_a_large_batch_is_converted_in_bounded_runs():
 
     assert map_lists(measure, lists) == lists and max(sizes) < 140_000
     assert map_lists(measure, lists[:0]) == lists[:0]
+
+
+def test_one_worker_reads_and_parses_the_files_of_a_task(spark, tmp_path, any_size):
+    # These files are made up for the test, and padded so that each task has several batches.
+    count = 6 * spark.sparkContext.defaultParallelism
+    files = {f"{n}.pdf": pdf_of(f"text {n}") + bytes(500_000) for n in range(count)}
+    pdfs = extract_pdf_text(scan_binary(spark, write_files(tmp_path, files), "*.pdf"))
+    python_steps = re.findall(r"^\(\d+\) \w*(?:Arrow|Python)", plan_of(pdfs), re.MULTILINE)
+    assert len(python_steps) == 1
+    assert_same_rows(rows(pdfs), [(f"{n}.pdf", True, 1, f"text {n}", None) for n in range(count)])
+
+
+def test_long_texts_of_small_files_do_not_pile_up_in_a_worker(spark):
+    def held_bytes_as_long_text(content: bytes) -> list[str]:
+        if content == b"0":
+            tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if content == b"199":
+            tracemalloc.stop()
+        return [str(held).ljust(200_000)]
+
+    # These files are made up for the test and hold only their number.
+    files = spark.range(0, 200, 1, 1).selectExpr("id AS file_path", "binary(string(id)) AS content")
+    pdfs = extract_pdf_text(files, held_bytes_as_long_text)
+    held, lengths = zip(*rows(pdfs.selectExpr("bigint(trim(text))", "length(text)")))
+    assert lengths == (200_000,) * 200 and max(held) < 4_000_000

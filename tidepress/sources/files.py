@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tidepress.functions.text import is_blank
 from tidepress.session import local_table, materialize
+from tidepress.sources.arrays import short_arrays
 from tidepress.sources.csv_records import Piece
 from tidepress.sources.filesystem import Location
 
@@ -39,7 +40,6 @@ CSV_DIALECT = {
 PIECE_BYTES = 32 * 1024 * 1024
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified bigint"
-_BATCH_BYTES = 2 * 1024 * 1024
 _BYTES_PER_OPENING = 4 * 1024
 
 
@@ -61,17 +61,26 @@ def folder_fingerprint(spark: SparkSession, folder: str, recursive: bool = True)
 
 
 def scan_binary(spark: SparkSession, folder: str, pattern: str, recursive=True) -> DataFrame:
-    """One row `(file_path, content)` per file. The content is null if the file can't be read."""
+    """One row `(file_path, content)` per file. The content is null if the file can't be read.
+
+    An Arrow iterator function of `content` runs in the Python worker that reads the files, so a
+    task needs no second worker. A filter on `content` reads them once more.
+    """
     root = _Folder(spark, folder)
 
-    def read(file_path: str, size_bytes: int) -> Iterator[tuple]:
+    def read(file_path: str) -> bytes | None:
         try:
-            yield file_path, root.read(file_path)
+            return root.read(file_path)
         except OSError:
-            yield file_path, None
+            return None
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        contents = (read(path.as_py()) for paths in batches for path in paths)
+        return short_arrays(contents, pa.binary())
 
     files, _ = _dealt(root.entries(spark, pattern, recursive)["file_path", "size_bytes"])
-    return _for_each(files, read, "file_path string, content binary")
+    return files.select("file_path", read_files("file_path").alias("content"))
 
 
 def scan_json(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -220,17 +229,10 @@ def _for_each(rows: DataFrame, produce, schema: str) -> DataFrame:
     arrow_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, size = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch)):
-                for result in produce(*row):
-                    made.append(result)
-                    size += 100 + getsizeof(result[-1])
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_struct_array(pa.array(made, arrow_type))
-                        made, size = [], 0
-        if made:
-            yield pa.RecordBatch.from_struct_array(pa.array(made, arrow_type))
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch)))
+        results = (result for row in given for result in produce(*row))
+        for made in short_arrays(results, arrow_type, lambda result: getsizeof(result[-1])):
+            yield pa.RecordBatch.from_struct_array(made)
 
     return rows.mapInArrow(run, schema)
 

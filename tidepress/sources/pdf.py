@@ -3,7 +3,8 @@
 A damaged or unsupported file becomes a row with an `error` and never stops the job.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tidepress.sources.arrays import short_arrays
 from tidepress.sources.pdf_text import read_pages
 
 Extractor = Callable[[DataFrame], DataFrame]
@@ -21,7 +23,8 @@ def extract_pdf_text(
 ) -> DataFrame:
     """Each file's text as it is drawn, with its pages joined without a separator.
 
-    Nothing is shuffled. For files beyond the built-in reader, pass a `page_reader` that gets the
+    Nothing is shuffled, and a worker holds only a few megabytes of finished texts, however far the
+    files were compressed. For files beyond the built-in reader, pass a `page_reader` that gets the
     pages' texts from a PDF library.
     """
     schema = StructType.fromDDL("n_pages int, text string, error string")
@@ -38,8 +41,9 @@ def extract_pdf_text(
             return None, None, f"{type(error).__name__}: {error}"
 
     @F.arrow_udf(schema)
-    def read_all(contents: pa.Array) -> pa.Array:
-        return pa.array([read_or_report(content.as_py()) for content in contents], arrow_type)
+    def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        found = (read_or_report(content.as_py()) for contents in batches for content in contents)
+        return short_arrays(found, arrow_type, lambda pdf: sum(map(getsizeof, pdf)))
 
     # Spark would run a deterministic function a second time for a filter on its result.
     pdfs = files.select("file_path", read_all.asNondeterministic()("content").alias("pdf"))

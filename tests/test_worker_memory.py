@@ -11,7 +11,7 @@ from tests.samples import pdf_of
 from tests.support import assert_same_rows, plan_of, rows, write_files
 from tidepress.operators.sparse import map_lists
 from tidepress.plans.corpus.lexicon import Lexicon
-from tidepress.plans.corpus.topics import EncodedCorpus
+from tidepress.plans.corpus.topics import EncodedCorpus, TopicModel
 from tidepress.session import settings, short_batches
 from tidepress.sources.files import scan_binary
 from tidepress.sources.pdf import extract_pdf_text
@@ -49,6 +49,24 @@ def test_texts_reach_python_a_megabyte_at_a_time(spark):
     assert spark.conf.get(BATCH_BYTES, None) is None
 
 
+def test_a_fit_computes_its_vectors_a_megabyte_at_a_time(spark):
+    batches, long_batches = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("array<double>")
+    def watched(values: pa.Array) -> pa.Array:
+        batches.add(1)
+        long_batches.add(int(values.nbytes > 1_100_000))
+        return values
+
+    dictionary = pa.table({"term_id": range(1_000), "term": [f"term{n}" for n in range(1_000)]})
+    vectors = spark.range(0, 1_000, 1, 1).selectExpr(
+        "sequence(0, 999) AS indices", "array_repeat(double(id + 1), 1000) AS values"
+    )
+    corpus = EncodedCorpus(dictionary, vectors.withColumn("values", watched("values")), 1_000)
+    TopicModel.fit(corpus, k=2, passes=1)
+    assert long_batches.value == 0 and 8 <= batches.value < 16
+
+
 def test_a_session_keeps_its_own_batch_size(spark):
     with settings(spark, {BATCH_BYTES: "123"}), short_batches(spark):
         assert spark.conf.get(BATCH_BYTES) == "123"

@@ -46,6 +46,9 @@ def fit_ldas(
     models = [np.random.default_rng(seed).gamma(100.0, size=(2 * k, dimensions)) for k in ks]
     priors = [1 / k for k in ks]
     with cached(_in_full_waves(vectors.select("indices", "values"))) as counts:
+        # Left to `fold`, the cache would be filled by `.rdd`, whose tasks get none of the session's
+        # settings. Python steps behind the vectors would then ignore its limit on their batches.
+        counts.count()
         for _ in range(_START_PASSES):
             models = _next_models(counts, models, priors, _TOLERANCE_IN_START)
         for number, k in enumerate(ks):
